@@ -22,7 +22,8 @@ def seconds(count: int) -> Column:
 
 def whole_seconds(time: Column) -> Column:
     """A zoneless timestamp without its fraction. ``date_trunc`` would move it into the session's zone."""
-    return time - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), time) % 1)
+    origin = wall_time(datetime.min)
+    return origin + (time - origin).cast("bigint").cast("interval second")
 
 
 def utc_instant(time: Column) -> Column:

@@ -8,6 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import lookup_join
+from martwright.scratch import materialize
+
 
 class ConstraintError(ValueError):
     """Rows break a rule that must hold before they are loaded."""
@@ -41,15 +44,22 @@ def split_by_rule(rows: DataFrame, rule: Column) -> tuple[DataFrame, DataFrame]:
     return rows.where(~broken), rows.where(broken)
 
 
-def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys on two or more rows, with ``row_count`` and how many of those rows differ (``distinct_rows``).
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys on two or more rows, with their ``row_count``. Nulls count as equal."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+
+
+def describe_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The complete keys on two or more rows, with ``row_count`` and how many of those rows differ.
 
-    Nulls count as equal, in the keys too.
+    ``distinct_rows`` is 1 for exact copies. Only the keys of all rows are shuffled; whole rows are
+    compared just for the repeated ones.
     """
+    repeated = materialize(repeated_keys(rows, keys).select(*keys), "repeated-keys")
     return (
-        rows.groupBy(*rows.columns)
+        lookup_join(rows, repeated, keys, "left_semi")
+        .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*keys)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where(F.col("row_count") > 1)
     )

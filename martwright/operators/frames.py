@@ -20,6 +20,6 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.table(columns), struct)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several DataFrames with the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of several DataFrames, matched by column name. ``fill_missing`` gives null for a column that one lacks."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)

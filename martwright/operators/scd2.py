@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import seconds, wall_time, whole_seconds
 from martwright.operators.joins import lookup_join
+from martwright.operators.latest import greatest_per_key
 
 OPEN_END = datetime(9999, 12, 31, 23, 59, 59)
 LIVE, DELETED = "N", "Y"
@@ -30,10 +31,14 @@ def is_live() -> Column:
     return F.col("deleted_flg") == LIVE
 
 
-def chain_versions(states: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def chain_versions(
+    states: DataFrame, keys: Sequence[str], values: Sequence[str], precedence: Sequence[str] = ()
+) -> DataFrame:
     """Link states into versions, dropping each state that only repeats the one before.
 
-    ``states`` has at most one row per key and ``effective_from``, with the values and ``deleted_flg``.
+    A state has the keys, the values, ``effective_from`` and ``deleted_flg``. Of a key's states in the
+    same second, the one with the greatest ``precedence`` and then the greatest values counts.
+
     No window sees all rows of a busy key: they are linked day by day, and then only the rows at the
     edges of the days are brought together to link those.
     """
@@ -44,8 +49,9 @@ def chain_versions(states: DataFrame, keys: Sequence[str], values: Sequence[str]
         repeats = may_drop & state.eqNullSafe(F.lag(state).over(window))
         return rows.withColumn("_repeats", repeats).where(~F.col("_repeats"))
 
+    settled = greatest_per_key(states, [*keys, "effective_from"], [*precedence, *values, "deleted_flg"])
     in_day = Window.partitionBy(*keys, "_day").orderBy("effective_from")
-    daily = without_repeats(states.withColumn("_day", day), in_day, F.lit(True)).withColumns(
+    daily = without_repeats(settled.withColumn("_day", day), in_day, F.lit(True)).withColumns(
         {"_place": F.row_number().over(in_day), "_next": F.lead("effective_from").over(in_day)}
     )
 
@@ -83,17 +89,21 @@ def merge_run(
     live_keys: DataFrame,
     keys: Sequence[str],
     run_ts: datetime,
+    *,
     revive: bool = False,
+    busy_keys: bool = True,
 ) -> DataFrame:
     """The versions that take the place of ``open_rows`` after one load. Closed versions play no part.
 
     ``changes`` are live states as ``chain_versions`` takes them, each later than its key's open live
-    version. ``live_keys`` has one row per key in the source, with ``has_changes``. Keys without
+    version. ``live_keys`` has one row per key in the source, with ``changed_rows``. Keys without
     changes bypass the windows. A deleted key stays deleted unless ``revive`` is set; then its first
     change after the deletion opens a live version.
+
+    If the caller knows that there are no ``busy_keys``, one shuffle by key serves the whole chaining.
     """
     values = [name for name in open_rows.columns if name not in (*keys, *VERSION_COLUMNS)]
-    has_changes = F.col("has_changes")
+    has_changes = F.col("changed_rows") > 0
 
     quiet = open_rows.join(live_keys, list(keys), "left").where(~has_changes.eqNullSafe(True))
     carried = add_tombstones(quiet, F.when(has_changes.isNull(), wall_time(run_ts))).select(*open_rows.columns)
@@ -104,4 +114,5 @@ def merge_run(
         applies |= F.col("effective_from") > F.col("_deleted_at")
     accepted = lookup_join(changes, deletions, keys, "left").where(applies).drop("_deleted_at")
     superseded = open_rows.join(live_keys.where(has_changes), list(keys), "left_semi").drop("effective_to")
-    return carried.unionByName(chain_versions(superseded.unionByName(accepted), keys, values))
+    states = superseded.unionByName(accepted)
+    return carried.unionByName(chain_versions(states if busy_keys else states.repartition(*keys), keys, values))

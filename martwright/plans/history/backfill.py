@@ -4,8 +4,6 @@ Windows here run over a key's snapshots, after its rows within each have been ag
 hold at most one row per load.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,6 +82,6 @@ def snapshot_differences(snapshots: DataFrame, source: Source) -> DataFrame:
 
 def _versions(rows: DataFrame, source: Source) -> DataFrame:
     """The history of snapshot rows that carry their key's ``deleted_at``, which rides along as part of the key."""
-    carrier = replace(source, keys=(*source.keys, "deleted_at"))
-    versions = scd2.chain_versions(carrier.live_states(rows, precedence=("run_ts",)), carrier.keys, source.tracked)
+    states = source.live_states(rows, "deleted_at", "run_ts")
+    versions = scd2.chain_versions(states, [*source.keys, "deleted_at"], source.tracked, precedence=["run_ts"])
     return scd2.add_tombstones(versions, F.col("deleted_at")).drop("deleted_at")

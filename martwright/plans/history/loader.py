@@ -4,32 +4,31 @@ Open versions are stored apart from closed ones. A load rewrites the open ones a
 closed, so its cost follows the size of the source and not the length of the history.
 """
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
 from martwright.operators import scd2
-from martwright.plans.history import staging
+from martwright.plans.history import control, staging
 from martwright.plans.history.source import Source, each_snapshot
-from martwright.session import run_together
 from martwright.sources.releases import Release, TableStore
 
+logger = logging.getLogger(__name__)
+
 _OPEN_PART = "open"
+# A key with more changes than this in one run is spread over several tasks.
+_BUSY_KEY_CHANGES = 10_000
 
 
-def create_history(store: TableStore, source: Source, snapshot: DataFrame) -> None:
-    """Create the source's empty history and its control row, unless they exist. Only the snapshot's schema is used."""
-    if source.table("history") in store.current():
-        return
-    if not isinstance(snapshot.schema[source.changed_at].dataType, TimestampNTZType):
-        raise TypeError(f"'{source.changed_at}' must be a timestamp_ntz column")
+def create_history(store: TableStore, source: Source, schema: StructType) -> None:
+    """Create the empty history, staging tables and control row of a source with this schema, unless they exist."""
+    staging.create_staging(store, source, schema)
     versioning = StructType.fromDDL("effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg string")
-    with store.draft() as draft:
-        staging.register_source(draft, source, snapshot)
-        columns = snapshot.select(*source.keys, *source.tracked).schema
-        draft.declare(source.table("history"), StructType([*columns, *versioning]))
+    columns = [schema[name] for name in (*source.keys, *source.tracked)]
+    store.declare(source.table("history"), StructType([*columns, *versioning]))
 
 
 def load_run(store: TableStore, source: Source, snapshot: DataFrame, run_ts: datetime, revive: bool = False) -> bool:
@@ -39,32 +38,30 @@ def load_run(store: TableStore, source: Source, snapshot: DataFrame, run_ts: dat
     staging and log are published as one release, so a run that stops can simply be started again.
     Returns false, and changes nothing, if the run was finished before.
     """
-    create_history(store, source, snapshot)
-    mark = staging.mark_for_run(store.current(), source, run_ts)
-    if mark is None:
+    create_history(store, source, snapshot.schema)
+    if control.is_finished(store.current(), source, run_ts):
+        logger.info("'%s' already has the run of %s", source.name, run_ts)
         return False
     with store.draft() as draft:
-        staging.stage_snapshot(draft, source, source.in_whole_seconds(snapshot), run_ts, mark)
+        run = staging.stage_snapshot(draft, source, source.in_whole_seconds(snapshot), run_ts)
         versions = scd2.merge_run(
             read_open_versions(draft, source),
             source.live_states(draft.read(source.table("changes"))),
             draft.read(source.table("live_keys")),
             source.keys,
             run_ts,
-            revive,
+            revive=revive,
+            busy_keys=run.busiest_key_changes > _BUSY_KEY_CHANGES,
         )
         part = F.when(scd2.is_open(), _OPEN_PART).otherwise(f"closed-{draft.number}")
-        run_together(
-            store.spark,
-            lambda: draft.replace_parts(source.table("history"), versions, part),
-            lambda: staging.record_run(draft, source, run_ts, mark),
-        )
+        draft.replace_parts(source.table("history"), versions, part)
+    logger.info("Loaded '%s' as of %s: %d of %d rows staged", source.name, run_ts, run.staged_rows, run.source_rows)
     return True
 
 
 def load_runs(store: TableStore, source: Source, snapshots: DataFrame, revive: bool = False) -> None:
     """Load, in order, each of the kept snapshots that has not been loaded yet."""
-    create_history(store, source, snapshots)
+    create_history(store, source, snapshots.schema)
     for run_ts, snapshot in each_snapshot(snapshots):
         load_run(store, source, snapshot, run_ts, revive)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import union_all
-from martwright.plans.history import backfill, loader, mirror, reports, staging
+from martwright.plans.history import backfill, control, loader, mirror, reports, staging
 from martwright.plans.history.source import Source, each_snapshot, newest_snapshot
 from martwright.scratch import scratch_folder
 from martwright.sources.raw import read_raw
@@ -32,7 +32,7 @@ def scd2_staged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of each load: rows seen, live keys, rows staged and the advance of the mark."""
-    return _captures(spark, data_dir)[-1].read(staging.RUN_LOG).drop("source_table")
+    return control.read_run_log(_captures(spark, data_dir)[-1]).drop("source_table", "busiest_key_changes")
 
 
 def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def _captures(spark: SparkSession, data_dir: str) -> list[Release]:
     """The state of a new staging store before the first snapshot and after each one."""
     store = TableStore(spark, scratch_folder(spark, "staging"))
     snapshots = _snapshots(spark, data_dir)
-    staging.create_staging(store, SOURCE, snapshots)
+    staging.create_staging(store, SOURCE, snapshots.schema)
     releases = [store.current()]
     for run_ts, snapshot in each_snapshot(snapshots):
         staging.capture_changes(store, SOURCE, snapshot, run_ts)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from martwright.functions.times import wall_time, whole_seconds
 from martwright.operators import scd2
 from martwright.operators.frames import literal_table
-from martwright.operators.latest import greatest_per_key
 
 INITIAL_MARK = datetime(1900, 1, 1)
 
@@ -42,11 +41,10 @@ class Source:
         """The rows with their time of change cut to the precision of a history."""
         return rows.withColumn(self.changed_at, whole_seconds(F.col(self.changed_at)))
 
-    def live_states(self, rows: DataFrame, precedence: tuple[str, ...] = ()) -> DataFrame:
-        """One state per key and time of change: the row with the greatest ``precedence``, then the greatest values."""
-        return greatest_per_key(rows, [*self.keys, self.changed_at], [*precedence, *self.tracked]).select(
-            *self.keys, *self.tracked, F.col(self.changed_at).alias("effective_from"), F.lit(scd2.LIVE).alias("deleted_flg")
-        )
+    def live_states(self, rows: DataFrame, *carried: str) -> DataFrame:
+        """Source rows as the states that a history is chained from, with any further ``carried`` columns."""
+        start, flag = F.col(self.changed_at).alias("effective_from"), F.lit(scd2.LIVE).alias("deleted_flg")
+        return rows.select(*self.keys, *self.tracked, start, flag, *carried)
 
 
 def each_snapshot(snapshots: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:

@@ -1,37 +1,33 @@
 """Capture what changed in a snapshot since the high-water mark.
 
 The mark is the latest time of change staged so far. Only strictly later rows are staged, so a change
-that is back-dated or undated is missed; its key still counts as present. ``CONTROL`` holds one row
-per source table and ``RUN_LOG`` one per load. Each source has its own ``changes``, ``live_keys`` and
-``quarantine`` tables.
+that is back-dated or undated is missed; its key still counts as present. Each source has three tables:
+
+* ``changes``: the distinct rows changed since the mark, refilled by every run;
+* ``live_keys``: every key in the snapshot and how many of its rows changed, refilled by every run;
+* ``quarantine``: the rows of all runs that lack a key, with the number of their copies.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from martwright.functions.times import wall_time
-from martwright.operators.frames import literal_table
-from martwright.plans.history.source import INITIAL_MARK, Source
-from martwright.session import run_together
-from martwright.sources.releases import Draft, Release, TableStore
-
-CONTROL = "control"
-RUN_LOG = "run_log"
-_CONTROL_SCHEMA = "source_table string, mark timestamp_ntz, last_run_ts timestamp_ntz"
-_RUN_LOG_SCHEMA = """
-    source_table string, run_ts timestamp_ntz, source_rows bigint, rejected_rows bigint, live_keys bigint,
-    staged_rows bigint, mark_before timestamp_ntz, mark_after timestamp_ntz
-"""
+from martwright.plans.history import control
+from martwright.plans.history.source import Source
+from martwright.sources.releases import Draft, TableStore
 
 
-def create_staging(store: TableStore, source: Source, snapshot: DataFrame) -> None:
-    """Register the source unless it is known. Only the snapshot's schema is used."""
+def create_staging(store: TableStore, source: Source, schema: StructType) -> None:
+    """Create the empty staging tables and the control row of a source with this schema, unless they exist."""
+    if not isinstance(schema[source.changed_at].dataType, TimestampNTZType):
+        raise TypeError(f"'{source.changed_at}' must be a timestamp_ntz column")
     if source.table("changes") not in store.current():
         with store.draft() as draft:
-            register_source(draft, source, snapshot)
+            control.register(draft, source)
+            _empty_staging(draft, source, schema)
 
 
 def capture_changes(store: TableStore, source: Source, snapshot: DataFrame, run_ts: datetime) -> bool:
@@ -39,89 +35,62 @@ def capture_changes(store: TableStore, source: Source, snapshot: DataFrame, run_
 
     Returns false, and changes nothing, if this run has been captured before.
     """
-    create_staging(store, source, snapshot)
-    mark = mark_for_run(store.current(), source, run_ts)
-    if mark is None:
+    create_staging(store, source, snapshot.schema)
+    if control.is_finished(store.current(), source, run_ts):
         return False
     with store.draft() as draft:
-        stage_snapshot(draft, source, snapshot, run_ts, mark)
-        record_run(draft, source, run_ts, mark)
+        stage_snapshot(draft, source, snapshot, run_ts)
     return True
 
 
-def register_source(draft: Draft, source: Source, snapshot: DataFrame) -> None:
-    """Give a new source its empty staging table and its control row with the initial mark."""
-    draft.declare(CONTROL, StructType.fromDDL(_CONTROL_SCHEMA))
-    draft.declare(RUN_LOG, StructType.fromDDL(_RUN_LOG_SCHEMA))
-    draft.declare(source.table("changes"), _changes(snapshot, source, INITIAL_MARK, INITIAL_MARK).schema)
-    _set_control(draft, source, literal_table(draft.spark, [(source.name, INITIAL_MARK, None)], _CONTROL_SCHEMA))
-
-
-def mark_for_run(release: Release, source: Source, run_ts: datetime) -> datetime | None:
-    """The mark that a new run starts from, or none if the run is finished. A run out of order is refused."""
-    of_source = F.col("source_table") == source.name
-    (control,) = release.read(CONTROL).where(of_source).collect()
-    if control.last_run_ts is None or run_ts > control.last_run_ts:
-        return control.mark
-    if release.read(RUN_LOG).where(of_source & (F.col("run_ts") == wall_time(run_ts))).isEmpty():
-        raise ValueError(f"The run of {run_ts} comes too late: '{source.name}' is loaded up to {control.last_run_ts}")
-    return None
+def stage_snapshot(draft: Draft, source: Source, snapshot: DataFrame, run_ts: datetime) -> control.RunRecord:
+    """Refill the staging tables from a snapshot, log the run and advance the mark.
 
-
-def stage_snapshot(draft: Draft, source: Source, snapshot: DataFrame, run_ts: datetime, mark: datetime) -> None:
-    """Refill the source's ``changes`` and ``live_keys``, and add the rows without a key to its ``quarantine``.
-
-    The snapshot is scanned once for each, so it must not change in the meantime.
+    One scan feeds all three tables and the counts, so they agree even if the source is a live table.
     """
-    live_keys = (
-        snapshot.where(source.has_key())
-        .groupBy(*source.keys)
-        .agg(
-            F.bool_or((F.col(source.changed_at) > wall_time(mark)).eqNullSafe(True)).alias("has_changes"),
-            F.count("*").alias("source_rows"),
-        )
-    )
-    keyless = snapshot.where(~source.has_key()).withColumn("processed_dt", wall_time(run_ts))
-    run_together(
-        draft.spark,
-        lambda: draft.replace(source.table("changes"), _changes(snapshot, source, run_ts, mark)),
-        lambda: draft.replace(source.table("live_keys"), live_keys),
-        lambda: draft.append(source.table("quarantine"), keyless),
-    )
-
-
-def record_run(draft: Draft, source: Source, run_ts: datetime, mark: datetime) -> None:
-    """Log the staged run, and move the source's mark to the latest staged change. Other sources keep theirs."""
-    rejected = draft.read(source.table("quarantine")).where(F.col("processed_dt") == wall_time(run_ts))
-    staged_at = F.col(source.changed_at).alias("staged_at")
-    seen = (
-        draft.read(source.table("live_keys"))
-        .select(F.col("source_rows").alias("keyed"))
-        .unionByName(draft.read(source.table("changes")).select(staged_at), allowMissingColumns=True)
-        .unionByName(rejected.select(F.lit(1).alias("rejected")), allowMissingColumns=True)
-    )
-    entry = seen.agg(
-        F.lit(source.name).alias("source_table"),
-        wall_time(run_ts).alias("run_ts"),
-        (F.zeroifnull(F.sum("keyed")) + F.count("rejected")).alias("source_rows"),
-        F.count("rejected").alias("rejected_rows"),
-        F.count("keyed").alias("live_keys"),
-        F.count("staged_at").alias("staged_rows"),
-        wall_time(mark).alias("mark_before"),
-        F.coalesce(F.max("staged_at"), wall_time(mark)).alias("mark_after"),
-    )
-    _set_control(draft, source, draft.append(RUN_LOG, entry).select("source_table", "mark_after", "run_ts"))
-
-
-def _changes(snapshot: DataFrame, source: Source, run_ts: datetime, mark: datetime) -> DataFrame:
-    return (
-        snapshot.where(source.has_key() & (F.col(source.changed_at) > wall_time(mark)))
-        .select(*source.keys, *source.tracked, source.changed_at)
-        .distinct()
+    mark = control.mark_of(draft, source)
+    changes, live_keys, quarantine = (source.table(role) for role in ("changes", "live_keys", "quarantine"))
+    has_key, is_changed = source.has_key(), F.col(source.changed_at) > wall_time(mark)
+    target = F.col("_target")
+
+    targets = F.when(~has_key, F.lit([quarantine])).when(is_changed, F.lit([live_keys, changes]))
+    contents = [F.when(target != live_keys, F.col(name)).alias(name) for name in (*source.tracked, source.changed_at)]
+    staged = (
+        snapshot.withColumn("_target", F.explode(targets.otherwise(F.lit([live_keys]))))
+        .select(target, *source.keys, *contents, is_changed.alias("_is_changed"))
+        .groupBy(target, *source.keys, *source.tracked, source.changed_at)
+        .agg(F.count("*").alias("source_rows"), F.count_if("_is_changed").alias("changed_rows"))
         .withColumn("processed_dt", wall_time(run_ts))
     )
 
-
-def _set_control(draft: Draft, source: Source, row: DataFrame) -> None:
-    others = draft.read(CONTROL).where(F.col("source_table") != source.name)
-    draft.replace(CONTROL, others.union(row))
+    def of(table: str, column: str) -> Column:
+        return F.when(target == table, F.col(column))
+
+    # These are gathered by the writing tasks, of which Spark counts each exactly once.
+    seen = Observation()
+    rejected_rows = F.zeroifnull(F.sum(of(quarantine, "source_rows")))
+    observed = staged.observe(
+        seen,
+        (F.zeroifnull(F.sum(of(live_keys, "source_rows"))) + rejected_rows).alias("source_rows"),
+        rejected_rows.alias("rejected_rows"),
+        F.count_if(target == live_keys).alias("live_keys"),
+        F.count_if(target == changes).alias("staged_rows"),
+        F.coalesce(F.max(of(changes, source.changed_at)), wall_time(mark)).cast("string").alias("mark_after"),
+        F.zeroifnull(F.max(of(live_keys, "changed_rows"))).alias("busiest_key_changes"),
+    )
+    _empty_staging(draft, source, snapshot.schema)
+    draft.distribute(observed, target)
+
+    counts = dict(seen.get)
+    mark_after = datetime.fromisoformat(counts.pop("mark_after"))
+    run = control.RunRecord(run_ts, mark_before=mark, mark_after=mark_after, **counts)
+    control.record_run(draft, source, run)
+    return run
+
+
+def _empty_staging(draft: Draft, source: Source, schema: StructType) -> None:
+    keys, contents = ([schema[name] for name in names] for names in (source.keys, (*source.tracked, source.changed_at)))
+    processed, copies, changed = StructType.fromDDL("processed_dt timestamp_ntz, source_rows long, changed_rows long")
+    draft.reset(source.table("changes"), StructType([*keys, *contents, processed]))
+    draft.reset(source.table("live_keys"), StructType([*keys, changed]))
+    draft.declare(source.table("quarantine"), StructType([*keys, *contents, processed, copies]))

@@ -136,7 +136,7 @@ def publish_dimensions(tables: RetailTables, store: TableStore) -> None:
             rows = with_validity(dimension.typed(accepted))
             if dimension is PROMOTIONS:
                 rows = _with_duration(rows)
-            draft.forget(dimension.table)
+            draft.reset(dimension.table, rows.schema)
             writes.append(partial(draft.replace_parts, dimension.table, rows, dimension.member()[0]))
         run_together(store.spark, *writes, partial(draft.replace, DIMENSION_QUARANTINE, union_all(rejects)))
 

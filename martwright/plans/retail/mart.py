@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.operators.constraints import require
+from martwright.operators.constraints import repeated_keys, require
 from martwright.operators.numbering import number_rows
 from martwright.plans.retail import measures
 from martwright.plans.retail.sales import promoted_sales, weighted_sales
@@ -31,6 +31,7 @@ MART_SCHEMA = """
 """
 GRAIN = ("promo_id", *measures.CELL)
 _MUST_BE_FILLED = ("promo_id", "calculation_date", "etl_version")
+_ID_ORDER = (*GRAIN, "promo_name", "discount_percent", "start_date", "end_date")
 _IDS_PER_DATE = 10**10
 
 
@@ -49,14 +50,14 @@ def load_mart(tables: RetailTables, table: str, calculation_date: date, etl_vers
     repeated grain values are listed under the same date in ``<table>_repeated_grain``.
     """
     first_id = int(calculation_date.strftime("%Y%m%d")) * _IDS_PER_DATE + 1
-    rows = number_rows(mart_rows(tables), [F.asc_nulls_last(name) for name in GRAIN], "analysis_id", first_id)
+    rows = number_rows(mart_rows(tables), [F.asc_nulls_last(name) for name in _ID_ORDER], "analysis_id", first_id)
     require(
         _stamped(rows, calculation_date, etl_version),
         {f"{name}_filled": F.col(name).isNotNull() for name in _MUST_BE_FILLED},
     )
 
-    repeated = rows.groupBy(*GRAIN).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
-    if not load_snapshot(repeated, f"{table}_repeated_grain", calculation_date, etl_version).isEmpty():
+    repeated = load_snapshot(repeated_keys(rows, GRAIN), f"{table}_repeated_grain", calculation_date, etl_version)
+    if not repeated.isEmpty():
         logger.warning("The mart of %s repeats its grain; see %s_repeated_grain", calculation_date, table)
 
     schema = StructType.fromDDL(MART_SCHEMA)

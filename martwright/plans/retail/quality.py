@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.constraints import duplicate_keys
+from martwright.operators.constraints import describe_duplicates
 from martwright.operators.frames import union_all
 from martwright.operators.periods import audit_periods
 from martwright.plans.retail.dimensions import (
@@ -21,12 +21,12 @@ from martwright.plans.retail.tables import RetailTables
 _MEMBER = ["dimension", "member_id"]
 
 
-def repeated_keys(tables: RetailTables) -> DataFrame:
+def duplicate_keys(tables: RetailTables) -> DataFrame:
     """Sale ids used more than once, and members with several current rows, which multiply their sales."""
-    sales = tables.retail_sales.withColumnRenamed("sale_id", "member_id").withColumn("dimension", F.lit("sale"))
-    members = [current(dimension.raw(tables)).select(*dimension.member(), "*") for dimension in DIMENSIONS]
-    report = union_all(duplicate_keys(rows, _MEMBER) for rows in [sales, *members])
-    return report.withColumnsRenamed({"dimension": "entity", "member_id": "key_id"})
+    members = (current(dimension.raw(tables)).select(*dimension.member(), "*") for dimension in DIMENSIONS)
+    of_members = describe_duplicates(union_all(members, fill_missing=True), _MEMBER)
+    of_sales = describe_duplicates(tables.retail_sales, ["sale_id"]).select(F.lit("sale"), "*")
+    return of_members.union(of_sales).toDF("entity", "key_id", "row_count", "distinct_rows")
 
 
 def orphan_keys(tables: RetailTables) -> DataFrame:

@@ -150,7 +150,7 @@ def stale_current_flag_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale ids and current dimension members that should be unique but are not."""
-    return quality.repeated_keys(RetailTables.read(spark, data_dir))
+    return quality.duplicate_keys(RetailTables.read(spark, data_dir))
 
 
 def sales_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

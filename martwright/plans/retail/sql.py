@@ -113,7 +113,9 @@ LEFT JOIN ({CATEGORY_HIERARCHY_SQL}) names ON names.category_id = c.category_id
 PROMO_GRID_SQL = f"SELECT * NOT LIKE 'group%' FROM ({_GRID_WITH_FIGURES})"
 
 PROMO_MART_SQL = f"""
-SELECT 202501150000000000 + row_number() OVER (ORDER BY promo_id, category_id, region, loyalty_level) AS analysis_id,
+SELECT 202501150000000000 + row_number() OVER (
+           ORDER BY promo_id, category_id, region, loyalty_level, promo_name, discount_percent, start_date, end_date
+       ) AS analysis_id,
        *, DATE '2025-01-15' AS calculation_date, 1 AS etl_version
 FROM ({PROMO_SUMMARY_SQL}) JOIN ({_GRID_WITH_FIGURES}) USING (promo_id)
 """

@@ -7,6 +7,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Split a skewed join even if a later step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs run many short statements. These cut the fixed cost of building and compiling each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session that shows times in UTC.
@@ -14,8 +25,7 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     Master, memory and shuffle partitions are left to ``spark-submit``. No job depends on this
     function: each takes the caller's session and leaves its settings as they are.
     """
-    options = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -6,11 +6,12 @@ is that empty text comes back as null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.functions.parsing import DECIMAL_NUMBER, strict_date
+from martwright.operators.frames import literal_table
 
 # A file above this size is worth reading in several tasks.
 LARGE_FILE_BYTES = 64 * 1024 * 1024
@@ -46,9 +47,11 @@ def read_csv(
     Only whole files can be read if a value may hold a line break. Pass ``multiline`` if you know
     whether one does; otherwise input with a large file is scanned to see whether it is safe to split.
     """
-    if multiline is None:
-        multiline = not _should_split(spark, path)
-    return spark.read.csv(path, schema, sep, header=header, enforceSchema=False, escape='"', multiLine=multiline)
+    reader = spark.read.options(sep=sep, header=header, enforceSchema=False, escape='"')
+    rows = reader.csv(path, schema, multiLine=multiline is not False)
+    if multiline is None and _has_large_file(rows) and not _has_quoted_line_break(spark, path):
+        return reader.csv(path, schema, multiLine=False)
+    return rows
 
 
 def profile_columns(texts: DataFrame) -> DataFrame:
@@ -57,17 +60,11 @@ def profile_columns(texts: DataFrame) -> DataFrame:
     ``kind`` is the first of ``integer``, ``number``, ``date`` and ``text`` that fits every non-empty
     value, ``data_type`` the Spark type that holds them, and ``filled_rows`` their count.
     """
-    profiles = [_profile(name, F.nullif(texts[position], F.lit(""))) for position, name in enumerate(texts.columns)]
-    return texts.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
+    # One row of nulls keeps the columns in the result when there are no rows.
+    padded = texts.union(literal_table(texts.sparkSession, [[None] * len(texts.columns)], texts.schema.toNullable()))
+    cells = padded.unpivot([], None, "column_name", "value").replace("", None, "value")
 
-
-def with_inferred_types(texts: DataFrame) -> DataFrame:
-    """Convert each text column to the type that ``profile_columns`` finds for it."""
-    types = dict(profile_columns(texts).select("column_name", "data_type").collect())
-    return texts.select(*(texts[at].try_cast(types[name]).alias(name) for at, name in enumerate(texts.columns)))
-
-
-def _profile(name: str, value: Column) -> Column:
+    value = F.col("value")
     integer, number, date, text = 1, 2, 4, 8
     seen = F.bit_or(
         F.when(value.rlike(r"\A[+-]?[0-9]+\z"), integer)
@@ -89,18 +86,23 @@ def _profile(name: str, value: Column) -> Column:
         .when(kind == "date", "date")
         .otherwise("string")
     )
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        kind.alias("kind"),
-        data_type.alias("data_type"),
-        F.count(value).alias("filled_rows"),
+    return cells.groupBy("column_name").agg(
+        kind.alias("kind"), data_type.alias("data_type"), F.count(value).alias("filled_rows")
     )
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether some file is large and no line ends inside quotes. The size test only lists the files."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
+def with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Convert each text column to the type that ``profile_columns`` finds for it."""
+    types = dict(profile_columns(texts).select("column_name", "data_type").collect())
+    return texts.select(*(texts[at].try_cast(types[name]).alias(name) for at, name in enumerate(texts.columns)))
+
+
+def _has_large_file(rows: DataFrame) -> bool:
+    """Spark answers a condition on the file size from the listing, without opening the smaller files."""
+    return not rows.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty()
+
+
+def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
+    """A line that ends inside a quoted value has an odd number of quotes."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes.bitwiseAND(1) == 1).isEmpty()
+    return not spark.read.text(path, recursiveFileLookup=True).where(quotes.bitwiseAND(1) == 1).isEmpty()

@@ -10,6 +10,7 @@ import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -19,19 +20,23 @@ from pyspark.sql.types import StructType
 from martwright.operators.frames import literal_table
 from martwright.sources import files
 
-_PART_COLUMN = "table_part"
+_LABEL = "table_part"
 
 
 @dataclass
 class Release:
-    """The tables of a store at one moment. A table consists of named parts, each a folder."""
+    """The tables of a store at one moment.
+
+    A table consists of named parts, each a folder. ``properties`` holds the jobs' bookkeeping, such
+    as how far they have come, as JSON values.
+    """
 
     spark: SparkSession
     root: str
     number: int
     schemas: dict[str, dict]
     parts: dict[str, dict[str, str]]
-    properties: dict[str, int | str]
+    properties: dict[str, Any]
 
     def __contains__(self, table: str) -> bool:
         return table in self.parts
@@ -53,52 +58,52 @@ class Draft(Release):
     """The next release while it is being written. It starts with the tables of the current one."""
 
     def declare(self, table: str, schema: StructType) -> None:
-        """Create an empty table unless there is one."""
-        self.schemas.setdefault(table, schema.jsonValue())
+        """Create an empty table unless there is one. If there is, it must have this schema."""
         self.parts.setdefault(table, {})
+        declared = StructType.fromJson(self.schemas.setdefault(table, schema.jsonValue()))
+        if declared.simpleString() != schema.simpleString():
+            raise ValueError(f"Table '{table}' holds {declared.simpleString()}, not {schema.simpleString()}")
+
+    def reset(self, table: str, schema: StructType) -> None:
+        """Start a table afresh, empty and with this schema. Its files stay for readers of earlier releases."""
+        self.schemas[table], self.parts[table] = schema.jsonValue(), {}
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table without touching those it has."""
+        self.declare(table, rows.schema)
+        path = self._new_path(table)
+        rows.write.parquet(f"{self.root}/{path}")
+        self.parts[table][path] = path
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
-        rows.write.parquet(self.replace_folder(table))
-        self.schemas[table] = rows.schema.jsonValue()
+        self.reset(table, rows.schema)
+        self.append(table, rows)
         return self.read(table)
 
+    def replace_parts(self, table: str, rows: DataFrame, part: Column) -> None:
+        """Divide ``rows`` by the value of ``part``, and replace just the parts that get any."""
+        self.declare(table, rows.schema)
+        self.parts[table].update(self._write_divided(table, rows, part))
+
+    def distribute(self, rows: DataFrame, table: Column) -> None:
+        """In a single write, append each row to the declared table that it names. Each reads only its own columns."""
+        for name, path in self._write_divided("shared", rows, table).items():
+            self.parts[name][path] = path
+
     def replace_folder(self, name: str) -> str:
         """A new path that takes the place of the folder ``name``, for the caller to fill with files of any kind."""
-        self.parts[name] = {"all": self._new_path(name)}
+        self.parts[name] = {name: self._new_path(name)}
         return self.folders(name)[0]
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without touching those it has, and return the added rows as stored."""
-        path = self._new_path(table)
-        self._conformed(table, rows).write.parquet(f"{self.root}/{path}")
-        self.parts[table][path] = path
-        return self.read(table, [path])
-
-    def replace_parts(self, table: str, rows: DataFrame, part: Column) -> None:
-        """Divide ``rows`` by the value of ``part``, and replace just the parts that get any."""
-        path = self._new_path(table)
-        labelled = self._conformed(table, rows).withColumn(_PART_COLUMN, part)
-        labelled.write.partitionBy(_PART_COLUMN).parquet(f"{self.root}/{path}")
-        for name in files.list_names(self.spark, f"{self.root}/{path}"):
-            column, _, value = name.partition("=")
-            if column == _PART_COLUMN:
-                self.parts[table][unquote(value)] = f"{path}/{name}"
-
-    def forget(self, table: str) -> None:
-        """Leave a table out of this release. Its files stay for readers of earlier ones."""
-        self.schemas.pop(table, None)
-        self.parts.pop(table, None)
-
-    def _conformed(self, table: str, rows: DataFrame) -> DataFrame:
-        self.declare(table, rows.schema)
-        declared = StructType.fromJson(self.schemas[table]).simpleString()
-        if rows.schema.simpleString() != declared:
-            raise ValueError(f"Table '{table}' holds {declared}, not {rows.schema.simpleString()}")
-        return rows
+    def _write_divided(self, name: str, rows: DataFrame, label: Column) -> dict[str, str]:
+        path = self._new_path(name)
+        rows.withColumn(_LABEL, label).write.partitionBy(_LABEL).parquet(f"{self.root}/{path}")
+        folders = [entry for entry in files.list_names(self.spark, f"{self.root}/{path}") if entry.startswith(_LABEL)]
+        return {unquote(folder.partition("=")[2]): f"{path}/{folder}" for folder in folders}
 
-    def _new_path(self, table: str) -> str:
-        return f"data/{table}-{self.number:08d}-{uuid4().hex[:12]}"
+    def _new_path(self, name: str) -> str:
+        return f"data/{name}-{self.number:08d}-{uuid4().hex[:12]}"
 
 
 class TableStore:

@@ -44,9 +44,9 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, columns: Sequen
     # Names that start with a tilde are the lock files that Excel keeps beside open workbooks.
     found = spark.read.load(folder, format="binaryFile", pathGlobFilter="[^~]*.xlsx", recursiveFileLookup=True)
     names = ["workbook", "workbook_path", *columns]
-    return found.select("path", "content").mapInArrow(
-        partial(_read_files, sheet=sheet, names=names), ", ".join(f"`{name}` string" for name in names)
-    )
+    # The scan packs the largest files into the same task. Dealing them out again costs little next to decoding.
+    dealt = found.select("path", "content").repartition(_task_count(spark))
+    return dealt.mapInArrow(partial(_read_files, sheet=sheet, names=names), ", ".join(f"`{n}` string" for n in names))
 
 
 def write_workbooks(
@@ -67,10 +67,8 @@ def write_workbooks(
         for name in headers
     ]
     volumes = split_groups(materialize(rows.select("workbook", "sheet", *cells), "cells"), ["workbook"], max_rows, "_chunk")
-    # Encoding costs far more than the shuffled bytes suggest, so Spark is kept from merging these tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     written = (
-        volumes.repartition(tasks, "workbook", "_chunk")
+        volumes.repartition(_task_count(spark), "workbook", "_chunk")
         .sortWithinPartitions("workbook", "_chunk", "sheet")
         .select("workbook", _file_name(F.col("workbook")), (F.col("_chunk") + 1).alias("volume"), "sheet", *headers)
         .mapInArrow(
@@ -86,13 +84,14 @@ def _file_name(wanted: Column) -> Column:
     return F.when(is_safe, wanted).otherwise(F.concat(F.sha2(wanted, 256), F.lit(".xlsx"))).alias("file_name")
 
 
-def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+def _task_count(spark: SparkSession) -> int:
+    """Stated outright, because Spark would merge tasks by their bytes, which understate the work on workbooks."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _read_files(batches: Iterable[pa.RecordBatch], sheet: str, names: list[str]) -> Iterator[pa.RecordBatch]:
-    for path, content in _rows_of(batches):
+    for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+        path, content = file["path"], file["content"]
         rows = islice(xlsx.read_sheet(BytesIO(content), sheet, len(names) - 2), 1, None)
         try:
             while chunk := list(islice(rows, _ROWS_PER_BATCH)):
@@ -105,12 +104,24 @@ def _read_files(batches: Iterable[pa.RecordBatch], sheet: str, names: list[str])
 def _write_files(batches: Iterable[pa.RecordBatch], uri: str, headings: list[str]) -> Iterator[pa.RecordBatch]:
     """Write each file under a hidden name and then move it into place, so a retried task does no harm."""
     file_system, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    for (workbook, file_name, volume), rows in groupby(_rows_of(batches), itemgetter(0, 1, 2)):
+    header = pa.record_batch([[heading] for heading in headings], names=headings)
+    for (workbook, file_name, volume), runs in groupby(_runs_of(batches), itemgetter(0, 1, 2)):
         folder = root if volume == 1 else f"{root}/volume-{volume}"
         pending = f"{folder}/.{uuid4().hex}.pending"
-        sheets = ((name, chain([headings], (row[4:] for row in found))) for name, found in groupby(rows, itemgetter(3)))
+        sheets = ((name, chain([header], map(itemgetter(4), found))) for name, found in groupby(runs, itemgetter(3)))
         file_system.create_dir(folder)
         with file_system.open_output_stream(pending) as stream:
             xlsx.write_workbook(stream, sheets)
         file_system.move(pending, f"{folder}/{file_name}")
         yield pa.record_batch({"workbook": [workbook], "file_name": [file_name], "volume": [volume]})
+
+
+def _runs_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Cut sorted batches where the sheet changes: workbook, file name, volume, sheet, and that run's cells."""
+    place = ["workbook", "file_name", "volume", "sheet"]
+    for batch in batches:
+        numbered = pa.table(batch.select(place)).append_column("row", pa.array(range(len(batch))))
+        runs = numbered.group_by(place, use_threads=False).aggregate([("row", "min"), ("row", "count")])
+        cells = batch.drop_columns(place)
+        for run in runs.sort_by("row_min").to_pylist():
+            yield *(run[name] for name in place), cells.slice(run["row_min"], run["row_count"])

@@ -1,14 +1,18 @@
-"""Plain cell values into and out of one XLSX file, a row at a time. Styles, dates and formulas are not handled."""
+"""Plain cell values streamed into and out of one XLSX file. Styles, dates and formulas are not handled."""
 
 import posixpath
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 from xml.etree import ElementTree
-from xml.sax.saxutils import escape, quoteattr
+from xml.sax.saxutils import quoteattr
 from zipfile import ZIP_DEFLATED, ZipFile
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 MAX_SHEET_ROWS = 1_048_576
+_CHUNK_BYTES = 16 * 1024
 
 # Namespaces and content types fixed by the Office Open XML standard.
 _SPREADSHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -16,14 +20,13 @@ _DOCUMENT_LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relatio
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _CONTENT_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
-_ROW, _VALUE, _TEXT, _RUN, _INLINE, _SHARED = (f"{{{_SPREADSHEET}}}{tag}" for tag in ("row", "v", "t", "r", "is", "si"))
+_VALUE, _TEXT, _RUN, _INLINE = (f"{{{_SPREADSHEET}}}{tag}" for tag in ("v", "t", "r", "is"))
 
 # Characters that XML cannot carry are written as _xHHHH_, and so is an underscore that would look like that.
-_NEEDS_CODE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
+_UNWRITABLE = "[\x00-\x08\x0b-\x1f\ufffe\uffff]"
+_NEEDS_CODE = re.compile(_UNWRITABLE + "|_(?=x[0-9A-Fa-f]{4})")
 _CODE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
-Cell = str | int | float | None
-
 
 def read_sheet(file: BinaryIO, sheet: str, width: int) -> Iterator[list[str | None]]:
     """The first ``width`` cells of each row of the named sheet, as text; no rows if there is no such sheet."""
@@ -39,10 +42,10 @@ def read_sheet(file: BinaryIO, sheet: str, width: int) -> Iterator[list[str | No
             _text_of(item)
             for link in links.values()
             if link.get("Type").endswith("/sharedStrings")
-            for item in _elements(book, link, _SHARED)
+            for item in _children(book, link, "{*}sst")
         ]
         previous = 0
-        for row in _elements(book, links[link_ids[sheet]], _ROW):
+        for row in _children(book, links[link_ids[sheet]], "{*}worksheet/{*}sheetData"):
             number = int(row.get("r", previous + 1))
             for _ in range(previous + 1, number):
                 yield [None] * width
@@ -50,8 +53,8 @@ def read_sheet(file: BinaryIO, sheet: str, width: int) -> Iterator[list[str | No
             previous = number
 
 
-def write_workbook(file: BinaryIO, sheets: Iterable[tuple[str, Iterable[Sequence[Cell]]]]) -> None:
-    """Write a workbook from pairs of a sheet name and its rows. Null and empty text give blank cells."""
+def write_workbook(file: BinaryIO, sheets: Iterable[tuple[str, Iterable[pa.RecordBatch]]]) -> None:
+    """Write a workbook from pairs of a sheet name and its rows of numbers and texts. Null and empty text stay blank."""
     with ZipFile(file, "w", ZIP_DEFLATED, compresslevel=1) as book:
         entries, links, types = "", "", ""
         for number, (name, rows) in enumerate(sheets, start=1):
@@ -75,12 +78,19 @@ def write_workbook(file: BinaryIO, sheets: Iterable[tuple[str, Iterable[Sequence
         )
 
 
-def _elements(book: ZipFile, link: ElementTree.Element, tag: str) -> Iterator[ElementTree.Element]:
+def _children(book: ZipFile, link: ElementTree.Element, parent_path: str) -> Iterator[ElementTree.Element]:
+    """The children of one element of a linked part, each forgotten as soon as it has been handed out."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with book.open(posixpath.normpath(posixpath.join("/xl", link.get("Target")))[1:]) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for parent in document.findall(parent_path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{parent_path}/*")
 
 
 def _cells_of(row: ElementTree.Element, width: int, shared: list[str]) -> list[str | None]:
@@ -112,21 +122,37 @@ def _text_of(item: ElementTree.Element) -> str:
     return _CODE.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
-def _write_sheet(stream: BinaryIO, rows: Iterable[Sequence[Cell]]) -> None:
+def _write_sheet(stream: BinaryIO, batches: Iterable[pa.RecordBatch]) -> None:
     stream.write(f'<worksheet xmlns="{_SPREADSHEET}"><sheetData>'.encode())
-    for number, row in enumerate(rows, start=1):
-        cells = "".join([_cell(f"{_letters(position)}{number}", value) for position, value in enumerate(row)])
-        stream.write(f'<row r="{number}">{cells}</row>'.encode())
+    first = 1
+    for batch in batches:
+        numbers = pa.array(range(first, first + len(batch))).cast(pa.string())
+        cells = [_cells(column, _letters(position), numbers) for position, column in enumerate(batch.columns)]
+        stream.write("".join(_joined('<row r="', numbers, '">', *cells, "</row>").to_pylist()).encode())
+        first += len(batch)
     stream.write(b"</sheetData></worksheet>")
 
 
-def _cell(address: str, value: Cell) -> str:
-    if value is None or value == "":
-        return ""
-    if not isinstance(value, str):
-        return f'<c r="{address}"><v>{value}</v></c>'
-    text = _NEEDS_CODE.sub(lambda found: f"_x{ord(found[0]):04X}_", escape(value))
-    return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+def _cells(values: pa.Array, letters: str, numbers: pa.Array) -> pa.Array:
+    texts = values.cast(pa.string())
+    if pa.types.is_string(values.type) or pa.types.is_large_string(values.type):
+        rest = ('" t="inlineStr"><is><t xml:space="preserve">', _escaped(texts), "</t></is></c>")
+    else:
+        rest = ('"><v>', texts, "</v></c>")
+    return pc.if_else(pc.equal(texts, ""), "", _joined(f'<c r="{letters}', numbers, *rest)).fill_null("")
+
+
+def _escaped(texts: pa.Array) -> pa.Array:
+    if pc.any(pc.match_substring_regex(texts, f"{_UNWRITABLE}|_x")).as_py():
+        coded = [text and _NEEDS_CODE.sub(lambda found: f"_x{ord(found[0]):04X}_", text) for text in texts.to_pylist()]
+        texts = pa.array(coded, pa.string())
+    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        texts = pc.replace_substring(texts, character, entity)
+    return texts
+
+
+def _joined(*pieces: pa.Array | str) -> pa.Array:
+    return pc.binary_join_element_wise(*pieces, "")
 
 
 def _link(number: int, kind: str, target: str) -> str:

@@ -32,6 +32,12 @@ def decode_sales(records: DataFrame) -> DataFrame:
     )
 
 
+def may_name_product(payload: Column, product: str) -> Column:
+    """A cheap test that spares parsing most payloads: a product's name is either there as it is or has an escape."""
+    text = payload.cast("string")
+    return text.contains(product) | text.contains("\\")
+
+
 def is_usable_sale() -> Column:
     """Whether a decoded record says what was sold and when."""
     return F.col("product_name").isNotNull() & F.col("event_time").isNotNull()

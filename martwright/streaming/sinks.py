@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martwright.operators.updates import add_totals
+from martwright.scratch import scratch_folder
 from martwright.sources.releases import Draft, TableStore
 
 
@@ -15,6 +16,12 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return triggered.option("checkpointLocation", checkpoint).start()
 
 
+def start_printing(result: DataFrame, every: str | None) -> StreamingQuery:
+    """Show the top of an aggregation's complete result on the console after every batch."""
+    writer = result.writeStream.outputMode("complete").format("console").option("truncate", False)
+    return start(writer, scratch_folder(result.sparkSession, "console"), every)
+
+
 def start_appending(rows: DataFrame, folder: str, every: str | None, partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Append each new row to Parquet files. Spark's file sink commits every batch exactly once."""
     writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", f"{folder}/rows")

@@ -39,7 +39,7 @@ def start_history_load(
     Snapshots must arrive in order and whole, for example by moving a finished folder into the inbox:
     the keys in a missing file would count as deleted.
     """
-    loader.create_history(store, source, snapshots)
+    loader.create_history(store, source, snapshots.schema)
     writer = snapshots.writeStream.foreachBatch(lambda batch, _batch_id: loader.load_runs(store, source, batch, revive))
     return sinks.start(writer, sinks.checkpoint_of(store, source.table("history")), every)
 

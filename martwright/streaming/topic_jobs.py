@@ -27,6 +27,14 @@ def start_product_revenue(
     return sinks.start_replacing(revenue, store, PRODUCT_REVENUE, every)
 
 
+def show_product_revenue(
+    records: DataFrame, product: str, window: str = windows.REVENUE_WINDOW, every: str | None = None
+) -> StreamingQuery:
+    """Print one product's revenue per window after every batch. Nothing is kept for a restart."""
+    revenue = windows.product_revenue(records, product, window).drop("sale_count")
+    return sinks.start_printing(revenue.orderBy(F.desc("window_start")), every)
+
+
 def start_number_counts(
     records: DataFrame, store: TableStore, window: str = windows.NUMBER_WINDOW, every: str | None = None
 ) -> StreamingQuery:

@@ -6,7 +6,7 @@ The functions work on streams and on stored records alike.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.streaming.payloads import decode_number, decode_sales, is_usable_sale
+from martwright.streaming.payloads import decode_number, decode_sales, is_usable_sale, may_name_product
 
 REVENUE_WINDOW = "10 seconds"
 NUMBER_WINDOW = "5 seconds"
@@ -20,7 +20,8 @@ def product_revenue(
 
     With an allowed delay, a stream closes a window once that product has a sale that much later.
     """
-    sales = decode_sales(records).where(is_usable_sale() & (F.col("product_name") == product))
+    candidates = records.where(may_name_product(F.col("payload"), product))
+    sales = decode_sales(candidates).where(is_usable_sale() & (F.col("product_name") == product))
     if allowed_delay_seconds is not None:
         sales = sales.withWatermark("event_time", f"{allowed_delay_seconds} seconds")
     return _per_window(sales, [], F.window("event_time", window), _revenue())
