@@ -2,18 +2,24 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from martwright.session import run_together
+from martwright.sources import files
 from martwright.sources.raw import SCHEMAS
 
 
@@ -66,6 +72,19 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def check_each(spark: SparkSession, data_dirs: Iterable[str], check: Callable[[str], None]) -> None:
+    """Run a check on several folders of raw tables side by side, and name the folder on which it fails."""
+
+    def run(data_dir: str) -> None:
+        try:
+            check(data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    run_together(spark, *(partial(run, data_dir) for data_dir in data_dirs))
+
+
 def physical_plan(result: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
@@ -81,7 +100,10 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def without_broadcast(spark: SparkSession):
@@ -89,6 +111,24 @@ def without_broadcast(spark: SparkSession):
     return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
 
 
+def fails_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has handed all of them on."""
+
+    def relay(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    return rows.mapInArrow(relay, rows.schema)
+
+
+@contextmanager
+def stop_before_publishing() -> Iterator[None]:
+    """A block in which a job writes all its data and then dies instead of publishing its release."""
+    with mock.patch.object(files, "create_text", side_effect=OSError("stopped")), pytest.raises(Exception, match="stopped"):
+        yield
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo is not None:
         return value.astimezone(UTC).replace(tzinfo=None)
