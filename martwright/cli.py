@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.plans.history import loader
+from martwright.plans.history import control, loader
 from martwright.plans.history import queries as history_queries
 from martwright.plans.history.source import Source
 from martwright.plans.ingest import facilities, loads
@@ -33,6 +33,8 @@ from martwright.streaming import topic_jobs, windows
 _QUERY_MODULES = (retail_queries, history_queries, lab_queries, people_queries, ingest_queries, streaming_queries)
 _TABLES = "folder of the raw Parquet tables"
 _PEOPLE = "CSV file or folder of people, with a header"
+_STORE = "folder in which the job keeps its tables from run to run"
+_TARGET = "name of the catalog table to load"
 _NEW_FOLDER = "folder to create; an existing one is refused"
 
 
@@ -69,26 +71,27 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{option.replace('_', '-')}", required=True, help=meaning)
         return options
 
-    history = command("history-load", _history_load, snapshot="Parquet copy of the source", store="the history's folder")
+    history = command("history-load", _history_load, snapshot="Parquet copy of the whole source", store=_STORE)
     history.add_argument("--run-ts", type=datetime.fromisoformat, default=now, help="UTC time of the snapshot (now)")
     history.add_argument("--source", default=Source.name, help="name of the source table (%(default)s)")
     history.add_argument("--keys", nargs="+", default=Source.keys, help="business key columns (id)")
     history.add_argument("--tracked", nargs="+", default=Source.tracked, help="columns whose changes count (val)")
     history.add_argument("--changed-at", default=Source.changed_at, help="time-of-change column (%(default)s)")
     history.add_argument("--revive", action="store_true", help="let deleted keys come back")
+    command("history-log", _history_log, store=_STORE)
 
-    promo = command("promo-mart", _promo_mart, tables=_TABLES, table="catalog name of the mart")
+    promo = command("promo-mart", _promo_mart, tables=_TABLES, table=_TARGET)
     promo.add_argument("--calculation-date", type=date.fromisoformat, default=now.date(), help="date to load (today)")
     promo.add_argument("--etl-version", type=int, default=1, help="stamped on every row (%(default)s)")
 
-    command("dimensions", _dimensions, tables=_TABLES, store="folder of the published dimensions")
-    command("lab-report", _lab_report, workbooks="folder of result workbooks", tables=_TABLES, output="the job's folder")
+    command("dimensions", _dimensions, tables=_TABLES, store=_STORE)
+    command("lab-report", _lab_report, workbooks="folder of result workbooks", tables=_TABLES, output=_STORE)
     command("people-reports", _people_reports, input=_PEOPLE, output=_NEW_FOLDER)
     command("country-extract", _country_extract, input=_PEOPLE, output=_NEW_FOLDER, country="exact name of the country")
     command("salary-ranges", _salary_ranges, input=_PEOPLE, output=_NEW_FOLDER)
-    command("facilities", _facilities, input="folder of tab-delimited files", table="catalog name of the Parquet copy")
+    command("facilities", _facilities, input="folder of tab-delimited files", table=_TARGET)
 
-    snapshot = command("database-snapshot", _snapshot, url="JDBC URL", source_table="table to copy", table="catalog name")
+    snapshot = command("database-snapshot", _snapshot, url="JDBC URL", source_table="table to copy", table=_TARGET)
     snapshot.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the password")
     snapshot.add_argument("--split-on", help="numeric or date column for reading in parallel")
     snapshot.add_argument("--connections", type=int, default=Database.connections, help="parallel reads (%(default)s)")
@@ -106,7 +109,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--output", help="folder for the whole result as Parquet (show the first rows)")
 
-    command("retired", _retired, store="folder of a history, laboratory, dimension or streaming job")
+    command("retired", _retired, store=_STORE)
     return parser
 
 
@@ -116,6 +119,13 @@ def _history_load(spark: SparkSession, args: argparse.Namespace) -> None:
     loader.load_run(TableStore(spark, args.store), source, spark.read.parquet(args.snapshot), args.run_ts, args.revive)
 
 
+def _history_log(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the high-water mark of each source, and the latest loads."""
+    release = TableStore(spark, args.store).current()
+    control.read_control(release).show(truncate=False)
+    control.read_run_log(release).orderBy("run_ts", ascending=False).show(truncate=False)
+
+
 def _promo_mart(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one date of the promotion-effectiveness mart."""
     mart.load_mart(RetailTables.read(spark, args.tables), args.table, args.calculation_date, args.etl_version)

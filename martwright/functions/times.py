@@ -12,7 +12,7 @@ def wall_time(moment: datetime) -> Column:
     """A zoneless timestamp literal. ``lit`` would read the value in the machine's own zone."""
     if moment.tzinfo is not None:
         raise ValueError(f"Expected a time without a zone, got {moment}")
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def seconds(count: int) -> Column:

@@ -21,5 +21,5 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
-    """All rows of several DataFrames, matched by column name. ``fill_missing`` gives null for a column that one lacks."""
+    """All rows of several DataFrames, matched by column name. With ``fill_missing``, absent columns are null."""
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)

@@ -1,5 +1,6 @@
 """Joins of a large table to a lookup, for lookups of any size and keys of any frequency."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from martwright.scratch import materialize
 _PROFILE_FRACTION = 0.01
 # A frequent key is cut into slices of about a quarter of a shuffle partition each.
 _SLICES_PER_PARTITION = 4
+# Each cell of the grid for range joins is this much wider than the one before.
+_GRID_CELL_RATIO = 1.1
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -20,45 +23,66 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, profile: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    condition: Column | None = None,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` that stays balanced when a few keys hold most of ``rows``.
 
     A lookup that fits the broadcast limit is broadcast. Otherwise the rows of each frequent key are
     salted over several tasks, and only the lookup rows of those keys are copied to meet them.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``profile`` is a cheaper DataFrame
-    with the same key frequencies as ``rows``, such as a fact table before its earlier joins.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``condition`` is a further test
+    that partners must pass. ``profile`` is a cheaper DataFrame with the same key frequencies as
+    ``rows``, such as a fact table before its earlier joins.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as '{how}'")
-    keys = list(keys)
     profile = rows if profile is None else profile
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    if fits_broadcast(profile):
-        return rows.join(lookup, keys, how)
-    frequent = _frequent_keys(profile, keys)
-    if frequent.isEmpty():
-        return rows.join(lookup, keys, how)
+        return _join(rows, F.broadcast(lookup), keys, how, condition)
+    if fits_broadcast(profile) or (frequent := _frequent_keys(profile, keys)).isEmpty():
+        return _join(rows, lookup, keys, how, condition)
 
     # The input partition makes a salt that separates identical rows and is the same when a task is retried.
-    salted = _with_slices(rows, frequent, keys).withColumn("_salt", F.spark_partition_id() % F.col("_slices"))
-    copied = _with_slices(lookup, frequent, keys).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    )
-    return salted.drop("_slices").join(copied.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
+    own_salt = F.spark_partition_id() % F.col("_slices")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    salted = _with_slices(rows, frequent, keys).withColumn("_salt", own_salt).drop("_slices")
+    copied = _with_slices(lookup, frequent, keys).withColumn("_salt", every_salt).drop("_slices")
+    return _join(salted, copied, [*keys, "_salt"], how, condition).drop("_salt")
 
 
-def band_join(rows: DataFrame, bands: DataFrame, value: Column, low: str, high: str) -> DataFrame:
+def band_join(rows: DataFrame, bands: DataFrame, value: str, low: str, high: str) -> DataFrame:
     """Add the band whose range holds ``value``, both ends included. Other rows keep null band columns.
 
-    Spark tests a range condition against every band, which suits a short list and needs no shuffle.
+    On a range alone, Spark would broadcast the bands whatever their size and try each on every row.
+    So both sides are first matched on a logarithmic grid, of which even the widest band covers
+    only some hundred cells.
     """
-    return rows.join(bands, value.between(bands[low], bands[high]), "left")
 
+    def cell(name: str) -> Column:
+        number = F.col(name).cast("double")
+        return F.floor(F.signum(number) * F.log1p(F.abs(number)) / math.log(_GRID_CELL_RATIO))
 
-def _frequent_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    located = rows.withColumn("_cell", cell(value))
+    covering = bands.withColumn("_cell", F.explode(F.sequence(cell(low), cell(high))))
+    in_band = F.col(value).between(F.col(low), F.col(high))
+    return lookup_join(located, covering, ["_cell"], "left", condition=in_band).drop("_cell")
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
+    if condition is None:
+        return rows.join(lookup, list(keys), how)
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.col(key) == F.col(other) for key, other in theirs.items()]
+    return rows.join(lookup.withColumnsRenamed(theirs), [*matches, condition], how).drop(*theirs.values())
+
+
+def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that fill more than one slice, with the number of slices each needs.
 
     All rows together fill ``slices`` slices, so fewer keys than that are listed, however large the
@@ -71,7 +95,7 @@ def _frequent_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     return materialize(listed.where(F.col("_slices") > 1), "frequent-keys")
 
 
-def _with_slices(rows: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
+def _with_slices(rows: DataFrame, frequent: DataFrame, keys: Sequence[str]) -> DataFrame:
     same_key = [F.col(key).eqNullSafe(F.col(f"_frequent_{key}")) for key in keys]
     joined = rows.join(F.broadcast(frequent), same_key, "left")
     return joined.select(*rows.columns, F.coalesce("_slices", F.lit(1)).alias("_slices"))

@@ -17,13 +17,11 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     by the size of the ranges before it. Ties may span ranges, so a mass of equal rows is split as
     well. The sorted ranges are written out first, so losing an executor cannot renumber any row.
     """
-    ranges = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .sortWithinPartitions(*order)
-        .select(*rows.columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_serial")),
-        "numbered",
+    in_ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+    counted = in_ranges.sortWithinPartitions(*order).withColumns(
+        {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     )
+    ranges = materialize(counted, "numbered")
     return ranges.join(F.broadcast(_range_shifts(ranges, start)), "_range").select(
         (F.col("_serial") + F.col("_shift")).alias(name), *rows.columns
     )

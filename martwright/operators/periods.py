@@ -49,10 +49,12 @@ def versions_on_days(
     """For each key and day in ``wanted``, the version valid then: one row, or none.
 
     Among overlapping versions the greatest ``precedence`` wins, and those are the columns returned.
-    A version meets a single list of its key's distinct days, which the calendar keeps short, rather
-    than every fact row of that key.
+    The best version of each period meets a single list of its key's distinct days, which the
+    calendar keeps short, rather than every fact row of that key.
     """
+    period = ("effective_from", "effective_to")
+    contenders = greatest_per_key(versions, [*keys, *period], [name for name in precedence if name not in period])
     days = wanted.groupBy(*keys).agg(F.collect_set(day).alias("_days"))
     covered = F.filter("_days", lambda date: date.between(F.col("effective_from"), F.col("effective_to")))
-    candidates = lookup_join(versions, days, keys).select(*keys, F.explode(covered).alias(day), *precedence)
+    candidates = lookup_join(contenders, days, keys, profile=versions).withColumn(day, F.explode(covered))
     return greatest_per_key(candidates, [*keys, day], precedence)

@@ -44,8 +44,8 @@ def rebuild_history(snapshots: DataFrame, source: Source) -> DataFrame:
     snapshots = source.in_whole_seconds(snapshots)
     keyed = snapshots.where(source.has_key())
     last_seen = keyed.groupBy(*source.keys).agg(F.max("run_ts").alias("run_ts"))
-    earlier_runs = run_calendar(snapshots, source).where(F.col("next_run").isNotNull())
-    deletions = lookup_join(last_seen, earlier_runs, ["run_ts"]).select(*source.keys, F.col("next_run").alias("deleted_at"))
+    gone = lookup_join(last_seen, run_calendar(snapshots, source).where(F.col("next_run").isNotNull()), ["run_ts"])
+    deletions = gone.select(*source.keys, F.col("next_run").alias("deleted_at"))
     dated = keyed.where(F.col(source.changed_at).isNotNull())
     return _versions(lookup_join(dated, deletions, source.keys, "left"), source)
 
@@ -55,7 +55,8 @@ def snapshot_differences(snapshots: DataFrame, source: Source) -> DataFrame:
 
     A key's values in a snapshot are those of its most recently changed row.
     """
-    settled = greatest_per_key(snapshots.where(source.has_key()), [*source.keys, "run_ts"], [source.changed_at, *source.tracked])
+    keyed = snapshots.where(source.has_key())
+    settled = greatest_per_key(keyed, [*source.keys, "run_ts"], [source.changed_at, *source.tracked])
     by_run = Window.partitionBy(*source.keys).orderBy("run_ts")
     state = F.struct(*source.tracked)
     compared = lookup_join(settled, run_calendar(snapshots, source), ["run_ts"]).withColumns(

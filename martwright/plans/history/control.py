@@ -65,13 +65,14 @@ def record_run(draft: Draft, source: Source, run: RunRecord) -> None:
 
 def read_control(release: Release) -> DataFrame:
     """The ``mark`` of each ``source_table``."""
-    rows = [{"source_table": name, "mark": mark} for name, mark in release.properties[_CONTROL].items()]
+    rows = [{"source_table": name, "mark": mark} for name, mark in release.properties.get(_CONTROL, {}).items()]
     return _as_table(release, rows, _CONTROL_SCHEMA)
 
 
 def read_run_log(release: Release) -> DataFrame:
     """One ``RunRecord`` per load, with its ``source_table``."""
-    rows = [{"source_table": name, **run} for name, runs in release.properties[_RUN_LOG].items() for run in runs]
+    log = release.properties.get(_RUN_LOG, {})
+    rows = [{"source_table": name, **run} for name, runs in log.items() for run in runs]
     return _as_table(release, rows, _RUN_LOG_SCHEMA)
 
 

@@ -18,6 +18,7 @@ from martwright.sources.releases import Release, TableStore
 
 logger = logging.getLogger(__name__)
 
+HISTORY = "history"
 _OPEN_PART = "open"
 # A key with more changes than this in one run is spread over several tasks.
 _BUSY_KEY_CHANGES = 10_000
@@ -28,7 +29,7 @@ def create_history(store: TableStore, source: Source, schema: StructType) -> Non
     staging.create_staging(store, source, schema)
     versioning = StructType.fromDDL("effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg string")
     columns = [schema[name] for name in (*source.keys, *source.tracked)]
-    store.declare(source.table("history"), StructType([*columns, *versioning]))
+    store.declare(source.table(HISTORY), StructType([*columns, *versioning]))
 
 
 def load_run(store: TableStore, source: Source, snapshot: DataFrame, run_ts: datetime, revive: bool = False) -> bool:
@@ -46,15 +47,15 @@ def load_run(store: TableStore, source: Source, snapshot: DataFrame, run_ts: dat
         run = staging.stage_snapshot(draft, source, source.in_whole_seconds(snapshot), run_ts)
         versions = scd2.merge_run(
             read_open_versions(draft, source),
-            source.live_states(draft.read(source.table("changes"))),
-            draft.read(source.table("live_keys")),
+            source.live_states(draft.read(source.table(staging.CHANGES))),
+            draft.read(source.table(staging.LIVE_KEYS)),
             source.keys,
             run_ts,
             revive=revive,
             busy_keys=run.busiest_key_changes > _BUSY_KEY_CHANGES,
         )
         part = F.when(scd2.is_open(), _OPEN_PART).otherwise(f"closed-{draft.number}")
-        draft.replace_parts(source.table("history"), versions, part)
+        draft.replace_parts(source.table(HISTORY), versions, part)
     logger.info("Loaded '%s' as of %s: %d of %d rows staged", source.name, run_ts, run.staged_rows, run.source_rows)
     return True
 
@@ -68,9 +69,9 @@ def load_runs(store: TableStore, source: Source, snapshots: DataFrame, revive: b
 
 def read_history(release: Release, source: Source) -> DataFrame:
     """Every version of every key."""
-    return release.read(source.table("history"))
+    return release.read(source.table(HISTORY))
 
 
 def read_open_versions(release: Release, source: Source) -> DataFrame:
     """Each key's last version, live or tombstone, without reading the closed ones."""
-    return release.read(source.table("history"), [_OPEN_PART])
+    return release.read(source.table(HISTORY), [_OPEN_PART])

@@ -10,12 +10,14 @@ from martwright.operators.latest import greatest_per_key
 from martwright.plans.history.source import Source, each_snapshot
 from martwright.sources.releases import Release, TableStore
 
+MIRROR = "mirror"
+
 
 def create_mirror(store: TableStore, source: Source, snapshot: DataFrame) -> None:
     """Create the source's empty copy unless it exists. Only the snapshot's schema is used."""
-    if source.table("mirror") not in store.current():
+    if source.table(MIRROR) not in store.current():
         with store.draft() as draft:
-            draft.declare(source.table("mirror"), _offered(snapshot, source, datetime.min).schema)
+            draft.declare(source.table(MIRROR), _offered(snapshot, source, datetime.min).schema)
 
 
 def mirror_run(store: TableStore, source: Source, snapshot: DataFrame, run_ts: datetime) -> bool:
@@ -38,7 +40,7 @@ def mirror_run(store: TableStore, source: Source, snapshot: DataFrame, run_ts: d
     with store.draft() as draft:
         stored = read_mirror(draft, source).select(*source.keys, contents.alias("stored"))
         merged = offered.join(stored, list(source.keys), "left").withColumn("chosen", chosen)
-        draft.replace(source.table("mirror"), merged.select(*source.keys, "chosen.*"))
+        draft.replace(source.table(MIRROR), merged.select(*source.keys, "chosen.*"))
         draft.properties[progress] = run_ts.isoformat()
     return True
 
@@ -52,7 +54,7 @@ def mirror_runs(store: TableStore, source: Source, snapshots: DataFrame) -> None
 
 def read_mirror(release: Release, source: Source) -> DataFrame:
     """The copy: one row per key of the last merged snapshot."""
-    return release.read(source.table("mirror"))
+    return release.read(source.table(MIRROR))
 
 
 def _offered(snapshot: DataFrame, source: Source, run_ts: datetime) -> DataFrame:

@@ -27,7 +27,7 @@ def scd2_load_with_revival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_staged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the staging table held after each load: the rows changed since the mark."""
-    return union_all(release.read(SOURCE.table("changes")) for release in _captures(spark, data_dir))
+    return union_all(release.read(SOURCE.table(staging.CHANGES)) for release in _captures(spark, data_dir))
 
 
 def scd2_run_log(spark: SparkSession, data_dir: str) -> DataFrame:

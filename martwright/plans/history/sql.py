@@ -71,7 +71,7 @@ deletions AS (
 {_VERSIONS_FROM_STATES}
 """
 
-_TEXT_TIMES = "* REPLACE (CAST(effective_from AS VARCHAR) AS effective_from, CAST(effective_to AS VARCHAR) AS effective_to)"
+_TEXT_TIMES = "id, val, CAST(COLUMNS('^effective_') AS VARCHAR), deleted_flg"
 
 HISTORY_SQL = f"SELECT {_TEXT_TIMES} FROM ({_HISTORY})"
 
@@ -116,7 +116,8 @@ steps AS (
     QUALIFY earlier IS NOT NULL),
 old AS (SELECT steps.run_ts, id, val FROM steps JOIN settled ON settled.run_ts = earlier),
 new AS (SELECT run_ts, id, val FROM steps JOIN settled USING (run_ts))
-SELECT run_ts, id, CASE WHEN old.id IS NULL THEN 'insert' WHEN new.id IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+SELECT run_ts, id,
+       CASE WHEN old.id IS NULL THEN 'insert' WHEN new.id IS NULL THEN 'delete' ELSE 'update' END AS change_type,
        old.val AS old_val, new.val AS new_val
 FROM old FULL JOIN new USING (run_ts, id)
 WHERE change_type <> 'update' OR old.val IS DISTINCT FROM new.val

@@ -19,12 +19,14 @@ from martwright.plans.history import control
 from martwright.plans.history.source import Source
 from martwright.sources.releases import Draft, TableStore
 
+CHANGES, LIVE_KEYS, QUARANTINE = "changes", "live_keys", "quarantine"
+
 
 def create_staging(store: TableStore, source: Source, schema: StructType) -> None:
     """Create the empty staging tables and the control row of a source with this schema, unless they exist."""
     if not isinstance(schema[source.changed_at].dataType, TimestampNTZType):
         raise TypeError(f"'{source.changed_at}' must be a timestamp_ntz column")
-    if source.table("changes") not in store.current():
+    if source.table(CHANGES) not in store.current():
         with store.draft() as draft:
             control.register(draft, source)
             _empty_staging(draft, source, schema)
@@ -49,48 +51,58 @@ def stage_snapshot(draft: Draft, source: Source, snapshot: DataFrame, run_ts: da
     One scan feeds all three tables and the counts, so they agree even if the source is a live table.
     """
     mark = control.mark_of(draft, source)
-    changes, live_keys, quarantine = (source.table(role) for role in ("changes", "live_keys", "quarantine"))
-    has_key, is_changed = source.has_key(), F.col(source.changed_at) > wall_time(mark)
-    target = F.col("_target")
-
-    targets = F.when(~has_key, F.lit([quarantine])).when(is_changed, F.lit([live_keys, changes]))
-    contents = [F.when(target != live_keys, F.col(name)).alias(name) for name in (*source.tracked, source.changed_at)]
-    staged = (
-        snapshot.withColumn("_target", F.explode(targets.otherwise(F.lit([live_keys]))))
-        .select(target, *source.keys, *contents, is_changed.alias("_is_changed"))
-        .groupBy(target, *source.keys, *source.tracked, source.changed_at)
+    observation = Observation()
+    staged = _staged_rows(snapshot, source, mark).withColumn("processed_dt", wall_time(run_ts))
+    _empty_staging(draft, source, snapshot.schema)
+    draft.distribute(staged.observe(observation, *_run_figures(source, mark)), F.col("_table"))
+
+    figures = dict(observation.get)
+    mark_after = datetime.fromisoformat(figures.pop("mark_after"))
+    run = control.RunRecord(run_ts, mark_before=mark, mark_after=mark_after, **figures)
+    control.record_run(draft, source, run)
+    return run
+
+
+def _staged_rows(snapshot: DataFrame, source: Source, mark: datetime) -> DataFrame:
+    """The rows of all three tables, each naming its ``_table``. A changed row yields a change and a live key."""
+    is_changed = F.col(source.changed_at) > wall_time(mark)
+    tables = (
+        F.when(~source.has_key(), F.lit([source.table(QUARANTINE)]))
+        .when(is_changed, F.lit([source.table(LIVE_KEYS), source.table(CHANGES)]))
+        .otherwise(F.lit([source.table(LIVE_KEYS)]))
+    )
+    contents = (*source.tracked, source.changed_at)
+    needs_contents = F.col("_table") != source.table(LIVE_KEYS)
+    return (
+        snapshot.select(*source.keys, *contents, is_changed.alias("_is_changed"), F.explode(tables).alias("_table"))
+        .withColumns({name: F.when(needs_contents, F.col(name)) for name in contents})
+        .groupBy("_table", *source.keys, *contents)
         .agg(F.count("*").alias("source_rows"), F.count_if("_is_changed").alias("changed_rows"))
-        .withColumn("processed_dt", wall_time(run_ts))
     )
 
-    def of(table: str, column: str) -> Column:
-        return F.when(target == table, F.col(column))
 
-    # These are gathered by the writing tasks, of which Spark counts each exactly once.
-    seen = Observation()
-    rejected_rows = F.zeroifnull(F.sum(of(quarantine, "source_rows")))
-    observed = staged.observe(
-        seen,
-        (F.zeroifnull(F.sum(of(live_keys, "source_rows"))) + rejected_rows).alias("source_rows"),
-        rejected_rows.alias("rejected_rows"),
-        F.count_if(target == live_keys).alias("live_keys"),
-        F.count_if(target == changes).alias("staged_rows"),
-        F.coalesce(F.max(of(changes, source.changed_at)), wall_time(mark)).cast("string").alias("mark_after"),
-        F.zeroifnull(F.max(of(live_keys, "changed_rows"))).alias("busiest_key_changes"),
-    )
-    _empty_staging(draft, source, snapshot.schema)
-    draft.distribute(observed, target)
+def _run_figures(source: Source, mark: datetime) -> list[Column]:
+    """What the run log needs of the staged rows. The writing tasks gather it, and Spark counts each of those once."""
 
-    counts = dict(seen.get)
-    mark_after = datetime.fromisoformat(counts.pop("mark_after"))
-    run = control.RunRecord(run_ts, mark_before=mark, mark_after=mark_after, **counts)
-    control.record_run(draft, source, run)
-    return run
+    def of(role: str, column: str) -> Column:
+        return F.when(F.col("_table") == source.table(role), F.col(column))
+
+    keyed_rows, rejected_rows = (F.zeroifnull(F.sum(of(role, "source_rows"))) for role in (LIVE_KEYS, QUARANTINE))
+    staged_at, changes_per_key = of(CHANGES, source.changed_at), of(LIVE_KEYS, "changed_rows")
+    return [
+        (keyed_rows + rejected_rows).alias("source_rows"),
+        rejected_rows.alias("rejected_rows"),
+        F.count(changes_per_key).alias("live_keys"),
+        F.count(staged_at).alias("staged_rows"),
+        F.coalesce(F.max(staged_at), wall_time(mark)).cast("string").alias("mark_after"),
+        F.zeroifnull(F.max(changes_per_key)).alias("busiest_key_changes"),
+    ]
 
 
 def _empty_staging(draft: Draft, source: Source, schema: StructType) -> None:
-    keys, contents = ([schema[name] for name in names] for names in (source.keys, (*source.tracked, source.changed_at)))
+    keys = [schema[name] for name in source.keys]
+    contents = [schema[name] for name in (*source.tracked, source.changed_at)]
     processed, copies, changed = StructType.fromDDL("processed_dt timestamp_ntz, source_rows long, changed_rows long")
-    draft.reset(source.table("changes"), StructType([*keys, *contents, processed]))
-    draft.reset(source.table("live_keys"), StructType([*keys, changed]))
-    draft.declare(source.table("quarantine"), StructType([*keys, *contents, processed, copies]))
+    draft.reset(source.table(CHANGES), StructType([*keys, *contents, processed]))
+    draft.reset(source.table(LIVE_KEYS), StructType([*keys, changed]))
+    draft.declare(source.table(QUARANTINE), StructType([*keys, *contents, processed, copies]))

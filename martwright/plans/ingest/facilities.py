@@ -33,10 +33,9 @@ FACILITY_SCHEMA = StructType(
 
 
 def attach_facility_files(spark: SparkSession, folder: str, name: str) -> TextTable:
-    """Declare the external table ``name`` over a folder of register files, in place of any earlier declaration."""
+    """Declare the external table ``name`` over a folder of register files. Dropping it leaves the files."""
     table = TextTable(spark, name)
-    table.drop()
-    table.create(FACILITY_SCHEMA, location=folder)
+    table.attach(FACILITY_SCHEMA, folder)
     return table
 
 

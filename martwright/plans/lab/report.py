@@ -16,9 +16,7 @@ MIN_ABNORMAL_RESULTS = 2
 
 def full_report(classified: DataFrame, people: DataFrame) -> DataFrame:
     """Every classified result with its patient's phone and name."""
-    patients = people.select(
-        F.col("person_id").alias("patient_id"), F.col("phone").alias("patient_phone"), F.col("name").alias("patient_name")
-    )
+    patients = people.select("person_id", "phone", "name").toDF("patient_id", "patient_phone", "patient_name")
     return lookup_join(classified, patients, ["patient_id"]).select(
         *patients.columns, "analysis_id", "analysis_name", "conclusion", "is_normal"
     )
@@ -40,7 +38,7 @@ def abnormal_counts(classified: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def abnormal_rates(classified: DataFrame, people: DataFrame) -> DataFrame:
-    """Per test, its rows in the full report, how many are high, low or positive, and how many patients that concerns."""
+    """Per test, its rows in the full report, how many are high, low or positive, and the patients concerned."""
     abnormal_kinds = {"high_rows": rules.HIGH, "low_rows": rules.LOW, "positive_rows": rules.POSITIVE}
     per_patient = classified.groupBy("patient_id", "analysis_id").agg(
         F.count("*").alias("result_rows"),
@@ -65,12 +63,13 @@ def abnormal_rates(classified: DataFrame, people: DataFrame) -> DataFrame:
 def spelling_usage(results: DataFrame, tests: DataFrame, spellings: DataFrame) -> DataFrame:
     """How often each value occurs on qualitative tests, and what it means. A null meaning calls for a new spelling."""
     qualitative = tests.where(F.col("is_simple") == rules.QUALITATIVE).select(F.col("id").alias("an_id"))
-    used = lookup_join(results, qualitative, ["an_id"], "left_semi").groupBy("an_value").agg(F.count("*").alias("result_rows"))
-    return rules.with_clean_value(used, spellings).select(F.col("an_value").alias("raw_value"), "clean_value", "result_rows")
+    answers = lookup_join(results, qualitative, ["an_id"], "left_semi")
+    used = rules.with_clean_value(answers.groupBy("an_value").agg(F.count("*").alias("result_rows")), spellings)
+    return used.select(F.col("an_value").alias("raw_value"), "clean_value", "result_rows")
 
 
 def unclassified_results(results: DataFrame, people: DataFrame, tests: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Each result that the full report drops or leaves without a conclusion, once, with the first ``reason`` that applies."""
+    """Each result that the full report drops or cannot classify, once, with the first ``reason`` that applies."""
     patients = _registrations(people).withColumnRenamed("patient_id", "med_id")
     kinds = tests.groupBy(F.col("id").alias("an_id")).agg(
         F.bool_or(F.col("is_simple").eqNullSafe(rules.MEASURED)).alias("is_measured"),

@@ -35,7 +35,9 @@ def normal_ranges(tests: DataFrame) -> DataFrame:
     """The test catalog with its bounds as floats. An unreadable bound becomes null and sets ``has_bad_bound``."""
     low, high = F.col("min_value"), F.col("max_value")
     has_bad_bound = is_unreadable(low, local_float(low)) | is_unreadable(high, local_float(high))
-    return tests.withColumns({"min_value": local_float(low), "max_value": local_float(high), "has_bad_bound": has_bad_bound})
+    return tests.withColumns(
+        {"min_value": local_float(low), "max_value": local_float(high), "has_bad_bound": has_bad_bound}
+    )
 
 
 def with_clean_value(results: DataFrame, spellings: DataFrame) -> DataFrame:

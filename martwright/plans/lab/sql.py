@@ -37,7 +37,8 @@ WHERE NOT is_normal QUALIFY count(*) OVER (PARTITION BY patient_id) > 1
 
 ABNORMAL_RATES_SQL = f"""
 SELECT analysis_id, count(*) AS result_rows, count(*) FILTER (conclusion = 'Повышен') AS high_rows,
-       count(*) FILTER (conclusion = 'Понижен') AS low_rows, count(*) FILTER (conclusion = 'Положительный') AS positive_rows,
+       count(*) FILTER (conclusion = 'Понижен') AS low_rows,
+       count(*) FILTER (conclusion = 'Положительный') AS positive_rows,
        count(DISTINCT patient_id) FILTER (NOT is_normal) AS abnormal_patients,
        (high_rows + low_rows + positive_rows) / result_rows AS abnormal_rate
 FROM ({FULL_REPORT_SQL}) GROUP BY analysis_id

@@ -60,7 +60,11 @@ def export_country(spark: SparkSession, input_path: str, output_folder: str, cou
 
 def salary_range(salary: Column, middle_from: int = 5_000, middle_to: int = 10_000) -> Column:
     """The range that a salary falls in; null for a null salary."""
-    return F.when(salary > middle_to, HIGH_RANGE).when(salary >= middle_from, MIDDLE_RANGE).when(salary.isNotNull(), LOW_RANGE)
+    return (
+        F.when(salary > middle_to, HIGH_RANGE)
+        .when(salary >= middle_from, MIDDLE_RANGE)
+        .when(salary.isNotNull(), LOW_RANGE)
+    )
 
 
 def export_salary_ranges(input_path: str, output_folder: str, regions: DataFrame) -> DataFrame:

@@ -88,18 +88,18 @@ def salary_extremes(people: DataFrame) -> DataFrame:
 
 def salary_quartiles(people: DataFrame) -> DataFrame:
     """Each country's approximate salary quartiles, from mergeable KLL sketches. Every one is a real salary."""
-    sketches = (
-        people.where(F.col("salary").isNotNull())
-        .groupBy("country")
-        .agg(F.count("*").alias("salary_rows"), F.kll_sketch_agg_bigint("salary", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+    salaried = people.where(F.col("salary").isNotNull())
+    sketches = salaried.groupBy("country").agg(
+        F.count("*").alias("salary_rows"), F.kll_sketch_agg_bigint("salary", _QUANTILE_SKETCH_SIZE).alias("sketch")
     )
-    quartiles = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank / 100)).alias(f"p{rank}") for rank in (25, 50, 75)]
-    return sketches.select("country", "salary_rows", *quartiles)
+    ranks = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    quartiles = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) for name, rank in ranks.items()}
+    return sketches.withColumns(quartiles).drop("sketch")
 
 
 def with_salary_band(people: DataFrame, bands: DataFrame) -> DataFrame:
     """Everyone with the band that holds their salary, or null band columns if none does."""
-    return band_join(people, bands, people["salary"], "min_salary", "max_salary")
+    return band_join(people, bands, "salary", "min_salary", "max_salary")
 
 
 def distinct_values(texts: DataFrame) -> DataFrame:
@@ -117,4 +117,5 @@ def _contacts(people: DataFrame, condition: Column) -> DataFrame:
 
 
 def _figures_by(people: DataFrame, *groups: str, **figures: Column) -> DataFrame:
-    return people.groupBy(*groups).agg(*(figure.alias(name) for name, figure in figures.items())).select(*figures, *groups)
+    named = [figure.alias(name) for name, figure in figures.items()]
+    return people.groupBy(*groups).agg(*named).select(*figures, *groups)

@@ -52,12 +52,9 @@ def revenue_at_historic_prices(tables: RetailTables) -> DataFrame:
     Where versions of a product overlap, the latest start wins, then the highest version and price.
     """
     sales = promoted_sales(tables.retail_sales)
-    versions = with_validity(tables.products).select(
-        "product_id", "effective_from", "effective_to", "version_number", hundredths(F.col("price")).alias("price_cents")
-    )
-    prices = versions_on_days(
-        versions, sales, ["product_id"], "sale_date", ["effective_from", "version_number", "price_cents"]
-    )
+    versions = with_validity(tables.products).withColumn("price_cents", hundredths(F.col("price")))
+    precedence = ["effective_from", "version_number", "price_cents"]
+    prices = versions_on_days(versions, sales, ["product_id"], "sale_date", precedence)
     return (
         sales.groupBy("promo_id", "product_id", "sale_date")
         .agg(F.count("*").alias("sale_rows"), F.sum("quantity").alias("quantity"))

@@ -143,11 +143,10 @@ def publish_dimensions(tables: RetailTables, store: TableStore) -> None:
 
 def dimension_members(release: Release) -> DataFrame:
     """The columns that all published dimensions share, as one table."""
+    versioning = (*OPEN_VALIDITY, "is_current", "version_number")
     return union_all(
-        release.read(dimension.table).select(
-            *dimension.member(), F.col(dimension.name).alias("member_name"), *OPEN_VALIDITY, "is_current", "version_number"
-        )
-        for dimension in DIMENSIONS
+        release.read(each.table).select(*each.member(), F.col(each.name).alias("member_name"), *versioning)
+        for each in DIMENSIONS
     )
 
 

@@ -89,4 +89,5 @@ def promotion_volumes(sales: DataFrame, up_to: date) -> DataFrame:
 
 
 def _stamped(rows: DataFrame, calculation_date: date, etl_version: int) -> DataFrame:
-    return rows.withColumns({"calculation_date": F.lit(calculation_date), "etl_version": F.lit(etl_version).cast("int")})
+    stamps = {"calculation_date": F.lit(calculation_date), "etl_version": F.lit(etl_version).cast("int")}
+    return rows.withColumns(stamps)

@@ -18,7 +18,11 @@ GRID_COLUMNS = ("category_id", "category_name", "department_id", "department_nam
 GROUP_MEASURES = ("group_sales_quantity", "group_revenue", "group_sales_ratio")
 
 _ADDITIVE = ("sale_rows", "quantity", "revenue_cents", "potential_cents")
-_REACH = {"customer_id": "unique_customers_count", "product_id": "unique_products_count", "store_id": "unique_stores_count"}
+_REACH = {
+    "customer_id": "unique_customers_count",
+    "product_id": "unique_products_count",
+    "store_id": "unique_stores_count",
+}
 
 
 def sum_sales(sales: DataFrame, *by: str) -> DataFrame:

@@ -20,8 +20,8 @@ FROM retail_sales WHERE promo_id IS NOT NULL
 SALES_ENRICHED_SQL = f"""
 SELECT s.sale_id, s.sale_date, s.quantity, m.promo_id, m.discount_percent, p.product_id, p.price,
        h.customer_id, h.loyalty_level, t.store_id, t.region[:128] AS region, c.category_id,
-       CAST(round(CAST(p.price AS DECIMAL(30, 2)) * s.quantity * (100 - m.discount_percent) * 0.01, 2) AS DECIMAL(15, 2))
-           AS revenue_with_discount,
+       CAST(round(CAST(p.price AS DECIMAL(30, 2)) * s.quantity * (100 - m.discount_percent) * 0.01, 2)
+            AS DECIMAL(15, 2)) AS revenue_with_discount,
        CAST(p.price * s.quantity AS DECIMAL(15, 2)) AS potential_revenue
 FROM ({PROMO_SALES_SQL}) s
 LEFT JOIN (FROM promotions WHERE is_current = 1) m ON m.promo_id = s.promo_id
@@ -94,7 +94,8 @@ PROMO_BY_LOYALTY_SQL = _breakdown_sql("loyalty_level")
 PROMO_CELL_SALES_SQL = f"""
 WITH {_SOLD}
 SELECT promo_id, category_id, region, loyalty_level, count(*) AS sale_rows,
-       CAST(sum(quantity) AS BIGINT) AS cell_quantity, CAST(sum(revenue_with_discount) AS DECIMAL(15, 2)) AS cell_revenue
+       CAST(sum(quantity) AS BIGINT) AS cell_quantity,
+       CAST(sum(revenue_with_discount) AS DECIMAL(15, 2)) AS cell_revenue
 FROM sold GROUP BY ALL
 """
 

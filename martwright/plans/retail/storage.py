@@ -26,7 +26,8 @@ def archive_sales(sales: DataFrame, folder: str) -> None:
 
     There is no shuffle: each task writes the months it holds, so a busy month is written by many.
     """
-    sales.withColumn("sale_month", year_month(utc_day(F.col("sale_epoch")))).write.partitionBy("sale_month").parquet(folder)
+    by_month = sales.withColumn("sale_month", year_month(utc_day(F.col("sale_epoch"))))
+    by_month.write.partitionBy("sale_month").parquet(folder)
     expected, archived = sales.count(), read_archive(sales.sparkSession, folder).count()
     if archived != expected:
         raise ConstraintError(f"The archive {folder} holds {archived} of {expected} sales")

@@ -10,7 +10,8 @@ SCHEMAS = {
         "quantity int, promo_id bigint"
     ),
     "products": (
-        f"product_id bigint, product_name string, category_id bigint, price decimal(10,2), brand_id bigint, {_VERSIONED}"
+        "product_id bigint, product_name string, category_id bigint, price decimal(10,2), brand_id bigint, "
+        f"{_VERSIONED}"
     ),
     "product_groups": f"group_id bigint, kind string, group_name string, department_id bigint, {_VERSIONED}",
     "promotions": (

@@ -26,25 +26,25 @@ class TextTable:
     spark: SparkSession
     name: str
 
-    def create(self, schema: StructType, location: str | None = None) -> None:
-        """Declare a managed table or, given a ``location``, an external one over the files already there.
-
-        Fields fill the columns in order. Missing and unreadable ones are null; extra ones are ignored.
-        """
-        external = "" if location is None else f"LOCATION {sql_text(location)}"
-        self.spark.sql(rf"CREATE TABLE {sql_name(self.lines)} (value STRING) USING TEXT OPTIONS (lineSep '\n') {external}")
-        columns = ", ".join(_declaration(field) for field in schema)
-        fields = ", ".join(_decoded(position, field) for position, field in enumerate(schema))
-        self.spark.sql(
-            f"CREATE VIEW {sql_name(self.name)} ({columns}) AS SELECT {fields} "
-            rf"FROM (SELECT split(value, '\t') AS line_fields FROM {sql_name(self.lines)})"
-        )
-
     @property
     def lines(self) -> str:
         """The name of the table that holds the raw lines."""
         return f"{self.name}_lines"
 
+    def create(self, schema: StructType) -> None:
+        """Declare a new, empty managed table."""
+        self._declare(schema, placement="")
+
+    def attach(self, schema: StructType, folder: str) -> None:
+        """Declare an external table over the files in a folder, in place of an earlier external one of this name.
+
+        Fields fill the columns in order. Missing and unreadable ones are null; extra ones are ignored.
+        """
+        tables, lines = self.spark.catalog, sql_name(self.lines)
+        if tables.tableExists(lines) and tables.getTable(lines).tableType == "EXTERNAL":
+            self.drop()
+        self._declare(schema, placement=f"LOCATION {sql_text(folder)}")
+
     def read(self) -> DataFrame:
         """The typed rows."""
         return self.spark.table(sql_name(self.name))
@@ -71,6 +71,16 @@ class TextTable:
         self.spark.sql(f"DROP VIEW IF EXISTS {sql_name(self.name)}")
         catalog.drop_table(self.spark, self.lines)
 
+    def _declare(self, schema: StructType, placement: str) -> None:
+        lines = sql_name(self.lines)
+        columns = ", ".join(_declaration(field) for field in schema)
+        fields = ", ".join(_decoded(position, field) for position, field in enumerate(schema))
+        self.spark.sql(rf"CREATE TABLE {lines} (value STRING) USING TEXT OPTIONS (lineSep '\n') {placement}")
+        self.spark.sql(
+            f"CREATE VIEW {sql_name(self.name)} ({columns}) AS SELECT {fields} "
+            rf"FROM (SELECT split(value, '\t') AS line_fields FROM {lines})"
+        )
+
 
 def _declaration(field: StructField) -> str:
     comment = field.metadata.get("comment")

@@ -66,9 +66,10 @@ def write_workbooks(
         F.col(name) if isinstance(rows.schema[name].dataType, NumericType) else F.col(name).cast("string")
         for name in headers
     ]
-    volumes = split_groups(materialize(rows.select("workbook", "sheet", *cells), "cells"), ["workbook"], max_rows, "_chunk")
+    stored = materialize(rows.select("workbook", "sheet", *cells), "cells")
     written = (
-        volumes.repartition(_task_count(spark), "workbook", "_chunk")
+        split_groups(stored, ["workbook"], max_rows, "_chunk")
+        .repartition(_task_count(spark), "workbook", "_chunk")
         .sortWithinPartitions("workbook", "_chunk", "sheet")
         .select("workbook", _file_name(F.col("workbook")), (F.col("_chunk") + 1).alias("volume"), "sheet", *headers)
         .mapInArrow(

@@ -20,8 +20,9 @@ def decode_sales(records: DataFrame) -> DataFrame:
     # The parser stops after the first value. Inside brackets it also notices anything that follows it.
     enclosed = F.concat(F.lit("["), _text(F.col("payload")), F.lit("]"))
     parsed = records.withColumn("_values", F.from_json(enclosed, f"array<struct<{SALE_PAYLOAD_SCHEMA}>>", _STRICT_JSON))
+    only_value = F.when(F.size("_values") == 1, F.col("_values"))
     # Filters on the fields cannot move below an explode, so each payload is parsed once.
-    sales = parsed.select(*records.columns, F.explode_outer(F.when(F.size("_values") == 1, F.col("_values"))).alias("_sale"))
+    sales = parsed.select(*records.columns, F.explode_outer(only_value).alias("_sale"))
 
     product, epoch = F.col("_sale.product"), F.col("_sale.timestamp")
     return sales.select(

@@ -22,7 +22,9 @@ def start_printing(result: DataFrame, every: str | None) -> StreamingQuery:
     return start(writer, scratch_folder(result.sparkSession, "console"), every)
 
 
-def start_appending(rows: DataFrame, folder: str, every: str | None, partition_by: Sequence[str] = ()) -> StreamingQuery:
+def start_appending(
+    rows: DataFrame, folder: str, every: str | None, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
     """Append each new row to Parquet files. Spark's file sink commits every batch exactly once."""
     writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", f"{folder}/rows")
     return start(writer, f"{folder}/checkpoint", every)

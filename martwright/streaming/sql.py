@@ -4,7 +4,8 @@ DECODED_SALES_SQL = """
 WITH texts AS (SELECT *, try(decode(payload)) AS text FROM topic_records WHERE topic = 'sales'),
 documents AS (SELECT *, if(json_valid(text), text, NULL) AS body FROM texts),
 fields AS (
-    SELECT *, if(json_type(body, '$.timestamp') IN ('BIGINT', 'UBIGINT'), try_cast(body ->> 'timestamp' AS BIGINT), NULL) AS sent
+    SELECT *, CASE WHEN json_type(body, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+                   THEN try_cast(body ->> 'timestamp' AS BIGINT) END AS sent
     FROM documents)
 SELECT partition_no, record_offset, record_ts,
        CASE WHEN json_type(body, '$.product') = 'VARCHAR' THEN body ->> 'product' END AS product_name,

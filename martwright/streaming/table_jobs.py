@@ -41,11 +41,16 @@ def start_history_load(
     """
     loader.create_history(store, source, snapshots.schema)
     writer = snapshots.writeStream.foreachBatch(lambda batch, _batch_id: loader.load_runs(store, source, batch, revive))
-    return sinks.start(writer, sinks.checkpoint_of(store, source.table("history")), every)
+    return sinks.start(writer, sinks.checkpoint_of(store, source.table(loader.HISTORY)), every)
 
 
-def start_promo_revenue(sales: DataFrame, tables: RetailTables, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Keep ``PROMO_DAILY_SALES`` at each promotion's quantity and revenue per day, priced by the dimensions in ``tables``."""
+def start_promo_revenue(
+    sales: DataFrame, tables: RetailTables, store: TableStore, every: str | None = None
+) -> StreamingQuery:
+    """Keep ``PROMO_DAILY_SALES`` at each promotion's quantity and revenue per day, however late a sale arrives.
+
+    Sales are priced by the dimensions in ``tables``; its own fact table is not read.
+    """
     month = F.coalesce(year_month(F.col("sale_date")).cast("string"), F.lit("undated"))
 
     def daily_sales(batch: DataFrame) -> DataFrame:
@@ -71,8 +76,9 @@ def start_abnormal_patients(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         counts = report.abnormal_counts(rules.classify_results(batch, tests, spellings), people)
-        changed = draft.read(ABNORMAL_COUNTS, sinks.upsert_totals(draft, ABNORMAL_COUNTS, counts, ["patient_id"], bucket))
-        draft.replace_parts(ABNORMAL_PATIENTS, changed.where(F.col("abnormal_count") >= report.MIN_ABNORMAL_RESULTS), bucket)
+        touched = sinks.upsert_totals(draft, ABNORMAL_COUNTS, counts, ["patient_id"], bucket)
+        listed = draft.read(ABNORMAL_COUNTS, touched).where(F.col("abnormal_count") >= report.MIN_ABNORMAL_RESULTS)
+        draft.replace_parts(ABNORMAL_PATIENTS, listed, bucket)
 
     for table in (ABNORMAL_COUNTS, ABNORMAL_PATIENTS):
         store.declare(table, StructType.fromDDL("patient_id bigint, abnormal_count bigint"))

@@ -54,7 +54,8 @@ def start_closed_windows(
 
     Sales that arrive after their window was closed are lost; ``windows.lateness_profile`` shows how many.
     """
-    return sinks.start_appending(windows.product_revenue(records, product, window, allowed_delay_seconds), folder, every)
+    revenue = windows.product_revenue(records, product, window, allowed_delay_seconds)
+    return sinks.start_appending(revenue, folder, every)
 
 
 def read_closed_windows(spark: SparkSession, folder: str) -> DataFrame:

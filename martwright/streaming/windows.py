@@ -35,7 +35,8 @@ def revenue_by_product(records: DataFrame, window: str = REVENUE_WINDOW) -> Data
 
 def number_counts(records: DataFrame, window: str = NUMBER_WINDOW) -> DataFrame:
     """How many records hold an integer, per window of arrival time."""
-    return _per_window(records, [], F.window("record_ts", window), {"number_count": F.count(decode_number(F.col("payload")))})
+    numbers = F.count(decode_number(F.col("payload")))
+    return _per_window(records, [], F.window("record_ts", window), {"number_count": numbers})
 
 
 def lateness_profile(records: DataFrame, allowed_delay_seconds: int = ALLOWED_DELAY_SECONDS) -> DataFrame:

@@ -6,26 +6,27 @@ from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
-TEXTS = [
-    *(None, "", " ", " padded ", "plain", "Plain", "Пример", "a,b", "a;b", '"quoted"', 'half"', "back\\slash", "ends\\"),
-    *("\\N", "NULL", "NA", "tab\there", "line\nbreak", "carriage\rreturn", "<a&b>", "_x0041_", "\x01", "#note"),
-    *("caf\N{LATIN SMALL LETTER E WITH ACUTE}", "cafe\N{COMBINING ACUTE ACCENT}", "x" * 128 + "a", "x" * 128 + "b"),
-    *("\N{GRINNING FACE}" * 50, "\N{GRINNING FACE}" * 130),
-]
-DATES = [None, "2024-01-10", "2024-1-10", "2024-01-11", "2024-1-13", "2024-06-01", "2024-06-02", "2024-7-1", "9999-12-31"]
-ODD_DATES = [
-    *("", "2024-02-30", " 2024-01-10", "2024-06-02 ", "2024-06-01T23:59:59", "2024-01-10 09:30", "2024-01-10\n", "2024"),
-    *("2024-07", "10.01.2024", "open", "0000-01-01", "1500-03-01", "+2024-01-10", "20240110", "12024-01-01"),
-]
-SALARIES = [
-    *(None, "", "0", "-1", "-0.5", "4999", "4999.99", " 5000 ", "5001", "+7000", "10000", "10000.9", "10001", "20000"),
-    *("20001", "999999", "1000000", "007", "5.", ".5", "1e4", "7,300", "1_000", "- 5", "n/a", "\t12\n"),
-    *("9007199254740993", "9223372036854775807", "9223372036854775808", "\N{ARABIC-INDIC DIGIT THREE}"),
-]
-LAB_VALUES = [
-    *(None, "5.5", "5.5000001", "5.50001", "3.5", "3.49", " 9 ", "+1e1", "-.5", "6.", "999", "2000", "5,5", "<0.1", "NaN"),
-    *("Infinity", "1d", "0x10", "+", "+", "-", "Пол", "пол", "Отр ", "Отриц.", "Положительно", "\N{EN DASH}"),
-]
+_BLANK = [None, "", " "]
+_DELIMITING = ["a,b", "a;b", '"quoted"', 'half"', "back\\slash", "ends\\", "a\ttab", "line\nbreak", "carriage\rreturn"]
+_RESERVED = ["\\N", "NULL", "NA", "<a&b>", "_x0041_", "\x01", "#note"]
+_ALIKE = ["plain", "Plain", " plain ", "caf\N{LATIN SMALL LETTER E WITH ACUTE}", "cafe\N{COMBINING ACUTE ACCENT}"]
+_LONG = ["x" * 128 + "a", "x" * 128 + "b", "\N{GRINNING FACE}" * 50, "\N{GRINNING FACE}" * 130]
+TEXTS = [*_BLANK, "Пример", *_DELIMITING, *_RESERVED, *_ALIKE, *_LONG]
+
+DATES = [None, "2024-01-10", "2024-1-10", "2024-01-11", "2024-1-13", "2024-6-1", "2024-06-02", "2024-7-1", "9999-12-31"]
+_LOOSE_DATES = [" 2024-01-10", "2024-06-02 ", "2024-06-01T23:59", "2024-01-10 09:30", "2024-01-10\n", "2024", "2024-07"]
+_WRONG_DATES = ["", "2024-02-30", "10.01.2024", "open", "0000-01-01", "+2024-01-10", "20240110", "12024-01-01"]
+ODD_DATES = ["1500-03-01", *_LOOSE_DATES, *_WRONG_DATES]
+
+_BAND_EDGES = ["0", "-1", "4999", "5001", "10000", "10001", "20000", "20001", "999999", "1000000"]
+_LOOSE_AMOUNTS = ["-0.5", "4999.99", " 5000 ", "+7000", "10000.9", "007", "5.", "\t12\n"]
+_WRONG_AMOUNTS = [None, "", ".5", "1e4", "7,300", "1_000", "- 5", "n/a", "\N{ARABIC-INDIC DIGIT THREE}"]
+SALARIES = [*_BAND_EDGES, *_LOOSE_AMOUNTS, *_WRONG_AMOUNTS, *map(str, (2**53 + 1, 2**63 - 1, 2**63))]
+
+_MEASUREMENTS = ["5.5", "5.5000001", "5.50001", "3.5", "3.49", " 9 ", "+1e1", "-.5", "6.", "999", "2000"]
+_ANSWERS = ["+", "+", "-", "Пол", "пол", "Отр ", "Отриц.", "Положительно", "\N{EN DASH}"]
+LAB_VALUES = [None, *_MEASUREMENTS, "5,5", "<0.1", "NaN", "Infinity", "1d", "0x10", *_ANSWERS]
+
 BROKEN_PAYLOADS = [
     *(None, b"", b"42", b"null", b"{}", b"ping", b"\xff\xfe", b'{"product": "Happy Box 30", "timestamp": 1715940000'),
     b'[{"product": "Happy Box 30", "timestamp": 1715940000}]',
@@ -72,15 +73,14 @@ def _retail(chance: random.Random) -> dict[str, list[tuple]]:
     discounts = [None, *map(Decimal, ("0.00", "10.00", "33.33", "50.00", "100.00"))]
     days = [datetime(2024, *day, tzinfo=UTC) for day in ((1, 10), (1, 12), (6, 1), (7, 1), (9, 1), (10, 1))]
     epochs = [None, -1, *(int(day.timestamp()) + shift for day in days for shift in (-1, 0))]
+    kinds = ["category", "category", "department", "brand", "range"]
     ids = [None, 9_000_000_001, *range(1, 10)]
     return {
         "retail_sales": _drawn(chance, 400, range(300), ids, ids, ids, epochs, [None, -3, 0, 1, 1, 2, 7], ids[:9]),
         "products": _drawn(chance, 30, range(1, 12), TEXTS, [None, *range(1, 6)], prices, ids, *versioning),
-        "product_groups": _drawn(
-            chance, 40, range(1, 5), ["category", "category", "department", "brand", "range"], TEXTS, ids[:6], *versioning
-        ),
+        "product_groups": _drawn(chance, 40, range(1, 5), kinds, TEXTS, ids[:6], *versioning),
         "promotions": _drawn(chance, 26, range(1, 11), TEXTS, discounts, dates, dates, *versioning),
-        "stores": _drawn(chance, 24, range(1, 12), TEXTS, TEXTS, TEXTS[:3] + TEXTS[-4:], *versioning),
+        "stores": _drawn(chance, 24, range(1, 12), TEXTS, TEXTS, _BLANK + _LONG, *versioning),
         "shoppers": _drawn(chance, 40, range(1, 16), TEXTS, dates, [None, 1, 2, 3], TEXTS, *versioning),
     }
 
@@ -103,23 +103,13 @@ def _laboratory(chance: random.Random) -> dict[str, list[tuple]]:
     countries = [None, "", "Korea", "Korea", "Korea", "korea", "Korea ", "Bhutan", "Cote d'Ivoire", "Atlantis"]
     phones = [None, "", "001-555-0100", " 001-555-0101", "555-0102"]
     dates = DATES * 2 + ODD_DATES
+    sheets = ["hard"] * 8 + ["draft", "hard copy"]
+    details = (TEXTS, phones, TEXTS, countries, [None, "HU", "hu", " H", "NA", "Н"], TEXTS, TEXTS)
+    ids = [2**53 + 1, *range(1, 120)]
     return {
         "lab_tests": tests,
-        "lab_results": _drawn(
-            chance,
-            500,
-            [None, 2**53 + 1, *range(1, 40)],
-            codes,
-            LAB_VALUES * 4 + TEXTS,
-            workbooks,
-            ["hard"] * 8 + ["draft", "hard copy"],
-        ),
-        "people": _drawn(
-            chance,
-            150,
-            [2**53 + 1, *range(1, 120)],
-            *(TEXTS, phones, TEXTS, countries, [None, "HU", "hu", " H", "NA", "Н"], TEXTS, TEXTS, SALARIES, dates, dates),
-        ),
+        "lab_results": _drawn(chance, 500, [None, *ids[:40]], codes, LAB_VALUES * 4 + TEXTS, workbooks, sheets),
+        "people": _drawn(chance, 150, ids, *details, SALARIES, dates, dates),
     }
 
 
@@ -128,10 +118,11 @@ def _topic_records(chance: random.Random) -> list[tuple]:
     for offset in range(400):
         arrival = datetime(2024, 5, 17, 10) + timedelta(seconds=offset * 0.7)
         now = int(arrival.replace(tzinfo=UTC).timestamp())
+        times = [now - lag for lag in (0, 0, 1, 5, -1, 30, 31, 200)]
         fields = {
             "product": chance.choice(["Happy Box 30"] * 6 + ["happy box 30", "Пример", "", None, 30, {"name": "x"}]),
             "amount": chance.choice([1, 2.5, 19.99, -4.25, 1e3, None, "12,50", "7", True, [1]]),
-            "timestamp": chance.choice([now - lag for lag in (0, 0, 1, 5, -1, 30, 31, 200)] + [None, -5, 10**15, str(now)]),
+            "timestamp": chance.choice([*times, None, -5, 10**15, str(now)]),
             "gift": {"product": "Happy Box 30", "amount": 1},
         }
         sale = json.dumps(dict(chance.sample(list(fields.items()), chance.choice([3, 4, 4, 4]))))
@@ -145,5 +136,5 @@ def _topic_records(chance: random.Random) -> list[tuple]:
 def _facility_lines(chance: random.Random) -> list[tuple]:
     ids = ["1", "+2", "-3", "007", " 4", "5.0", "1e3", "", "\\N", "id", "9223372036854775807", "9223372036854775808"]
     fields = [text for text in TEXTS if text is not None and "\n" not in text]
-    lines = ["\t".join([chance.choice(ids), *chance.choices(fields, k=chance.choice([0, 3, 17, 17, 20]))]) for _ in range(60)]
+    lines = ["\t".join([chance.choice(ids), *chance.choices(fields, k=width)]) for width in [0, 3, 17, 17, 20] * 12]
     return [(chance.choice(["a.tsv", "b.tsv"]), line) for line in [*lines, "", "", " ", "\t\t", lines[0]]]

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -125,7 +126,8 @@ def fails_once(rows: DataFrame) -> DataFrame:
 @contextmanager
 def stop_before_publishing() -> Iterator[None]:
     """A block in which a job writes all its data and then dies instead of publishing its release."""
-    with mock.patch.object(files, "create_text", side_effect=OSError("stopped")), pytest.raises(Exception, match="stopped"):
+    dying = mock.patch.object(files, "create_text", side_effect=OSError("stopped"))
+    with dying, pytest.raises(Exception, match="stopped"):
         yield
 
 
@@ -148,4 +150,4 @@ def _is_close(left, right) -> bool:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, re.sub(r", tz=[^\]]*", "", str(field.type))) for field in table.schema]

@@ -36,10 +36,14 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
 
 
 def test_types_fit_every_value_of_their_column(spark, tmp_path):
-    lines = ["small,wide,number,day,loose_day,mixed,blank", f"+1,{10**19},1,2024-02-29,2024-2-29,1,", "-2,,1e-1,,,2024-01-01,"]
+    lines = [
+        "small,wide,number,day,loose_day,mixed,blank",
+        f"+1,{10**19},1,2024-02-29,2024-2-29,1,",
+        "-2,,1e-1,,,2024-01-01,",
+    ]
     (tmp_path / "values.csv").write_bytes("\r\n".join(lines).encode())
     typed = with_inferred_types(read_csv(spark, str(tmp_path)))
-    assert [kind for _, kind in typed.dtypes] == ["bigint", "decimal(38,0)", "double", "date", "string", "string", "string"]
+    assert [kind for _, kind in typed.dtypes] == ["bigint", "decimal(38,0)", "double", "date", *["string"] * 3]
     assert rows_of(typed) == [
         (-2, None, 0.1, None, None, "2024-01-01", None),
         (1, Decimal(10**19), 1.0, date(2024, 2, 29), "2024-2-29", "1", None),

@@ -16,8 +16,12 @@ from tests.support import rows_of, settings
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
 def parse(request, spark, table):
     """Applies a parser to texts, with ANSI mode on and off, and returns each text's value."""
+
+    def values(parser, texts):
+        return dict(table(zip(texts), "text string").select("text", parser(F.col("text"))).collect())
+
     with settings(spark, {"spark.sql.ansi.enabled": request.param}):
-        yield lambda parser, texts: dict(table(zip(texts), "text string").select("text", parser(F.col("text"))).collect())
+        yield values
 
 
 def rounded(value: Fraction, places: int) -> Decimal:
@@ -32,7 +36,8 @@ def test_lenient_integer(parse):
 
 
 def test_lenient_date(parse):
-    expected = dict.fromkeys(["2024-1-1", " 2024-01-01 ", "2024-01-01T23:59", "2024-1-1 9:30", "2024-1", "2024"], date(2024, 1, 1))
+    new_year = ["2024-1-1", " 2024-01-01 ", "2024-01-01T23:59", "2024-1-1 9:30", "2024-1", "2024"]
+    expected = dict.fromkeys(new_year, date(2024, 1, 1))
     expected |= dict.fromkeys([None, "", "01.01.2024", "2023-02-29", "+2024-01-01", "20240101", "0000-01-01"])
     assert parse(parsing.lenient_date, expected) == expected
 
@@ -66,13 +71,15 @@ def test_discounts_round_halves_away_from_zero(table):
 def test_quotients_are_rounded_only_once(table):
     just_below_half = (5 * 10**13 - 1, 10**18)
     pairs = [(1, 20_000), (-1, 20_000), (1, -20_000), (2, 3), (10**15, 10**5 + 1), just_below_half]
-    for top, bottom, result in table(pairs, "a bigint, b bigint").select("*", money.quotient(F.col("a"), F.col("b"))).collect():
+    quotients = table(pairs, "a bigint, b bigint").select("*", money.quotient(F.col("a"), F.col("b")))
+    for top, bottom, result in quotients.collect():
         assert result == rounded(Fraction(top, bottom), 4)
 
 
 def test_share_of_nothing_or_next_to_nothing_is_null(table):
     pairs = table([(1, 0), (99, 1), (100, 1)], "part bigint, whole bigint")
-    assert rows_of(pairs.select("part", money.share(F.col("part"), F.col("whole")))) == [(1, None), (99, 99), (100, None)]
+    shares = pairs.select("part", money.share(F.col("part"), F.col("whole")))
+    assert rows_of(shares) == [(1, None), (99, 99), (100, None)]
 
 
 @pytest.mark.parametrize("moment", [datetime(2024, 3, 10, 2, 30, 1, 999_999), datetime(1899, 12, 31, 23, 59, 59, 5)])

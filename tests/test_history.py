@@ -105,17 +105,19 @@ def test_a_stopped_run_leaves_no_trace_and_a_finished_one_is_not_repeated(store,
 
 
 def test_an_empty_snapshot_deletes_every_key_without_inverting_a_period(store, snapshot):
-    loader.load_run(store, SOURCE, snapshot([(1, "dated ahead", at(5, 0))]), at(1, 12))
+    loader.load_run(store, SOURCE, snapshot([(1, "ahead", at(5, 0))]), at(1, 12))
     loader.load_run(store, SOURCE, snapshot([]), at(2, 12))
-    assert history_in(store) == with_ends({1: [("dated ahead", at(5, 0), "N"), ("dated ahead", at(5, 0) + SECOND, "Y")]})
+    assert history_in(store) == with_ends({1: [("ahead", at(5, 0), "N"), ("ahead", at(5, 0) + SECOND, "Y")]})
 
 
 def test_sources_with_any_keys_share_a_store_and_keep_their_own_marks(store, table, snapshot):
     prices = Source("prices", keys=("shop", "item"), tracked=("price", "unit"), changed_at="changed")
     schema = "shop int, item string, price int, unit string, ignored int, changed timestamp_ntz"
     staging.capture_changes(store, SOURCE, snapshot(FIRST), at(1, 12))
-    loader.load_run(store, prices, table([(1, "a", 5, None, 0, at(2, 1)), (1, "b", 5, "kg", 0, at(2, 1))], schema), at(2, 2))
-    loader.load_run(store, prices, table([(1, "a", 5, "kg", 0, at(3, 1)), (1, "b", 5, "kg", 1, at(3, 1))], schema), at(3, 2))
+    first = [(1, "a", 5, None, 0, at(2, 1)), (1, "b", 5, "kg", 0, at(2, 1))]
+    second = [(1, "a", 5, "kg", 0, at(3, 1)), (1, "b", 5, "kg", 1, at(3, 1))]
+    loader.load_run(store, prices, table(first, schema), at(2, 2))
+    loader.load_run(store, prices, table(second, schema), at(3, 2))
 
     assert rows_of(loader.read_open_versions(store.current(), prices).select("item", "effective_from")) == [
         ("a", at(3, 1)),

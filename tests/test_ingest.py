@@ -17,7 +17,8 @@ from tests.support import rows_of
 
 def test_a_managed_text_table_stores_plain_lines_and_takes_them_along_when_dropped(spark, namespace):
     prices = TextTable(spark, f"{namespace}.prices")
-    prices.create(StructType.fromDDL("id int COMMENT 'The owner\\'s id', price decimal(18,5), name string, at timestamp"))
+    columns = "id int COMMENT 'The owner\\'s id', price decimal(18,5), name string, at timestamp"
+    prices.create(StructType.fromDDL(columns))
     moment = datetime(2024, 3, 10, 2, 30, 0, 5, tzinfo=UTC)
     prices.append_values([(1, Decimal("0.00001"), ' "a"\tb ', moment), (None, None, "", None), (3, None, "\\N", None)])
 
@@ -37,6 +38,15 @@ def test_a_managed_text_table_stores_plain_lines_and_takes_them_along_when_dropp
     assert not files.exists(spark, location) and spark.catalog.listTables(namespace) == []
 
 
+def test_attaching_files_never_drops_a_managed_table(spark, namespace, tmp_path):
+    notes = TextTable(spark, f"{namespace}.notes")
+    notes.create(StructType.fromDDL("note string"))
+    notes.append_values([("kept",)])
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        facilities.attach_facility_files(spark, str(tmp_path), notes.name)
+    assert rows_of(notes.read()) == [("kept",)]
+
+
 def test_facility_files_outlive_their_table_and_are_copied_with_comments(spark, namespace, tmp_path):
     (tmp_path / "register.tsv").write_text("id\tname\n\n7\tPool\t\t\\N\n")
     text, copy = f"{namespace}.text", f"{namespace}.copy"
@@ -86,7 +96,8 @@ def test_a_failed_replacement_leaves_the_old_table(spark, namespace):
 
 
 def test_a_snapshot_has_every_database_row_once_with_its_reported_types(table, database, namespace):
-    rows = table([(None, 1, "no key"), (1, None, ""), (1, 2, " a "), (10**12, 3, None)], "id bigint, level smallint, note string")
+    clients = [(None, 1, "no key"), (1, None, ""), (1, 2, " a "), (10**12, 3, None)]
+    rows = table(clients, "id bigint, level smallint, note string")
     types = {"id": "BIGINT", "level": "SMALLINT", "note": database.text_type(10)}
     for contents in (rows.limit(0), rows):
         database.replace_table(contents, "clients", types)
@@ -113,3 +124,4 @@ def test_a_load_that_the_database_rejects_leaves_the_old_table(table, database):
     with pytest.raises(Exception, match="outside the range"):
         database.replace_table(table([(100_000,)], "id int"), "ids", {"id": "SMALLINT"})
     assert rows_of(database.read_table("ids")) == [(1,)]
+    assert rows_of(database.read_table("SYS.SYSTABLES").where("TABLETYPE = 'T'").select("TABLENAME")) == [("IDS",)]

@@ -30,7 +30,7 @@ def many_partitions(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_gives_the_rows_of_a_plain_join(spark, table, skewed, how):
-    lookup = table([(0, "hot"), (0, "hot twice"), (None, "no key"), (5, "rare"), (-1, "unused")], "key int, name string")
+    lookup = table([(0, "hot"), (0, "again"), (None, "no key"), (5, "rare"), (-1, "unused")], "key int, name string")
     with without_broadcast(spark):
         joined = lookup_join(skewed, lookup, ["key"], how)
         assert "_salt" in physical_plan(joined)
@@ -60,11 +60,16 @@ def test_lookup_rows_cannot_be_preserved(skewed):
         lookup_join(skewed, skewed, ["key"], "full")
 
 
-def test_band_join_includes_both_ends_and_keeps_the_rest(table):
-    values = table(zip([None, 0, 1, 5, 6, 10]), "value int")
-    bands = table([(1, 5, "low"), (6, 9, "high")], "low int, high int, band string")
-    banded = band_join(values, bands, values["value"], "low", "high").select("value", "band")
-    assert rows_of(banded) == [(None, None), (0, None), (1, "low"), (5, "low"), (6, "high"), (10, None)]
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_band_join_gives_the_rows_of_a_range_join_without_a_nested_loop(spark, table, broadcast_limit):
+    edges = table(zip([None, -(2**63), 2**63 - 1, 2**60, 2**60 + 1]), "value bigint")
+    values = spark.range(-300, 3000).toDF("value").union(edges)
+    ranges = [(-250, -1), (1, 5), (6, 999), (900, 2**60), (9, 8), (None, 0), (-(2**63), -280), (0, 0)]
+    bands = table(ranges, "low bigint, high bigint")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        banded = band_join(values, bands, "value", "low", "high")
+        assert "NestedLoop" not in physical_plan(banded)
+        assert rows_of(banded) == rows_of(values.join(bands, F.expr("value BETWEEN low AND high"), "left"))
 
 
 def test_numbers_are_gapless_and_ordered_although_tasks_fail(skewed):
@@ -86,7 +91,8 @@ def test_groups_are_split_into_the_fewest_chunks(table):
 
 
 def test_latest_keeps_ties_and_greatest_breaks_them(table):
-    rows = table([(1, 2, "a"), (1, 2, "b"), (1, 2, "b"), (1, 1, "z"), (1, None, "z"), (2, 1, None)], "k int, at int, v string")
+    versions = [(1, 2, "a"), (1, 2, "b"), (1, 2, "b"), (1, 1, "z"), (1, None, "z"), (2, 1, None)]
+    rows = table(versions, "k int, at int, v string")
     assert rows_of(latest_per_key(rows, ["k"], "at")) == [(1, 2, "a"), (1, 2, "b"), (1, 2, "b"), (2, 1, None)]
     assert rows_of(greatest_per_key(rows, ["k"], ["at", "v"])) == [(1, 2, "b"), (2, 1, None)]
 
@@ -114,7 +120,8 @@ def test_an_update_sees_only_old_values(table):
 
 def test_an_update_from_a_source_leaves_rows_without_a_partner(table):
     rows, source = table([(1, "old"), (2, "old")], "key int, value string"), table([(1, None)], "key int, new string")
-    assert rows_of(updates.update_from(rows, source, ["key"], F.lit(True), {"value": F.col("new")})) == [(1, None), (2, "old")]
+    updated = updates.update_from(rows, source, ["key"], F.lit(True), {"value": F.col("new")})
+    assert rows_of(updated) == [(1, None), (2, "old")]
 
 
 def test_totals_skip_null_increments(table):

@@ -38,7 +38,8 @@ def test_each_salary_range_gets_a_folder_and_nothing_is_overwritten(spark, peopl
     folder, regions = tmp_path / "ranges", lookups.country_regions(spark)
     exported = exports.export_salary_ranges(people_csv, str(folder), regions)
     ranges = dict(exported.select("salary", "salary_range").collect())
-    assert [ranges[salary] for salary in (None, -1, 4999, 5000, 10000, 10001)] == [None, "low", "low", "meduim", "meduim", "high"]
+    assert ranges.items() >= {None: None, -1: "low", 4999: "low", 5000: "meduim"}.items()
+    assert (ranges[10_000], ranges[10_001]) == ("meduim", "high")
     assert len(list(folder.glob("salary_range=*"))) == 4
     assert rows_of(exported.drop("region", "salary_range")) == rows_of(read_people(spark, people_csv))
 
@@ -73,7 +74,7 @@ def test_layouts_control_their_files_and_read_one_day_by_its_folder(table, tmp_p
     extract = table([(salary, days[salary % 3]) for salary in range(90)], "salary bigint, reg_date date").repartition(3)
     report = layouts.reconcile_layouts(extract, str(tmp_path), days[1])
     files = {name: len(list((tmp_path / name).rglob("*.csv"))) for name in layouts.LAYOUTS}
-    assert files == {"no_control": 3, "one_file": 1, "partitioned": 9, "partitioned_repart": 3, "partitioned_coalesce": 3}
+    assert files == dict(no_control=3, one_file=1, partitioned=9, partitioned_repart=3, partitioned_coalesce=3)
     assert dict(report.select("layout", "data_files").collect()) == files
     assert physical_plan(report).count("PartitionFilters: [isnotnull(reg_date") == 3
 

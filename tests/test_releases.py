@@ -72,7 +72,7 @@ def test_an_unknown_table_is_named(store):
 
 
 def test_materialized_values_stay_fixed(spark):
-    rows = materialize(spark.range(3).select(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")).alias("id")), "ids")
+    rows = materialize(spark.range(3).selectExpr("reflect('java.util.UUID', 'randomUUID') AS id"), "ids")
     assert rows_of(rows) == rows_of(rows)
 
 

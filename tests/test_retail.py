@@ -42,7 +42,11 @@ EXAMPLE = {
         (2, "February", Decimal("20.00"), "2024-02-01", "2024-02-05", *CURRENT),
     ],
     "stores": [(1, "One", "Town", "North", *CURRENT), (2, "Two", "Town", "South", *CURRENT)],
-    "shoppers": [(1, "A", None, 1, None, *CURRENT), (2, "B", "1.1.20", 1, None, *CURRENT), (3, "C", None, 2, None, *CURRENT)],
+    "shoppers": [
+        (1, "A", None, 1, None, *CURRENT),
+        (2, "B", "1.1.20", 1, None, *CURRENT),
+        (3, "C", None, 2, None, *CURRENT),
+    ],
 }
 
 
@@ -112,7 +116,8 @@ def test_copies_of_a_member_multiply_sums_but_not_rows(example):
 def test_dimensions_are_published_typed_with_a_quarantine(example, store):
     dimensions.publish_dimensions(example, store)
     dimensions.publish_current_shoppers(example.shoppers, store)
-    assert rows_of(store.read("promotions").select("end_date", "promo_duration_days", "effective_from", "effective_to")) == [
+    promotions = store.read("promotions")
+    assert rows_of(promotions.select("end_date", "promo_duration_days", "effective_from", "effective_to")) == [
         (date(2024, 1, 10), 10, date(1900, 1, 1), date.max),
         (date(2024, 2, 5), 5, date(1900, 1, 1), date.max),
     ]
@@ -164,7 +169,8 @@ def test_pieces_are_even_complete_and_keep_stores_together(spark, data_dirs):
     def check(data_dir):
         ((rows, stores),) = rows_of(run_sql("SELECT count(*), count(DISTINCT [store_id]) FROM retail_sales", data_dir))
         profile = rows_of(queries.sales_rebalance_profile(spark, data_dir))
-        even, merged, by_store = ([row[2] for row in profile if row[0] == name] for name in ("even", "merged", "by_store"))
+        layouts = ("even", "merged", "by_store")
+        even, merged, by_store = ([row[2] for row in profile if row[0] == layout] for layout in layouts)
         assert [row[1] for row in profile] == [0, 1, 2, 3, 0, 1, 2, 3, 0, 1, 2]
         assert sum(even) == sum(by_store) == rows and max(even) - min(even) <= 1
         assert merged == [even[0] + even[1], even[2], even[3]]

@@ -59,7 +59,8 @@ def sales(spark, inbox):
 
 
 def revenue_by_second(windows):
-    return {(start - START).seconds: revenue for start, revenue in rows_of(windows.select("window_start", "total_revenue"))}
+    totals = rows_of(windows.select("window_start", "total_revenue"))
+    return {(start - START).seconds: revenue for start, revenue in totals}
 
 
 def run_with_replay(start):
@@ -76,7 +77,8 @@ def run_with_replay(start):
 
 
 def test_only_fields_of_the_right_type_are_decoded(table):
-    expected = dict.fromkeys([*BROKEN_PAYLOADS, b'{"amount": NaN, "product": "a"}', b'{"product": "a"}, {}'], (None,) * 3)
+    malformed = [*BROKEN_PAYLOADS, b'{"amount": NaN, "product": "a"}', b'{"product": "a"}, {}']
+    expected = dict.fromkeys(malformed, (None, None, None))
     expected[b'{"product": 7, "amount": "1", "timestamp": 1.0}'] = (None, None, None)
     expected[b'{"timestamp": -1, "x": {"amount": 1}, "product": "a\\u0020b"}\n'] = ("a b", None, None)
     expected[b'{"amount": {"timestamp": 9}, "timestamp": 0}'] = (None, None, datetime(1970, 1, 1))
@@ -132,11 +134,12 @@ def test_numbers_are_counted_by_arrival(spark, send, inbox, store):
     assert rows_of(store.read(topic_jobs.NUMBER_COUNTS)) == [(START, START + timedelta(seconds=5), 3)]
 
 
-def test_a_subscriber_from_latest_skips_the_backlog_once_and_quarantines_bad_records(spark, send, inbox, store, tmp_path):
+def test_the_backlog_is_skipped_once_and_bad_records_are_quarantined(spark, send, inbox, store, tmp_path):
     folder = str(tmp_path / "decoded")
 
     def catch_up():
-        topic_jobs.start_sales_decoding(topics.subscribe_archive_from_latest(store, inbox, "sales"), folder).awaitTermination()
+        records = topics.subscribe_archive_from_latest(store, inbox, "sales")
+        topic_jobs.start_sales_decoding(records, folder).awaitTermination()
 
     send([sale(1, 0), b"old"])
     catch_up()

@@ -19,8 +19,10 @@ LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 # A workbook as spreadsheet programs save it: shared and rich text, formulas, and blank cells and rows left out.
 SAVED_BY_A_PROGRAM = {
     "xl/workbook.xml": f"""<workbook {MAIN} xmlns:r="{LINKS}"><sheets>
-        <sheet name="notes" sheetId="1" r:id="rId1"/><sheet name="hard" sheetId="2" r:id="rId7"/></sheets></workbook>""",
-    "xl/_rels/workbook.xml.rels": f"""<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">
+        <sheet name="notes" sheetId="1" r:id="rId1"/><sheet name="hard" sheetId="2" r:id="rId7"/>
+        </sheets></workbook>""",
+    "xl/_rels/workbook.xml.rels": f"""<Relationships
+        xmlns="http://schemas.openxmlformats.org/package/2006/relationships">
         <Relationship Id="rId7" Type="{LINKS}/worksheet" Target="/xl/worksheets/sheet9.xml"/>
         <Relationship Id="rId8" Type="{LINKS}/sharedStrings" Target="sharedStrings.xml"/></Relationships>""",
     "xl/sharedStrings.xml": f"""<sst {MAIN}><si><t>Code</t></si><si><t>017</t></si>
@@ -67,10 +69,12 @@ def test_rows_come_back_from_their_files_and_sheets(spark, table, tmp_path):
     folder = str(tmp_path / "with space")
     rows = [(name, "hard", 2**62 + at, text) for name in ("a.xlsx", "b.xlsx") for at, text in enumerate(TEXTS)]
     rows += [("a.xlsx", "hard", None, None)] * 2 + [("a.xlsx", "draft", 1, "x"), ("c.xlsx", "draft", 1, "x")]
-    write_workbooks(table(rows, "workbook string, sheet string, id bigint, text string"), folder, {"id": "Id", "text": "Text"})
+    cells = table(rows, "workbook string, sheet string, id bigint, text string")
+    write_workbooks(cells, folder, {"id": "Id", "text": "Text"})
 
     found = read_workbooks(spark, folder, "hard", ["id", "text"]).select("workbook", F.col("id").cast("bigint"), "text")
-    assert rows_of(found) == in_order((name, number, text or None) for name, sheet, number, text in rows if sheet == "hard")
+    expected = [(name, number, text or None) for name, sheet, number, text in rows if sheet == "hard"]
+    assert rows_of(found) == in_order(expected)
     with pytest.raises(FileExistsError):
         write_workbooks(table([], "workbook string, sheet string"), folder, {})
 
