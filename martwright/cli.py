@@ -72,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     history = command("history-load", _history_load, snapshot="Parquet copy of the whole source", store=_STORE)
-    history.add_argument("--run-ts", type=datetime.fromisoformat, default=now, help="UTC time of the snapshot (now)")
+    history.add_argument("--run-ts", type=_utc_time, default=now, help="time of the snapshot, UTC unless stated (now)")
     history.add_argument("--source", default=Source.name, help="name of the source table (%(default)s)")
     history.add_argument("--keys", nargs="+", default=Source.keys, help="business key columns (id)")
     history.add_argument("--tracked", nargs="+", default=Source.tracked, help="columns whose changes count (val)")
@@ -113,6 +113,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo is None else moment.astimezone(UTC).replace(tzinfo=None)
+
+
 def _history_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one snapshot of a source table into its type-2 history."""
     source = Source(args.source, tuple(args.keys), tuple(args.tracked), args.changed_at)

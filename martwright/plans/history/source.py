@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from martwright.functions.times import wall_time, whole_seconds
 from martwright.operators import scd2
 from martwright.operators.frames import literal_table
+from martwright.scratch import materialize
 
 INITIAL_MARK = datetime(1900, 1, 1)
+# Spark skips no Parquet blocks by a zoneless time, so picking one snapshot scans them all. Beyond this
+# many, it is cheaper to sort them into folders first.
+_MOST_RESCANS = 10
 
 
 @dataclass(frozen=True)
@@ -49,7 +53,10 @@ class Source:
 
 def each_snapshot(snapshots: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
     """The time and rows of each kept snapshot, oldest first."""
-    for (run_ts,) in sorted(snapshots.select("run_ts").distinct().collect()):
+    run_times = sorted(run_ts for (run_ts,) in snapshots.select("run_ts").distinct().collect())
+    if len(run_times) > _MOST_RESCANS:
+        snapshots = materialize(snapshots, "snapshots", partition_by=["run_ts"])
+    for run_ts in run_times:
         yield run_ts, snapshots.where(F.col("run_ts") == wall_time(run_ts)).drop("run_ts")
 
 

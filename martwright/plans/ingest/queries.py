@@ -1,11 +1,26 @@
-"""The ingest checks, run on a folder of raw tables."""
+"""The ingest jobs, run on a folder of raw tables. What they store goes to the shared working space."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.plans.ingest import screening
+from martwright.operators.frames import union_all
+from martwright.plans.ingest import loads, screening
+from martwright.sources.catalog import scratch_database
 from martwright.sources.raw import read_raw
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows break each not-null, allowed-value, length and date rule."""
     return screening.screen_tables({name: read_raw(spark, data_dir, name) for name in screening.load_rules()})
+
+
+def table_replica_append(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Rows and quantity per store in a sales table that each run rebuilds, and in its replica that each adds to."""
+    database = scratch_database(spark, "replicas")
+    tables = {name: f"{database}.{name}" for name in ("base", "replica")}
+    for _ in range(runs):
+        loads.refresh_and_replicate(read_raw(spark, data_dir, "retail_sales"), **tables)
+    both = union_all(spark.table(table).withColumn("table_name", F.lit(name)) for name, table in tables.items())
+    return both.groupBy("table_name", "store_id").agg(
+        F.count("*").alias("row_count"), F.sum("quantity").alias("total_quantity")
+    )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.plans.lab import jobs, report, rules
-from martwright.scratch import scratch_folder
+from martwright.scratch import materialize, scratch_folder
+from martwright.sources.database import in_memory_database
 from martwright.sources.raw import read_raw
 from martwright.sources.releases import TableStore
 
@@ -55,6 +56,15 @@ def lab_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.count_exported(jobs.export_by_test(lab_abnormal_patients(spark, data_dir), folder), folder)
 
 
+def lab_results_to_database(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+    """A trial of the database load: what an in-memory database holds after each load has replaced the one before."""
+    store = TableStore(spark, scratch_folder(spark, "lab"))
+    with in_memory_database(spark) as database:
+        for _ in range(loads):
+            jobs.load_results_to_database(_results(spark, data_dir), database, "lab_results", store)
+        return materialize(database.read_table("lab_results", split_on="med_id"), "read-back")
+
+
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "lab_results").where(F.col("sheet") == jobs.RESULTS_SHEET)
 

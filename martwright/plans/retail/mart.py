@@ -1,6 +1,7 @@
 """The promotion-effectiveness mart: one dated snapshot per load, in a catalog table."""
 
 import logging
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from martwright.plans.retail import measures
 from martwright.plans.retail.sales import promoted_sales, weighted_sales
 from martwright.plans.retail.tables import RetailTables
 from martwright.scratch import materialize
+from martwright.session import run_together
 from martwright.sources import catalog
 
 logger = logging.getLogger(__name__)
@@ -56,12 +58,16 @@ def load_mart(tables: RetailTables, table: str, calculation_date: date, etl_vers
         {f"{name}_filled": F.col(name).isNotNull() for name in _MUST_BE_FILLED},
     )
 
-    repeated = load_snapshot(repeated_keys(rows, GRAIN), f"{table}_repeated_grain", calculation_date, etl_version)
+    schema, report_table = StructType.fromDDL(MART_SCHEMA), f"{table}_repeated_grain"
+    stored, repeated = run_together(
+        rows.sparkSession,
+        lambda: load_snapshot(rows, table, calculation_date, etl_version, schema),
+        lambda: load_snapshot(repeated_keys(rows, GRAIN), report_table, calculation_date, etl_version),
+    )
+    logger.info("Loaded %s into %s", calculation_date, table)
     if not repeated.isEmpty():
-        logger.warning("The mart of %s repeats its grain; see %s_repeated_grain", calculation_date, table)
-
-    schema = StructType.fromDDL(MART_SCHEMA)
-    return load_snapshot(rows, table, calculation_date, etl_version, schema).select(*schema.names)
+        logger.warning("The mart of %s repeats its grain; see %s", calculation_date, report_table)
+    return stored.select(*schema.names)
 
 
 def load_snapshot(
@@ -78,14 +84,17 @@ def load_snapshot(
     return spark.table(table).where(F.col("calculation_date") == calculation_date).select(*stamped.columns)
 
 
-def promotion_volumes(sales: DataFrame, up_to: date) -> DataFrame:
-    """A light snapshot: the rows and quantity booked on each promotion up to and including a day."""
-    return (
-        promoted_sales(sales)
-        .where(F.col("sale_date") <= up_to)
-        .groupBy("promo_id")
-        .agg(F.count("*").alias("sale_rows"), F.sum("quantity").alias("total_quantity"))
-    )
+def load_volume_snapshots(sales: DataFrame, table: str, loads: Iterable[tuple[date, date | None]]) -> None:
+    """Load light snapshots of the rows and quantity booked on each promotion. The sales are read once for all.
+
+    Each load is a calculation date and the last day of sales that it covers, or none to empty that date.
+    """
+    daily = promoted_sales(sales).groupBy("promo_id", "sale_date")
+    stored = materialize(daily.agg(F.count("*").alias("rows"), F.sum("quantity").alias("quantity")), "daily-volumes")
+    for calculation_date, up_to in loads:
+        covered = stored.where(F.col("sale_date") <= F.lit(up_to)).groupBy("promo_id")
+        volumes = covered.agg(F.sum("rows").alias("sale_rows"), F.sum("quantity").alias("total_quantity"))
+        load_snapshot(volumes, table, calculation_date)
 
 
 def _stamped(rows: DataFrame, calculation_date: date, etl_version: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """The retail jobs, run on a folder of raw tables. What they store goes to the shared working space."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,16 @@ from martwright.sources.catalog import scratch_database
 from martwright.sources.raw import read_raw
 from martwright.sources.releases import TableStore
 
+_JUNE, _SEPTEMBER, _DECEMBER = date(2024, 6, 30), date(2024, 9, 30), date(2024, 12, 31)
+# Three quarter ends are filled with June's figures. Then September is corrected and December withdrawn.
+QUARTER_END_LOADS = (
+    (_JUNE, _JUNE),
+    (_SEPTEMBER, _JUNE),
+    (_DECEMBER, _JUNE),
+    (_SEPTEMBER, _SEPTEMBER),
+    (_DECEMBER, None),
+)
+
 
 def promo_mart_load(
     spark: SparkSession, data_dir: str, calculation_date: date = date(2025, 1, 15), etl_version: int = 1
@@ -22,6 +33,15 @@ def promo_mart_load(
     return mart.load_mart(RetailTables.read(spark, data_dir), table, calculation_date, etl_version)
 
 
+def mart_snapshot_replace(
+    spark: SparkSession, data_dir: str, loads: Sequence[tuple[date, date | None]] = QUARTER_END_LOADS
+) -> DataFrame:
+    """The table of dated promotion volumes after a series of loads, each of which replaces its own date alone."""
+    table = f"{scratch_database(spark, 'mart')}.promotion_volumes"
+    mart.load_volume_snapshots(read_raw(spark, data_dir, "retail_sales"), table, loads)
+    return spark.table(table).select("calculation_date", "promo_id", "sale_rows", "total_quantity", "etl_version")
+
+
 def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per current category with its current department."""
     return dimensions.category_hierarchy(read_raw(spark, data_dir, "product_groups"))

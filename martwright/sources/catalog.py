@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from martwright.operators.frames import literal_table
 from martwright.scratch import scratch_folder
+from martwright.sources import files
 
 
 def sql_name(name: str) -> str:
@@ -25,7 +26,8 @@ def sql_text(text: str) -> str:
 def scratch_database(spark: SparkSession, label: str) -> str:
     """Create a new database whose managed tables lie in the shared working space, and return its name."""
     name = f"{label}_{uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {sql_name(name)} LOCATION {sql_text(scratch_folder(spark, label))}")
+    folder = files.full_path(spark, scratch_folder(spark, label))
+    spark.sql(f"CREATE DATABASE {sql_name(name)} LOCATION {sql_text(folder)}")
     return name
 
 

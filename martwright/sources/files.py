@@ -11,8 +11,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, with its scheme and host. The catalog would place a relative one in its warehouse."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
-    """``path`` with its scheme and host, so that it means the same in every process."""
+    """The full path as an encoded URI, for clients other than Spark."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 

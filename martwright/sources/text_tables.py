@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampType
 
 from martwright.operators.frames import literal_table
-from martwright.sources import catalog
+from martwright.sources import catalog, files
 from martwright.sources.catalog import sql_name, sql_text
 
 _NULL = r"\N"
@@ -40,10 +40,12 @@ class TextTable:
 
         Fields fill the columns in order. Missing and unreadable ones are null; extra ones are ignored.
         """
+        if not files.exists(self.spark, folder):
+            raise FileNotFoundError(folder)
         tables, lines = self.spark.catalog, sql_name(self.lines)
         if tables.tableExists(lines) and tables.getTable(lines).tableType == "EXTERNAL":
             self.drop()
-        self._declare(schema, placement=f"LOCATION {sql_text(folder)}")
+        self._declare(schema, placement=f"LOCATION {sql_text(files.full_path(self.spark, folder))}")
 
     def read(self) -> DataFrame:
         """The typed rows."""

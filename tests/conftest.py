@@ -1,9 +1,8 @@
 """The session and the folders of raw tables that the tests share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
-from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.operators.frames import literal_table
 from martwright.session import build_session
 from martwright.sources.catalog import scratch_database
-from martwright.sources.database import Database
+from martwright.sources.database import Database, in_memory_database
 from martwright.sources.releases import TableStore
 from tests import awkward
 from tests.support import sample_tables, write_raw_tables
@@ -67,8 +66,7 @@ def namespace(spark: SparkSession) -> str:
 
 
 @pytest.fixture
-def database(spark: SparkSession) -> Database:
-    """A new relational database that lives in the memory of this session's JVM."""
-    url = f"jdbc:derby:memory:test{uuid4().hex};create=true"
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database(spark, url, connections=3)
+def database(spark: SparkSession) -> Iterator[Database]:
+    """A new, empty relational database."""
+    with in_memory_database(spark) as created:
+        yield created

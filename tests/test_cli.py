@@ -29,7 +29,7 @@ def run(spark, monkeypatch, capsys):
 def test_history_load_and_retired_folders(run, table, store, tmp_path):
     snapshot = table([(1, "a", datetime(2024, 1, 1))], "code int, val string, at timestamp_ntz")
     snapshot.write.parquet(str(tmp_path / "rows"))
-    for run_ts in ("2024-01-02", "2024-01-03T02:00"):
+    for run_ts in ("2024-01-02", "2024-01-03T05:00+03:00"):
         run("history-load", snapshot=tmp_path / "rows", store=store.root, run_ts=run_ts, keys="code", changed_at="at")
     assert rows_of(control.read_run_log(store.current()).select("run_ts", "staged_rows")) == [
         (datetime(2024, 1, 2), 1),

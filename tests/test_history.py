@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 
 from martwright.operators import scd2
 from martwright.plans.history import control, loader, mirror, queries, staging
-from martwright.plans.history.source import INITIAL_MARK, Source
+from martwright.plans.history.source import INITIAL_MARK, Source, each_snapshot
 from martwright.sources.raw import SCHEMAS, read_raw
 from tests import awkward
-from tests.support import check_each, fails_once, in_order, rows_of, stop_before_publishing, without_broadcast
+from tests.support import (
+    check_each,
+    fails_once,
+    in_order,
+    physical_plan,
+    rows_of,
+    stop_before_publishing,
+    without_broadcast,
+)
 
 SOURCE = Source()
 SECOND = timedelta(seconds=1)
@@ -131,6 +139,13 @@ def test_times_of_change_must_be_zoneless(store, table):
         loader.load_run(store, SOURCE, table([], "id int, val string, update_dt timestamp"), at(1, 12))
 
 
+def test_each_of_many_snapshots_is_read_from_its_own_folder(table):
+    times = [datetime(2024, 3, day, 2, 30, 0, 500) for day in range(1, 13)]
+    found = list(each_snapshot(table([(time, time.day) for time in reversed(times)], "run_ts timestamp_ntz, id int")))
+    assert [(time, rows_of(rows)) for time, rows in found] == [(time, [(time.day,)]) for time in times]
+    assert "PartitionFilters: [isnotnull(run_ts" in physical_plan(found[0][1])
+
+
 def test_revival_matches_the_model(spark, data_dirs):
     def check(data_dir):
         expected = modelled_history(rows_of(read_raw(spark, data_dir, "source_snapshots")), revive=True)

@@ -1,5 +1,6 @@
 """Catalog tables, text tables and database tables: what is kept, replaced and removed."""
 
+import os
 from datetime import UTC, datetime
 from decimal import Decimal
 from unittest import mock
@@ -47,6 +48,13 @@ def test_attaching_files_never_drops_a_managed_table(spark, namespace, tmp_path)
     assert rows_of(notes.read()) == [("kept",)]
 
 
+def test_a_relative_folder_is_found_and_a_missing_one_is_refused(spark, namespace, tmp_path):
+    (tmp_path / "register.tsv").write_text("7\tPool\n")
+    assert facilities.attach_facility_files(spark, os.path.relpath(tmp_path), f"{namespace}.text").read().count() == 1
+    with pytest.raises(FileNotFoundError):
+        facilities.attach_facility_files(spark, str(tmp_path / "missing"), f"{namespace}.text")
+
+
 def test_facility_files_outlive_their_table_and_are_copied_with_comments(spark, namespace, tmp_path):
     (tmp_path / "register.tsv").write_text("id\tname\n\n7\tPool\t\t\\N\n")
     text, copy = f"{namespace}.text", f"{namespace}.copy"
