@@ -71,13 +71,16 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{option.replace('_', '-')}", required=True, help=meaning)
         return options
 
-    history = command("history-load", _history_load, snapshot="Parquet copy of the whole source", store=_STORE)
-    history.add_argument("--run-ts", type=_utc_time, default=now, help="time of the snapshot, UTC unless stated (now)")
-    history.add_argument("--source", default=Source.name, help="name of the source table (%(default)s)")
-    history.add_argument("--keys", nargs="+", default=Source.keys, help="business key columns (id)")
-    history.add_argument("--tracked", nargs="+", default=Source.tracked, help="columns whose changes count (val)")
-    history.add_argument("--changed-at", default=Source.changed_at, help="time-of-change column (%(default)s)")
-    history.add_argument("--revive", action="store_true", help="let deleted keys come back")
+    load = command("history-load", _history_load, snapshot="Parquet copy of the whole source", store=_STORE)
+    load.add_argument("--run-ts", type=_utc_time, default=now, help="time of the snapshot, UTC unless stated (now)")
+    load.add_argument("--revive", action="store_true", help="let deleted keys come back")
+    takeover = command("history-import", _history_import, history="Parquet copy of the history", store=_STORE)
+    takeover.add_argument("--mark", type=_utc_time, required=True, help="latest time of change that it has seen")
+    for options in (load, takeover):
+        options.add_argument("--source", default=Source.name, help="name of the source table (%(default)s)")
+        options.add_argument("--keys", nargs="+", default=Source.keys, help="business key columns (id)")
+        options.add_argument("--tracked", nargs="+", default=Source.tracked, help="columns whose changes count (val)")
+        options.add_argument("--changed-at", default=Source.changed_at, help="time-of-change column (%(default)s)")
     command("history-log", _history_log, store=_STORE)
 
     promo = command("promo-mart", _promo_mart, tables=_TABLES, table=_TARGET)
@@ -118,10 +121,19 @@ def _utc_time(text: str) -> datetime:
     return moment if moment.tzinfo is None else moment.astimezone(UTC).replace(tzinfo=None)
 
 
+def _source(args: argparse.Namespace) -> Source:
+    return Source(args.source, tuple(args.keys), tuple(args.tracked), args.changed_at)
+
+
 def _history_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one snapshot of a source table into its type-2 history."""
-    source = Source(args.source, tuple(args.keys), tuple(args.tracked), args.changed_at)
-    loader.load_run(TableStore(spark, args.store), source, spark.read.parquet(args.snapshot), args.run_ts, args.revive)
+    snapshot = spark.read.parquet(args.snapshot)
+    loader.load_run(TableStore(spark, args.store), _source(args), snapshot, args.run_ts, args.revive)
+
+
+def _history_import(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take over an existing type-2 history and its high-water mark."""
+    loader.import_history(TableStore(spark, args.store), _source(args), spark.read.parquet(args.history), args.mark)
 
 
 def _history_log(spark: SparkSession, args: argparse.Namespace) -> None:

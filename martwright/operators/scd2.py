@@ -83,6 +83,34 @@ def add_tombstones(versions: DataFrame, deleted_at: Column) -> DataFrame:
     return versions.select(*(name for name in versions.columns if name not in VERSION_COLUMNS), F.inline(periods))
 
 
+def broken_keys(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose versions do not form one chain, free of gaps and overlaps, that ends in an open version.
+
+    In a sound chain every start meets the end of another version, and the two cancel. Exactly two
+    ``loose_ends`` remain: the first start and the open end. So no key's versions need to be sorted.
+    """
+    start, end, flag = (F.col(name) for name in VERSION_COLUMNS)
+    is_sound = ((start <= end) & flag.isin(LIVE, DELETED)).eqNullSafe(True)
+    step = F.col("_step")
+    is_start = step == 1
+    return (
+        history.withColumn("_step", F.explode(F.lit([1, -1])))
+        .groupBy(*keys, F.when(is_start, start - seconds(1)).otherwise(end))
+        .agg(
+            F.sum(step).alias("balance"),
+            F.count_if(is_start & is_open()).alias("open_versions"),
+            F.count_if(is_start & ~is_sound).alias("invalid_versions"),
+        )
+        .groupBy(*keys)
+        .agg(
+            F.sum(F.abs("balance")).alias("loose_ends"),
+            F.sum("open_versions").alias("open_versions"),
+            F.sum("invalid_versions").alias("invalid_versions"),
+        )
+        .where("loose_ends != 2 OR open_versions != 1 OR invalid_versions > 0")
+    )
+
+
 def merge_run(
     open_rows: DataFrame,
     changes: DataFrame,

@@ -38,9 +38,9 @@ class RunRecord:
     busiest_key_changes: int
 
 
-def register(draft: Draft, source: Source) -> None:
-    """Give a source its control row with the initial mark, unless it has one."""
-    draft.properties.setdefault(_CONTROL, {}).setdefault(source.name, str(INITIAL_MARK))
+def register(draft: Draft, source: Source, mark: datetime = INITIAL_MARK) -> None:
+    """Give a source its control row with a first mark, unless it has one."""
+    draft.properties.setdefault(_CONTROL, {}).setdefault(source.name, str(mark))
     draft.properties.setdefault(_RUN_LOG, {}).setdefault(source.name, [])
 
 

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.functions.times import wall_time
 from martwright.operators import scd2
+from martwright.operators.constraints import ConstraintError, require
 from martwright.plans.history import control, staging
 from martwright.plans.history.source import Source, each_snapshot
-from martwright.sources.releases import Release, TableStore
+from martwright.sources.releases import Draft, Release, TableStore
 
 logger = logging.getLogger(__name__)
 
@@ -27,9 +29,24 @@ _BUSY_KEY_CHANGES = 10_000
 def create_history(store: TableStore, source: Source, schema: StructType) -> None:
     """Create the empty history, staging tables and control row of a source with this schema, unless they exist."""
     staging.create_staging(store, source, schema)
-    versioning = StructType.fromDDL("effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg string")
-    columns = [schema[name] for name in (*source.keys, *source.tracked)]
-    store.declare(source.table(HISTORY), StructType([*columns, *versioning]))
+    store.declare(source.table(HISTORY), _history_schema(source, schema))
+
+
+def import_history(store: TableStore, source: Source, history: DataFrame, mark: datetime) -> None:
+    """Take over a history and its mark from another system, so that loading continues where that stopped.
+
+    A history with gaps, overlaps or several open versions of a key is refused; ``scd2.broken_keys`` lists them.
+    """
+    if source.table(HISTORY) in store.current():
+        raise ValueError(f"{store.root} already has a history of '{source.name}'")
+    versions = history.to(_history_schema(source, history.schema))
+    is_within_mark = ~scd2.is_live() | (F.col("effective_from") <= wall_time(mark))
+    require(versions, {"key_filled": source.has_key(), "change_not_after_mark": is_within_mark})
+    if broken := scd2.broken_keys(versions, source.keys).count():
+        raise ConstraintError(f"The versions of {broken} keys do not form a chain")
+    with store.draft() as draft:
+        control.register(draft, source, mark)
+        _store_versions(draft, source, versions)
 
 
 def load_run(store: TableStore, source: Source, snapshot: DataFrame, run_ts: datetime, revive: bool = False) -> bool:
@@ -54,8 +71,7 @@ def load_run(store: TableStore, source: Source, snapshot: DataFrame, run_ts: dat
             revive=revive,
             busy_keys=run.busiest_key_changes > _BUSY_KEY_CHANGES,
         )
-        part = F.when(scd2.is_open(), _OPEN_PART).otherwise(f"closed-{draft.number}")
-        draft.replace_parts(source.table(HISTORY), versions, part)
+        _store_versions(draft, source, versions)
     logger.info("Loaded '%s' as of %s: %d of %d rows staged", source.name, run_ts, run.staged_rows, run.source_rows)
     return True
 
@@ -75,3 +91,14 @@ def read_history(release: Release, source: Source) -> DataFrame:
 def read_open_versions(release: Release, source: Source) -> DataFrame:
     """Each key's last version, live or tombstone, without reading the closed ones."""
     return release.read(source.table(HISTORY), [_OPEN_PART])
+
+
+def _history_schema(source: Source, schema: StructType) -> StructType:
+    versioning = StructType.fromDDL("effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg string")
+    return StructType([*(schema[name] for name in (*source.keys, *source.tracked)), *versioning])
+
+
+def _store_versions(draft: Draft, source: Source, versions: DataFrame) -> None:
+    """Replace the open versions, and add the closed ones as a new part."""
+    part = F.when(scd2.is_open(), _OPEN_PART).otherwise(f"closed-{draft.number}")
+    draft.replace_parts(source.table(HISTORY), versions, part)

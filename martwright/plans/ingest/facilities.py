@@ -1,6 +1,7 @@
 """The register of public facilities, delivered as tab-delimited text."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from martwright.sources import catalog
@@ -43,3 +44,16 @@ def convert_facilities(spark: SparkSession, folder: str, external_name: str, par
     """Attach a folder of register files, and rebuild a Parquet table with the same columns, comments and rows."""
     catalog.replace_table(attach_facility_files(spark, folder, external_name).read(), parquet_name)
     return spark.table(parquet_name)
+
+
+def line_faults(lines: DataFrame) -> DataFrame:
+    """Per file, the lines that a schema applied on reading would pad, cut or leave without an id, and say nothing."""
+    line, width = F.col("raw_line"), len(FACILITY_SCHEMA)
+    fields, first = F.regexp_count(line, F.lit("\t")) + 1, F.substring_index(line, "\t", 1)
+    has_id = first.rlike(r"\A[+-]?[0-9]+\z") & first.try_cast("bigint").isNotNull()
+    return lines.groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(fields < width).alias("short_lines"),
+        F.count_if(fields > width).alias("long_lines"),
+        F.count_if(~has_id).alias("lines_without_id"),
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import union_all
-from martwright.plans.ingest import loads, screening
+from martwright.plans.ingest import facilities, loads, screening
 from martwright.sources.catalog import scratch_database
 from martwright.sources.raw import read_raw
 
@@ -14,6 +14,11 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.screen_tables({name: read_raw(spark, data_dir, name) for name in screening.load_rules()})
 
 
+def facility_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file of the facility register, the lines with too few or too many fields, or without a readable id."""
+    return facilities.line_faults(read_raw(spark, data_dir, "facility_lines"))
+
+
 def table_replica_append(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Rows and quantity per store in a sales table that each run rebuilds, and in its replica that each adds to."""
     database = scratch_database(spark, "replicas")

@@ -23,3 +23,10 @@ REPLICA_VOLUMES_SQL = """
 SELECT table_name, store_id, count(*) AS row_count, CAST(sum(quantity) AS BIGINT) AS total_quantity
 FROM (SELECT *, unnest(['base', 'replica', 'replica']) AS table_name FROM retail_sales) GROUP BY ALL
 """
+
+FACILITY_LINE_FAULTS_SQL = """
+SELECT file_name, count(*) AS line_count,
+       count(*) FILTER (len(fields) < 18) AS short_lines, count(*) FILTER (len(fields) > 18) AS long_lines,
+       count(*) - count(try_cast(regexp_extract(fields[1], '^[+-]?[0-9]+$') AS BIGINT)) AS lines_without_id
+FROM (SELECT file_name, string_split(raw_line, chr(9)) AS fields FROM facility_lines) GROUP BY file_name
+"""

@@ -85,5 +85,10 @@ def people_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.distinct_values(read_raw(spark, data_dir, "people"))
 
 
+def people_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The salaries and dates that are lost in conversion, with the rows that hold each."""
+    return reports.unreadable_values(read_raw(spark, data_dir, "people"))
+
+
 def _people(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_people(read_raw(spark, data_dir, "people"))

@@ -1,22 +1,25 @@
 """Read and type the register of people. A value that cannot be read becomes null; no row is dropped."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import lenient_date, lenient_integer
 from martwright.sources.csv_files import read_csv
 
 
+def conversions() -> dict[str, Column]:
+    """How each column that is not text is read from its text."""
+    return {
+        "person_id": F.col("person_id").try_cast("bigint"),
+        "salary": lenient_integer(F.col("salary")),
+        "registration_date": lenient_date(F.col("registration_date")),
+        "birthdate": lenient_date(F.col("birthdate")),
+    }
+
+
 def typed_people(texts: DataFrame) -> DataFrame:
     """The register with its id and salary as integers and both dates as dates."""
-    return texts.withColumns(
-        {
-            "person_id": F.col("person_id").try_cast("bigint"),
-            "salary": lenient_integer(F.col("salary")),
-            "registration_date": lenient_date(F.col("registration_date")),
-            "birthdate": lenient_date(F.col("birthdate")),
-        }
-    )
+    return texts.withColumns(conversions())
 
 
 def read_people(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

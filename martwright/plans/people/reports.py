@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.parsing import lenient_date, lenient_integer
+from martwright.functions.parsing import is_unreadable
 from martwright.operators.joins import band_join, lookup_join
 from martwright.operators.numbering import number_rows
+from martwright.plans.people.register import conversions
 
 # Groups up to this size get exact quartiles; for larger ones the rank error stays near 0.1%.
 _QUANTILE_SKETCH_SIZE = 4096
@@ -104,14 +105,23 @@ def with_salary_band(people: DataFrame, bands: DataFrame) -> DataFrame:
 
 def distinct_values(texts: DataFrame) -> DataFrame:
     """From the untyped register: the distinct salaries before and after conversion, and registration dates."""
-    fields = texts.select(
-        F.col("salary").alias("salary_raw"),
-        lenient_integer(F.col("salary")).cast("string").alias("salary"),
-        lenient_date(F.col("registration_date")).cast("string").alias("registration_date"),
-    )
+    converted = [conversions()[name].cast("string").alias(name) for name in ("salary", "registration_date")]
+    fields = texts.select(F.col("salary").alias("salary_raw"), *converted)
     return fields.unpivot([], fields.columns, "field_name", "field_value").distinct()
 
 
+def unreadable_values(texts: DataFrame) -> DataFrame:
+    """From the untyped register: each text that conversion silently turns into null, and on how many rows."""
+    lost = {name: F.when(is_unreadable(F.col(name), value), F.col(name)) for name, value in conversions().items()}
+    return (
+        texts.select(*(text.cast("string").alias(name) for name, text in lost.items()))
+        .unpivot([], None, "field_name", "field_value")
+        .dropna()
+        .groupBy("field_name", "field_value")
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
 def _contacts(people: DataFrame, condition: Column) -> DataFrame:
     return people.where(condition).select("name", "salary", "phone", "country")
 

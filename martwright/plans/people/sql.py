@@ -48,3 +48,15 @@ SELECT 'salary_raw' AS field_name, salary AS field_value FROM people
 UNION SELECT 'salary', CAST(salary AS VARCHAR) FROM ({TYPED_PEOPLE_SQL})
 UNION SELECT 'registration_date', CAST(registration_date AS VARCHAR) FROM ({TYPED_PEOPLE_SQL})
 """
+
+UNREADABLE_VALUES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS field_name, {name} AS field_value, count(*) AS row_count
+    FROM people WHERE {name} IS NOT NULL AND {parsed(name)} IS NULL GROUP BY {name}
+    """
+    for name, parsed in [
+        ("salary", lenient_integer_sql),
+        ("registration_date", lenient_date_sql),
+        ("birthdate", lenient_date_sql),
+    ]
+)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.money import from_cents, hundredths, share
+from martwright.functions.times import utc_day
 from martwright.operators.joins import lookup_join
 from martwright.operators.periods import versions_on_days
 from martwright.plans.retail.dimensions import current, current_promotions, with_validity
@@ -97,12 +98,57 @@ def discount_response(tables: RetailTables) -> DataFrame:
     squared_error = F.col("scatter") + rows * (rise - F.col("slope") * run) ** 2
     return fitted.groupBy("category_id").agg(
         F.sum(rows).alias("sale_rows"),
-        F.first(F.col("level") - F.col("slope") * F.col("centre")).alias("intercept"),
-        F.first("slope").alias("slope"),
-        F.sqrt(F.sum(squared_error) / F.sum(rows)).alias("rmse"),
+        _without_noise(F.first(F.col("level") - F.col("slope") * F.col("centre"))).alias("intercept"),
+        _without_noise(F.first("slope")).alias("slope"),
+        _without_noise(F.sqrt(F.sum(squared_error) / F.sum(rows))).alias("rmse"),
     )
 
 
+def quantity_uplift(sales: DataFrame) -> DataFrame:
+    """How much more is bought under each promotion than purchases of the same products bring without one.
+
+    ``expected_quantity`` values each purchase at its product's mean unpromoted quantity. Products that
+    never sold without a promotion cannot be compared and are left out.
+    """
+    per_product = (
+        sales.where((F.col("quantity") > 0) & F.col("product_id").isNotNull())
+        .groupBy("product_id", "promo_id")
+        .agg(F.count("*").alias("purchases"), F.sum("quantity").alias("quantity"))
+    )
+    unpromoted_mean = F.when(F.col("promo_id").isNull(), F.col("quantity") / F.col("purchases"))
+    return (
+        per_product.withColumn("usual_quantity", F.max(unpromoted_mean).over(Window.partitionBy("product_id")))
+        .dropna(subset=["promo_id", "usual_quantity"])
+        .groupBy("promo_id")
+        .agg(
+            F.count("*").alias("compared_products"),
+            F.sum("quantity").alias("promoted_quantity"),
+            F.sum(F.col("purchases") * F.col("usual_quantity")).alias("expected_quantity"),
+        )
+        .withColumn("uplift", F.col("promoted_quantity") / F.col("expected_quantity") - 1)
+    )
+
+
+def first_purchases(sales: DataFrame) -> DataFrame:
+    """Per promotion, the customers whose first purchase it was, and how many of them bought again on a later day.
+
+    The null promotion stands for the customers who came without one.
+    """
+    purchases = sales.where(F.col("quantity") > 0).dropna(subset=["customer_id", "sale_epoch"])
+    customers = purchases.groupBy("customer_id").agg(
+        F.min(F.struct("sale_epoch", "sale_id", "promo_id")).alias("first"), F.max("sale_epoch").alias("last_epoch")
+    )
+    came_back = utc_day(F.col("last_epoch")) > utc_day(F.col("first.sale_epoch"))
+    return customers.groupBy("first.promo_id").agg(
+        F.count("*").alias("new_customers"), F.count_if(came_back).alias("returning_customers")
+    )
+
+
+def _without_noise(value: Column) -> Column:
+    """Zero for a value that differs from it only by floating-point error."""
+    return F.when(F.abs(value) <= 1e-9, 0.0).otherwise(value)
+
+
 def _quantity_moments(tables: RetailTables) -> DataFrame:
     """Per category and discount: the purchases, their mean quantity and the sum of squares around that mean."""
     purchases = tables.retail_sales.where(F.col("quantity") > 0).select("promo_id", "product_id", "quantity")

@@ -136,6 +136,16 @@ def discount_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.discount_response(RetailTables.read(spark, data_dir))
 
 
+def promo_quantity_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more is bought under each promotion than of the same products without one."""
+    return analysis.quantity_uplift(read_raw(spark, data_dir, "retail_sales"))
+
+
+def promo_first_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers that each promotion won, and how many of them came back."""
+    return analysis.first_purchases(read_raw(spark, data_dir, "retail_sales"))
+
+
 def dimensions_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions of the seven published dimensions. Validity is text, as many clients stop short of year 9999."""
     store = TableStore(spark, scratch_folder(spark, "dimensions"))

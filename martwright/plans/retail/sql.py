@@ -176,6 +176,23 @@ FROM bought b LEFT JOIN lines l ON b.category_id IS NOT DISTINCT FROM l.category
 GROUP BY ALL
 """
 
+QUANTITY_UPLIFT_SQL = """
+WITH purchases AS (FROM retail_sales WHERE quantity > 0),
+usual AS (SELECT product_id, avg(quantity) AS usual_quantity FROM purchases WHERE promo_id IS NULL GROUP BY product_id)
+SELECT promo_id, count(DISTINCT product_id) AS compared_products, CAST(sum(quantity) AS BIGINT) AS promoted_quantity,
+       sum(usual_quantity) AS expected_quantity, promoted_quantity / expected_quantity - 1 AS uplift
+FROM purchases JOIN usual USING (product_id) WHERE promo_id IS NOT NULL GROUP BY promo_id
+"""
+
+FIRST_PURCHASES_SQL = f"""
+SELECT promo_id, count(*) AS new_customers, count(*) FILTER (days > 1) AS returning_customers
+FROM (
+    SELECT promo_id, count(DISTINCT {utc_day_sql("sale_epoch")}) OVER (PARTITION BY customer_id) AS days
+    FROM retail_sales WHERE quantity > 0 AND customer_id IS NOT NULL AND sale_epoch IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY sale_epoch, sale_id, promo_id NULLS FIRST) = 1)
+GROUP BY promo_id
+"""
+
 
 def _member_rows_sql(table: str, label: str, key: str, name: str) -> str:
     return f"""

@@ -10,3 +10,8 @@ from martwright.streaming import windows
 def topic_lateness_profile(spark: SparkSession, data_dir: str, topic: str = "sales") -> DataFrame:
     """How late sales arrive, and how much revenue a 30-second watermark would put at risk."""
     return windows.lateness_profile(from_archive(read_raw(spark, data_dir, "topic_records"), topic))
+
+
+def topic_resent_sales(spark: SparkSession, data_dir: str, topic: str = "sales") -> DataFrame:
+    """Per product, how much of the streamed revenue may come from messages that were sent twice."""
+    return windows.resent_sales(from_archive(read_raw(spark, data_dir, "topic_records"), topic))

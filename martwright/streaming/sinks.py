@@ -73,14 +73,11 @@ def upsert_totals(draft: Draft, table: str, increments: DataFrame, keys: Sequenc
 
     ``part`` is computed from the keys and has few values. Only the parts with increments are read and
     rewritten. The table takes the place of streaming state, so rows can be arbitrarily late without
-    all keys being held in memory.
+    all keys being held in memory. The batch's own sums are left in ``<table>_increments``.
     """
-    increments.persist()
-    try:
-        touched = [name for (name,) in increments.select(part.cast("string")).distinct().collect()]
-        draft.replace_parts(table, add_totals(draft.read(table, touched), increments, keys), part)
-    finally:
-        increments.unpersist()
+    stored = draft.replace(f"{table}_increments", increments)
+    touched = [name for (name,) in stored.select(part.cast("string")).distinct().collect()]
+    draft.replace_parts(table, add_totals(draft.read(table, touched), stored, keys), part)
     return touched
 
 

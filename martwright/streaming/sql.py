@@ -7,7 +7,7 @@ fields AS (
     SELECT *, CASE WHEN json_type(body, '$.timestamp') IN ('BIGINT', 'UBIGINT')
                    THEN try_cast(body ->> 'timestamp' AS BIGINT) END AS sent
     FROM documents)
-SELECT partition_no, record_offset, record_ts,
+SELECT partition_no, record_offset, record_ts, payload,
        CASE WHEN json_type(body, '$.product') = 'VARCHAR' THEN body ->> 'product' END AS product_name,
        CASE WHEN json_type(body, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN CAST(body ->> 'amount' AS DOUBLE) END AS amount,
@@ -22,3 +22,9 @@ SELECT CASE WHEN delay < 0 THEN 'early' WHEN delay <= 30 THEN 'timely' WHEN dela
 FROM (SELECT *, date_diff('second', event_time, date_trunc('second', record_ts)) AS delay FROM ({DECODED_SALES_SQL}))
 GROUP BY lateness
 """
+
+RESENT_SALES_SQL = f"""
+SELECT product_name, count(*) AS resent_records, sum(amount) AS resent_amount
+FROM (FROM ({DECODED_SALES_SQL}) QUALIFY row_number() OVER (PARTITION BY payload) > 1)
+WHERE product_name IS NOT NULL AND event_time IS NOT NULL GROUP BY product_name
+"""

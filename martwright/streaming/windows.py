@@ -1,4 +1,4 @@
-"""Figures per time window of a topic's records. Windows are aligned to the epoch and exclude their end.
+"""Figures from a topic's records. Time windows are aligned to the epoch and exclude their end.
 
 The functions work on streams and on stored records alike.
 """
@@ -61,6 +61,20 @@ def lateness_profile(records: DataFrame, allowed_delay_seconds: int = ALLOWED_DE
     )
 
 
+def resent_sales(records: DataFrame) -> DataFrame:
+    """Per product, the messages that repeat an earlier payload byte for byte, and the revenue they add.
+
+    Sales carry no id, so equal ones in the same second count too: this is an upper bound on double counting.
+    """
+    repeats = records.groupBy("payload").agg((F.count("*") - 1).alias("repeats")).where(F.col("repeats") > 0)
+    return (
+        decode_sales(repeats)
+        .where(is_usable_sale())
+        .groupBy("product_name")
+        .agg(F.sum("repeats").alias("resent_records"), F.sum(F.col("repeats") * F.col("amount")).alias("resent_amount"))
+    )
+
+
 def _revenue() -> dict[str, Column]:
     return {"sale_count": F.count("*"), "total_revenue": F.sum("amount")}
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from martwright import cli
+from martwright.operators.scd2 import OPEN_END
 from martwright.plans.history import control
 from martwright.sources.csv_files import write_csv
 from martwright.sources.raw import read_raw
@@ -39,6 +40,13 @@ def test_history_load_and_retired_folders(run, table, store, tmp_path):
     assert run("retired", store=store.root).split() == store.retired_folders() != []
 
 
+def test_history_import(run, table, store, tmp_path):
+    schema = "id int, val string, effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg string"
+    table([(1, "a", datetime(2024, 1, 1), OPEN_END, "N")], schema).write.parquet(str(tmp_path / "old"))
+    run("history-import", history=tmp_path / "old", store=store.root, mark="2024-02-01", source="accounts")
+    assert rows_of(control.read_control(store.current())) == [("accounts", datetime(2024, 2, 1))]
+
+
 def test_promo_mart_and_dimensions(spark, run, awkward_dir, namespace, store):
     run("promo-mart", tables=awkward_dir, table=f"{namespace}.mart", calculation_date="2025-02-01", etl_version=4)
     stamps = spark.table(f"{namespace}.mart").select("calculation_date", "etl_version").distinct()

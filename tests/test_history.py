@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators import scd2
+from martwright.operators.constraints import ConstraintError
 from martwright.plans.history import control, loader, mirror, queries, staging
 from martwright.plans.history.source import INITIAL_MARK, Source, each_snapshot
 from martwright.sources.raw import SCHEMAS, read_raw
@@ -32,6 +33,7 @@ def at(day, hour, minute=0):
 
 FIRST = [(1, "a", at(1, 10)), (2, "b", at(1, 10)), (2, "b", at(1, 10)), (3, None, at(1, 10)), (4, "d", at(1, 10))]
 LATER = [(1, "a2", at(2, 9)), (2, "b", at(2, 9, 30)), (3, "c", at(2, 9)), (5, "e", at(1, 10)), (None, "x", at(9, 0))]
+HISTORY_SCHEMA = "id int, val string, effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg string"
 HISTORY = [
     (1, "a", at(1, 10), at(2, 9) - SECOND, "N"),
     (1, "a2", at(2, 9), scd2.OPEN_END, "N"),
@@ -134,6 +136,31 @@ def test_sources_with_any_keys_share_a_store_and_keep_their_own_marks(store, tab
     assert rows_of(control.read_control(store.current())) == [("prices", at(3, 1)), ("source", at(1, 10))]
 
 
+def test_loading_continues_from_an_imported_history(store, table, snapshot):
+    loader.import_history(store, SOURCE, table(HISTORY, HISTORY_SCHEMA), mark=at(2, 9, 30))
+    loader.load_run(store, SOURCE, snapshot([*LATER, (6, "f", at(3, 8))]), at(3, 12))
+    assert history_in(store) == [*HISTORY, (6, "f", at(3, 8), scd2.OPEN_END, "N")]
+    with pytest.raises(ValueError, match="already has a history"):
+        loader.import_history(store, SOURCE, table(HISTORY, HISTORY_SCHEMA), mark=at(9, 0))
+
+
+def test_a_broken_history_is_not_imported(store, table):
+    periods = {
+        "gap": [(at(1, 0), at(1, 5)), (at(1, 6), scd2.OPEN_END)],
+        "overlap": [(at(1, 0), at(1, 6)), (at(1, 6), scd2.OPEN_END)],
+        "two open": [(at(1, 0), scd2.OPEN_END), (at(1, 6), scd2.OPEN_END)],
+        "none open": [(at(1, 0), at(1, 5))],
+        "inverted": [(at(1, 7), at(1, 6) - SECOND), (at(1, 6), scd2.OPEN_END)],
+    }
+    broken = [(key, fault, *period, "N") for key, fault in enumerate(periods, start=10) for period in periods[fault]]
+    history = table(HISTORY + broken, HISTORY_SCHEMA)
+    assert rows_of(scd2.broken_keys(history, ["id"]).select("id")) == list(zip(range(10, 15)))
+    with pytest.raises(ConstraintError, match="5 keys"):
+        loader.import_history(store, SOURCE, history, mark=at(9, 0))
+    with pytest.raises(ConstraintError, match="change_not_after_mark"):
+        loader.import_history(store, SOURCE, table(HISTORY, HISTORY_SCHEMA), mark=at(1, 10))
+
+
 def test_times_of_change_must_be_zoneless(store, table):
     with pytest.raises(TypeError, match="timestamp_ntz"):
         loader.load_run(store, SOURCE, table([], "id int, val string, update_dt timestamp"), at(1, 12))
