@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.layout import with_serial
 from martwright.scratch import materialize
 
 # Share of the rows inspected to find frequent keys. It steers where rows go, never which rows match.
@@ -35,6 +36,7 @@ def lookup_join(
 
     A lookup that fits the broadcast limit is broadcast. Otherwise the rows of each frequent key are
     salted over several tasks, and only the lookup rows of those keys are copied to meet them.
+    Salting reads every column of ``rows``, so select the needed ones first.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``condition`` is a further test
     that partners must pass. ``profile`` is a cheaper DataFrame with the same key frequencies as
@@ -48,10 +50,9 @@ def lookup_join(
     if fits_broadcast(profile) or (frequent := _frequent_keys(profile, keys)).isEmpty():
         return _join(rows, lookup, keys, how, condition)
 
-    # The input partition makes a salt that separates identical rows and is the same when a task is retried.
-    own_salt = F.spark_partition_id() % F.col("_slices")
+    own_salt = (F.col("_salt") % F.col("_slices")).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    salted = _with_slices(rows, frequent, keys).withColumn("_salt", own_salt).drop("_slices")
+    salted = _with_slices(with_serial(rows, "_salt"), frequent, keys).withColumn("_salt", own_salt).drop("_slices")
     copied = _with_slices(lookup, frequent, keys).withColumn("_salt", every_salt).drop("_slices")
     return _join(salted, copied, [*keys, "_salt"], how, condition).drop("_salt")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.frames import literal_table
 from martwright.operators.joins import lookup_join
+from martwright.operators.layout import with_serial
 from martwright.scratch import materialize
 
 
@@ -17,7 +18,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     by the size of the ranges before it. Ties may span ranges, so a mass of equal rows is split as
     well. The sorted ranges are written out first, so losing an executor cannot renumber any row.
     """
-    in_ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+    in_ranges = with_serial(rows, "_tie").repartitionByRange(*order, "_tie").drop("_tie")
     counted = in_ranges.sortWithinPartitions(*order).withColumns(
         {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     )

@@ -63,7 +63,7 @@ def abnormal_rates(classified: DataFrame, people: DataFrame) -> DataFrame:
 def spelling_usage(results: DataFrame, tests: DataFrame, spellings: DataFrame) -> DataFrame:
     """How often each value occurs on qualitative tests, and what it means. A null meaning calls for a new spelling."""
     qualitative = tests.where(F.col("is_simple") == rules.QUALITATIVE).select(F.col("id").alias("an_id"))
-    answers = lookup_join(results, qualitative, ["an_id"], "left_semi")
+    answers = lookup_join(results.select("an_id", "an_value"), qualitative, ["an_id"], "left_semi")
     used = rules.with_clean_value(answers.groupBy("an_value").agg(F.count("*").alias("result_rows")), spellings)
     return used.select(F.col("an_value").alias("raw_value"), "clean_value", "result_rows")
 

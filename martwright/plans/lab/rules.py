@@ -61,7 +61,8 @@ def classify_results(results: DataFrame, tests: DataFrame, spellings: DataFrame)
     A value that is blank, unreadable or not a known spelling has no conclusion.
     """
     catalog = normal_ranges(tests).withColumnRenamed("id", "an_id")
-    joined = lookup_join(with_clean_value(results, spellings), catalog, ["an_id"], profile=results)
+    cleaned = with_clean_value(results.select("med_id", "an_id", "an_value"), spellings)
+    joined = lookup_join(cleaned, catalog, ["an_id"], profile=results)
     kind = F.col("is_simple")
     measured = joined.withColumn("measurement", F.when(kind == MEASURED, plain_float(F.col("an_value"))))
     conclusion = F.when(kind == QUALITATIVE, F.col("clean_value")).otherwise(

@@ -57,7 +57,7 @@ def headcount_by_company(people: DataFrame) -> DataFrame:
 def region_avg_salary(people: DataFrame, regions: DataFrame, region: str = "Asia") -> DataFrame:
     """The mean salary in each country of one region, as ``avg_<region>_salary``."""
     countries = regions.where(F.col("region") == region).select("country")
-    means = avg_salary_by_country(lookup_join(people, countries, ["country"], "left_semi"))
+    means = avg_salary_by_country(lookup_join(people.select("country", "salary"), countries, ["country"], "left_semi"))
     return means.select("country", F.col("avg_salary").alias(f"avg_{region.lower().replace(' ', '_')}_salary"))
 
 

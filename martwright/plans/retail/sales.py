@@ -49,7 +49,7 @@ def weighted_sales(tables: RetailTables) -> DataFrame:
         key: rows.groupBy(*rows.columns).agg(F.count("*").alias(f"{key}_copies"))
         for key, rows in _current_attributes(tables).items()
     }
-    attached = _attach(promoted_sales(tables.retail_sales), lookups, required="promo_id")
+    attached = _attach(promoted_sales(tables.retail_sales).drop("sale_id"), lookups, required="promo_id")
     weight = F.lit(1)
     for key in lookups:
         weight *= F.coalesce(f"{key}_copies", F.lit(1))

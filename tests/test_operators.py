@@ -16,10 +16,10 @@ ROWS = 60_000
 
 @pytest.fixture
 def skewed(spark):
-    """A third of the rows are copies with key 0, a sixth have a null key, and the rest are spread out."""
+    """A third of the rows are copies with key 0, all in one partition. A sixth have a null key."""
     serial = F.col("id")
-    key = F.when(serial % 3 == 0, 0).when(serial % 6 != 1, serial % 1000)
-    return spark.range(ROWS, numPartitions=24).select(key.alias("key"))
+    key = F.when(serial < ROWS / 3, 0).when(serial % 4 != 2, serial % 1000)
+    return spark.range(ROWS, numPartitions=3).select(key.alias("key"))
 
 
 @pytest.fixture
@@ -73,7 +73,7 @@ def test_band_join_gives_the_rows_of_a_range_join_without_a_nested_loop(spark, t
 
 
 def test_numbers_are_gapless_and_ordered_although_tasks_fail(skewed):
-    numbered = rows_of(number_rows(fails_once(skewed.coalesce(4)), [F.desc_nulls_last("key")], "number", start=10))
+    numbered = rows_of(number_rows(fails_once(skewed), [F.desc_nulls_last("key")], "number", start=10))
     assert [number for number, _ in numbered] == list(range(10, 10 + ROWS))
     assert [(key,) for _, key in numbered] == rows_of(skewed)[::-1]
 
@@ -130,6 +130,14 @@ def test_totals_skip_null_increments(table):
     assert rows_of(updates.add_totals(stored, increments, ["key"])) == [(None, 3), ("a", 5), ("b", None), ("c", 1)]
 
 
+def test_serial_numbers_do_not_depend_on_the_order_of_arrival(table):
+    rows = [(None, 1), (1, None), (1, 1), (1, 1), (2, 1), (1, 2)]
+    forward, backward = (table(order, "a int, b int").coalesce(1) for order in (rows, rows[::-1]))
+    numbered = rows_of(layout.with_serial(forward, "serial").repartition("serial"))
+    assert numbered == rows_of(layout.with_serial(backward, "serial").repartition("serial"))
+    assert len({serial for *_, serial in numbered}) == len(rows)
+
+
 def test_even_pieces_stay_even_over_many_small_partitions(spark):
     pieces = Counter(rows_of(spark.range(200, numPartitions=40).select(layout.even_piece(4))))
     assert pieces == {(piece,): 50 for piece in range(4)}
