@@ -4,35 +4,28 @@ Windows here run over a key's snapshots, after its rows within each have been ag
 hold at most one row per load.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.operators import scd2
 from martwright.operators.joins import lookup_join
 from martwright.operators.latest import greatest_per_key
 from martwright.plans.history.source import Source, run_calendar
+from martwright.scratch import materialize
 
 
 def replay_history(snapshots: DataFrame, source: Source) -> DataFrame:
     """The very history that loading the snapshots one by one would give, with deleted keys staying deleted."""
     snapshots = source.in_whole_seconds(snapshots)
     keyed = snapshots.where(source.has_key())
-    rows = lookup_join(keyed, run_calendar(snapshots, source), ["run_ts"])
-    is_staged = F.col(source.changed_at) > F.col("mark_before")
+    is_staged = (F.col(source.changed_at) > F.col("mark_before")).alias("is_staged")
+    rows = lookup_join(keyed, run_calendar(snapshots, source), ["run_ts"]).select(*keyed.columns, "next_run", is_staged)
 
-    by_run = Window.partitionBy(*source.keys).orderBy("run_ts")
-    is_loaded = F.bool_or("is_staged").over(by_run)
-    misses_next_run = ~F.lead("run_ts").over(by_run).eqNullSafe(F.col("next_run"))
-    deletions = (
-        rows.groupBy(*source.keys, "run_ts", "next_run")
-        .agg(F.bool_or(is_staged).alias("is_staged"))
-        .withColumn("is_last_seen", is_loaded & misses_next_run)
-        .where("is_last_seen")
-        .groupBy(*source.keys)
-        .agg(F.min("next_run").alias("deleted_at"))
-    )
-    staged = lookup_join(rows.where(is_staged), deletions, source.keys, "left", profile=keyed)
-    return _versions(staged.where(F.col("deleted_at").isNull() | (F.col("run_ts") < F.col("deleted_at"))), source)
+    staged = lookup_join(rows.where("is_staged"), _first_absences(rows, source), source.keys, "left", profile=keyed)
+    applied = staged.where(F.col("deleted_at").isNull() | (F.col("run_ts") < F.col("deleted_at")))
+    # The time of deletion is the same for all rows of a key, so it can ride along as part of the key.
+    carrying = [*source.keys, "deleted_at"]
+    return _with_tombstones(scd2.chain_versions(source.live_states(applied, "deleted_at"), carrying, source.tracked))
 
 
 def rebuild_history(snapshots: DataFrame, source: Source) -> DataFrame:
@@ -45,9 +38,11 @@ def rebuild_history(snapshots: DataFrame, source: Source) -> DataFrame:
     keyed = snapshots.where(source.has_key())
     last_seen = keyed.groupBy(*source.keys).agg(F.max("run_ts").alias("run_ts"))
     gone = lookup_join(last_seen, run_calendar(snapshots, source).where(F.col("next_run").isNotNull()), ["run_ts"])
-    deletions = gone.select(*source.keys, F.col("next_run").alias("deleted_at"))
+    deletions = materialize(gone.select(*source.keys, F.col("next_run").alias("deleted_at")), "deletions")
+
     dated = keyed.where(F.col(source.changed_at).isNotNull())
-    return _versions(lookup_join(dated, deletions, source.keys, "left"), source)
+    versions = scd2.chain_versions(source.live_states(dated, "run_ts"), source.keys, source.tracked, ["run_ts"])
+    return _with_tombstones(lookup_join(versions, deletions, source.keys, "left", profile=dated))
 
 
 def snapshot_differences(snapshots: DataFrame, source: Source) -> DataFrame:
@@ -57,12 +52,11 @@ def snapshot_differences(snapshots: DataFrame, source: Source) -> DataFrame:
     """
     keyed = snapshots.where(source.has_key())
     settled = greatest_per_key(keyed, [*source.keys, "run_ts"], [source.changed_at, *source.tracked])
-    by_run = Window.partitionBy(*source.keys).orderBy("run_ts")
-    state = F.struct(*source.tracked)
+    by_run, state = _by_run(source), F.struct(*source.tracked)
     compared = lookup_join(settled, run_calendar(snapshots, source), ["run_ts"]).withColumns(
         {
             "before": F.when(F.lag("run_ts").over(by_run) == F.col("previous_run"), F.lag(state).over(by_run)),
-            "misses_next_run": ~F.lead("run_ts").over(by_run).eqNullSafe(F.col("next_run")),
+            "misses_next_run": _misses_next_run(source),
         }
     )
     before, absent = F.col("before"), F.lit(None).cast(compared.schema["before"].dataType)
@@ -81,8 +75,26 @@ def snapshot_differences(snapshots: DataFrame, source: Source) -> DataFrame:
     )
 
 
-def _versions(rows: DataFrame, source: Source) -> DataFrame:
-    """The history of snapshot rows that carry their key's ``deleted_at``, which rides along as part of the key."""
-    states = source.live_states(rows, "deleted_at", "run_ts")
-    versions = scd2.chain_versions(states, [*source.keys, "deleted_at"], source.tracked, precedence=["run_ts"])
+def _by_run(source: Source) -> WindowSpec:
+    return Window.partitionBy(*source.keys).orderBy("run_ts")
+
+
+def _misses_next_run(source: Source) -> Column:
+    """On one row per key and load: whether there is a next load and the key is not in it."""
+    return ~F.lead("run_ts").over(_by_run(source)).eqNullSafe(F.col("next_run"))
+
+
+def _first_absences(rows: DataFrame, source: Source) -> DataFrame:
+    """The first load that missed each key after it had entered the history, as ``deleted_at``."""
+    is_loaded = F.bool_or("is_staged").over(_by_run(source))
+    absences = (
+        rows.groupBy(*source.keys, "run_ts", "next_run")
+        .agg(F.bool_or("is_staged").alias("is_staged"))
+        .withColumn("disappears", is_loaded & _misses_next_run(source))
+        .where("disappears")
+    )
+    return materialize(absences.groupBy(*source.keys).agg(F.min("next_run").alias("deleted_at")), "deletions")
+
+
+def _with_tombstones(versions: DataFrame) -> DataFrame:
     return scd2.add_tombstones(versions, F.col("deleted_at")).drop("deleted_at")

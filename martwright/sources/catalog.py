@@ -49,7 +49,7 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 def append_rows(rows: DataFrame, name: str) -> None:
     """Append rows to a table, matching columns by name."""
-    rows.sparkSession.sql("INSERT INTO IDENTIFIER(:name) BY NAME TABLE {rows}", {"name": sql_name(name)}, rows=rows)
+    rows.select(*rows.sparkSession.table(sql_name(name)).columns).write.insertInto(sql_name(name))
 
 
 def append_values(spark: SparkSession, name: str, values: Iterable[Sequence]) -> None:

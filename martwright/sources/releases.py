@@ -7,6 +7,7 @@ changed nothing for them. Nothing is ever overwritten or deleted. One job writes
 """
 
 import json
+import posixpath
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -99,8 +100,7 @@ class Draft(Release):
     def _write_divided(self, name: str, rows: DataFrame, label: Column) -> dict[str, str]:
         path = self._new_path(name)
         rows.withColumn(_LABEL, label).write.partitionBy(_LABEL).parquet(f"{self.root}/{path}")
-        folders = [entry for entry in files.list_names(self.spark, f"{self.root}/{path}") if entry.startswith(_LABEL)]
-        return {unquote(folder.partition("=")[2]): f"{path}/{folder}" for folder in folders}
+        return {unquote(part.rpartition("=")[2]): part for part in _part_paths(self.spark, self.root, path)}
 
     def _new_path(self, name: str) -> str:
         return f"data/{name}-{self.number:08d}-{uuid4().hex[:12]}"
@@ -149,12 +149,21 @@ class TableStore:
     def retired_folders(self) -> list[str]:
         """The data folders that the newest release no longer needs, for a retention job to expire."""
         release = self.current()
-        used = {path.split("/")[1] for parts in release.parts.values() for path in parts.values()}
-        return [
-            f"{self.root}/data/{name}"
-            for name in sorted(files.list_names(self.spark, f"{self.root}/data"))
-            if name not in used and int(name.rsplit("-", 2)[1]) <= release.number
-        ]
+        used = {path for parts in release.parts.values() for path in parts.values()}
+        partly_used = {posixpath.dirname(path) for path in used}
+        retired = []
+        for name in files.list_names(self.spark, f"{self.root}/data"):
+            path, release_number = f"data/{name}", int(name.rsplit("-", 2)[1])
+            if path in partly_used:
+                retired += _part_paths(self.spark, self.root, path)
+            elif release_number <= release.number:
+                retired.append(path)
+        return sorted(f"{self.root}/{path}" for path in retired if path not in used)
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/releases/{number:08d}.json"
+
+
+def _part_paths(spark: SparkSession, root: str, path: str) -> list[str]:
+    """The subfolders that a divided write has made."""
+    return [f"{path}/{name}" for name in files.list_names(spark, f"{root}/{path}") if name.startswith(f"{_LABEL}=")]

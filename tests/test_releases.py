@@ -41,6 +41,7 @@ def test_only_parts_that_get_rows_are_replaced(store, table):
             draft.replace_parts("rows", table(rows, "part string, value int"), F.col("part"))
     assert rows_of(store.read("rows")) == [("a/b", 2), ("c", 1), ("d", 2)]
     assert rows_of(store.read("rows", ["a/b", "missing"])) == [("a/b", 2)]
+    assert rows_of(store.spark.read.parquet(*store.retired_folders())) == [("a/b", 1)]
 
 
 def test_rows_of_another_shape_are_not_appended(store, table):
