@@ -57,6 +57,12 @@ def is_finished(release: Release, source: Source, run_ts: datetime) -> bool:
     return run_ts in loaded
 
 
+def rows_seen(release: Release, source: Source, run_ts: datetime) -> int:
+    """How many rows the snapshot of a finished run had."""
+    (entry,) = (entry for entry in release.properties[_RUN_LOG][source.name] if entry["run_ts"] == str(run_ts))
+    return int(entry["source_rows"])
+
+
 def record_run(draft: Draft, source: Source, run: RunRecord) -> None:
     """Log a run and move its source's mark. Other sources keep theirs."""
     draft.properties[_RUN_LOG][source.name].append({name: str(value) for name, value in asdict(run).items()})

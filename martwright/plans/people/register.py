@@ -18,8 +18,8 @@ def conversions() -> dict[str, Column]:
 
 
 def typed_people(texts: DataFrame) -> DataFrame:
-    """The register with its id and salary as integers and both dates as dates."""
-    return texts.withColumns(conversions())
+    """The register with its id and salary as integers and both dates as dates, as far as it has those columns."""
+    return texts.withColumns({name: value for name, value in conversions().items() if name in texts.columns})
 
 
 def read_people(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

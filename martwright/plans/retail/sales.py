@@ -31,8 +31,18 @@ def enriched_sales(tables: RetailTables) -> DataFrame:
     attached = _attach(promoted_sales(tables.retail_sales), _current_attributes(tables))
     potential = F.col("price_cents") * F.col("quantity")
     return attached.select(
-        *("sale_id", "sale_date", "quantity", "promo_id", "discount_percent", "product_id", "price"),
-        *("customer_id", "loyalty_level", "store_id", "region", "category_id"),
+        "sale_id",
+        "sale_date",
+        "quantity",
+        "promo_id",
+        "discount_percent",
+        "product_id",
+        "price",
+        "customer_id",
+        "loyalty_level",
+        "store_id",
+        "region",
+        "category_id",
         from_cents(discounted_cents(potential, F.col("discount_points"))).alias("revenue_with_discount"),
         from_cents(potential).alias("potential_revenue"),
     )
@@ -55,7 +65,14 @@ def weighted_sales(tables: RetailTables) -> DataFrame:
         weight *= F.coalesce(f"{key}_copies", F.lit(1))
     potential = F.col("price_cents") * F.col("quantity")
     return attached.select(
-        *("promo_id", "sale_date", "product_id", "category_id", "customer_id", "loyalty_level", "store_id", "region"),
+        "promo_id",
+        "sale_date",
+        "product_id",
+        "category_id",
+        "customer_id",
+        "loyalty_level",
+        "store_id",
+        "region",
         weight.alias("sale_rows"),
         (F.col("quantity") * weight).alias("quantity"),
         (discounted_cents(potential, F.col("discount_points")) * weight).alias("revenue_cents"),

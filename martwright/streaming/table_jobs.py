@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 from martwright.functions.times import year_month
 from martwright.operators.frames import literal_table
 from martwright.operators.layout import keyed_piece
-from martwright.plans.history import loader
-from martwright.plans.history.source import Source
+from martwright.plans.history import control, loader
+from martwright.plans.history.source import Source, each_snapshot
 from martwright.plans.lab import report, rules
 from martwright.plans.lab.jobs import RESULTS_SHEET
 from martwright.plans.retail import measures
@@ -37,11 +37,18 @@ def start_history_load(
     """Merge each arriving snapshot into the source's type-2 history. A replayed one is skipped.
 
     Snapshots must arrive in order and whole, for example by moving a finished folder into the inbox:
-    the keys in a missing file would count as deleted.
+    the keys in a missing file would count as deleted. If more of a loaded snapshot turns up, the job fails.
     """
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        for run_ts, snapshot in each_snapshot(batch):
+            is_new = loader.load_run(store, source, snapshot, run_ts, revive)
+            if not is_new and snapshot.count() != control.rows_seen(store.current(), source, run_ts):
+                raise ValueError(f"The snapshot of {run_ts} came in pieces, so the history has false deletions")
+
     loader.create_history(store, source, snapshots.schema)
-    writer = snapshots.writeStream.foreachBatch(lambda batch, _batch_id: loader.load_runs(store, source, batch, revive))
-    return sinks.start(writer, sinks.checkpoint_of(store, source.table(loader.HISTORY)), every)
+    checkpoint = sinks.checkpoint_of(store, source.table(loader.HISTORY))
+    return sinks.start(snapshots.writeStream.foreachBatch(merge), checkpoint, every)
 
 
 def start_promo_revenue(

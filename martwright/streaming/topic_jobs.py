@@ -83,7 +83,12 @@ def start_sales_decoding(records: DataFrame, folder: str, every: str | None = No
     Both go through one sink, so a record is never in both places or in neither.
     """
     rows = decode_sales(records).select(
-        *("partition_no", "record_offset", "product_name", "amount", "event_time", "record_ts"),
+        "partition_no",
+        "record_offset",
+        "product_name",
+        "amount",
+        "event_time",
+        "record_ts",
         F.when(~is_usable_sale(), F.col("payload")).alias("payload"),
         F.when(is_usable_sale(), "decoded").otherwise("quarantined").alias("status"),
     )

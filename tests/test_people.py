@@ -22,6 +22,11 @@ def people_csv(spark, awkward_dir, tmp_path_factory):
     return folder
 
 
+def test_a_register_needs_no_id_and_may_have_further_columns(spark, tmp_path):
+    (tmp_path / "people.csv").write_text("name\tsalary\tfloor\nAnn\t12.7\t03\n")
+    assert rows_of(read_people(spark, str(tmp_path), sep="\t")) == [("Ann", 12, "03")]
+
+
 def test_reports_are_delivered_and_the_kept_input_is_released(spark, people_csv, tmp_path):
     regions = lookups.country_regions(spark)
     counts = dict(exports.deliver_reports(people_csv, str(tmp_path / "out"), regions).collect())

@@ -188,6 +188,17 @@ def test_streamed_history_equals_the_batch_load(arrive, store, awkward_dir):
     assert_matches_sql(with_text_times(loader.read_history(store.current(), SOURCE)), HISTORY_SQL, awkward_dir)
 
 
+def test_a_snapshot_that_comes_in_pieces_stops_the_job(spark, table, inbox, store):
+    def deliver(keys):
+        piece = table([(key, "a", START, START) for key in keys], SCHEMAS["source_snapshots"])
+        piece.write.mode("append").parquet(inbox)
+        table_jobs.start_history_load(stream_raw(spark, inbox, "source_snapshots"), store, SOURCE).awaitTermination()
+
+    deliver([1, 2])
+    with pytest.raises(Exception, match="came in pieces"):
+        deliver([3])
+
+
 def test_streamed_promotion_revenue_equals_the_batch_result(spark, arrive, store, awkward_dir):
     tables = RetailTables.read(spark, awkward_dir)
     arrive("retail_sales", F.col("sale_id") < 150, lambda rows: table_jobs.start_promo_revenue(rows, tables, store))
