@@ -3,7 +3,9 @@
 A rule is a boolean column. As in a SQL ``CHECK``, only false breaks it; null passes.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,11 @@ class ConstraintError(ValueError):
     """Rows break a rule that must hold before they are loaded."""
 
 
+def all_filled(columns: Sequence[str]) -> Column:
+    """The rule that none of the columns is null."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+
+
 def at_most_characters(column: str, limit: int) -> Column:
     """The rule that a text has no more than ``limit`` code points."""
     return F.length(column) <= limit

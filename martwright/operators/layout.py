@@ -20,7 +20,10 @@ def with_serial(rows: DataFrame, name: str) -> DataFrame:
 
 
 def even_piece(pieces: int) -> Column:
-    """Deal the rows out in turn. Each input partition starts at another piece, so leftovers do not pile up."""
+    """Deal the rows out in turn. Each input partition starts at another piece, so leftovers do not pile up.
+
+    Use it on rows as they come from files. After a shuffle, a retried task might deal them differently.
+    """
     dealt = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     return F.pmod(dealt + F.spark_partition_id(), F.lit(pieces)).cast("int")
 

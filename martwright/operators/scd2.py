@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.functions.times import seconds, wall_time, whole_seconds
+from martwright.operators.constraints import all_filled
 from martwright.operators.joins import lookup_join
 from martwright.operators.latest import greatest_per_key
 
@@ -132,15 +133,18 @@ def merge_run(
     """
     values = [name for name in open_rows.columns if name not in (*keys, *VERSION_COLUMNS)]
     has_changes = F.col("changed_rows") > 0
+    # Both joins below start from the very same rows and columns, so Spark shuffles them only once.
+    last_states = open_rows.drop("effective_to").where(all_filled(keys))
 
-    quiet = open_rows.join(live_keys, list(keys), "left").where(~has_changes.eqNullSafe(True))
-    carried = add_tombstones(quiet, F.when(has_changes.isNull(), wall_time(run_ts))).select(*open_rows.columns)
+    quiet = last_states.join(live_keys, list(keys), "left").where(~has_changes.eqNullSafe(True))
+    deleted_at = F.when(has_changes.isNull(), wall_time(run_ts))
+    carried = add_tombstones(quiet.withColumn("effective_to", wall_time(OPEN_END)), deleted_at)
 
     deletions = open_rows.where(~is_live()).select(*keys, F.col("effective_from").alias("_deleted_at"))
     applies = F.col("_deleted_at").isNull()
     if revive:
         applies |= F.col("effective_from") > F.col("_deleted_at")
     accepted = lookup_join(changes, deletions, keys, "left").where(applies).drop("_deleted_at")
-    superseded = open_rows.join(live_keys.where(has_changes), list(keys), "left_semi").drop("effective_to")
-    states = superseded.unionByName(accepted)
-    return carried.unionByName(chain_versions(states if busy_keys else states.repartition(*keys), keys, values))
+    states = last_states.join(live_keys.where(has_changes), list(keys), "left_semi").unionByName(accepted)
+    chained = chain_versions(states if busy_keys else states.repartition(*keys), keys, values)
+    return carried.select(*open_rows.columns).unionByName(chained)

@@ -4,17 +4,16 @@ A snapshot is the whole table as one load saw it, so a deleted row shows only by
 snapshots are stored together, told apart by the load's time in ``run_ts``.
 """
 
-import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.times import wall_time, whole_seconds
 from martwright.operators import scd2
+from martwright.operators.constraints import all_filled
 from martwright.operators.frames import literal_table
 from martwright.scratch import materialize
 
@@ -39,7 +38,7 @@ class Source:
 
     def has_key(self) -> Column:
         """Whether a row's key is complete. No history can be kept for one that is not."""
-        return reduce(operator.and_, (F.col(key).isNotNull() for key in self.keys))
+        return all_filled(self.keys)
 
     def in_whole_seconds(self, rows: DataFrame) -> DataFrame:
         """The rows with their time of change cut to the precision of a history."""

@@ -19,6 +19,7 @@ from tests.support import (
     in_order,
     physical_plan,
     rows_of,
+    settings,
     stop_before_publishing,
     without_broadcast,
 )
@@ -191,6 +192,15 @@ def test_the_plan_for_busy_keys_matches_the_model(spark, store, table, monkeypat
     assert history_in(store) == modelled_history(snapshots, revive)
 
 
+def test_a_large_history_is_shuffled_once_per_load(spark, store, snapshot):
+    loader.load_run(store, SOURCE, snapshot(FIRST), at(1, 12))
+    release = store.current()
+    staged = SOURCE.live_states(release.read("source_changes")), release.read("source_live_keys")
+    with without_broadcast(spark), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        merged = scd2.merge_run(loader.read_open_versions(release, SOURCE), *staged, SOURCE.keys, at(2, 12))
+        assert "ReusedExchange" in physical_plan(merged)
+
+
 def test_versions_are_chained_across_days_with_any_number_of_changes(table):
     chance = random.Random(3)
     states, starts = [], defaultdict(list)
