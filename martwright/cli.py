@@ -109,8 +109,10 @@ def build_parser() -> argparse.ArgumentParser:
     revenue.add_argument("--every", help="trigger interval, such as '10 seconds' (catch up and stop)")
 
     query = command("query", _query, tables=_TABLES)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
+    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of the queries listed below")
     query.add_argument("--output", help="folder for the whole result as Parquet (show the first rows)")
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in named_queries().items())
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
 
     command("retired", _retired, store=_STORE)
     return parser

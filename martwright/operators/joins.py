@@ -52,7 +52,8 @@ def lookup_join(
 
     own_salt = (F.col("_salt") % F.col("_slices")).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    salted = _with_slices(with_serial(rows, "_salt"), frequent, keys).withColumn("_salt", own_salt).drop("_slices")
+    numbered = with_serial(_with_slices(rows, frequent, keys), "_salt", among=F.col("_slices") > 1)
+    salted = numbered.withColumn("_salt", own_salt).drop("_slices")
     copied = _with_slices(lookup, frequent, keys).withColumn("_salt", every_salt).drop("_slices")
     return _join(salted, copied, [*keys, "_salt"], how, condition).drop("_salt")
 

@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_serial(rows: DataFrame, name: str) -> DataFrame:
+def with_serial(rows: DataFrame, name: str, among: Column | None = None) -> DataFrame:
     """Add a number that tells even identical rows apart, and is safe to shuffle by.
 
     A task that is run again may get its rows in another order. If it then sent them elsewhere, some
     would be lost and others doubled. So each partition is first sorted by a digest of its rows.
+    If only the rows ``among`` a condition need the guarantee, the others are spared the sorting.
     """
     columns = [rows[position] for position in range(len(rows.columns))]
     digest = F.xxhash64(*columns, *(column.isNull() for column in columns))
-    return rows.sortWithinPartitions(digest).withColumn(name, F.monotonically_increasing_id())
+    order = digest if among is None else F.when(among, digest)
+    return rows.sortWithinPartitions(order).withColumn(name, F.monotonically_increasing_id())
 
 
 def even_piece(pieces: int) -> Column:
