@@ -6,6 +6,7 @@ from zipfile import ZipFile
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from martwright.sources import xlsx
@@ -93,6 +94,22 @@ def test_a_large_workbook_continues_in_further_volumes(spark, tmp_path):
     assert rows_of(found.select(F.col("id").cast("int"))) == list(zip(range(25)))
 
 
+def test_a_task_that_dies_in_mid_file_leaves_no_torn_or_doubled_workbook(spark, tmp_path, monkeypatch):
+    write = xlsx.write_workbook
+
+    def die_at_first(stream, sheets):
+        if TaskContext.get().attemptNumber() == 0:
+            stream.write(b"PK")
+            raise RuntimeError("executor lost")
+        write(stream, sheets)
+
+    monkeypatch.setattr(xlsx, "write_workbook", die_at_first)
+    rows = spark.range(6).selectExpr("id", "concat(id % 2, '.xlsx') AS workbook", "'rows' AS sheet")
+    assert write_workbooks(rows, str(tmp_path / "out"), {"id": "Id"}).count() == 2
+    assert list((tmp_path / "out").glob(".*.pending"))
+    assert rows_of(read_workbooks(spark, str(tmp_path / "out"), "rows", ["id"]).select("id")) == list(zip("012345"))
+
+
 def test_a_name_from_the_data_cannot_leave_the_folder(table, tmp_path):
     rows = table([("../outside.xlsx", "rows", 1)], "workbook string, sheet string, id int")
     ((_, file_name, _),) = rows_of(write_workbooks(rows, str(tmp_path / "out"), {"id": "Id"}))
