@@ -1,5 +1,6 @@
 """The people jobs that deliver files. None of them overwrites an earlier delivery."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark import StorageLevel
@@ -54,8 +55,7 @@ def country_extract(people: DataFrame, country: str) -> DataFrame:
 def export_country(spark: SparkSession, input_path: str, output_folder: str, country: str) -> DataFrame:
     """Export a country's extract from the CSV input, and return it as read back."""
     extract = country_extract(read_people(spark, input_path), country)
-    write_csv(extract, output_folder, EXTRACT_SEPARATOR)
-    return read_csv(spark, output_folder, EXTRACT_SEPARATOR, schema=extract.schema)
+    return _exported(extract, output_folder, sep=EXTRACT_SEPARATOR)
 
 
 def salary_range(salary: Column, middle_from: int = 5_000, middle_to: int = 10_000) -> Column:
@@ -77,5 +77,10 @@ def export_salary_ranges(input_path: str, output_folder: str, regions: DataFrame
     labelled = lookup_join(people, regions, ["country"], "left").select(
         *people.columns, "region", salary_range(F.col("salary")).alias("salary_range")
     )
-    write_csv(labelled, output_folder, partition_by=["salary_range"])
-    return read_csv(spark, output_folder, schema=labelled.schema)
+    return _exported(labelled, output_folder, partition_by=["salary_range"])
+
+
+def _exported(rows: DataFrame, folder: str, sep: str = ",", partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows and return them as read back. Each file is the work of one task, so none needs splitting."""
+    write_csv(rows, folder, sep, partition_by)
+    return read_csv(rows.sparkSession, folder, sep, schema=rows.schema, multiline=True)

@@ -30,6 +30,11 @@ class Layout:
     by_day: bool
 
 
+def _days_in_even_pieces(rows: DataFrame) -> DataFrame:
+    """A busy day gets several files, and no day gets a small one from every task."""
+    return rows.hint("rebalance", _DAY)
+
+
 def _days_on_fewer_writers(rows: DataFrame) -> DataFrame:
     """Merging whole partitions keeps each day together, while half as many tasks write at a time."""
     writers = max(1, rows.sparkSession.sparkContext.defaultParallelism // 2)
@@ -37,13 +42,14 @@ def _days_on_fewer_writers(rows: DataFrame) -> DataFrame:
 
 
 def _days_on_all_writers(rows: DataFrame) -> DataFrame:
+    """Each day goes to one task, and all cores write at once."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, _DAY)
 
 
 LAYOUTS = {
     "no_control": Layout(lambda rows: rows, by_day=False),
     "one_file": Layout(lambda rows: rows.repartition(1), by_day=False),
-    "partitioned": Layout(lambda rows: rows, by_day=True),
+    "partitioned": Layout(_days_in_even_pieces, by_day=True),
     "partitioned_repart": Layout(_days_on_all_writers, by_day=True),
     "partitioned_coalesce": Layout(_days_on_fewer_writers, by_day=True),
 }

@@ -5,13 +5,14 @@ from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from martwright.plans.people import exports, layouts, lookups, queries, reports
 from martwright.plans.people.register import read_people
 from martwright.plans.people.sql import COUNTRY_EXTRACT_SQL, TYPED_PEOPLE_SQL
 from martwright.sources.csv_files import write_csv
 from martwright.sources.raw import read_raw
-from tests.support import assert_same_rows, check_each, physical_plan, rows_of, run_sql, sample_tables
+from tests.support import assert_same_rows, check_each, physical_plan, rows_of, run_sql, sample_tables, settings
 
 
 @pytest.fixture(scope="module")
@@ -74,12 +75,15 @@ def test_all_layouts_hold_the_same_rows(spark, data_dirs):
     check_each(spark, data_dirs, check)
 
 
-def test_layouts_control_their_files_and_read_one_day_by_its_folder(table, tmp_path):
-    days = [None, date(2024, 1, 10), date(2024, 1, 11)]
-    extract = table([(salary, days[salary % 3]) for salary in range(90)], "salary bigint, reg_date date").repartition(3)
-    report = layouts.reconcile_layouts(extract, str(tmp_path), days[1])
+def test_layouts_control_their_files_and_read_one_day_by_its_folder(spark, tmp_path):
+    busy_day, quiet_day = date(2024, 1, 10), date(2024, 1, 11)
+    day = F.when(F.col("id") % 1000 > 1, busy_day).when(F.col("id") % 1000 == 1, quiet_day)
+    extract = spark.range(30_000, numPartitions=3).select(F.xxhash64("id").alias("salary"), day.alias("reg_date"))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
+        report = layouts.reconcile_layouts(extract, str(tmp_path), busy_day)
     files = {name: len(list((tmp_path / name).rglob("*.csv"))) for name in layouts.LAYOUTS}
-    assert files == dict(no_control=3, one_file=1, partitioned=9, partitioned_repart=3, partitioned_coalesce=3)
+    assert files == dict(no_control=3, one_file=1, partitioned=5, partitioned_repart=3, partitioned_coalesce=3)
+    assert len(list(tmp_path.glob(f"partitioned/reg_date={busy_day}/*.csv"))) == 3
     assert dict(report.select("layout", "data_files").collect()) == files
     assert physical_plan(report).count("PartitionFilters: [isnotnull(reg_date") == 3
 
