@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from martwright.functions.times import year_month
 from martwright.operators.frames import literal_table
-from martwright.operators.layout import keyed_piece
+from martwright.operators.updates import add_totals
 from martwright.plans.history import control, loader
 from martwright.plans.history.source import Source, each_snapshot
 from martwright.plans.lab import report, rules
@@ -27,9 +27,6 @@ PROMO_DAILY_SALES = "promo_daily_sales"
 ABNORMAL_COUNTS = "abnormal_counts"
 ABNORMAL_PATIENTS = "abnormal_patients"
 
-# The parts of the two patient tables. A store that is in use depends on this number.
-_PATIENT_BUCKETS = 8
-
 
 def start_history_load(
     snapshots: DataFrame, store: TableStore, source: Source, revive: bool = False, every: str | None = None
@@ -76,16 +73,15 @@ def start_abnormal_patients(
 ) -> StreamingQuery:
     """Keep ``ABNORMAL_PATIENTS`` at the patients with two or more abnormal results, however far apart those arrive.
 
-    ``ABNORMAL_COUNTS`` also remembers the patients who have only one so far.
+    ``ABNORMAL_COUNTS`` also remembers the patients who have only one so far. A batch's patients
+    are scattered over both tables, so each is rewritten whole.
     """
     spellings = rules.spelling_table(store.spark)
-    bucket = keyed_piece(_PATIENT_BUCKETS, "patient_id")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        counts = report.abnormal_counts(rules.classify_results(batch, tests, spellings), people)
-        touched = sinks.upsert_totals(draft, ABNORMAL_COUNTS, counts, ["patient_id"], bucket)
-        listed = draft.read(ABNORMAL_COUNTS, touched).where(F.col("abnormal_count") >= report.MIN_ABNORMAL_RESULTS)
-        draft.replace_parts(ABNORMAL_PATIENTS, listed, bucket)
+        arrived = report.abnormal_counts(rules.classify_results(batch, tests, spellings), people)
+        counts = draft.replace(ABNORMAL_COUNTS, add_totals(draft.read(ABNORMAL_COUNTS), arrived, ["patient_id"]))
+        draft.replace(ABNORMAL_PATIENTS, counts.where(F.col("abnormal_count") >= report.MIN_ABNORMAL_RESULTS))
 
     for table in (ABNORMAL_COUNTS, ABNORMAL_PATIENTS):
         store.declare(table, StructType.fromDDL("patient_id bigint, abnormal_count bigint"))
