@@ -1,13 +1,17 @@
 """Joins of a large table to a lookup, for lookups of any size and keys of any frequency."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from martwright.operators.frames import literal_table
 from martwright.operators.layout import with_serial
-from martwright.scratch import materialize
+from martwright.session import shuffle_partitions
 
 # Share of the rows inspected to find frequent keys. It steers where rows go, never which rows match.
 _PROFILE_FRACTION = 0.01
@@ -17,6 +21,23 @@ _SLICES_PER_PARTITION = 4
 _GRID_CELL_RATIO = 1.1
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table to join by ``keys``, as ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    ``condition`` is a further test that partners must pass.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    how: str = "inner"
+    condition: Column | None = None
+
+    def __post_init__(self) -> None:
+        if self.how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"A lookup cannot be joined as '{self.how}'")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -32,30 +53,44 @@ def lookup_join(
     condition: Column | None = None,
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows.join(lookup, keys, how)`` that stays balanced when a few keys hold most of ``rows``.
+    """``rows.join(lookup, keys, how)`` that stays balanced when a few keys hold most rows; see ``star_join``."""
+    return star_join(rows, [Lookup(lookup, keys, how, condition)], profile)
+
+
+def star_join(facts: DataFrame, lookups: Sequence[Lookup], profile: DataFrame | None = None) -> DataFrame:
+    """Join several lookups in turn, each by columns of ``facts``.
 
-    A lookup that fits the broadcast limit is broadcast. Otherwise the rows of each frequent key are
-    salted over several tasks, and only the lookup rows of those keys are copied to meet them.
-    Salting reads every column of ``rows``, so select the needed ones first.
+    A lookup that fits the broadcast limit is broadcast. For the others, one pass over the facts finds
+    the frequent keys of all. The rows of each such key are salted over several tasks, and only its
+    lookup rows are copied to meet them.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``condition`` is a further test
-    that partners must pass. ``profile`` is a cheaper DataFrame with the same key frequencies as
-    ``rows``, such as a fact table before its earlier joins.
+    Facts that come straight from files are salted at no cost. After a shuffle, the rows of frequent
+    keys must be sorted by all their columns first, so select the needed ones beforehand. ``profile``
+    is a cheaper DataFrame with the same key frequencies, such as the facts before that shuffle.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup cannot be joined as '{how}'")
-    profile = rows if profile is None else profile
-    if fits_broadcast(lookup):
-        return _join(rows, F.broadcast(lookup), keys, how, condition)
-    if fits_broadcast(profile) or (frequent := _frequent_keys(profile, keys)).isEmpty():
-        return _join(rows, lookup, keys, how, condition)
-
-    own_salt = (F.col("_salt") % F.col("_slices")).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    numbered = with_serial(_with_slices(rows, frequent, keys), "_salt", among=F.col("_slices") > 1)
-    salted = numbered.withColumn("_salt", own_salt).drop("_slices")
-    copied = _with_slices(lookup, frequent, keys).withColumn("_salt", every_salt).drop("_slices")
-    return _join(salted, copied, [*keys, "_salt"], how, condition).drop("_salt")
+    profile = facts if profile is None else profile
+    large = {number: lookup for number, lookup in enumerate(lookups) if not fits_broadcast(lookup.rows)}
+    frequent = _frequent_keys(profile, large, facts.schema) if large and not fits_broadcast(profile) else {}
+
+    rows = facts
+    for number, listed in frequent.items():
+        rows = _with_slices(rows, listed, _key_digest(large[number].keys, facts.schema), f"_slices_{number}")
+    if frequent:
+        is_frequent = F.greatest(F.lit(1), *(f"_slices_{number}" for number in frequent)) > 1
+        serial = F.col("_row_serial")
+        salts = {f"_salt_{number}": (serial % F.col(f"_slices_{number}")).cast("int") for number in frequent}
+        rows = with_serial(rows, "_row_serial", is_frequent).withColumns(salts).select(*facts.columns, *salts)
+
+    for number, lookup in enumerate(lookups):
+        if number in frequent:
+            salt = f"_salt_{number}"
+            sliced = _with_slices(lookup.rows, frequent[number], _key_digest(lookup.keys, facts.schema), salt)
+            copied = sliced.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salt) - 1)))
+            rows = _join(rows, copied, [*lookup.keys, salt], lookup.how, lookup.condition).drop(salt)
+        else:
+            partners = lookup.rows if number in large else F.broadcast(lookup.rows)
+            rows = _join(rows, partners, lookup.keys, lookup.how, lookup.condition)
+    return rows
 
 
 def band_join(rows: DataFrame, bands: DataFrame, value: str, low: str, high: str) -> DataFrame:
@@ -84,20 +119,34 @@ def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, con
     return rows.join(lookup.withColumnsRenamed(theirs), [*matches, condition], how).drop(*theirs.values())
 
 
-def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that fill more than one slice, with the number of slices each needs.
+def _frequent_keys(rows: DataFrame, lookups: Mapping[int, Lookup], types: StructType) -> dict[int, DataFrame]:
+    """For each lookup that has any, the digests of the keys that fill more than one slice, and their slices.
 
-    All rows together fill ``slices`` slices, so fewer keys than that are listed, however large the
-    input. The list is written out because both sides of the join must see exactly the same one.
+    All rows together fill ``slices`` slices, so fewer keys than that are listed, however large the input.
     """
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(*keys).sample(_PROFILE_FRACTION, seed=1).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    needed = F.ceil(F.col("_rows") * slices / counts.agg(F.sum("_rows")).scalar()).cast("int")
-    listed = counts.select(*(F.col(key).alias(f"_frequent_{key}") for key in keys), needed.alias("_slices"))
-    return materialize(listed.where(F.col("_slices") > 1), "frequent-keys")
-
-
-def _with_slices(rows: DataFrame, frequent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    same_key = [F.col(key).eqNullSafe(F.col(f"_frequent_{key}")) for key in keys]
-    joined = rows.join(F.broadcast(frequent), same_key, "left")
-    return joined.select(*rows.columns, F.coalesce("_slices", F.lit(1)).alias("_slices"))
+    spark = rows.sparkSession
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+    names = dict.fromkeys(key for lookup in lookups.values() for key in lookup.keys)
+    digests = [
+        F.struct(F.lit(number).alias("lookup"), _key_digest(lookup.keys, types).alias("digest"))
+        for number, lookup in lookups.items()
+    ]
+    sampled = rows.select(*names).sample(_PROFILE_FRACTION, seed=1).select(F.inline(F.array(*digests)))
+    counts = sampled.groupBy("lookup", "digest").count()
+    needed = F.ceil(F.col("count") * slices * len(lookups) / counts.agg(F.sum("count")).scalar())
+    found = counts.where(F.col("count") > 1).select("lookup", "digest", needed.alias("slices")).where("slices > 1")
+
+    listed = defaultdict(list)
+    for number, *key in found.collect():
+        listed[number].append(key)
+    return {number: literal_table(spark, keys, "_digest bigint, _slices int") for number, keys in listed.items()}
+
+
+def _key_digest(keys: Sequence[str], types: StructType) -> Column:
+    """The same for keys that join, even if their types differ. Keys that share a digest merely share their slices."""
+    return F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
+
+
+def _with_slices(rows: DataFrame, frequent: DataFrame, digest: Column, name: str) -> DataFrame:
+    joined = rows.join(F.broadcast(frequent), digest == F.col("_digest"), "left")
+    return joined.select(*rows.columns, F.coalesce("_slices", F.lit(1)).alias(name))

@@ -7,18 +7,31 @@ still computed by all tasks, and ``write.partitionBy`` on the label stores each
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Physical operators that hand on their rows in an order that depends only on their input.
+_ORDER_KEEPING = {
+    "FileSourceScanExec",
+    "LocalTableScanExec",
+    "RangeExec",
+    "ProjectExec",
+    "FilterExec",
+    "GenerateExec",
+    "UnionExec",
+}
+
 
 def with_serial(rows: DataFrame, name: str, among: Column | None = None) -> DataFrame:
     """Add a number that tells even identical rows apart, and is safe to shuffle by.
 
-    A task that is run again may get its rows in another order. If it then sent them elsewhere, some
-    would be lost and others doubled. So each partition is first sorted by a digest of its rows.
-    If only the rows ``among`` a condition need the guarantee, the others are spared the sorting.
+    Files are always read in the same order. After a shuffle, though, a task that is run again may get
+    its rows in another one. If it then sent them elsewhere, some would be lost and others doubled, so
+    such partitions are first sorted by a digest of their rows. If only the rows ``among`` a condition
+    need the guarantee, the others are spared the sorting.
     """
-    columns = [rows[position] for position in range(len(rows.columns))]
-    digest = F.xxhash64(*columns, *(column.isNull() for column in columns))
-    order = digest if among is None else F.when(among, digest)
-    return rows.sortWithinPartitions(order).withColumn(name, F.monotonically_increasing_id())
+    if not _has_fixed_order(rows._jdf.queryExecution().sparkPlan()):
+        columns = [rows[position] for position in range(len(rows.columns))]
+        digest = F.xxhash64(*columns, *(column.isNull() for column in columns))
+        rows = rows.sortWithinPartitions(digest if among is None else F.when(among, digest))
+    return rows.withColumn(name, F.monotonically_increasing_id())
 
 
 def even_piece(pieces: int) -> Column:
@@ -44,3 +57,10 @@ def partition_sizes(rows: DataFrame) -> DataFrame:
     """``row_count`` of each non-empty Spark partition: the load that each task reading ``rows`` gets."""
     numbered = rows.select(F.spark_partition_id().alias("partition_no"))
     return numbered.groupBy("partition_no").agg(F.count("*").alias("row_count"))
+
+
+def _has_fixed_order(plan) -> bool:
+    operator, children = plan.getClass().getSimpleName(), plan.children()
+    if operator == "BroadcastHashJoinExec":
+        return _has_fixed_order(plan.left() if plan.buildSide().toString() == "BuildRight" else plan.right())
+    return operator in _ORDER_KEEPING and all(_has_fixed_order(children.apply(at)) for at in range(children.size()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import discounted_cents, from_cents, hundredths
 from martwright.functions.times import utc_day
-from martwright.operators.joins import lookup_join
+from martwright.operators.joins import Lookup, star_join
 from martwright.plans.retail.dimensions import STORES, current
 from martwright.plans.retail.tables import RetailTables
 
@@ -98,9 +98,8 @@ def _current_attributes(tables: RetailTables) -> dict[str, DataFrame]:
 
 def _attach(facts: DataFrame, lookups: Mapping[str, DataFrame], required: str | None = None) -> DataFrame:
     """Join each lookup by its id. An id that it lacks becomes null, or drops the row if it is the required one."""
-    rows = facts
-    for key, lookup in lookups.items():
-        how = "inner" if key == required else "left"
-        rows = lookup_join(rows, lookup.withColumn("matched_id", F.col(key)), [key], how, profile=facts)
-        rows = rows.drop(key).withColumnRenamed("matched_id", key)
-    return rows
+    points = [
+        Lookup(rows.withColumn(f"matched_{key}", F.col(key)), [key], "inner" if key == required else "left")
+        for key, rows in lookups.items()
+    ]
+    return star_join(facts, points).drop(*lookups).withColumnsRenamed({f"matched_{key}": key for key in lookups})

@@ -3,6 +3,7 @@
 import re
 import tempfile
 from collections.abc import Sequence
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     fixed. They also give the optimizer the true size of the result.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -31,5 +32,10 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """One folder per process, for sessions that run all their tasks on this machine."""
+    return tempfile.mkdtemp(prefix="martwright-")

@@ -1,5 +1,6 @@
 """The general operators against plain Spark or plain Python, also when one key holds a third of the rows."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -48,6 +49,14 @@ def test_salting_spreads_hot_and_null_keys(spark, skewed, many_partitions):
         assert largest_share(lookup_join(skewed, lookup, ["key"], "left")) < 1 / 7
 
 
+def test_salting_after_a_shuffle_sorts_first_and_survives_failed_tasks(spark, table, skewed):
+    lookup = table([(0, "hot"), (5, "rare")], "key int, name string")
+    with without_broadcast(spark):
+        joined = lookup_join(fails_once(skewed.repartition(3)), lookup, ["key"], "left", profile=skewed)
+        assert re.search(r"Arguments: .*xxhash64.* ASC", physical_plan(joined))
+        assert rows_of(joined) == rows_of(skewed.join(lookup, "key", "left"))
+
+
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, skewed):
     small, large = (spark.range(size).withColumnRenamed("id", "key") for size in (100, 10**9))
     assert fits_broadcast(small) and not fits_broadcast(large)

@@ -1,21 +1,24 @@
 """The mart on a worked example, its reloads, and the retail queries whose results SQL cannot state."""
 
+import re
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators import joins
 from martwright.operators.constraints import ConstraintError
 from martwright.plans.retail import analysis, dimensions, mart, queries, storage
 from martwright.plans.retail.sales import weighted_sales
 from martwright.plans.retail.sql import PROMO_TOTALS_SQL
 from martwright.plans.retail.tables import RetailTables
 from martwright.sources.raw import SCHEMAS
-from tests.support import check_each, physical_plan, rows_of, run_sql, sample_tables, stop_before_publishing
+from tests.support import check_each, physical_plan, rows_of, run_sql, sample_tables, settings, stop_before_publishing
 
 CURRENT = (None, None, 1, 1)
 NEW_YEAR = 1_704_067_200
@@ -203,3 +206,15 @@ def test_filters_and_columns_reach_the_scans(spark):
     plan = physical_plan(queries.promo_by_region(spark, sample_tables("sf0.001")))
     assert "PushedFilters: [IsNotNull(promo_id)]" in plan and plan.count("EqualTo(is_current,1)") == 5
     assert not any(column in plan for column in ("sale_id", "sale_epoch", "customer_name", "effective_from"))
+
+
+def test_the_salted_star_join_profiles_once_prunes_columns_and_adds_no_sort(spark):
+    large_lookups = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 64})
+    profiling = mock.patch.object(joins, "_frequent_keys", wraps=joins._frequent_keys)
+    with large_lookups, profiling as profile:
+        result = queries.promo_by_region(spark, sample_tables("sf0.01"))
+        plan, salted_rows = physical_plan(result), rows_of(result)
+    assert [len(call.args[1]) for call in profile.call_args_list if "store_id" in call.args[0].columns] == [4]
+    assert "_salt" in plan and "sale_epoch" not in plan and "sale_id" not in plan
+    assert not re.search(r"Arguments: .*xxhash64.* ASC", plan)
+    assert salted_rows == rows_of(queries.promo_by_region(spark, sample_tables("sf0.01")))
