@@ -39,9 +39,9 @@ def packed(docs: DataFrame, *working: Column | str) -> DataFrame:
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns of packed documents again. A result replaces a column of its name, or else comes last."""
-    names = rows.schema["document"].dataType.names
-    own = [results.pop(name.lower(), F.col("document")[name]).alias(name) for name in names]
-    return rows.select(*own, *(column.alias(name) for name, column in results.items()))
+    computed = rows.select("document", *(column.alias(name) for name, column in results.items()))
+    own = {name.lower(): computed["document"][name].alias(name) for name in rows.schema["document"].dataType.names}
+    return computed.select(*(own | {name.lower(): computed[name] for name in results}).values())
 
 
 def keep_one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
