@@ -63,10 +63,8 @@ def fit_to_labels(measured: DataFrame, labels: DataFrame, max_pairs: int = 20_00
     pairs = np.column_stack([ids[(draw * len(ids)).astype(int)] for ids, draw in zip((good, bad), draws)])
     weights = _fit_weights(measured, pairs)
 
-    bars, below = _cumulative_counts(lookup_join(measured, known, ["doc_id"], "left"), weights)
-    errors = below["good"] + (below["bad"][-1] - below["bad"])
-    best_share = np.median(below["all"][errors == errors.min()]) / below["all"][-1] if len(pairs) else 0.0
-    return QualityModel(weights, _quantile(bars, below["all"], best_share))
+    strengths = _Distribution(lookup_join(measured, known, ["doc_id"], "left"), weights)
+    return QualityModel(weights, strengths.quantile(strengths.share_of_bad() if len(pairs) else 0.0))
 
 
 def fit_to_preferences(
@@ -78,8 +76,8 @@ def fit_to_preferences(
     """
     pairs = _sample(preferences.select("winner_id", "loser_id").dropna().distinct(), max_pairs)
     weights = _fit_weights(measured, pairs)
-    bars, below = _cumulative_counts(measured.withColumn("quality", F.lit(None)), weights)
-    return QualityModel(weights, _quantile(bars, below["all"], reject_share))
+    strengths = _Distribution(measured.withColumn("quality", F.lit(None)), weights)
+    return QualityModel(weights, strengths.quantile(reject_share))
 
 
 def scores(measured: DataFrame, model: QualityModel) -> DataFrame:
@@ -130,20 +128,27 @@ def _fit_weights(measured: DataFrame, pairs: np.ndarray) -> tuple[float, ...]:
     return tuple(weights.tolist())
 
 
-def _cumulative_counts(labelled: DataFrame, weights: Sequence[float]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """Possible bars, and how many documents lie below each: of ``all``, of the ``good`` and of the ``bad``.
+class _Distribution:
+    """The strengths of all documents: the possible bars, and how many documents, good and bad lie below each.
 
-    Terms lie between 0 and 1, so the weights bound the strengths, and the histogram has a fixed size.
+    Terms lie between 0 and 1, so the weights bound the strengths, and their histogram has a fixed size.
     """
-    step = (sum(map(abs, weights)) or 1.0) / _HISTOGRAM_BINS
-    histogram = labelled.groupBy(F.floor(_strength(weights, F.col("features")) / step).alias("bin")).agg(
-        F.count("*"), F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)
-    )
-    bins, *counts = np.array(sorted(histogram.collect()) or [(0, 0, 0, 0)]).T
-    bars = np.concatenate([[bins[0] - 1], (bins[:-1] + 1 + bins[1:]) / 2, [bins[-1] + 2]]) * step
-    return bars, {name: np.cumsum([0, *column]) for name, column in zip(("all", "good", "bad"), counts)}
-
-
-def _quantile(bars: np.ndarray, below: np.ndarray, share: float) -> float:
-    """The lowest bar that comes closest to rejecting ``share`` of the documents."""
-    return float(bars[np.argmin(np.abs(below - share * below[-1]))])
+
+    def __init__(self, labelled: DataFrame, weights: Sequence[float]) -> None:
+        step = (sum(map(abs, weights)) or 1.0) / _HISTOGRAM_BINS
+        histogram = labelled.groupBy(F.floor(_strength(weights, F.col("features")) / step).alias("bin")).agg(
+            F.count("*"), F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)
+        )
+        bins, *counts = np.array(sorted(histogram.collect()) or [(0, 0, 0, 0)]).T
+        edges = np.concatenate([[bins[0] - 2], bins, [bins[-1] + 2]])
+        self.bars, self.margins = (edges[:-1] + 1 + edges[1:]) / 2 * step, np.diff(edges)
+        self.below, self.good_below, self.bad_below = (np.cumsum([0, *column]) for column in counts)
+
+    def share_of_bad(self) -> float:
+        """The share to reject that contradicts the fewest labels, and among those leaves the widest margin."""
+        errors = self.good_below + self.bad_below[-1] - self.bad_below
+        return self.below[np.lexsort([-self.margins, errors])[0]] / self.below[-1]
+
+    def quantile(self, share: float) -> float:
+        """The lowest bar that comes closest to rejecting ``share`` of the documents."""
+        return float(self.bars[np.argmin(np.abs(self.below - share * self.below[-1]))])
