@@ -28,6 +28,7 @@ from martwright.scratch import materialize
 
 _FOREIGN_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _SEARCH_BYTES = 1 << 20
+_LONGEST_PART = 200
 
 
 def find_leaks(
@@ -45,8 +46,9 @@ def find_leaks(
     ``block_bytes`` of items.
 
     Items with fewer than ``min_words``, null and empty ones included, would match anything and are ignored.
-    Null and empty documents contain nothing, and long ones are searched whole. Ids may be null; repeated rows
-    of either table count once. Other columns are ignored, and an empty table gives no rows.
+    One of over 200 words is cut into even parts, any of which counts. Null and empty documents contain
+    nothing, and long ones are searched whole. Ids may be null; repeated rows of either table count once.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 <= max_edit_share <= 0.3 or min_words < 2:
         raise ValueError("At most 30% of the words may be edited, and items need at least two words")
@@ -58,10 +60,7 @@ def find_leaks(
     found, walks = [], {}
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
-        chunks = map(_words_of, text_chunks(block["text"].combine_chunks()))
-        worded = [item for words, bounds in chunks for item in np.split(words, bounds[1:-1])]
-        ids = block["item_id"].combine_chunks().filter(pa.array([len(item) >= min_words for item in worded], "bool"))
-        worded = [item for item in worded if len(item) >= min_words]
+        ids, worded = _searchable_parts(block, min_words)
         for length in {len(item) for item in worded} - walks.keys():
             edits = int(length * max_edit_share + 1e-9)
             walks[length] = edits, walks_needed(length, edits, target_recall)
@@ -87,6 +86,20 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return unpacked(lookup_join(packed(docs, document_key()), leaks.select(KEY), [KEY], "left_anti"))
 
 
+def _searchable_parts(block: pa.Table, min_words: int) -> tuple[pa.Array, list[np.ndarray]]:
+    """The word hashes of each item or part of a long one, and the id of its item."""
+    chunks = map(_words_of, text_chunks(block["text"].combine_chunks()))
+    items = (item for words, bounds in chunks for item in np.split(words, bounds[1:-1]))
+    parts = [
+        (row, part)
+        for row, item in enumerate(items)
+        if len(item) >= min_words
+        for part in np.array_split(item, math.ceil(len(item) / _LONGEST_PART))
+    ]
+    rows = pa.array([row for row, _ in parts], pa.int64())
+    return block["item_id"].combine_chunks().take(rows), [part for _, part in parts]
+
+
 def _words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all runs of letters and digits, and the bounds between the texts among them."""
     data, offsets = flat_bytes(pc.utf8_lower(pc.replace_substring_regex(texts, _FOREIGN_PUNCTUATION, " ")))
