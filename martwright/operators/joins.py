@@ -144,7 +144,7 @@ def _frequent_keys(rows: DataFrame, lookups: Mapping[int, Lookup], types: Struct
 
 def _key_digest(keys: Sequence[str], types: StructType) -> Column:
     """The same for keys that join, even if their types differ. Keys that share a digest merely share their slices."""
-    return F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
+    return F.xxhash64(*(F.col(key).try_cast(types.toNullable()[key].dataType) for key in keys))
 
 
 def _with_slices(rows: DataFrame, frequent: DataFrame, digest: Column, name: str) -> DataFrame:
