@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.corpus import KEY, document_key, keep_one_per_group, seniority, whole_text
+from martwright.operators.constraints import repeated_keys
 from martwright.operators.joins import lookup_join
 from martwright.scratch import materialize
 from martwright.session import shuffle_partitions
@@ -46,12 +47,16 @@ def exact_duplicates(docs: DataFrame, fan_in: int = 8, digest: Callable[[Column]
     normalised = F.regexp_replace("text", _UNUSUAL_SPACE, " ")
 
     digests = _as_runs(texts.select(KEY, digest(normalised).alias("digest")))
-    contested = materialize(_with_groups(digests, ["digest"], fan_in, "inner").select(KEY).distinct(), "contested")
+    shared = _merged_runs(digests, ["digest"], fan_in).where("group_size > 1")
+    contested = materialize(_handed_down(shared, digests, ["digest"]).select(KEY).distinct(), "contested")
     cleared = lookup_join(digests, contested, [KEY], "left_anti")
 
     suspects = lookup_join(texts, contested, [KEY], "left_semi", profile=digests).withColumn("text", normalised)
     suspects = _as_runs(suspects.withColumn("digest", digest(F.col("text"))))
-    verified = _with_groups(suspects, ["digest", "text"], fan_in, "left").drop("text")
+    groups = materialize(_merged_runs(suspects, ["digest", "text"], fan_in), "verified-groups")
+    # Unless different texts turned out to share a digest, it names a group, and no text has to travel back.
+    names = ["digest"] if repeated_keys(groups, ["digest"]).isEmpty() else ["digest", "text"]
+    verified = _handed_down(groups, suspects, names).drop("text")
 
     is_alone = F.col("group_size").isNull()
     return verified.unionByName(cleared, allowMissingColumns=True).select(
@@ -75,17 +80,21 @@ def _as_runs(entries: DataFrame) -> DataFrame:
     return materialize(numbered, "digest-runs")
 
 
-def _with_groups(entries: DataFrame, keys: Sequence[str], fan_in: int, how: str) -> DataFrame:
-    """Join the ``keeper`` and ``group_size`` of every group of two or more to its entries."""
+def _merged_runs(entries: DataFrame, keys: Sequence[str], fan_in: int) -> DataFrame:
+    """The run at the root of the tree: for each value of ``keys``, its ``keeper`` and ``group_size``."""
     candidate = F.struct(seniority().alias("rank"), "serial")
-    leaves = entries.groupBy("run", *keys).agg(F.min(candidate).alias("keeper"), F.count("*").alias("group_size"))
-    merged, runs = leaves, (entries.agg(F.max("run")).first()[0] or 0) + 1
+    merged = entries.groupBy("run", *keys).agg(F.min(candidate).alias("keeper"), F.count("*").alias("group_size"))
+    runs = (entries.agg(F.max("run")).first()[0] or 0) + 1
     while runs > 1:
         runs = math.ceil(runs / fan_in)
         merged = _merge_round(merged, keys, fan_in, runs)
-    # The way back leads through the leaves, which splits a huge group by the runs that it came from.
-    per_run = entries.select("run", *keys).distinct().join(merged.where("group_size > 1").drop("run"), list(keys))
-    return entries.join(per_run, ["run", *keys], how)
+    return merged.drop("run")
+
+
+def _handed_down(groups: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join groups to their entries by way of the runs, which splits a huge group by where its rows came from."""
+    per_run = entries.select("run", *keys).distinct().join(groups.select(*keys, "keeper", "group_size"), list(keys))
+    return entries.join(per_run, ["run", *keys])
 
 
 def _merge_round(runs: DataFrame, keys: Sequence[str], fan_in: int, runs_left: int) -> DataFrame:
