@@ -17,7 +17,7 @@ from operator import add, xor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import ranges, slices_by_weight
@@ -26,6 +26,7 @@ from martwright.operators.joins import lookup_join
 from martwright.scratch import materialize
 from martwright.session import shuffle_partitions
 
+_ANCHOR = ["block", "anchor"]
 _COVERING_RADIUS = 1
 # Shuffling a fingerprint to an anchor costs about as much as this many comparisons there.
 _COMPARISONS_PER_VISIT = 300
@@ -68,7 +69,7 @@ class Block:
 
     def cost(self, fingerprints: int) -> float:
         """The work per fingerprint, in comparisons, if all are evenly spread."""
-        ball = sum(math.comb(self.width, weight) for weight in range(_COVERING_RADIUS + self.threshold + 1))
+        ball = _ball_size(self.width, _COVERING_RADIUS + self.threshold)
         residents = fingerprints / 2 ** (self.width - self.check_bits)
         return ball / 2**self.check_bits * (_COMPARISONS_PER_VISIT + residents)
 
@@ -93,25 +94,34 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 204
 
     The pairs found at an anchor are reduced to stars before they leave the task. An anchor with more than
     ``tile_size`` residents or visitors is cut into tiles, in which each resident still meets each visitor.
+    Tiles grow with the square of a crowd, so the largest crowds meet halfway instead, at a linear cost.
     """
     distinct = materialize(fingerprints.select("fingerprint").distinct(), "distinct-fingerprints")
     stays = _stays(distinct, choose_blocks(max_distance, distinct.count()))
-    anchor, is_resident = ["block", "anchor"], F.col("is_resident")
-
-    crowds = stays.groupBy(*anchor).agg(
-        F.ceil(F.count_if(is_resident) / tile_size).alias("rows"),
-        F.ceil(F.count_if(~is_resident) / tile_size).alias("columns"),
+    crowds = stays.groupBy(*_ANCHOR).agg(
+        F.ceil(F.count_if("is_resident") / tile_size).alias("rows"),
+        F.ceil(F.count_if(~F.col("is_resident")) / tile_size).alias("columns"),
     )
     crowded = materialize(crowds.where("rows > 1 OR columns > 1"), "crowded-anchors")
-    sized = lookup_join(stays, crowded, anchor, "left").fillna(1, ["rows", "columns"]).where("rows > 0")
+    sized = lookup_join(stays, crowded, _ANCHOR, "left").fillna(1, ["rows", "columns"]).where("rows > 0")
+
+    is_vast = F.col("rows") > _ball_size(64, math.ceil(max_distance / 2))
+    links = _tiled_links(sized.where(~is_vast), max_distance)
+    if crowded.where(is_vast).isEmpty():
+        return links
+    return links.union(_halfway_links(sized.where(is_vast).select("fingerprint").distinct(), max_distance))
+
+
+def _tiled_links(sized: DataFrame, max_distance: int) -> DataFrame:
+    is_resident = F.col("is_resident")
     row, column = (F.pmod(F.xxhash64("fingerprint"), F.col(name)) for name in ("rows", "columns"))
     width = F.col("columns")
     own_row = F.sequence(row * width, (row + 1) * width - 1)
     own_column = F.sequence(column, F.col("rows") * width - 1, width)
     tiled = sized.withColumn("tile", F.explode(F.when(is_resident, own_row).otherwise(own_column)))
 
-    spread = tiled.repartition(shuffle_partitions(distinct.sparkSession), *anchor, "tile")
-    meetings = spread.groupBy(*anchor, "tile").agg(
+    spread = tiled.repartition(shuffle_partitions(sized.sparkSession), *_ANCHOR, "tile")
+    meetings = spread.groupBy(*_ANCHOR, "tile").agg(
         F.collect_list(F.when(is_resident, F.col("fingerprint"))).alias("residents"),
         F.collect_list(F.when(~is_resident, F.col("fingerprint"))).alias("visitors"),
     )
@@ -120,6 +130,21 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 204
     return stars.where("node != centre")
 
 
+def _halfway_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """With every word as an anchor, close values share one halfway between them, and need no comparing there."""
+    weights = range(math.ceil(max_distance / 2) + 1)
+    flips = [_signed(sum(1 << bit for bit in bits)) for weight in weights for bits in combinations(range(64), weight)]
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
+    visits = spread.withColumn("flip", F.explode(F.from_json(F.lit(str(flips)), "array<bigint>")))
+    resident = F.when(F.bit_count("flip") <= max_distance // 2, F.col("fingerprint"))
+    centre = F.min(resident).over(Window.partitionBy(F.expr("fingerprint ^ flip")))
+    return visits.select("fingerprint", centre.alias("centre")).where("fingerprint != centre")
+
+
+def _ball_size(bits: int, radius: int) -> int:
+    return sum(math.comb(bits, weight) for weight in range(radius + 1))
+
+
 def _signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)
 

@@ -3,6 +3,7 @@
 import random
 from functools import reduce
 from operator import xor
+from unittest import mock
 
 import pytest
 import xxhash
@@ -18,7 +19,8 @@ from tests.support import fails_once, rows_of, without_broadcast
 
 def plain_fingerprint(text):
     split = (text or "").encode().lower().split()
-    hashes = [xxhash.xxh64_intdigest(b" ".join(split[at : at + 4]), 42) for at in range(max(len(split) - 3, bool(split)))]
+    shingles = [b" ".join(split[at : at + 4]) for at in range(max(len(split) - 3, bool(split)))]
+    hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
@@ -42,11 +44,14 @@ def test_the_query_matches_brute_force(spark, numbered, tmp_path):
 
     prints = [plain_fingerprint(text) for text in texts]
     group_of = {value: group for group in groups_of(close_pairs(prints, 4)) for value in group}
-    expected = [(at, f"{value:016x}", min(map(prints.index, group_of.get(value, [value])))) for at, value in enumerate(prints)]
+    firsts = [min(map(prints.index, group_of.get(value, [value]))) for value in prints]
+    expected = [(doc_id, f"{value:016x}", firsts[doc_id]) for doc_id, value in enumerate(prints)]
     assert group_of and [row[:3] for row in rows_of(queries.simhash_dedup(spark, str(tmp_path)))] == expected
 
 
-@pytest.mark.parametrize(("distance", "planned_for", "tile_size"), [(4, 1, 2048), (4, 1, 3), (4, 10**11, 2048), (1, 1, 8), (7, 1, 64)])
+@pytest.mark.parametrize(
+    ("distance", "planned_for", "tile_size"), [(4, 1, 2048), (4, 1, 3), (4, 10**11, 2048), (1, 1, 8), (7, 1, 64)]
+)
 def test_anchors_lose_no_link(spark, table, monkeypatch, distance, planned_for, tile_size):
     chance = random.Random(distance)
 
@@ -62,6 +67,14 @@ def test_anchors_lose_no_link(spark, table, monkeypatch, distance, planned_for,
     assert groups_of(links) == groups_of(close_pairs(values, distance))
 
 
+@pytest.mark.parametrize(("distance", "count"), [(2, 400), (3, 2500)])
+def test_a_dense_crowd_meets_halfway_instead_of_in_tiles(table, distance, count):
+    values = [value << 40 for value in random.Random(1).sample(range(2 ** (5 + 6 * distance)), count)]
+    with mock.patch.object(anchor_covering, "_halfway_links", wraps=anchor_covering._halfway_links) as halfway:
+        links = rows_of(close_links(table(zip(values), "fingerprint bigint"), distance, tile_size=1))
+    assert halfway.called and groups_of(links) == groups_of(close_pairs(values, distance)) != set()
+
+
 def test_a_huge_corpus_gets_longer_codes():
     assert [(block.width, block.threshold) for block in choose_blocks(4, 10**6)] == [(22, 1), (21, 1), (21, 0)]
     assert [(block.width, block.threshold) for block in choose_blocks(4, 10**11)] == [(32, 2), (32, 1)]
@@ -80,4 +93,6 @@ def test_awkward_rows(awkward_docs, no_docs):
     assert rows_of(groups) == [(None, 1, 1), (1, 4, 4), (4, 1, 1), (5, 2, 2), (6, 1, 2)]
     kept = rows_of(drop_near_duplicates(awkward_docs))
     assert [row[0] for row in kept] == [None, 1, 4, 5, 6, 6] and list(kept[0][5:]) == CLASHING_NAMES
+    with_unique_ids = awkward_docs.where("doc_id < 4 OR source = 'src16'")
+    assert rows_of(drop_near_duplicates(with_unique_ids).select("doc_id")) == [(None,), (1,)]
     assert drop_near_duplicates(no_docs).count() == 0
