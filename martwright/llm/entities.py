@@ -17,7 +17,8 @@ GIVEN_NAMES = {
         Николай Олег Павел Пётр Сергей Юрий""".split(),
 }
 _ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
-_TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sr|Sra"
+_GENDERED_TITLES = {"female_name": "Mrs|Ms|Miss|Frau|Mme|Mlle|Sra", "male_name": "Mr|Herr|Sr"}
+_TITLES = "|".join([*_GENDERED_TITLES.values(), "Dr", "Prof"])
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -61,12 +62,27 @@ def mention_pattern(text: Column) -> Column:
     return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
 
 
-def kind_of(mention: Column) -> Column:
-    """``email``, ``ip_address``, ``card``, ``national_id``, ``phone``, ``given_name`` or ``surname``."""
-    kind = F.when(mention.contains("@"), "email")
+def titled_names(text: Column) -> Column:
+    """For each gender, the words that stand between a title of that gender and a further name."""
+    found = (
+        F.regexp_extract_all(text, F.lit(rf"{_START}(?:{titles})\.? ({_NAME_PART}) {_NAME_PART}"), 1).alias(kind)
+        for kind, titles in _GENDERED_TITLES.items()
+    )
+    return F.struct(*found)
+
+
+def kind_of(mention: Column, titled: Column) -> Column:
+    """``email``, ``ip_address``, ``card``, ``national_id``, ``phone``, or one of the kinds of name.
+
+    A ``given_name`` is a listed one. Others among the ``titled_names`` of their text are a ``female_name`` or
+    ``male_name``, and the rest count as a ``surname``.
+    """
+    kind = F.when(mention.contains("@"), "email").when(mention.isin(_ALL_GIVEN_NAMES), "given_name")
     for name, pattern in _NUMBERS.items():
         kind = kind.when(mention.rlike(rf"\A(?:{pattern})\z"), name)
-    return kind.when(mention.isin(_ALL_GIVEN_NAMES), "given_name").otherwise("surname")
+    for name in _GENDERED_TITLES:
+        kind = kind.when(F.array_contains(titled[name], mention), name)
+    return kind.otherwise("surname")
 
 
 def entity_of(kind: Column, mention: Column) -> Column:

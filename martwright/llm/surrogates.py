@@ -9,6 +9,7 @@ all real entities of the corpus, and drawn again until they are distinct.
 import hashlib
 import hmac
 import string
+from collections.abc import Iterable
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,9 @@ from martwright.operators.joins import lookup_join
 from martwright.scratch import materialize
 
 # The consonants, vowels and endings from which names are invented.
-_LATIN = ("bdfghklmnprstv", "aeiou", "son")
-_CYRILLIC = ("бвгдзклмнпрст", "аеиоу", "нов")
+_LATIN = ("bdfghklmnprstv", "aeiou", {"surname": "son", "female_name": "na", "male_name": "ld"})
+_CYRILLIC = ("бвгдзклмнпрст", "аеиоу", {"surname": "нов", "female_name": "ла", "male_name": "мир"})
+_INVENTED_NAMES = list(_LATIN[2])
 _IS_CYRILLIC = r"\p{IsCyrillic}"
 # After this many collisions a format counts as crowded, and its surrogates may be longer than the original.
 _DRAWS_IN_FORMAT = 6
@@ -33,7 +35,7 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     """Every row with surrogates in its ``text``, and the kinds that were replaced, in order, as ``entity_kinds``.
 
     Finds e-mail and IPv4 addresses, card, phone and national id numbers, and names; see ``entities``. A
-    listed given name becomes another of its list. Any other part of a name becomes an invented surname.
+    listed given name becomes another of its list. Any other part of a name becomes an invented one.
 
     Texts without entities, null and empty ones included, come back unchanged and are never shuffled. Long
     texts are searched whole. Ids are not used, so they may be null, and repeated rows stay repeated. Other
@@ -51,12 +53,13 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
         F.monotonically_increasing_id().alias("serial"),
         F.regexp_extract_all("text", F.col("pattern"), 0).alias("mentions"),
         F.split("text", F.col("pattern")).alias("gaps"),
+        entities.titled_names(F.col("text")).alias("titled"),
     )
     affected = materialize(cut, "personal-texts")
 
     mention, kind = F.col("mention"), F.col("kind")
-    mentions = affected.select("serial", F.posexplode("mentions").alias("position", "mention"))
-    mentions = mentions.withColumn("kind", entities.kind_of(mention))
+    mentions = affected.select("serial", "titled", F.posexplode("mentions").alias("position", "mention"))
+    mentions = mentions.withColumn("kind", entities.kind_of(mention, F.col("titled"))).drop("titled")
     mentions = materialize(mentions.withColumn("entity", entities.entity_of(kind, mention)), "mentions")
     chosen = _distinct_surrogates(mentions.select("kind", "entity").distinct(), key)
 
@@ -74,7 +77,8 @@ def _distinct_surrogates(found: DataFrame, key: bytes) -> DataFrame:
     taken = found.withColumnRenamed("entity", "surrogate")
     waiting = found.where(~is_given)
     for draw in range(_MOST_DRAWS):
-        seeded = waiting.withColumn("seed", _hmac(key, F.concat_ws(":", F.lit(str(draw)), "kind", "entity")))
+        seed = _hmac(key, F.concat_ws(":", F.lit(str(draw)), "kind", "entity"))
+        seeded = waiting.withColumns({"seed": seed, "domain_seed": _hmac(key, F.substring_index("entity", "@", -1))})
         free = seeded.withColumn("surrogate", _drawn(draw)).join(taken, ["kind", "surrogate"], "left_anti")
         won = materialize(free.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity")), "surrogates")
         settled.append(won)
@@ -91,7 +95,11 @@ def _given_name_swaps(key: bytes) -> Column:
     for names in entities.GIVEN_NAMES.values():
         shuffled = sorted(names, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
         swaps += zip(shuffled, shuffled[1:] + shuffled[:1])
-    return F.create_map(*map(F.lit, chain.from_iterable(swaps)))
+    return _literal_map(swaps)
+
+
+def _literal_map(pairs: Iterable[tuple[str, str]]) -> Column:
+    return F.create_map(*map(F.lit, chain.from_iterable(pairs)))
 
 
 def _hmac(key: bytes, message: Column) -> Column:
@@ -109,27 +117,27 @@ def _drawn(draw: int) -> Column:
         F.when(kind == "email", _email(F.concat(F.lit("x" * extra), entity)))
         .when(kind == "ip_address", _ip_address(entity, any_width=extra > 0))
         .when(kind == "card", _card(entity))
-        .when(kind == "surname", _surname(entity, draw))
+        .when(kind.isin(_INVENTED_NAMES), _name(kind, entity, draw))
         .otherwise(_redrawn(F.concat(entity, F.lit("0" * extra))))
     )
 
 
-def _number(place: Column, below: Column | int) -> Column:
-    return F.pmod(F.xxhash64("seed", place), F.lit(below)).cast("int")
+def _number(place: Column, below: int, seed: str = "seed") -> Column:
+    return F.pmod(F.xxhash64(seed, place), F.lit(below)).cast("int")
 
 
-def _letter(alphabet: str, place: Column) -> Column:
-    return F.substr(F.lit(alphabet), _number(place, len(alphabet)) + 1, F.lit(1))
+def _letter(alphabet: str, place: Column, seed: str = "seed") -> Column:
+    return F.substr(F.lit(alphabet), _number(place, len(alphabet), seed) + 1, F.lit(1))
 
 
-def _redrawn(text: Column) -> Column:
+def _redrawn(text: Column, seed: str = "seed") -> Column:
     """Another digit for each digit and a letter of the same script for each letter; the rest stays."""
 
     def swap(character: Column, place: Column) -> Column:
         return (
-            F.when(character.rlike(r"\p{N}"), _letter(string.digits, place))
-            .when(character.rlike(_IS_CYRILLIC), _letter(_CYRILLIC[0] + _CYRILLIC[1], place))
-            .when(character.rlike(r"\p{L}"), _letter(string.ascii_lowercase, place))
+            F.when(character.rlike(r"\p{N}"), _letter(string.digits, place, seed))
+            .when(character.rlike(_IS_CYRILLIC), _letter(_CYRILLIC[0] + _CYRILLIC[1], place, seed))
+            .when(character.rlike(r"\p{L}"), _letter(string.ascii_lowercase, place, seed))
             .otherwise(character)
         )
 
@@ -137,9 +145,10 @@ def _redrawn(text: Column) -> Column:
 
 
 def _email(address: Column) -> Column:
-    """Only the punctuation and the top-level domain stay."""
-    head = _redrawn(F.regexp_replace(address, r"[^.]*\z", ""))
-    return F.concat(head, F.substring_index(address, ".", -1))
+    """Only the punctuation and the top-level domain stay. Addresses at one domain are at one domain again."""
+    mailbox = _redrawn(F.substring_index(address, "@", 1))
+    domain = _redrawn(F.regexp_extract(address, r"@.*\.", 0), "domain_seed")
+    return F.concat(mailbox, domain, F.substring_index(address, ".", -1))
 
 
 def _ip_address(address: Column, any_width: bool) -> Column:
@@ -163,13 +172,13 @@ def _card(number: Column) -> Column:
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def _surname(name: Column, draw: int) -> Column:
+def _name(kind: Column, name: Column, draw: int) -> Column:
     """Pronounceable, about as long as the original, and a syllable longer after every second collision."""
     places = F.sequence(F.lit(1), F.greatest(F.lit(2), (F.length(name) / 2).cast("int") - 1) + draw // 2)
 
-    def invented(consonants: str, vowels: str, ending: str) -> Column:
+    def invented(consonants: str, vowels: str, endings: dict[str, str]) -> Column:
         syllables = F.transform(places, lambda place: F.concat(_letter(consonants, place), _letter(vowels, -place)))
-        return F.concat(F.array_join(syllables, ""), F.lit(ending))
+        return F.concat(F.array_join(syllables, ""), _literal_map(endings.items())[kind])
 
     return F.when(name.rlike(_IS_CYRILLIC), invented(*_CYRILLIC)).otherwise(invented(*_LATIN))
 
@@ -182,10 +191,10 @@ def _spelled_like(mention: Column, kind: Column, surrogate: Column) -> Column:
     def in_same_case(old: Column, new: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
-    ending = F.when(entities.is_feminine(mention), "а").otherwise("")
+    ending = F.when((kind == "surname") & entities.is_feminine(mention), "а").otherwise("")
     return (
         F.when(kind.isin("given_name", "ip_address"), surrogate)
-        .when(kind == "surname", F.concat(F.initcap(surrogate), ending))
+        .when(kind.isin(_INVENTED_NAMES), F.concat(F.initcap(surrogate), ending))
         .when(kind == "email", F.array_join(F.zip_with(F.split(mention, ""), F.split(surrogate, ""), in_same_case), ""))
         .otherwise(_interleaved(F.split(mention, r"\d"), F.split(new_digits, "")))
     )

@@ -2,6 +2,7 @@
 
 import hmac
 import re
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -65,15 +66,24 @@ def test_names_keep_gender_script_and_coreference(numbered):
     assert re.fullmatch("[А-Я][а-я]+ов", family) and family != "Тестов" and her_family == family + "а"
 
 
+def test_a_title_gives_the_gender_of_an_unlisted_name_and_colleagues_keep_a_common_domain(numbered):
+    texts = ["Mrs. Zelda Quibble, Herr Udo Quibble, Zelda", "a@example.com b@example.com"]
+    names, addresses = rewritten(numbered(texts))
+    _, her, family, _, him, his_family, again = re.findall(r"\w+", names)
+    assert her == again != "Zelda" and her.endswith("na") and him.endswith("ld") and family == his_family
+    assert len(set(addresses.split())) == 2 and len(set(re.findall(r"@\S+", addresses)) - {"@example.com"}) == 1
+
+
 def test_surrogates_stay_distinct_in_a_crowded_format(numbered):
-    addresses = [f"{a}.{b}.{c}.{d}" for a in (1, 2, 3) for b in range(1, 10) for c in range(1, 10) for d in range(1, 10)]
+    addresses = [".".join(octets) for octets in product("123", *["123456789"] * 3)]
     (text,) = rewritten(numbered([" ".join(addresses)]))
     assert len(set(text.split()) - set(addresses)) == len(addresses)
 
 
 def test_the_keyed_hash_is_an_hmac(spark):
     for key in (KEY, KEY * 9):
-        assert spark.range(1).select(surrogates._hmac(key, F.lit("é"))).first()[0] == hmac.digest(key, "é".encode(), "sha256")
+        (digest,) = spark.range(1).select(surrogates._hmac(key, F.lit("é"))).first()
+        assert digest == hmac.digest(key, "é".encode(), "sha256")
 
 
 def test_other_text_is_left_alone(numbered):
