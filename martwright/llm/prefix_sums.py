@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from martwright.session import shuffle_partitions
 
 
-def with_total_before(rows: DataFrame, value: Column, groups: Sequence[str] = (), ties: Sequence[str] = ()) -> DataFrame:
+def with_total_before(
+    rows: DataFrame, value: Column, groups: Sequence[str] = (), ties: Sequence[str] = ()
+) -> DataFrame:
     """Add ``before``: the sum of ``value`` over the rows of the same group with a smaller ``draw``.
 
     ``draw`` must be a 64-bit hash. Its leading bits then cut each group into even, ordered buckets, so

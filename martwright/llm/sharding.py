@@ -81,7 +81,8 @@ def assign_shards(
     filling = _poured(nodes.where(~goes_first), [max(0.0, level - load) for load in loads])
     everything = materialize(placed.unionByName(filling).select("serial", "draw", "shard"), "sharded")
     slots = with_total_before(everything, F.lit(1), ["shard"], ["serial"])
-    return unpacked(stored.select("serial", "document").join(slots, "serial"), shard=F.col("shard"), slot=F.col("before"))
+    documents = stored.select("serial", "document").join(slots, "serial")
+    return unpacked(documents, shard=F.col("shard"), slot=F.col("before"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def test_edited_copies_are_found_with_the_target_recall_and_nothing_else(table,
             at, (removed, added) = chance.randrange(len(copy)), chance.choice([(1, 0), (0, 1), (1, 1)])
             copy[at : at + removed] = ["other"] * added
         texts.append(words(1000 + number, number % 3 * 9) + copy + words(2000 + number, number % 4 * 9))
-    distances = [(number, number % 41, plain_least_edits(items[number % 41], text)) for number, text in enumerate(texts)]
+    distances = [(at, at % 41, plain_least_edits(items[at % 41], text)) for at, text in enumerate(texts)]
     expected = {(number, item, edits) for number, item, edits in distances if edits <= len(items[item]) // 5}
 
     benchmark = table(enumerate(map(" ".join, items)), BENCHMARK)

@@ -36,7 +36,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, table, corpus, tmp_pa
         docs = spark.read.parquet(str(tmp_path / name))
         kept[name] = [doc_id for (doc_id,) in rows_of(docs.select("doc_id"))]
 
-    assert [kept[name] for name in ("quality", "near_dedup", "decontamination")] == [[*range(n)] for n in (163, 161, 160)]
+    assert [kept["quality"], kept["near_dedup"], kept["decontamination"]] == [[*range(n)] for n in (163, 161, 160)]
     assert set(range(0, 160, 4)) < set(kept["mixing"]) and len(kept["mixing"]) == pytest.approx(128, abs=8)
     assert kept["sharding"] == kept["mixing"] and docs.select("shard").distinct().count() == 8
 

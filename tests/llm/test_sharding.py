@@ -16,7 +16,8 @@ LINKS = "doc_id bigint, other_id bigint"
 
 def assert_gapless(placed):
     slots = rows_of(placed.select("shard", "slot"))
-    assert slots == [(shard, slot) for shard, rows in Counter(shard for shard, _ in slots).items() for slot in range(rows)]
+    sizes = Counter(shard for shard, _ in slots)
+    assert slots == [(shard, slot) for shard, rows in sizes.items() for slot in range(rows)]
 
 
 def test_the_query_keeps_equal_texts_together_in_even_shards(spark):

@@ -46,7 +46,8 @@ def test_unruled_urls_are_judged_by_their_spelling(table):
     ruled = site_urls("good.example", fine, 200) + site_urls("bad.example", shady, 200)
     pages = table(zip(ruled + site_urls("x.example", fine, 50) + site_urls("xx.example", shady, 50)), "url string")
     unruled = judge_urls(pages, SITE_RULES).where("rule IS NULL")
-    assert rows_of(unruled.groupBy("host", "verdict").count()) == [("x.example", "allow", 50), ("xx.example", "block", 50)]
+    verdicts = rows_of(unruled.groupBy("host", "verdict").count())
+    assert verdicts == [("x.example", "allow", 50), ("xx.example", "block", 50)]
 
 
 def test_ratios_equal_those_of_a_plain_witten_bell_model(spark, table):
