@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.operators.frames import literal_table
 from martwright.operators.layout import with_serial
 from martwright.session import shuffle_partitions
 
@@ -137,9 +136,9 @@ def _frequent_keys(rows: DataFrame, lookups: Mapping[int, Lookup], types: Struct
     found = counts.where(F.col("count") > 1).select("lookup", "digest", needed.alias("slices")).where("slices > 1")
 
     listed = defaultdict(list)
-    for number, *key in found.collect():
-        listed[number].append(key)
-    return {number: literal_table(spark, keys, "_digest bigint, _slices int") for number, keys in listed.items()}
+    for row in found.collect():
+        listed[row.lookup].append(f"({row.digest}L, {row.slices})")
+    return {number: spark.sql(f"VALUES {', '.join(keys)} AS t(_digest, _slices)") for number, keys in listed.items()}
 
 
 def _key_digest(keys: Sequence[str], types: StructType) -> Column:

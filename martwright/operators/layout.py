@@ -19,6 +19,11 @@ _ORDER_KEEPING = {
 }
 
 
+def comes_from_files(rows: DataFrame) -> bool:
+    """Whether the rows are read without any shuffle, so that reading them again is cheap and gives the same order."""
+    return _has_fixed_order(rows._jdf.queryExecution().sparkPlan())
+
+
 def with_serial(rows: DataFrame, name: str, among: Column | None = None) -> DataFrame:
     """Add a number that tells even identical rows apart, and is safe to shuffle by.
 
@@ -27,8 +32,9 @@ def with_serial(rows: DataFrame, name: str, among: Column | None = None) -> Data
     such partitions are first sorted by a digest of their rows. If only the rows ``among`` a condition
     need the guarantee, the others are spared the sorting.
     """
-    if not _has_fixed_order(rows._jdf.queryExecution().sparkPlan()):
-        columns = [rows[position] for position in range(len(rows.columns))]
+    if not comes_from_files(rows):
+        # Spark hashes maps only as text.
+        columns = [rows[at].cast("string") if "map<" in kind else rows[at] for at, (_, kind) in enumerate(rows.dtypes)]
         digest = F.xxhash64(*columns, *(column.isNull() for column in columns))
         rows = rows.sortWithinPartitions(digest if among is None else F.when(among, digest))
     return rows.withColumn(name, F.monotonically_increasing_id())

@@ -8,6 +8,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.session import shuffle_partitions
+from martwright.sources.files import full_path
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared working space."""
@@ -25,6 +28,20 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_in_buckets(rows: DataFrame, label: str, key: str) -> DataFrame:
+    """Like ``materialize``, but shuffled once by ``key``, so that no later join on that column moves the rows again.
+
+    Spark keeps buckets only for catalog tables, so the files have a name there until they have been opened.
+    """
+    spark, name = rows.sparkSession, f"scratch_{uuid4().hex}"
+    buckets = shuffle_partitions(spark)
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, format="parquet", path=full_path(spark, scratch_folder(spark, label)), compression="zstd")
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -10,6 +10,7 @@ from martwright.operators import constraints, layout, updates
 from martwright.operators.joins import band_join, fits_broadcast, lookup_join
 from martwright.operators.latest import greatest_per_key, latest_per_key
 from martwright.operators.numbering import number_rows, split_groups
+from martwright.scratch import materialize_in_buckets
 from tests.support import fails_once, physical_plan, rows_of, settings, without_broadcast
 
 ROWS = 60_000
@@ -57,6 +58,21 @@ def test_salting_after_a_shuffle_sorts_first_and_survives_failed_tasks(spark, ta
         assert rows_of(joined) == rows_of(skewed.join(lookup, "key", "left"))
 
 
+def test_salting_takes_struct_keys_and_map_columns(spark, table, skewed):
+    rows = skewed.repartition(2).selectExpr("struct(key, 1 AS part) AS pair", "map('a', key) AS extra")
+    lookup = table([(0, 1), (None, 1)], "key bigint, part int").selectExpr("struct(key, part) AS pair")
+    with without_broadcast(spark):
+        assert lookup_join(rows, lookup, ["pair"]).count() == rows.join(lookup, "pair").count() > ROWS / 2
+
+
+def test_rows_stored_in_buckets_are_joined_where_they_lie(spark):
+    stored = materialize_in_buckets(spark.range(100).selectExpr("id", "'wide' AS text"), "test", "id")
+    with without_broadcast(spark):
+        joined = stored.join(spark.range(0, 200, 2), "id")
+        assert physical_plan(joined).count("hashpartitioning") == 1 and joined.count() == 50
+    assert spark.catalog.listTables(pattern="scratch_*") == []
+
+
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, skewed):
     small, large = (spark.range(size).withColumnRenamed("id", "key") for size in (100, 10**9))
     assert fits_broadcast(small) and not fits_broadcast(large)
