@@ -1,4 +1,7 @@
-"""The people jobs that deliver files. None of them overwrites an earlier delivery."""
+"""The people jobs that deliver files. None of them overwrites an earlier delivery.
+
+``sep`` is the separator of a job's CSV input, and ``multiline`` declares that its values may hold line breaks.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -22,14 +25,19 @@ LOW_RANGE, MIDDLE_RANGE, HIGH_RANGE = "low", "meduim", "high"
 
 
 def deliver_reports(
-    input_path: str, output_folder: str, regions: DataFrame, storage: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+    input_path: str,
+    output_folder: str,
+    regions: DataFrame,
+    storage: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER,
+    sep: str = ",",
+    multiline: bool = False,
 ) -> DataFrame:
     """Write each standard report as Parquet into a subfolder of its name, and return their ``row_count``.
 
     The CSV input is parsed and typed once, kept at the given storage level, and released at the end.
     """
     spark = regions.sparkSession
-    people = read_people(spark, input_path).drop("person_id", "email")
+    people = read_people(spark, input_path, sep, multiline).drop("person_id", "email")
     files.create_folder(spark, output_folder)
     try:
         people.persist(storage).count()
@@ -52,9 +60,11 @@ def country_extract(people: DataFrame, country: str) -> DataFrame:
     return renamed.select("salary", "job", "company", "first_name", "email", "reg_date")
 
 
-def export_country(spark: SparkSession, input_path: str, output_folder: str, country: str) -> DataFrame:
+def export_country(
+    spark: SparkSession, input_path: str, output_folder: str, country: str, sep: str = ",", multiline: bool = False
+) -> DataFrame:
     """Export a country's extract from the CSV input, and return it as read back."""
-    extract = country_extract(read_people(spark, input_path), country)
+    extract = country_extract(read_people(spark, input_path, sep, multiline), country)
     return _exported(extract, output_folder, sep=EXTRACT_SEPARATOR)
 
 
@@ -67,13 +77,15 @@ def salary_range(salary: Column, middle_from: int = 5_000, middle_to: int = 10_0
     )
 
 
-def export_salary_ranges(input_path: str, output_folder: str, regions: DataFrame) -> DataFrame:
+def export_salary_ranges(
+    input_path: str, output_folder: str, regions: DataFrame, sep: str = ",", multiline: bool = False
+) -> DataFrame:
     """Export everyone with their region, in a folder per salary range, and return the export as read back.
 
     There are only four ranges, so rows are not shuffled by them: each task writes its share of every folder.
     """
     spark = regions.sparkSession
-    people = read_people(spark, input_path)
+    people = read_people(spark, input_path, sep, multiline)
     labelled = lookup_join(people, regions, ["country"], "left").select(
         *people.columns, "region", salary_range(F.col("salary")).alias("salary_range")
     )

@@ -70,7 +70,7 @@ def reconcile_layouts(extract: DataFrame, folder: str, day: date) -> DataFrame:
 
 def _write_and_count(extract: DataFrame, folder: str, name: str, day: date) -> DataFrame:
     write_layout(extract, folder, name)
-    written = read_csv(extract.sparkSession, folder, EXTRACT_SEPARATOR, schema=extract.schema)
+    written = read_csv(extract.sparkSession, folder, EXTRACT_SEPARATOR, schema=extract.schema, multiline=True)
     paths = written.inputFiles()
     day_folders = {posixpath.dirname(path) for path in paths} if LAYOUTS[name].by_day else ()
     # Counted on its own, the day is a partition filter and only its folder is read.

@@ -22,6 +22,6 @@ def typed_people(texts: DataFrame) -> DataFrame:
     return texts.withColumns({name: value for name, value in conversions().items() if name in texts.columns})
 
 
-def read_people(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """The typed register from CSV files whose header names the columns, in any order."""
-    return typed_people(read_csv(spark, path, sep))
+def read_people(spark: SparkSession, path: str, sep: str = ",", multiline: bool = False) -> DataFrame:
+    """The typed register from CSV files whose header names the columns, in any order; see ``read_csv``."""
+    return typed_people(read_csv(spark, path, sep, multiline=multiline))

@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 from martwright.functions.parsing import DECIMAL_NUMBER, strict_date
 from martwright.operators.frames import literal_table
 
-# A file above this size is worth reading in several tasks.
-LARGE_FILE_BYTES = 64 * 1024 * 1024
+# The lines that Spark's CSV reader skips when it splits a file, and keeps when it does not.
+_BLANK_LINE = r"\A[\x00-\x20]+\z"
+_MISFIT = "_misfit_record"
 
 
 def write_csv(rows: DataFrame, folder: str, sep: str = ",", partition_by: Sequence[str] = ()) -> None:
@@ -38,19 +39,29 @@ def read_csv(
     *,
     header: bool = True,
     schema: StructType | str | None = None,
-    multiline: bool | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read CSV files. Without a schema all columns are text, named by the header or else ``_c0``, ``_c1``, ...
 
     A file whose header differs from the others' is an error, rather than being read into the wrong columns.
 
-    Only whole files can be read if a value may hold a line break. Pass ``multiline`` if you know
-    whether one does; otherwise input with a large file is scanned to see whether it is safe to split.
+    Files are split over tasks, unless you declare with ``multiline`` that a value may hold a line break.
+    Both ways give the same records. An empty line is none. A line of white space is one only where it
+    can be, which is with a tab as the separator or with a single column.
     """
-    reader = spark.read.options(sep=sep, header=header, enforceSchema=False, escape='"')
-    rows = reader.csv(path, schema, multiLine=multiline is not False)
-    if multiline is None and _has_large_file(rows) and not _has_quoted_line_break(spark, path):
-        return reader.csv(path, schema, multiLine=False)
+    dialect = {"sep": sep, "escape": '"'}
+    reader = spark.read.options(**dialect, header=header, enforceSchema=False, multiLine=multiline)
+    rows = reader.csv(path, schema)
+    blanks_are_records = sep.isspace() or len(rows.columns) == 1
+    if blanks_are_records and not multiline:
+        blanks = spark.read.text(path).where(F.col("value").rlike(_BLANK_LINE))
+        folder_columns = blanks.columns[1:]
+        record = F.from_csv("value", rows.drop(*folder_columns).schema.toDDL(), dialect)
+        return rows.unionByName(blanks.select(F.inline(F.array(record)), *folder_columns).to(rows.schema))
+    if multiline and not blanks_are_records:
+        checked = reader.csv(path, StructType([*rows.schema]).add(_MISFIT, "string"), columnNameOfCorruptRecord=_MISFIT)
+        is_blank = checked[0].rlike(_BLANK_LINE) & F.col(_MISFIT).rlike(_BLANK_LINE)
+        return checked.where(~is_blank.eqNullSafe(True)).drop(_MISFIT)
     return rows
 
 
@@ -80,7 +91,7 @@ def profile_columns(texts: DataFrame) -> DataFrame:
     )
     longest = F.max(F.octet_length(value))
     data_type = (
-        F.when((kind == "integer") & (longest <= 18), "bigint")
+        F.when((kind == "integer") & (F.count(value.try_cast("bigint")) == F.count(value)), "bigint")
         .when((kind == "integer") & (longest <= 38), "decimal(38,0)")
         .when(kind == "number", "double")
         .when(kind == "date", "date")
@@ -91,18 +102,8 @@ def profile_columns(texts: DataFrame) -> DataFrame:
     )
 
 
-def with_inferred_types(texts: DataFrame) -> DataFrame:
+def with_inferred_types(texts: DataFrame, keep_as_text: Sequence[str] = ()) -> DataFrame:
     """Convert each text column to the type that ``profile_columns`` finds for it."""
-    types = dict(profile_columns(texts).select("column_name", "data_type").collect())
-    return texts.select(*(texts[at].try_cast(types[name]).alias(name) for at, name in enumerate(texts.columns)))
-
-
-def _has_large_file(rows: DataFrame) -> bool:
-    """Spark answers a condition on the file size from the listing, without opening the smaller files."""
-    return not rows.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty()
-
-
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """A line that ends inside a quoted value has an odd number of quotes."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path, recursiveFileLookup=True).where(quotes.bitwiseAND(1) == 1).isEmpty()
+    types = dict(profile_columns(texts.drop(*keep_as_text)).select("column_name", "data_type").collect())
+    converted = (texts[at].try_cast(types.get(name, "string")).alias(name) for at, name in enumerate(texts.columns))
+    return texts.select(*converted)

@@ -1,33 +1,67 @@
-"""Text survives CSV files, large files are split when that is safe, and types are inferred from all values."""
+"""Text survives CSV files, split files give the same records as whole ones, and types are inferred from all values."""
 
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from martwright.sources import csv_files
-from martwright.sources.csv_files import read_csv, with_inferred_types, write_csv
+from martwright.sources.csv_files import profile_columns, read_csv, with_inferred_types, write_csv
 from tests.awkward import TEXTS
-from tests.support import rows_of, settings
+from tests.support import in_order, rows_of, settings
 
 
 @pytest.mark.parametrize("sep", [",", ";", "\t"])
 def test_text_comes_back_unchanged(spark, table, tmp_path, sep):
     write_csv(table(enumerate(TEXTS), "position int, text string"), str(tmp_path / "out"), sep)
-    found = read_csv(spark, str(tmp_path / "out"), sep, schema="position int, text string")
+    found = read_csv(spark, str(tmp_path / "out"), sep, schema="position int, text string", multiline=True)
     assert rows_of(found) == [(position, text or None) for position, text in enumerate(TEXTS)]
 
 
 @pytest.mark.parametrize(("text", "is_split"), [('a "quoted", text', True), ("two\nlines", False), ("a\rb", False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, table, tmp_path, monkeypatch, text, is_split):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+def test_a_file_is_split_unless_its_values_may_span_lines(spark, table, tmp_path, text, is_split):
     write_csv(table([(text, "x")] * 1000, "text string, other string").repartition(1), str(tmp_path / "out"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        found = read_csv(spark, str(tmp_path / "out"))
+        found = read_csv(spark, str(tmp_path / "out"), multiline=not is_split)
         assert (found.rdd.getNumPartitions() > 1) == is_split
         assert rows_of(found) == [(text, "x")] * 1000
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize(
+    ("sep", "header", "lines", "records"),
+    [
+        ("\t", "a\tb", ["\t", " \t ", "", " ", 'x\t5" CD'], [(None, None), (" ", " "), (" ", None), ("x", '5" CD')]),
+        (",", "a,b", [",", " ,", "", " ", "\t", "x"], [(None, None), (" ", None), ("x", None)]),
+        (",", "a", ["", " ", "x"], [(" ",), ("x",)]),
+    ],
+)
+def test_blank_records_count_alike_in_split_and_whole_files(spark, tmp_path, multiline, sep, header, lines, records):
+    (tmp_path / "rows.csv").write_text("\n".join([header, *lines * 300]) + "\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        found = read_csv(spark, str(tmp_path), sep, multiline=multiline)
+        assert rows_of(found) == in_order(records * 300) and found.count() == len(records) * 300
+
+
+def test_without_a_header_every_line_is_a_record_of_numbered_texts(spark, tmp_path):
+    (tmp_path / "first.csv").write_text('id,name\n007,"Ann, B"\n')
+    (tmp_path / "second.csv").write_text("id,name\n8,\n")
+    found = read_csv(spark, str(tmp_path), header=False)
+    assert found.dtypes == [("_c0", "string"), ("_c1", "string")]
+    assert rows_of(found) == [("007", "Ann, B"), ("8", None), ("id", "name"), ("id", "name")]
+
+
+def test_a_column_gets_the_first_kind_that_fits_all_its_values(table):
+    rows = [("-7", "1", "2024-02-29", "2024-02-30", None), (str(2**63 - 1), ".5e1", "", "1", "")]
+    texts = table(rows, "a string, b string, c string, d string, e string")
+    assert rows_of(profile_columns(texts)) == [
+        ("a", "integer", "bigint", 2),
+        ("b", "number", "double", 2),
+        ("c", "date", "date", 1),
+        ("d", "text", "string", 2),
+        ("e", "text", "string", 0),
+    ]
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "first.csv").write_text("name,job\nAnn,cook\n")
     (tmp_path / "second.csv").write_text("job,name\ncook,Bo\n")

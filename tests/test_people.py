@@ -30,10 +30,10 @@ def test_a_register_needs_no_id_and_may_have_further_columns(spark, tmp_path):
 
 def test_reports_are_delivered_and_the_kept_input_is_released(spark, people_csv, tmp_path):
     regions = lookups.country_regions(spark)
-    counts = dict(exports.deliver_reports(people_csv, str(tmp_path / "out"), regions).collect())
+    counts = dict(exports.deliver_reports(people_csv, str(tmp_path / "out"), regions, multiline=True).collect())
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
     assert len(counts) == 9
-    for name, expected in reports.standard_reports(read_people(spark, people_csv), regions).items():
+    for name, expected in reports.standard_reports(read_people(spark, people_csv, multiline=True), regions).items():
         delivered = spark.read.parquet(str(tmp_path / "out" / name))
         assert delivered.dtypes == expected.dtypes
         assert_same_rows(rows_of(delivered), rows_of(expected))
@@ -42,12 +42,12 @@ def test_reports_are_delivered_and_the_kept_input_is_released(spark, people_csv,
 
 def test_each_salary_range_gets_a_folder_and_nothing_is_overwritten(spark, people_csv, tmp_path):
     folder, regions = tmp_path / "ranges", lookups.country_regions(spark)
-    exported = exports.export_salary_ranges(people_csv, str(folder), regions)
+    exported = exports.export_salary_ranges(people_csv, str(folder), regions, multiline=True)
     ranges = dict(exported.select("salary", "salary_range").collect())
     assert ranges.items() >= {None: None, -1: "low", 4999: "low", 5000: "meduim"}.items()
     assert (ranges[10_000], ranges[10_001]) == ("meduim", "high")
     assert len(list(folder.glob("salary_range=*"))) == 4
-    assert rows_of(exported.drop("region", "salary_range")) == rows_of(read_people(spark, people_csv))
+    assert rows_of(exported.drop("region", "salary_range")) == rows_of(read_people(spark, people_csv, multiline=True))
 
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         exports.export_salary_ranges(people_csv, str(folder), regions)
@@ -56,8 +56,9 @@ def test_each_salary_range_gets_a_folder_and_nothing_is_overwritten(spark, peopl
 
 
 def test_a_country_is_exported_with_semicolons_and_a_header(spark, people_csv, tmp_path):
-    exported = exports.export_country(spark, people_csv, str(tmp_path / "out"), "Bhutan")
-    assert rows_of(exported) == rows_of(exports.country_extract(read_people(spark, people_csv), "Bhutan")) != []
+    exported = exports.export_country(spark, people_csv, str(tmp_path / "out"), "Bhutan", multiline=True)
+    people = read_people(spark, people_csv, multiline=True)
+    assert rows_of(exported) == rows_of(exports.country_extract(people, "Bhutan")) != []
     headers = {file.read_text(encoding="utf-8").partition("\n")[0] for file in (tmp_path / "out").glob("*.csv")}
     assert headers == {"salary;job;company;first_name;email;reg_date"}
 
