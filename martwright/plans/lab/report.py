@@ -4,6 +4,8 @@ Results of unknown patients drop out, and a patient who is registered twice has
 Counts per patient are aggregated and joined back, so no window gathers one patient's results.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +31,15 @@ def final_report(full: DataFrame, min_abnormal: int = MIN_ABNORMAL_RESULTS) -> D
     return lookup_join(abnormal, concerned, ["patient_id"], "left_semi").drop("is_normal")
 
 
-def abnormal_counts(classified: DataFrame, people: DataFrame) -> DataFrame:
-    """The ``abnormal_count`` of each patient who has abnormal rows in the full report."""
+def registrations(people: DataFrame) -> DataFrame:
+    """How many ``registrations`` each ``patient_id`` has."""
+    return people.groupBy(F.col("person_id").alias("patient_id")).agg(F.count("*").alias("registrations"))
+
+
+def abnormal_counts(classified: DataFrame, registered: DataFrame) -> DataFrame:
+    """The ``abnormal_count`` of each patient with abnormal rows in the full report, given their ``registrations``."""
     found = classified.where(~F.col("is_normal")).groupBy("patient_id").count()
-    return found.join(_registrations(people), "patient_id").select(
+    return found.join(registered, "patient_id").select(
         "patient_id", (F.col("count") * F.col("registrations")).alias("abnormal_count")
     )
 
@@ -50,7 +57,7 @@ def abnormal_rates(classified: DataFrame, people: DataFrame) -> DataFrame:
         return F.sum(F.col(name) * F.col("registrations"))
 
     return (
-        per_patient.join(_registrations(people), "patient_id")
+        per_patient.join(registrations(people), "patient_id")
         .groupBy("analysis_id")
         .agg(
             *(total(name).alias(name) for name in ("result_rows", *abnormal_kinds)),
@@ -68,9 +75,11 @@ def spelling_usage(results: DataFrame, tests: DataFrame, spellings: DataFrame) -
     return used.select(F.col("an_value").alias("raw_value"), "clean_value", "result_rows")
 
 
-def unclassified_results(results: DataFrame, people: DataFrame, tests: DataFrame, spellings: DataFrame) -> DataFrame:
+def unclassified_results(
+    results: DataFrame, people: DataFrame, tests: DataFrame, spellings: DataFrame, carried: Sequence[str] = ()
+) -> DataFrame:
     """Each result that the full report drops or cannot classify, once, with the first ``reason`` that applies."""
-    patients = _registrations(people).withColumnRenamed("patient_id", "med_id")
+    patients = registrations(people).withColumnRenamed("patient_id", "med_id")
     kinds = tests.groupBy(F.col("id").alias("an_id")).agg(
         F.bool_or(F.col("is_simple").eqNullSafe(rules.MEASURED)).alias("is_measured"),
         F.bool_or(F.col("is_simple").eqNullSafe(rules.QUALITATIVE)).alias("is_qualitative"),
@@ -87,7 +96,7 @@ def unclassified_results(results: DataFrame, people: DataFrame, tests: DataFrame
     )
     return (
         lookup_join(with_kinds, patients, ["med_id"], "left", profile=results)
-        .select("workbook", "med_id", "an_id", "an_value", reason.alias("reason"))
+        .select("workbook", "med_id", "an_id", "an_value", reason.alias("reason"), *carried)
         .where(F.col("reason").isNotNull())
     )
 
@@ -101,7 +110,3 @@ def workbook_quality(results: DataFrame, unclassified: DataFrame) -> DataFrame:
         .fillna({"unclassified_rows": 0})
         .withColumn("unclassified_rate", F.col("unclassified_rows") / F.col("result_rows"))
     )
-
-
-def _registrations(people: DataFrame) -> DataFrame:
-    return people.groupBy(F.col("person_id").alias("patient_id")).agg(F.count("*").alias("registrations"))

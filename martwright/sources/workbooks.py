@@ -17,14 +17,17 @@ from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from martwright.operators.frames import literal_table
+from martwright.operators.layout import comes_from_files
 from martwright.operators.numbering import split_groups
 from martwright.scratch import materialize
+from martwright.session import shuffle_partitions
 from martwright.sources import files, xlsx
 
 MAX_DATA_ROWS = xlsx.MAX_SHEET_ROWS - 1
@@ -40,13 +43,20 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, columns: Sequen
 
     The header row is skipped, and the cells become the text ``columns`` by position; blank ones are
     null. ``workbook`` is the file's name and ``workbook_path`` its whole path.
+
+    Any name that ends in ``.xlsx`` in either case counts, except Excel's ``~$`` lock files. Spark's own
+    listing would hide some of those, so the paths are listed here and each task opens its share.
     """
-    # Names that start with a tilde are the lock files that Excel keeps beside open workbooks.
-    found = spark.read.load(folder, format="binaryFile", pathGlobFilter="[^~]*.xlsx", recursiveFileLookup=True)
+    uri = files.full_uri(spark, folder)
+    file_system, root = _file_system(uri)
+    listed = sorted(file_system.get_file_info(FileSelector(root, recursive=True)), key=lambda file: file.size or 0)
+    paths = [file.path for file in listed if file.is_file and re.fullmatch(r"(?is)(?!~\$).*\.xlsx", file.base_name)]
+    # Dealt out in the order of their sizes, the files give each task about the same work.
+    numbered = literal_table(spark, enumerate(paths), "number int, path string")
+    dealt = numbered.repartitionById(max(1, min(len(paths), shuffle_partitions(spark))), "number")
     names = ["workbook", "workbook_path", *columns]
-    # The scan packs the largest files into the same task. Dealing them out again costs little next to decoding.
-    dealt = found.select("path", "content").repartition(_task_count(spark))
-    return dealt.mapInArrow(partial(_read_files, sheet=sheet, names=names), ", ".join(f"`{n}` string" for n in names))
+    read = partial(_read_files, uri=uri, sheet=sheet, names=names)
+    return dealt.mapInArrow(read, ", ".join(f"`{name}` string" for name in names))
 
 
 def write_workbooks(
@@ -66,10 +76,12 @@ def write_workbooks(
         F.col(name) if isinstance(rows.schema[name].dataType, NumericType) else F.col(name).cast("string")
         for name in headers
     ]
-    stored = materialize(rows.select("workbook", "sheet", *cells), "cells")
+    chosen = rows.select("workbook", "sheet", *cells)
+    stored = chosen if comes_from_files(chosen) else materialize(chosen, "cells")
+    # The number of tasks is stated, because Spark would merge them by their bytes, which understate this work.
     written = (
         split_groups(stored, ["workbook"], max_rows, "_chunk")
-        .repartition(_task_count(spark), "workbook", "_chunk")
+        .repartition(shuffle_partitions(spark), "workbook", "_chunk")
         .sortWithinPartitions("workbook", "_chunk", "sheet")
         .select("workbook", _file_name(F.col("workbook")), (F.col("_chunk") + 1).alias("volume"), "sheet", *headers)
         .mapInArrow(
@@ -85,14 +97,15 @@ def _file_name(wanted: Column) -> Column:
     return F.when(is_safe, wanted).otherwise(F.concat(F.sha2(wanted, 256), F.lit(".xlsx"))).alias("file_name")
 
 
-def _task_count(spark: SparkSession) -> int:
-    """Stated outright, because Spark would merge tasks by their bytes, which understate the work on workbooks."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def _read_files(batches: Iterable[pa.RecordBatch], sheet: str, names: list[str]) -> Iterator[pa.RecordBatch]:
-    for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-        path, content = file["path"], file["content"]
+def _read_files(batches: Iterable[pa.RecordBatch], uri: str, sheet: str, names: list[str]) -> Iterator[pa.RecordBatch]:
+    file_system, _ = _file_system(uri)
+    for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        with file_system.open_input_file(path) as file:
+            content = file.read()
         rows = islice(xlsx.read_sheet(BytesIO(content), sheet, len(names) - 2), 1, None)
         try:
             while chunk := list(islice(rows, _ROWS_PER_BATCH)):
@@ -104,7 +117,7 @@ def _read_files(batches: Iterable[pa.RecordBatch], sheet: str, names: list[str])
 
 def _write_files(batches: Iterable[pa.RecordBatch], uri: str, headings: list[str]) -> Iterator[pa.RecordBatch]:
     """Write each file under a hidden name and then move it into place, so a retried task does no harm."""
-    file_system, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    file_system, root = _file_system(uri)
     header = pa.record_batch([[heading] for heading in headings], names=headings)
     for (workbook, file_name, volume), runs in groupby(_runs_of(batches), itemgetter(0, 1, 2)):
         folder = root if volume == 1 else f"{root}/volume-{volume}"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.sources import xlsx
 from martwright.sources.workbooks import read_workbooks, write_workbooks
 from tests.awkward import TEXTS
-from tests.support import in_order, rows_of
+from tests.support import in_order, physical_plan, rows_of
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -123,3 +123,13 @@ def test_a_broken_workbook_is_named_and_a_lock_file_is_passed_over(spark, tmp_pa
     (tmp_path / "torn.xlsx").write_bytes(b"PK")
     with pytest.raises(Exception, match=r"Cannot read the workbook .*torn\.xlsx"):
         read_workbooks(spark, str(tmp_path), "hard", ["id"]).count()
+
+
+def test_workbooks_of_any_name_are_read_and_only_their_paths_are_shuffled(spark, tmp_path):
+    names = ["a.xlsx", "B.XLSX", "_c.xlsx", "~d.xlsx", ".e.xlsx", "f [50%].Xlsx"]
+    for name in names:
+        with open(tmp_path / name, "wb") as file:
+            xlsx.write_workbook(file, [("hard", [pa.record_batch({"text": ["heading", name]})])])
+    found = read_workbooks(spark, str(tmp_path), "hard", ["text"])
+    assert rows_of(found.select("workbook", "text")) == in_order(zip(names, names))
+    assert "content" not in physical_plan(found)
