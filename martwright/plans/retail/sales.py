@@ -48,17 +48,23 @@ def enriched_sales(tables: RetailTables) -> DataFrame:
     )
 
 
-def weighted_sales(tables: RetailTables) -> DataFrame:
+def counted_lookups(tables: RetailTables) -> dict[str, DataFrame]:
+    """The distinct current rows of each dimension, with only what a sale needs of them and their number of copies."""
+    return {
+        key: rows.groupBy(*rows.columns).agg(F.count("*").alias(f"{key}_copies"))
+        for key, rows in _current_attributes(tables).items()
+    }
+
+
+def weighted_sales(tables: RetailTables, lookups: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The enriched sales of current promotions, in the form to aggregate.
 
     Equal dimension rows are joined once and counted, and the measures ``sale_rows``, ``quantity``,
     ``revenue_cents`` and ``potential_cents`` are multiplied by those counts. Sums are the same as
     over ``enriched_sales``, but a member that is repeated a million times adds no rows.
+    A job that calls this repeatedly can pass stored ``counted_lookups``.
     """
-    lookups = {
-        key: rows.groupBy(*rows.columns).agg(F.count("*").alias(f"{key}_copies"))
-        for key, rows in _current_attributes(tables).items()
-    }
+    lookups = lookups or counted_lookups(tables)
     attached = _attach(promoted_sales(tables.retail_sales).drop("sale_id"), lookups, required="promo_id")
     weight = F.lit(1)
     for key in lookups:

@@ -15,20 +15,22 @@ _LAST_SECOND_OF_YEAR_9999 = 253_402_300_799
 def decode_sales(records: DataFrame) -> DataFrame:
     """Add ``product_name``, ``amount`` and ``event_time`` from each record's JSON payload.
 
-    A field that is missing or of the wrong type is null, and in a malformed payload all three are.
+    A field that is missing or does not fit its type is null, and in a malformed payload all three are.
     """
-    # The parser stops after the first value. Inside brackets it also notices anything that follows it.
-    enclosed = F.concat(F.lit("["), _text(F.col("payload")), F.lit("]"))
+    # The parser ignores whatever follows the first value. So the payload goes into an array, before a marker
+    # that it cannot imitate, and is well-formed only if the parser finds that marker next.
+    marker = F.xxhash64("payload")
+    enclosed = F.concat(F.lit("["), _text(F.col("payload")), F.lit(',{"timestamp":'), marker, F.lit("}]"))
     parsed = records.withColumn("_values", F.from_json(enclosed, f"array<struct<{SALE_PAYLOAD_SCHEMA}>>", _STRICT_JSON))
-    only_value = F.when(F.size("_values") == 1, F.col("_values"))
+    only_value = F.when(F.get("_values", 1)["timestamp"] == marker, F.slice("_values", 1, 1))
     # Filters on the fields cannot move below an explode, so each payload is parsed once.
     sales = parsed.select(*records.columns, F.explode_outer(only_value).alias("_sale"))
 
-    product, epoch = F.col("_sale.product"), F.col("_sale.timestamp")
+    product, amount, epoch = F.col("_sale.product"), F.col("_sale.amount"), F.col("_sale.timestamp")
     return sales.select(
         *records.columns,
         F.when(F.schema_of_variant(product) == "STRING", product.cast("string")).alias("product_name"),
-        "_sale.amount",
+        F.when(F.abs(amount) < float("inf"), amount).alias("amount"),
         F.when(epoch.between(0, _LAST_SECOND_OF_YEAR_9999), F.timestamp_seconds(epoch)).alias("event_time"),
     )
 

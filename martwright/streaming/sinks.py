@@ -68,8 +68,8 @@ def start_applying(
     return start(rows.writeStream.foreachBatch(publish), checkpoint_of(store, job), every)
 
 
-def upsert_totals(draft: Draft, table: str, increments: DataFrame, keys: Sequence[str], part: Column) -> None:
-    """Add a batch's sums to stored running totals.
+def upsert_totals(draft: Draft, table: str, increments: DataFrame, keys: Sequence[str], part: Column) -> DataFrame:
+    """Add a batch's sums to stored running totals, and return the parts that were rewritten.
 
     ``part`` is computed from the keys and has few values. Only the parts with increments are read and
     rewritten. The table takes the place of streaming state, so rows can be arbitrarily late without
@@ -78,6 +78,7 @@ def upsert_totals(draft: Draft, table: str, increments: DataFrame, keys: Sequenc
     stored = draft.replace(f"{table}_increments", increments)
     touched = [name for (name,) in stored.select(part.cast("string")).distinct().collect()]
     draft.replace_parts(table, add_totals(draft.read(table, touched), stored, keys), part)
+    return draft.read(table, touched)
 
 
 def checkpoint_of(store: TableStore, job: str) -> str:

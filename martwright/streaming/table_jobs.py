@@ -12,14 +12,15 @@ from pyspark.sql.types import StructType
 
 from martwright.functions.times import year_month
 from martwright.operators.frames import literal_table
-from martwright.operators.updates import add_totals
+from martwright.operators.layout import keyed_piece
 from martwright.plans.history import control, loader
 from martwright.plans.history.source import Source, each_snapshot
 from martwright.plans.lab import report, rules
 from martwright.plans.lab.jobs import RESULTS_SHEET
 from martwright.plans.retail import measures
-from martwright.plans.retail.sales import weighted_sales
+from martwright.plans.retail.sales import counted_lookups, weighted_sales
 from martwright.plans.retail.tables import RetailTables
+from martwright.scratch import materialize
 from martwright.sources.releases import Draft, TableStore
 from martwright.streaming import sinks
 
@@ -53,12 +54,13 @@ def start_promo_revenue(
 ) -> StreamingQuery:
     """Keep ``PROMO_DAILY_SALES`` at each promotion's quantity and revenue per day, however late a sale arrives.
 
-    Sales are priced by the dimensions in ``tables``; its own fact table is not read.
+    Sales are priced by the dimensions in ``tables`` as they are at the start; its own fact table is not read.
     """
+    lookups = {key: materialize(rows, "lookup") for key, rows in counted_lookups(tables).items()}
     month = F.coalesce(year_month(F.col("sale_date")).cast("string"), F.lit("undated"))
 
     def daily_sales(batch: DataFrame) -> DataFrame:
-        return measures.daily_sales(weighted_sales(replace(tables, retail_sales=batch)))
+        return measures.daily_sales(weighted_sales(replace(tables, retail_sales=batch), lookups))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         sinks.upsert_totals(draft, PROMO_DAILY_SALES, daily_sales(batch), ["promo_id", "sale_date"], month)
@@ -69,19 +71,28 @@ def start_promo_revenue(
 
 
 def start_abnormal_patients(
-    results: DataFrame, people: DataFrame, tests: DataFrame, store: TableStore, every: str | None = None
+    results: DataFrame,
+    people: DataFrame,
+    tests: DataFrame,
+    store: TableStore,
+    every: str | None = None,
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Keep ``ABNORMAL_PATIENTS`` at the patients with two or more abnormal results, however far apart those arrive.
 
-    ``ABNORMAL_COUNTS`` also remembers the patients who have only one so far. A batch's patients
-    are scattered over both tables, so each is rewritten whole.
+    ``ABNORMAL_COUNTS`` also remembers the patients who have only one so far. Both tables are divided by
+    patient into the ``buckets`` of the first start, and a batch rewrites only those of its own patients.
+    People and tests count as they are at the start.
     """
     spellings = rules.spelling_table(store.spark)
+    registered, tests = materialize(report.registrations(people), "registrations"), materialize(tests, "tests")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        arrived = report.abnormal_counts(rules.classify_results(batch, tests, spellings), people)
-        counts = draft.replace(ABNORMAL_COUNTS, add_totals(draft.read(ABNORMAL_COUNTS), arrived, ["patient_id"]))
-        draft.replace(ABNORMAL_PATIENTS, counts.where(F.col("abnormal_count") >= report.MIN_ABNORMAL_RESULTS))
+        bucket = keyed_piece(draft.properties.setdefault("patient_buckets", buckets), "patient_id")
+        arrived = report.abnormal_counts(rules.classify_results(batch, tests, spellings), registered)
+        counts = sinks.upsert_totals(draft, ABNORMAL_COUNTS, arrived, ["patient_id"], bucket)
+        concerned = counts.where(F.col("abnormal_count") >= report.MIN_ABNORMAL_RESULTS)
+        draft.replace_parts(ABNORMAL_PATIENTS, concerned, bucket)
 
     for table in (ABNORMAL_COUNTS, ABNORMAL_PATIENTS):
         store.declare(table, StructType.fromDDL("patient_id bigint, abnormal_count bigint"))

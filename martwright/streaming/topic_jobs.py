@@ -67,7 +67,8 @@ def start_revenue_upsert(
     records: DataFrame, store: TableStore, window: str = windows.REVENUE_WINDOW, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``REVENUE_BY_PRODUCT`` current, rewriting only the hours in which a batch changes a window."""
-    hour = F.floor(F.unix_seconds("window_start") / 3600)
+    # Senders choose the event times, so hours a year apart share a part, which bounds the number of parts.
+    hour = F.pmod(F.floor(F.unix_seconds("window_start") / 3600), F.lit(366 * 24))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         keys = ["product_name", "window_start", "window_end"]

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from martwright.plans.history import loader
 from martwright.plans.history.queries import SOURCE, with_text_times
 from martwright.plans.history.sql import HISTORY_SQL
+from martwright.plans.lab import report
 from martwright.plans.lab.sql import FINAL_REPORT_SQL
 from martwright.plans.retail.sql import PROMO_DAILY_SALES_SQL
 from martwright.plans.retail.tables import RetailTables
@@ -78,7 +79,9 @@ def run_with_replay(start):
 
 def test_only_fields_of_the_right_type_are_decoded(table):
     malformed = [*BROKEN_PAYLOADS, b'{"amount": NaN, "product": "a"}', b'{"product": "a"}, {}']
+    malformed += [sale(12.5, 0) + b"] junk", sale(12.5, 0) + b',{"timestamp": 0}] junk', sale(12.5, 0) + b",null"]
     expected = dict.fromkeys(malformed, (None, None, None))
+    expected[b'{"product": "a", "amount": 1e999}'] = expected[b'{"product": "a", "amount": -1e999}'] = ("a", None, None)
     expected[b'{"product": 7, "amount": "1", "timestamp": 1.0}'] = (None, None, None)
     expected[b'{"timestamp": -1, "x": {"amount": 1}, "product": "a\\u0020b"}\n'] = ("a b", None, None)
     expected[b'{"amount": {"timestamp": 9}, "timestamp": 0}'] = (None, None, datetime(1970, 1, 1))
@@ -211,3 +214,18 @@ def test_streamed_abnormal_patients_equal_the_batch_report(spark, arrive, store,
     arrive("lab_results", is_first, lambda rows: table_jobs.start_abnormal_patients(rows, people, tests, store))
     expected = f"SELECT patient_id, count(*) AS abnormal_count FROM ({FINAL_REPORT_SQL}) GROUP BY patient_id"
     assert_matches_sql(store.read(table_jobs.ABNORMAL_PATIENTS), expected, awkward_dir)
+
+
+def test_a_batch_of_one_patient_rewrites_one_bucket_and_reduces_no_lookup(spark, table, inbox, store):
+    for patients in (range(50), [7]):
+        results = table([(patient, "A", "9", "a.xlsx", "hard") for patient in patients], SCHEMAS["lab_results"])
+        results.coalesce(1).write.mode("append").parquet(inbox)
+    people, tests = spark.range(50).toDF("person_id"), table([("A", "Test", "N", "1", "2")], SCHEMAS["lab_tests"])
+    with mock.patch.object(report, "registrations", wraps=report.registrations) as reduction:
+        results = stream_raw(spark, inbox, "lab_results", files_per_batch=1)
+        table_jobs.start_abnormal_patients(results, people, tests, store).awaitTermination()
+
+    release = store.current()
+    is_rewritten = [f"-{release.number:08d}-" in folder for folder in release.folders(table_jobs.ABNORMAL_COUNTS)]
+    assert sum(is_rewritten) == 1 and len(is_rewritten) > 10 and reduction.call_count == 1
+    assert rows_of(release.read(table_jobs.ABNORMAL_PATIENTS)) == [(7, 2)]
