@@ -1,13 +1,16 @@
 """The register of public facilities, delivered as tab-delimited text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from martwright.sources import catalog
-from martwright.sources.text_tables import TextTable
+from martwright.sources.text_tables import TextTable, decode_lines, text_table
 
 _WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+# The register's word for a closed facility.
+_CLOSED = "закрыт"
+_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]|24:00"
 
 # The fields of a line in their order, with the comment that the catalog shows for each.
 _COMMENTS = {
@@ -35,7 +38,7 @@ FACILITY_SCHEMA = StructType(
 
 def attach_facility_files(spark: SparkSession, folder: str, name: str) -> TextTable:
     """Declare the external table ``name`` over a folder of register files. Dropping it leaves the files."""
-    table = TextTable(spark, name)
+    table = text_table(spark, name)
     table.attach(FACILITY_SCHEMA, folder)
     return table
 
@@ -57,3 +60,27 @@ def line_faults(lines: DataFrame) -> DataFrame:
         F.count_if(fields > width).alias("long_lines"),
         F.count_if(~has_id).alias("lines_without_id"),
     )
+
+
+def weekly_coverage(lines: DataFrame) -> DataFrame:
+    """Per district and weekday, from 1 for Monday, its facilities, how many are open, and their minutes in all.
+
+    A facility is a distinct row with an id that is not marked as closed. It is open on a day whose field is
+    exactly ``HH:MM-HH:MM``; hours that end before they start run past midnight.
+    """
+    register = decode_lines(lines, "raw_line", FACILITY_SCHEMA)
+    active = register.where(F.col("id").isNotNull() & ~F.col("close_flag").eqNullSafe(_CLOSED)).distinct()
+    week = F.array(*(_open_minutes(F.col(f"hours_{day.lower()}")) for day in _WEEKDAYS))
+    days = active.select("adm_area", "district", F.posexplode(week).alias("day", "minutes"))
+    return days.groupBy("adm_area", "district", (F.col("day") + 1).alias("weekday")).agg(
+        F.count("*").alias("facility_count"),
+        F.count("minutes").alias("open_count"),
+        F.coalesce(F.sum("minutes"), F.lit(0)).alias("open_minutes"),
+    )
+
+
+def _open_minutes(hours: Column) -> Column:
+    from_hour, from_minute, to_hour, to_minute = (hours.substr(at, 2).try_cast("int") for at in (1, 4, 7, 10))
+    opens, closes = from_hour * 60 + from_minute, to_hour * 60 + to_minute
+    overnight = F.when(closes < opens, 24 * 60).otherwise(0)
+    return F.when(hours.rlike(rf"\A(?:{_TIME})-(?:{_TIME})\z"), closes - opens + overnight)

@@ -19,6 +19,11 @@ def facility_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return facilities.line_faults(read_raw(spark, data_dir, "facility_lines"))
 
 
+def facility_weekly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many facilities are open in each district on each weekday, and for how long."""
+    return facilities.weekly_coverage(read_raw(spark, data_dir, "facility_lines"))
+
+
 def table_replica_append(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Rows and quantity per store in a sales table that each run rebuilds, and in its replica that each adds to."""
     database = scratch_database(spark, "replicas")

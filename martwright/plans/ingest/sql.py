@@ -30,3 +30,20 @@ SELECT file_name, count(*) AS line_count,
        count(*) - count(try_cast(regexp_extract(fields[1], '^[+-]?[0-9]+$') AS BIGINT)) AS lines_without_id
 FROM (SELECT file_name, string_split(raw_line, chr(9)) AS fields FROM facility_lines) GROUP BY file_name
 """
+
+WEEKLY_COVERAGE_SQL = r"""
+WITH register AS (
+    SELECT DISTINCT try_cast(regexp_extract(fields[1], '^[+-]?[0-9]+$') AS BIGINT) AS id,
+           [nullif(fields[position], '\N') FOR position IN range(2, 19)] AS texts
+    FROM (SELECT string_split(raw_line, chr(9)) AS fields FROM facility_lines)
+), days AS (
+    SELECT texts[2] AS adm_area, texts[3] AS district, CAST(weekday AS INT) AS weekday,
+           if(regexp_full_match(texts[7 + weekday] || '-', '((([01]\d|2[0-3]):[0-5]\d|24:00)-){2}'),
+              texts[7 + weekday], NULL) AS hours,
+           (hours[7:8]::INT - hours[1:2]::INT) * 60 + hours[10:11]::INT - hours[4:5]::INT AS minutes
+    FROM register, range(1, 8) AS week(weekday) WHERE id IS NOT NULL AND texts[6] IS DISTINCT FROM 'закрыт'
+)
+SELECT adm_area, district, weekday, count(*) AS facility_count, count(minutes) AS open_count,
+       CAST(coalesce(sum(minutes + if(minutes < 0, 1440, 0)), 0) AS BIGINT) AS open_minutes
+FROM days GROUP BY ALL
+"""

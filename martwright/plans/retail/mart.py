@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.operators.constraints import repeated_keys, require
+from martwright.operators.constraints import ConstraintError, repeated_keys, require
 from martwright.operators.numbering import number_rows
 from martwright.plans.retail import measures
 from martwright.plans.retail.sales import promoted_sales, weighted_sales
 from martwright.plans.retail.tables import RetailTables
 from martwright.scratch import materialize
 from martwright.session import run_together
-from martwright.sources import catalog
+from martwright.sources.dated_tables import DatedTable
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +32,6 @@ MART_SCHEMA = """
     calculation_date date, etl_version int
 """
 GRAIN = ("promo_id", *measures.CELL)
-_MUST_BE_FILLED = ("promo_id", "calculation_date", "etl_version")
 _ID_ORDER = (*GRAIN, "promo_name", "discount_percent", "start_date", "end_date")
 _IDS_PER_DATE = 10**10
 
@@ -49,24 +48,29 @@ def load_mart(tables: RetailTables, table: str, calculation_date: date, etl_vers
 
     ``analysis_id`` is the date as ``YYYYMMDD`` followed by the row's number, so it is unique across
     snapshots without consulting them. A promotion with several current rows repeats its grid; the
-    repeated grain values are listed under the same date in ``<table>_repeated_grain``.
+    repeated grain values are listed under the same date in ``<table>_repeated_grain``. Group ratios too
+    large for their type are null, and are listed in ``<table>_overflowed_ratios``.
     """
+    for name, value in {"calculation_date": calculation_date, "etl_version": etl_version}.items():
+        if value is None:
+            raise ConstraintError(f"All rows would break {name}_filled")
     first_id = int(calculation_date.strftime("%Y%m%d")) * _IDS_PER_DATE + 1
     rows = number_rows(mart_rows(tables), [F.asc_nulls_last(name) for name in _ID_ORDER], "analysis_id", first_id)
-    require(
-        _stamped(rows, calculation_date, etl_version),
-        {f"{name}_filled": F.col(name).isNotNull() for name in _MUST_BE_FILLED},
-    )
+    require(rows, {"promo_id_filled": F.col("promo_id").isNotNull()})
+
+    def report(suffix: str, findings: DataFrame) -> None:
+        if not load_snapshot(findings, f"{table}_{suffix}", calculation_date, etl_version).isEmpty():
+            logger.warning("The mart of %s needs a look; see %s_%s", calculation_date, table, suffix)
 
-    schema, report_table = StructType.fromDDL(MART_SCHEMA), f"{table}_repeated_grain"
-    stored, repeated = run_together(
+    schema = StructType.fromDDL(MART_SCHEMA)
+    overflowed = measures.overflowed_ratios(rows).select("analysis_id", "group_sales_quantity", "total_sales_quantity")
+    stored, *_ = run_together(
         rows.sparkSession,
         lambda: load_snapshot(rows, table, calculation_date, etl_version, schema),
-        lambda: load_snapshot(repeated_keys(rows, GRAIN), report_table, calculation_date, etl_version),
+        lambda: report("repeated_grain", repeated_keys(rows, GRAIN)),
+        lambda: report("overflowed_ratios", overflowed),
     )
     logger.info("Loaded %s into %s", calculation_date, table)
-    if not repeated.isEmpty():
-        logger.warning("The mart of %s repeats its grain; see %s", calculation_date, report_table)
     return stored.select(*schema.names)
 
 
@@ -79,8 +83,8 @@ def load_snapshot(
     """
     spark = rows.sparkSession
     stamped = _stamped(rows, calculation_date, etl_version)
-    catalog.create_table(spark, table, schema or stamped.schema.toNullable(), ["calculation_date"])
-    catalog.replace_partition(stamped, table, "calculation_date", calculation_date)
+    dated = DatedTable(spark, table, schema or stamped.schema.toNullable(), "calculation_date")
+    dated.replace_day(calculation_date, stamped)
     return spark.table(table).where(F.col("calculation_date") == calculation_date).select(*stamped.columns)
 
 

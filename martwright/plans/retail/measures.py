@@ -122,17 +122,29 @@ def grid(cells: DataFrame, tables: RetailTables) -> DataFrame:
     attributes, not on the number of sales. A promotion that never sold has one row of nulls.
 
     The group measures do not add up: each is the figure of the row's whole category or, where that is
-    null, of its region and then of its loyalty level.
+    null, of its region and then of its loyalty level. The ratio always belongs to the quantity beside it.
     """
     rows = current(tables.promotions).select("promo_id").distinct()
     for by in CELL:
         figures = breakdown(cells, by).select("promo_id", by, F.struct(*GROUP_MEASURES).alias(f"of_{by}"))
         rows = rows.join(figures, "promo_id", "left")
-    fallbacks = [F.coalesce(*(f"of_{by}.{measure}" for by in CELL)).alias(measure) for measure in GROUP_MEASURES]
+    groups = [F.col(f"of_{by}") for by in CELL]
+    counted = F.coalesce(*(F.when(group["group_sales_quantity"].isNotNull(), group) for group in groups))
+    fallbacks = [
+        counted["group_sales_quantity"].alias("group_sales_quantity"),
+        F.coalesce(*(group["group_revenue"] for group in groups)).alias("group_revenue"),
+        counted["group_sales_ratio"].alias("group_sales_ratio"),
+    ]
     named = rows.join(category_hierarchy(tables.product_groups), "category_id", "left")
     return named.select("promo_id", *GRID_COLUMNS, *fallbacks)
 
 
+def overflowed_ratios(mart: DataFrame) -> DataFrame:
+    """The mart rows whose group ratio is null only because returns nearly cancel the promotion's quantity."""
+    has_ratio = F.col("group_sales_quantity").isNotNull() & (F.col("total_sales_quantity") != 0)
+    return mart.where(has_ratio & F.col("group_sales_ratio").isNull())
+
+
 def _totals() -> list[Column]:
     return [F.col("quantity").alias("total_sales_quantity"), from_cents(F.col("revenue_cents")).alias("total_revenue")]
 

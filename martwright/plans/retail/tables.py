@@ -1,6 +1,8 @@
 """The raw tables that the retail jobs start from."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,4 +23,9 @@ class RetailTables:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "RetailTables":
         """The tables of these names in a folder of raw tables."""
-        return cls(*(read_raw(spark, folder, table.name) for table in fields(cls)))
+        return cls.from_reader(partial(read_raw, spark, folder))
+
+    @classmethod
+    def from_reader(cls, read: Callable[[str], DataFrame]) -> "RetailTables":
+        """The tables as a function gives them by name, for example from the catalog."""
+        return cls(*(read(table.name) for table in fields(cls)))

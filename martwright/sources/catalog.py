@@ -1,7 +1,6 @@
 """Parquet tables in the session's catalog. They work with or without a Hive metastore."""
 
 from collections.abc import Iterable, Sequence
-from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +30,33 @@ def scratch_database(spark: SparkSession, label: str) -> str:
     return name
 
 
-def create_table(spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-    """Declare a managed Parquet table, with the schema's column comments, unless it exists."""
+def ensure_database(spark: SparkSession, name: str) -> str:
+    """Create a database unless it exists, and return the folder of its managed tables."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)}")
+    return spark.catalog.getDatabase(sql_name(name)).locationUri
+
+
+def create_table(
+    spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str] = (), location: str | None = None
+) -> None:
+    """Declare a Parquet table with the schema's column comments, unless it exists. With a location it is external."""
     partitioning = f"PARTITIONED BY ({', '.join(map(sql_name, partition_by))})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {sql_name(name)} ({schema.toDDL()}) USING PARQUET {partitioning}")
+    placement = f"LOCATION {sql_text(files.full_path(spark, location))}" if location else ""
+    table = f"{sql_name(name)} ({schema.toDDL()})"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING PARQUET {partitioning} {placement}")
+
+
+def point_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
+    """Make an external table show the files at a location. If its schema stays, that takes one catalog call."""
+    table = sql_name(name)
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"The name {name} is taken by a managed table or a view")
+        if spark.table(table).schema.simpleString() == schema.simpleString():
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(files.full_path(spark, location))}")
+            return
+        drop_table(spark, name)
+    create_table(spark, name, schema.toNullable(), location=location)
 
 
 def create_preview(spark: SparkSession, view: str, table: str, rows: int = 10) -> None:
@@ -60,33 +82,27 @@ def append_values(spark: SparkSession, name: str, values: Iterable[Sequence]) ->
 def replace_table(rows: DataFrame, name: str) -> None:
     """Make ``rows`` the contents and schema of a managed table.
 
-    The old table is dropped only when the new one is complete, so a failed write leaves it readable.
+    The rows are written to ``<name>__next``, and the old table is dropped only when that is complete. If a
+    run stops right then, the next one first gives the complete table its name.
     """
     spark = rows.sparkSession
-    successor = f"{name}_{uuid4().hex[:12]}"
-    rows.write.format("parquet").saveAsTable(sql_name(successor))
+    table, successor = sql_name(name), sql_name(f"{name}__next")
+    rename = f"ALTER TABLE {successor} RENAME TO {table}"
+    if not spark.catalog.tableExists(table):
+        if files.exists(spark, folder := table_location(spark, name)):
+            raise FileExistsError(f"{folder} holds a table that this catalog has forgotten; use a metastore")
+        if spark.catalog.tableExists(successor):
+            spark.sql(rename)
+    rows.write.saveAsTable(successor, format="parquet", mode="overwrite")
     drop_table(spark, name)
-    spark.sql(f"ALTER TABLE {sql_name(successor)} RENAME TO {sql_name(name)}")
-
-
-def replace_partition(rows: DataFrame, name: str, column: str, day: date) -> None:
-    """Make ``rows``, even if there are none, the contents of one date partition of a table.
-
-    The rows go into a new folder, and one catalog call then points the partition at it. Readers see
-    the old rows or the new ones, and the files of a run that stopped are never picked up.
-    """
-    spark = rows.sparkSession
-    table = sql_name(name)
-    folder = f"{table_location(spark, name)}/{day.isoformat()}-{uuid4().hex[:12]}"
-    rows.to(spark.table(table).drop(column).schema).write.parquet(folder)
-
-    partition = f"PARTITION ({sql_name(column)} = '{day.isoformat()}')"
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION {sql_text(folder)}")
-    spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {sql_text(folder)}")
+    spark.sql(rename)
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """The folder that holds a table's files."""
+    """The folder that holds a table's files, or would if it were created as a managed table."""
+    if not spark.catalog.tableExists(sql_name(name)):
+        database, _, table = name.rpartition(".")
+        return f"{ensure_database(spark, database or spark.catalog.currentDatabase())}/{table.lower()}"
     details = spark.sql(f"DESCRIBE TABLE EXTENDED {sql_name(name)} AS JSON")
     return details.select(F.get_json_object("json_metadata", "$.location")).first()[0]
 

@@ -1,6 +1,11 @@
 """The raw tables of the warehouse, each stored as ``<folder>/<name>.parquet``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from martwright.sources import catalog
 
 _VERSIONED = "effective_from string, effective_to string, is_current int, version_number int"
 
@@ -40,6 +45,15 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def register_raw(spark: SparkSession, folder: str, database: str, names: Iterable[str]) -> dict[str, str]:
+    """Declare raw tables as external tables of a database, and return the catalog name of each."""
+    catalog.ensure_database(spark, database)
+    registered = {name: f"{database}.{name}" for name in names}
+    for name, table in registered.items():
+        catalog.point_table(spark, table, StructType.fromDDL(SCHEMAS[name]), f"{folder}/{name}.parquet")
+    return registered
+
+
 def stream_raw(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a raw table as a stream, from the Parquet files that arrive in or below ``inbox``."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)

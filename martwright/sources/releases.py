@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martwright.operators.frames import literal_table
-from martwright.sources import files
+from martwright.sources import catalog, files
 
 _LABEL = "table_part"
 
@@ -54,6 +54,16 @@ class Release:
         schema = StructType.fromJson(self.schemas[table])
         return self.spark.read.schema(schema).parquet(*folders) if folders else literal_table(self.spark, [], schema)
 
+    def expose(self, table: str, name: str, columns: Collection[str] | None = None) -> None:
+        """Let SQL users select a table, or some of its columns, as the catalog table ``name``. Nothing is copied."""
+        stored = StructType.fromJson(self.schemas[table])
+        schema = StructType([stored[column] for column in columns or stored.names])
+        paths = self.parts[table].values()
+        location = f"{self.root}/{{{','.join(paths)}}}" if paths else f"{self.root}/empty"
+        if not paths and not files.exists(self.spark, location):
+            files.create_folder(self.spark, location)
+        catalog.point_table(self.spark, name, schema, location)
+
 
 class Draft(Release):
     """The next release while it is being written. It starts with the tables of the current one."""
@@ -82,14 +92,17 @@ class Draft(Release):
         self.append(table, rows)
         return self.read(table)
 
-    def replace_parts(self, table: str, rows: DataFrame, part: Column) -> None:
-        """Divide ``rows`` by the value of ``part``, and replace just the parts that get any."""
-        self.declare(table, rows.schema)
-        self.parts[table].update(self._write_divided(table, rows, part))
+    def replace_parts(self, table: str, rows: DataFrame, part: Column, omit: Collection[str] = ()) -> None:
+        """Divide ``rows`` by the value of ``part``, and replace just the parts that get any.
+
+        ``omit`` names columns that only ``part`` needs, and that are not stored.
+        """
+        self.declare(table, rows.drop(*omit).schema)
+        self.parts[table].update(self._write_divided(table, rows.withColumn(_LABEL, part).drop(*omit)))
 
     def distribute(self, rows: DataFrame, table: Column) -> None:
         """In a single write, append each row to the declared table that it names. Each reads only its own columns."""
-        for name, path in self._write_divided("shared", rows, table).items():
+        for name, path in self._write_divided("shared", rows.withColumn(_LABEL, table)).items():
             self.parts[name][path] = path
 
     def replace_folder(self, name: str) -> str:
@@ -97,9 +110,9 @@ class Draft(Release):
         self.parts[name] = {name: self._new_path(name)}
         return self.folders(name)[0]
 
-    def _write_divided(self, name: str, rows: DataFrame, label: Column) -> dict[str, str]:
+    def _write_divided(self, name: str, labelled: DataFrame) -> dict[str, str]:
         path = self._new_path(name)
-        rows.withColumn(_LABEL, label).write.partitionBy(_LABEL).parquet(f"{self.root}/{path}")
+        labelled.write.partitionBy(_LABEL).parquet(f"{self.root}/{path}")
         return {unquote(part.rpartition("=")[2]): part for part in _part_paths(self.spark, self.root, path)}
 
     def _new_path(self, name: str) -> str:

@@ -1,12 +1,13 @@
 r"""Catalog tables over tab-delimited text in Hive's format: no header, no quoting, ``\N`` for null.
 
-Spark's CSV reader skips blank lines and cannot tell an empty field from a null one. So the files are
-declared as a table of lines, ``<name>_lines``, and ``<name>`` is the typed, commented view of it.
-Both are ordinary catalog objects that need no Hive metastore, and large files are read in parallel.
+A session with Hive support gets a ``HiveTextTable``, whose types, comments and delimiter are the table's own.
+Without it, Spark has only its CSV reader, which skips blank lines and cannot tell an empty field from a
+null one. There the files are a table of lines, ``<name>_lines``, and ``<name>`` is a typed view of that.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ _NULL = r"\N"
 
 @dataclass(frozen=True)
 class TextTable:
-    """A tab-delimited table that is queried by ``name``."""
+    """A tab-delimited table that is queried by ``name``, and needs no Hive support."""
 
     spark: SparkSession
     name: str
@@ -76,14 +77,50 @@ class TextTable:
     def _declare(self, schema: StructType, placement: str) -> None:
         lines = sql_name(self.lines)
         columns = ", ".join(_declaration(field) for field in schema)
-        fields = ", ".join(_decoded(position, field) for position, field in enumerate(schema))
-        self.spark.sql(rf"CREATE TABLE {lines} (value STRING) USING TEXT OPTIONS (lineSep '\n') {placement}")
+        fields = ", ".join(starmap(_decoded, enumerate(schema)))
+        options = r"lineSep '\n', recursiveFileLookup 'true'"
+        self.spark.sql(f"CREATE TABLE {lines} (value STRING) USING TEXT OPTIONS ({options}) {placement}")
         self.spark.sql(
             f"CREATE VIEW {sql_name(self.name)} ({columns}) AS SELECT {fields} "
             rf"FROM (SELECT split(value, '\t') AS line_fields FROM {lines})"
         )
 
 
+class HiveTextTable(TextTable):
+    """A ``ROW FORMAT DELIMITED`` table, which also takes ``INSERT INTO``. Hive reads and writes its fields."""
+
+    @property
+    def lines(self) -> str:
+        return self.name
+
+    def append(self, rows: DataFrame) -> None:
+        texts = {field.name: _encoded(field) for field in self.read().schema if isinstance(field.dataType, StringType)}
+        catalog.append_rows(rows.withColumns(texts), self.name)
+
+    def definition(self) -> str:
+        return self.spark.sql(f"SHOW CREATE TABLE {sql_name(self.name)} AS SERDE").first()[0]
+
+    def drop(self) -> None:
+        catalog.drop_table(self.spark, self.name)
+
+    def _declare(self, schema: StructType, placement: str) -> None:
+        self.spark.sql(
+            f"CREATE {'EXTERNAL ' if placement else ''}TABLE {sql_name(self.name)} ({schema.toDDL()}) "
+            rf"ROW FORMAT DELIMITED FIELDS TERMINATED BY '\t' STORED AS TEXTFILE {placement}"
+        )
+
+
+def text_table(spark: SparkSession, name: str) -> TextTable:
+    """The table of this name, in the form that the session's catalog supports."""
+    has_hive = spark.conf.get("spark.sql.catalogImplementation") == "hive"
+    return (HiveTextTable if has_hive else TextTable)(spark, name)
+
+
+def decode_lines(rows: DataFrame, line: str, schema: StructType) -> DataFrame:
+    """The typed rows that a ``TextTable`` would give for the lines in a column."""
+    return rows.select(F.split(line, "\t").alias("line_fields")).selectExpr(*starmap(_decoded, enumerate(schema)))
+
+
 def _declaration(field: StructField) -> str:
     comment = field.metadata.get("comment")
     return sql_name(field.name) + (f" COMMENT {sql_text(comment)}" if comment else "")

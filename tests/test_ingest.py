@@ -1,7 +1,7 @@
 """Catalog tables, text tables and database tables: what is kept, replaced and removed."""
 
 import os
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from unittest import mock
 
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from martwright.plans.ingest import facilities, loads
 from martwright.sources import catalog, files
-from martwright.sources.text_tables import TextTable
+from martwright.sources.text_tables import TextTable, text_table
 from tests.support import rows_of
 
 
@@ -103,6 +103,57 @@ def test_a_failed_replacement_leaves_the_old_table(spark, namespace):
     assert spark.table(name).count() == 2
 
 
+def test_a_stop_between_dropping_and_renaming_is_recovered(spark, namespace):
+    name, drop = f"{namespace}.rows", catalog.drop_table
+
+    def drop_and_stop(*arguments):
+        drop(*arguments)
+        raise OSError("stopped")
+
+    catalog.replace_table(spark.range(2), name)
+    with mock.patch.object(catalog, "drop_table", drop_and_stop), pytest.raises(OSError, match="stopped"):
+        catalog.replace_table(spark.range(3), name)
+    with pytest.raises(Exception, match="stopped"):
+        catalog.replace_table(spark.range(5).where(F.assert_true(F.col("id") < 4, "stopped").isNull()), name)
+    assert spark.table(name).count() == 3
+    catalog.replace_table(spark.range(4), name)
+    assert [table.name for table in spark.catalog.listTables(namespace)] == ["rows"] and spark.table(name).count() == 4
+
+
+def test_csv_deliveries_get_the_types_that_fit_them_all(spark, namespace, tmp_path):
+    contents = {"a": "code,size,day\n007,1,2024-01-02\n", "b": "size;day;code\n1.5;;x\n"}
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    deliveries = {"1": (str(tmp_path / "a"), ","), "2": (str(tmp_path / "b"), ";")}
+    loaded = loads.load_csv_deliveries(spark, f"{namespace}.rows", deliveries)
+    assert rows_of(loaded) == [("1", "007", 1.0, date(2024, 1, 2)), ("2", "x", 1.5, None)]
+
+
+def test_weekly_coverage_of_a_worked_example(table):
+    week = ["09:00-18:30", "22:00-02:00", "00:00-24:00", "10:00-10:00", "9:00-18:00", "23:00-24:01"]
+    rows = [("1", "\\N", week), ("+1", "\\N", week), ("1", "", week[:1]), ("2", "закрыт", week), ("x", "", week)]
+    lines = ["\t".join([key, "Pool", "North", "\\N", "", "", flag, "", *hours]) for key, flag, hours in rows]
+    coverage = facilities.weekly_coverage(table(zip(lines), "raw_line string"))
+    opening = [(2, 1140), (1, 240), (1, 1440), (1, 0), (0, 0), (0, 0), (0, 0)]
+    assert rows_of(coverage) == [("North", None, day, 2, *counts) for day, counts in enumerate(opening, start=1)]
+
+
+def test_with_hive_support_the_table_itself_has_types_comments_and_delimiter(spark, tmp_path):
+    hive = mock.Mock(_jvm=spark._jvm, _jsc=spark._jsc, conf={"spark.sql.catalogImplementation": "hive"})
+    hive.catalog.tableExists.return_value = False
+    prices, schema = text_table(hive, "shop.prices"), StructType.fromDDL("price decimal(18,5) COMMENT 'Net'")
+    prices.create(schema)
+    prices.attach(schema, str(tmp_path))
+
+    managed, external = (call.args[0] for call in hive.sql.call_args_list)
+    delimited = r"ROW FORMAT DELIMITED FIELDS TERMINATED BY '\t'"
+    declaration = f"TABLE `shop`.`prices` (price DECIMAL(18,5) COMMENT 'Net') {delimited}"
+    assert managed.strip() == f"CREATE {declaration} STORED AS TEXTFILE"
+    assert external == f"CREATE EXTERNAL {declaration} STORED AS TEXTFILE LOCATION 'file:{tmp_path}'"
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    assert {parser.parsePlan(statement).nodeName() for statement in (managed, external)} == {"CreateTable"}
+
+
 def test_a_snapshot_has_every_database_row_once_with_its_reported_types(table, database, namespace):
     clients = [(None, 1, "no key"), (1, None, ""), (1, 2, " a "), (10**12, 3, None)]
     rows = table(clients, "id bigint, level smallint, note string")
