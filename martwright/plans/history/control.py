@@ -7,6 +7,7 @@ the same instant as the data they describe.
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from martwright.operators.frames import literal_table
 from martwright.plans.history.source import INITIAL_MARK, Source
+from martwright.sources import catalog
 from martwright.sources.releases import Draft, Release
 
 _CONTROL, _RUN_LOG = "control", "run_log"
@@ -49,9 +51,25 @@ def mark_of(release: Release, source: Source) -> datetime:
     return datetime.fromisoformat(release.properties[_CONTROL][source.name])
 
 
+def find_mark(release: Release, name: str) -> datetime | None:
+    """The mark of a source table, if it has one yet."""
+    mark = release.properties.get(_CONTROL, {}).get(name)
+    return None if mark is None else datetime.fromisoformat(mark)
+
+
+def move_mark(draft: Draft, name: str, mark: datetime) -> None:
+    """Set the mark of one source table. The others keep theirs."""
+    draft.properties.setdefault(_CONTROL, {})[name] = str(mark)
+
+
+def loaded_runs(release: Release, source: Source) -> list[datetime]:
+    """The times of the runs that have been loaded from a source."""
+    return [datetime.fromisoformat(entry["run_ts"]) for entry in release.properties[_RUN_LOG][source.name]]
+
+
 def is_finished(release: Release, source: Source, run_ts: datetime) -> bool:
     """Whether a run has been loaded. One that was passed over is refused, as it would undo later deletions."""
-    loaded = [datetime.fromisoformat(entry["run_ts"]) for entry in release.properties[_RUN_LOG][source.name]]
+    loaded = loaded_runs(release, source)
     if run_ts not in loaded and run_ts < max(loaded, default=run_ts):
         raise ValueError(f"The run of {run_ts} comes too late: '{source.name}' is loaded up to {max(loaded)}")
     return run_ts in loaded
@@ -66,7 +84,7 @@ def rows_seen(release: Release, source: Source, run_ts: datetime) -> int:
 def record_run(draft: Draft, source: Source, run: RunRecord) -> None:
     """Log a run and move its source's mark. Other sources keep theirs."""
     draft.properties[_RUN_LOG][source.name].append({name: str(value) for name, value in asdict(run).items()})
-    draft.properties[_CONTROL][source.name] = str(run.mark_after)
+    move_mark(draft, source.name, run.mark_after)
 
 
 def read_control(release: Release) -> DataFrame:
@@ -75,6 +93,14 @@ def read_control(release: Release) -> DataFrame:
     return _as_table(release, rows, _CONTROL_SCHEMA)
 
 
+def expose_control(release: Release, name: str, source_schema: str | None = None) -> None:
+    """Let SQL users select the marks of this release as the catalog table ``name``, with their sources' schema."""
+    marks = read_control(release).select(F.lit(source_schema).cast("string").alias("source_schema"), "*")
+    folder = f"{release.root}/control/{release.number:08d}-{uuid4().hex[:12]}"
+    marks.write.parquet(folder)
+    catalog.point_table(release.spark, name, marks.schema, folder)
+
+
 def read_run_log(release: Release) -> DataFrame:
     """One ``RunRecord`` per load, with its ``source_table``."""
     log = release.properties.get(_RUN_LOG, {})

@@ -79,10 +79,15 @@ def load_run(store: TableStore, source: Source, snapshot: DataFrame, run_ts: dat
 def load_runs(store: TableStore, source: Source, snapshots: DataFrame, revive: bool = False) -> None:
     """Load, in order, each of the kept snapshots that has not been loaded yet."""
     create_history(store, source, snapshots.schema)
-    for run_ts, snapshot in each_snapshot(snapshots):
+    for run_ts, snapshot in each_snapshot(not_loaded(store.current(), source, snapshots)):
         load_run(store, source, snapshot, run_ts, revive)
 
 
+def not_loaded(release: Release, source: Source, snapshots: DataFrame) -> DataFrame:
+    """The kept snapshots that the history does not have yet."""
+    return snapshots.where(~F.col("run_ts").isin([*map(wall_time, control.loaded_runs(release, source))]))
+
+
 def read_history(release: Release, source: Source) -> DataFrame:
     """Every version of every key."""
     return release.read(source.table(HISTORY))

@@ -18,9 +18,6 @@ from martwright.operators.frames import literal_table
 from martwright.scratch import materialize
 
 INITIAL_MARK = datetime(1900, 1, 1)
-# Spark skips no Parquet blocks by a zoneless time, so picking one snapshot scans them all. Beyond this
-# many, it is cheaper to sort them into folders first.
-_MOST_RESCANS = 10
 
 
 @dataclass(frozen=True)
@@ -51,9 +48,14 @@ class Source:
 
 
 def each_snapshot(snapshots: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
-    """The time and rows of each kept snapshot, oldest first."""
+    """The time and rows of each kept snapshot, oldest first.
+
+    Spark skips no Parquet blocks by a zoneless time, so picking one snapshot would scan them all. Several
+    are therefore sorted into a folder each, unless they come that way.
+    """
     run_times = sorted(run_ts for (run_ts,) in snapshots.select("run_ts").distinct().collect())
-    if len(run_times) > _MOST_RESCANS:
+    is_in_folders = any("/run_ts=" in path for path in snapshots.inputFiles())
+    if len(run_times) > 1 and not is_in_folders:
         snapshots = materialize(snapshots, "snapshots", partition_by=["run_ts"])
     for run_ts in run_times:
         yield run_ts, snapshots.where(F.col("run_ts") == wall_time(run_ts)).drop("run_ts")

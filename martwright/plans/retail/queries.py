@@ -6,8 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.frames import union_all
 from martwright.operators.layout import partition_sizes
-from martwright.plans.retail import analysis, dimensions, mart, measures, quality, sales, storage
+from martwright.plans.history import dated
+from martwright.plans.retail import analysis, dimensions, mart, measures, quality, rollup, sales, storage
 from martwright.plans.retail.tables import RetailTables
 from martwright.scratch import materialize, scratch_folder
 from martwright.sources.catalog import scratch_database
@@ -47,6 +49,33 @@ def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.category_hierarchy(read_raw(spark, data_dir, "product_groups"))
 
 
+def sales_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sales by department, category and brand with subtotals, and how much of each was promoted."""
+    return rollup.hierarchy_rollup(RetailTables.read(spark, data_dir))
+
+
+def dimension_history_load(spark: SparkSession, data_dir: str, first_load_before: date = date(2024, 1, 1)) -> DataFrame:
+    """The gapless history of every dimension, after loading the rows that start before a day and then the rest."""
+    store, histories = TableStore(spark, scratch_folder(spark, "dimension-histories")), []
+    for dimension in dimensions.DIMENSIONS:
+        rows = read_raw(spark, data_dir, dimension.table)
+        keys = [dimension.key] if dimension.label else [dimension.key, "kind"]
+        tracked = [name for name in rows.columns[: rows.columns.index("effective_from")] if name not in keys]
+        for before in (first_load_before, None):
+            dated.load_versions(store, dimension.table, rows, keys, tracked, before)
+        history = dated.read_versions(store.current(), dimension.table).select(
+            F.lit(dimension.table).alias("source_table"),
+            F.lit(None).cast("string").alias("kind") if dimension.label else "kind",
+            F.col(dimension.key).alias("member_id"),
+            "version_number",
+            F.col(dimension.name).alias("member_name"),
+            *(F.col(name).cast("string") for name in dimensions.OPEN_VALIDITY),
+            "is_current",
+        )
+        histories.append(history)
+    return union_all(histories)
+
+
 def promo_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales booked on a promotion, with their UTC day."""
     return sales.promoted_sales(read_raw(spark, data_dir, "retail_sales"))

@@ -103,7 +103,9 @@ _GRID_WITH_FIGURES = f"""
 SELECT promo_id, c.category_id, names.* EXCLUDE (category_id), r.region, l.loyalty_level,
        coalesce(c.group_sales_quantity, r.group_sales_quantity, l.group_sales_quantity) AS group_sales_quantity,
        coalesce(c.group_revenue, r.group_revenue, l.group_revenue) AS group_revenue,
-       coalesce(c.group_sales_ratio, r.group_sales_ratio, l.group_sales_ratio) AS group_sales_ratio
+       CASE WHEN c.group_sales_quantity IS NOT NULL THEN c.group_sales_ratio
+            WHEN r.group_sales_quantity IS NOT NULL THEN r.group_sales_ratio
+            ELSE l.group_sales_ratio END AS group_sales_ratio
 FROM (SELECT DISTINCT promo_id FROM promotions WHERE is_current = 1)
 LEFT JOIN ({PROMO_BY_CATEGORY_SQL}) c USING (promo_id)
 LEFT JOIN ({PROMO_BY_REGION_SQL}) r USING (promo_id)
@@ -285,3 +287,56 @@ SELECT {utc_day_sql("sale_epoch")} AS sale_date, count(*) AS sale_rows, count(pr
        CAST(sum(quantity) AS BIGINT) AS total_quantity
 FROM retail_sales WHERE sale_date BETWEEN DATE '2024-06-01' AND DATE '2024-08-31' GROUP BY sale_date
 """
+
+HIERARCHY_ROLLUP_SQL = f"""
+SELECT ['brand', 'category', 'department', 'total'][1 + bit_count(grouping(c.department_id, c.category_id, b.group_id))]
+           AS level,
+       c.department_id, c.category_id, b.group_id AS brand_id, count(*) AS sale_rows,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(price * quantity) AS DECIMAL(28, 2)) AS potential_revenue,
+       CAST(sum(quantity) FILTER (promo_id IS NOT NULL) AS BIGINT) AS promo_quantity,
+       CAST(sum(price * quantity) FILTER (promo_id IS NOT NULL) AS DECIMAL(28, 2)) AS promo_potential_revenue
+FROM retail_sales
+LEFT JOIN (FROM products WHERE is_current = 1) p USING (product_id)
+LEFT JOIN ({CATEGORY_HIERARCHY_SQL}) c ON c.category_id = p.category_id
+LEFT JOIN (SELECT DISTINCT group_id FROM product_groups WHERE kind = 'brand' AND is_current = 1) b
+    ON b.group_id = p.brand_id
+GROUP BY ROLLUP (c.department_id, c.category_id, b.group_id) HAVING count(*) > 0
+"""
+
+
+def _dimension_history_sql(table: str, key: str, tracked: str, kind: str = "NULL") -> str:
+    columns = tracked.split()
+    return f"""(
+    WITH dated AS (
+        SELECT *, {key} AS member_id, CAST({kind} AS VARCHAR) AS member_kind, row({", ".join(columns)}) AS state,
+               if(effective_from IS NULL, DATE '1900-01-01', {strict_date_sql("effective_from")}) AS starts,
+               coalesce({strict_date_sql("effective_to")}, DATE '9999-12-31') AS ends
+        FROM {table}
+    ), winners AS (
+        FROM dated WHERE starts IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY member_kind, member_id, starts
+            ORDER BY version_number DESC, ends DESC, {" DESC, ".join(columns)} DESC) = 1
+    ), opening AS (
+        SELECT *, arg_max(greatest(starts, ends), starts) OVER (PARTITION BY member_kind, member_id) AS last_end
+        FROM winners
+        QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY member_kind, member_id ORDER BY starts)
+    )
+    SELECT '{table}' AS source_table, member_kind AS kind, member_id,
+           CAST(row_number() OVER in_order AS INT) AS version_number, {columns[0]} AS member_name,
+           CAST(starts AS VARCHAR) AS effective_from,
+           CAST(coalesce(lead(starts) OVER in_order - 1, last_end) AS VARCHAR) AS effective_to,
+           CAST(lead(starts) OVER in_order IS NULL AND last_end = DATE '9999-12-31' AS INT) AS is_current
+    FROM opening WINDOW in_order AS (PARTITION BY member_kind, member_id ORDER BY starts)
+    )"""
+
+
+DIMENSION_HISTORIES_SQL = " UNION ALL ".join(
+    [
+        _dimension_history_sql("products", "product_id", "product_name category_id price brand_id"),
+        _dimension_history_sql("product_groups", "group_id", "group_name department_id", "kind"),
+        _dimension_history_sql("promotions", "promo_id", "promo_name discount_percent start_date end_date"),
+        _dimension_history_sql("stores", "store_id", "store_name city region"),
+        _dimension_history_sql("shoppers", "customer_id", "customer_name registration_date loyalty_level phone_number"),
+    ]
+)

@@ -2,15 +2,15 @@
 
 import random
 from collections import defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators import scd2
 from martwright.operators.constraints import ConstraintError
-from martwright.plans.history import control, loader, mirror, queries, staging
-from martwright.plans.history.source import INITIAL_MARK, Source, each_snapshot
+from martwright.plans.history import backfill, control, dated, loader, mirror, queries, reports, staging
+from martwright.plans.history.source import INITIAL_MARK, Source, each_snapshot, newest_snapshot
 from martwright.sources.raw import SCHEMAS, read_raw
 from tests import awkward
 from tests.support import (
@@ -167,13 +167,81 @@ def test_times_of_change_must_be_zoneless(store, table):
         loader.load_run(store, SOURCE, table([], "id int, val string, update_dt timestamp"), at(1, 12))
 
 
-def test_each_of_many_snapshots_is_read_from_its_own_folder(table):
-    times = [datetime(2024, 3, day, 2, 30, 0, 500) for day in range(1, 13)]
+@pytest.mark.parametrize("runs", [6, 12])
+def test_each_of_several_snapshots_is_read_from_its_own_folder(table, runs):
+    times = [datetime(2024, 3, day, 2, 30, 0, 500) for day in range(1, runs + 1)]
     found = list(each_snapshot(table([(time, time.day) for time in reversed(times)], "run_ts timestamp_ntz, id int")))
     assert [(time, rows_of(rows)) for time, rows in found] == [(time, [(time.day,)]) for time in times]
     assert "PartitionFilters: [isnotnull(run_ts" in physical_plan(found[0][1])
 
 
+def test_snapshots_that_come_in_folders_or_alone_are_not_copied(spark, table, tmp_path):
+    rows = table([(at(1, 2), 1), (at(2, 2), 2)], "run_ts timestamp_ntz, id int")
+    rows.write.partitionBy("run_ts").parquet(str(tmp_path / "both"))
+    rows.limit(1).write.parquet(str(tmp_path / "one"))
+    for name in ("both", "one"):
+        (_, first), *_ = each_snapshot(spark.read.schema(rows.schema).parquet(str(tmp_path / name)))
+        assert rows_of(first) == [(1,)] and all(str(tmp_path) in path for path in first.inputFiles())
+
+
+def test_differences_drift_and_rebuild_of_a_worked_example(table):
+    runs = {
+        at(2, 0): [(1, "a", at(1, 10)), (2, "b", at(1, 12)), (3, "c", at(1, 10))],
+        # Key 1 changes and key 4 appears with times before the mark. Key 2 is missing once.
+        at(3, 0): [(1, "late", at(1, 11)), (3, "c", at(2, 5)), (4, "d", at(1, 9))],
+        at(4, 0): [(1, "late", at(1, 11)), (2, "b", at(1, 12)), (4, "d", at(1, 9))],
+    }
+    snapshots = table([(*row, run_ts) for run_ts, rows in runs.items() for row in rows], SCHEMAS["source_snapshots"])
+    assert rows_of(backfill.snapshot_differences(snapshots, Source())) == [
+        (at(3, 0), 1, "update", "a", "late"),
+        (at(3, 0), 2, "delete", "b", None),
+        (at(3, 0), 4, "insert", None, "d"),
+        (at(4, 0), 2, "insert", None, "b"),
+        (at(4, 0), 3, "delete", "c", None),
+    ]
+    drift = reports.source_drift(backfill.replay_history(snapshots, Source()), newest_snapshot(snapshots), Source())
+    assert rows_of(drift) == [(1, "stale_value", "a"), (2, "still_deleted", "b"), (4, "never_loaded", None)]
+    assert rows_of(backfill.rebuild_history(snapshots, Source())) == [
+        (1, "a", at(1, 10), at(1, 11) - SECOND, "N"),
+        (1, "late", at(1, 11), scd2.OPEN_END, "N"),
+        (2, "b", at(1, 12), scd2.OPEN_END, "N"),
+        (3, "c", at(1, 10), at(4, 0) - SECOND, "N"),
+        (3, "c", at(4, 0), scd2.OPEN_END, "Y"),
+        (4, "d", at(1, 9), scd2.OPEN_END, "N"),
+    ]
+
+
+def test_dated_versions_are_merged_without_gaps_and_only_once(table, store):
+    delivered = [
+        (1, "a", None, "2020-01-01", 1),
+        (1, "beaten", "2023-5-1", None, 1),
+        (1, "b", "2023-05-01", "2023-06-01", 2),
+        (1, "b", "2024-02-01", None, 3),
+        (1, None, "2024-03-01", "2024-01-01", 4),
+        (2, "c", "2023-01-01", "open", 1),
+        (2, "d", "soon", None, 2),
+    ]
+    rows = table(delivered, "id int, val string, effective_from string, effective_to string, version_number int")
+
+    def load(name, before=None):
+        return dated.load_versions(store, name, rows, ["id"], ["val"], before)
+
+    assert load("other", date(2024, 1, 1)) and load("items", date(2024, 1, 1))
+    with stop_before_publishing():
+        load("items")
+    assert load("items") and not load("items") and not load("items", date(2024, 1, 1))
+
+    release = store.current()
+    assert rows_of(dated.read_versions(release, "items")) == [
+        (1, None, 3, date(2024, 3, 1), date(2024, 3, 1), 0),
+        (1, "a", 1, date(1900, 1, 1), date(2023, 4, 30), 0),
+        (1, "b", 2, date(2023, 5, 1), date(2024, 2, 29), 0),
+        (2, "c", 1, date(2023, 1, 1), date.max, 1),
+    ]
+    assert rows_of(dated.read_quarantine(release, "items")) == delivered[-1:]
+    assert rows_of(control.read_control(release)) == [("items", datetime(2024, 3, 1)), ("other", datetime(2023, 5, 1))]
+
+
 def test_revival_matches_the_model(spark, data_dirs):
     def check(data_dir):
         expected = modelled_history(rows_of(read_raw(spark, data_dir, "source_snapshots")), revive=True)

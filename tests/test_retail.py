@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from martwright.operators import joins
 from martwright.operators.constraints import ConstraintError
-from martwright.plans.retail import analysis, dimensions, mart, queries, storage
+from martwright.plans.retail import analysis, dimensions, mart, quality, queries, rollup, storage
 from martwright.plans.retail.sales import weighted_sales
 from martwright.plans.retail.sql import PROMO_TOTALS_SQL
 from martwright.plans.retail.tables import RetailTables
+from martwright.sources import catalog
 from martwright.sources.raw import SCHEMAS
 from tests.support import check_each, physical_plan, rows_of, run_sql, sample_tables, settings, stop_before_publishing
 
@@ -94,6 +95,60 @@ def test_a_reload_replaces_its_own_date_and_reports_a_repeated_grain(spark, exam
     assert rows_of(repeated) == [(TUESDAY, 2, 2)]
 
 
+def test_an_empty_catalog_over_the_same_folder_reloads_one_date_and_keeps_the_others(spark, namespace):
+    for day, rows in ((MONDAY, 9), (MONDAY, 2), (TUESDAY, 3)):
+        mart.load_snapshot(spark.range(rows), f"{namespace}.snapshots", day)
+    spark.sql(f"CREATE DATABASE {namespace}_anew LOCATION '{catalog.ensure_database(spark, namespace)}'")
+    mart.load_snapshot(spark.range(4), f"{namespace}_anew.snapshots", TUESDAY)
+    sizes = spark.table(f"{namespace}_anew.snapshots").groupBy("calculation_date").count()
+    assert rows_of(sizes) == [(MONDAY, 2), (TUESDAY, 4)]
+
+
+def test_an_overflowing_ratio_is_reported_and_not_replaced_by_the_regions(spark, table, example, namespace):
+    nearly_cancelled = table([(1, 1, 1, 1, NEW_YEAR, 500, 1), (2, 2, 1, 1, NEW_YEAR, -499, 1)], SCHEMAS["retail_sales"])
+    loaded = mart.load_mart(replace(example, retail_sales=nearly_cancelled), f"{namespace}.mart", MONDAY)
+    figures = loaded.where("promo_id = 1").select("group_sales_quantity", "group_sales_ratio")
+    assert rows_of(figures) == [(-499, None), (500, None)]
+    reported = spark.table(f"{namespace}.mart_overflowed_ratios").select("group_sales_quantity", "total_sales_quantity")
+    assert rows_of(reported) == [(-499, 1), (500, 1)]
+
+
+def test_rollup_of_the_worked_example(example):
+    assert as_text(rollup.hierarchy_rollup(example)) == [
+        "brand None None None 1 3 None 3 None",
+        "brand 1 1 1 3 11 110.55 6 60.30",
+        "brand 1 2 1 1 2 40.00 2 40.00",
+        "category None None None 1 3 None 3 None",
+        "category 1 1 None 3 11 110.55 6 60.30",
+        "category 1 2 None 1 2 40.00 2 40.00",
+        "department None None None 1 3 None 3 None",
+        "department 1 None None 4 13 150.55 8 100.30",
+        "total None None None 5 16 150.55 11 100.30",
+    ]
+
+
+def test_historic_prices_and_faulty_periods_of_a_worked_example(table, example):
+    periods = [
+        (1, None, "2024-1-2", 1),
+        (10, "2024-01-02", "2024-01-03", 1),
+        (20, "2024-01-02", "2024-01-02", 2),
+        (99, "2024-01-09", "2024-01-08", 3),
+    ]
+    products = [(1, "Tea", 1, Decimal(price), 1, start, end, 0, version) for price, start, end, version in periods]
+    sales = [(day, 1, 1, 1, NEW_YEAR + day * DAY, 2, 1) for day in range(4)] + [(9, 1, 1, 1, None, 2, 7)]
+    tables = replace(example, products=table(products, SCHEMAS["products"]))
+    priced = analysis.revenue_at_historic_prices(replace(tables, retail_sales=table(sales, SCHEMAS["retail_sales"])))
+    assert rows_of(priced) == [(1, 4, 1, 2 * (1 + 20 + 10)), (7, 1, 1, None)]
+    assert rows_of(quality.faulty_periods(tables)) == [("product", 1, 4, 2, 1, 1)]
+
+
+def test_uplift_of_a_worked_example(table):
+    unpromoted = [(1, 1, None), (1, 3, None), (2, 4, None), (2, -4, None)]
+    promoted = [(1, 5, 7), (1, 3, 7), (2, 4, 7), (3, 50, 7), (1, 0, 7), (3, 1, 8)]
+    sales = table(unpromoted + promoted, "product_id bigint, quantity int, promo_id bigint")
+    assert rows_of(analysis.quantity_uplift(sales)) == [(7, 2, 5 + 3 + 4, 2 + 2 + 4, 0.5)]
+
+
 def test_a_failed_reload_leaves_the_earlier_snapshot(spark, namespace):
     name = f"{namespace}.snapshots"
     mart.load_snapshot(spark.range(2), name, MONDAY)
