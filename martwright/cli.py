@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +23,26 @@ from martwright.plans.people import queries as people_queries
 from martwright.plans.retail import dimensions, mart
 from martwright.plans.retail import queries as retail_queries
 from martwright.plans.retail.tables import RetailTables
+from martwright.plans.warehouse import queries as warehouse_queries
+from martwright.plans.warehouse import refresh
 from martwright.session import build_session
-from martwright.sources import topics
+from martwright.sources import catalog, topics
 from martwright.sources.database import Database
-from martwright.sources.raw import read_raw
+from martwright.sources.raw import read_raw, register_raw
 from martwright.sources.releases import TableStore
 from martwright.streaming import queries as streaming_queries
 from martwright.streaming import topic_jobs, windows
 
-_QUERY_MODULES = (retail_queries, history_queries, lab_queries, people_queries, ingest_queries, streaming_queries)
+_QUERY_MODULES = (
+    retail_queries,
+    history_queries,
+    lab_queries,
+    people_queries,
+    ingest_queries,
+    streaming_queries,
+    warehouse_queries,
+)
+_SEPARATORS = {"comma": ",", "semicolon": ";", "tab": "\t"}
 _TABLES = "folder of the raw Parquet tables"
 _PEOPLE = "CSV file or folder of people, with a header"
 _STORE = "folder in which the job keeps its tables from run to run"
@@ -43,8 +55,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
-    catalog = {"spark.sql.catalogImplementation": "hive"} if args.hive else {}
-    args.run(build_session(f"martwright {args.command}", catalog), args)
+    settings = {"spark.sql.catalogImplementation": "hive"} if args.hive else {}
+    args.run(build_session(f"martwright {args.command}", settings), args)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -71,7 +83,13 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{option.replace('_', '-')}", required=True, help=meaning)
         return options
 
-    load = command("history-load", _history_load, snapshot="Parquet copy of the whole source", store=_STORE)
+    def one_of(options: argparse.ArgumentParser, **choices: str) -> None:
+        group = options.add_mutually_exclusive_group(required=True)
+        for option, meaning in choices.items():
+            group.add_argument(f"--{option.replace('_', '-')}", help=meaning)
+
+    load = command("history-load", _history_load, store=_STORE)
+    one_of(load, snapshot="Parquet copy of the whole source", snapshot_table="catalog table with the whole source")
     load.add_argument("--run-ts", type=_utc_time, default=now, help="time of the snapshot, UTC unless stated (now)")
     load.add_argument("--revive", action="store_true", help="let deleted keys come back")
     takeover = command("history-import", _history_import, history="Parquet copy of the history", store=_STORE)
@@ -83,15 +101,30 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--changed-at", default=Source.changed_at, help="time-of-change column (%(default)s)")
     command("history-log", _history_log, store=_STORE)
 
-    promo = command("promo-mart", _promo_mart, tables=_TABLES, table=_TARGET)
-    promo.add_argument("--calculation-date", type=date.fromisoformat, default=now.date(), help="date to load (today)")
+    promo = command("promo-mart", _promo_mart, table=_TARGET)
     promo.add_argument("--etl-version", type=int, default=1, help="stamped on every row (%(default)s)")
-
-    command("dimensions", _dimensions, tables=_TABLES, store=_STORE)
-    command("lab-report", _lab_report, workbooks="folder of result workbooks", tables=_TABLES, output=_STORE)
-    command("people-reports", _people_reports, input=_PEOPLE, output=_NEW_FOLDER)
-    command("country-extract", _country_extract, input=_PEOPLE, output=_NEW_FOLDER, country="exact name of the country")
-    command("salary-ranges", _salary_ranges, input=_PEOPLE, output=_NEW_FOLDER)
+    whole = command("refresh", _refresh, database="database in which to leave the refreshed tables")
+    lab = command("lab-report", _lab_report, workbooks="folder of result workbooks", output=_STORE)
+    for options in (promo, whole, lab, command("dimensions", _dimensions, store=_STORE)):
+        one_of(options, tables=_TABLES, raw_database="catalog database of the raw tables")
+    for options in (promo, whole):
+        options.add_argument("--calculation-date", type=date.fromisoformat, default=now.date(), help="(today)")
+    for options in (load, lab):
+        options.add_argument("--database", help="database in which SQL users can then select the results")
+
+    deliveries = command("csv-load", _csv_load, table=_TARGET)
+    deliveries.add_argument(
+        "--delivery", nargs=3, action="append", required=True, metavar=("NAME", "FOLDER", "SEP"), help="repeat for each"
+    )
+    people = [
+        command("people-reports", _people_reports, input=_PEOPLE, output=_NEW_FOLDER),
+        command("country-extract", _country_extract, input=_PEOPLE, output=_NEW_FOLDER, country="its exact name"),
+        command("salary-ranges", _salary_ranges, input=_PEOPLE, output=_NEW_FOLDER),
+    ]
+    for options in people:
+        options.add_argument("--sep", type=_separator, default="comma", help="comma, semicolon or tab (%(default)s)")
+    for options in (*people, deliveries):
+        options.add_argument("--multiline", action="store_true", help="values may hold line breaks; no file is split")
     command("facilities", _facilities, input="folder of tab-delimited files", table=_TARGET)
 
     snapshot = command("database-snapshot", _snapshot, url="JDBC URL", source_table="table to copy", table=_TARGET)
@@ -100,9 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
     snapshot.add_argument("--connections", type=int, default=Database.connections, help="parallel reads (%(default)s)")
 
     revenue = command("product-revenue", _product_revenue, product="exact name of the product")
-    origin = revenue.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--servers", help="Kafka bootstrap servers")
-    origin.add_argument("--inbox", help="folder of archived records")
+    one_of(revenue, servers="Kafka bootstrap servers", inbox="folder of archived records")
     revenue.add_argument("--topic", default="sales", help="topic of the sales messages (%(default)s)")
     revenue.add_argument("--window", default=windows.REVENUE_WINDOW, help="window length (%(default)s)")
     revenue.add_argument("--store", help="folder for the result and its checkpoint (print to the console)")
@@ -123,14 +154,30 @@ def _utc_time(text: str) -> datetime:
     return moment if moment.tzinfo is None else moment.astimezone(UTC).replace(tzinfo=None)
 
 
+def _separator(text: str) -> str:
+    return _SEPARATORS.get(text, text)
+
+
+def _raw_reader(spark: SparkSession, args: argparse.Namespace) -> Callable[[str], DataFrame]:
+    if args.tables:
+        return partial(read_raw, spark, args.tables)
+    return lambda name: spark.table(f"{args.raw_database}.{name}")
+
+
 def _source(args: argparse.Namespace) -> Source:
     return Source(args.source, tuple(args.keys), tuple(args.tracked), args.changed_at)
 
 
 def _history_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one snapshot of a source table into its type-2 history."""
-    snapshot = spark.read.parquet(args.snapshot)
-    loader.load_run(TableStore(spark, args.store), _source(args), snapshot, args.run_ts, args.revive)
+    store, source = TableStore(spark, args.store), _source(args)
+    snapshot = spark.read.parquet(args.snapshot) if args.snapshot else spark.table(args.snapshot_table)
+    loader.load_run(store, source, snapshot, args.run_ts, args.revive)
+    if args.database:
+        catalog.ensure_database(spark, args.database)
+        release, history = store.current(), source.table(loader.HISTORY)
+        release.expose(history, f"{args.database}.{history}")
+        control.expose_control(release, f"{args.database}.load_control")
 
 
 def _history_import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,34 +194,56 @@ def _history_log(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _promo_mart(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one date of the promotion-effectiveness mart."""
-    mart.load_mart(RetailTables.read(spark, args.tables), args.table, args.calculation_date, args.etl_version)
+    tables = RetailTables.from_reader(_raw_reader(spark, args))
+    mart.load_mart(tables, args.table, args.calculation_date, args.etl_version)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refresh history, mart and laboratory reports as catalog tables, and show their sizes."""
+    if args.tables:
+        inputs = register_raw(spark, args.tables, f"{args.database}_raw", refresh.INPUTS)
+    else:
+        inputs = {name: f"{args.raw_database}.{name}" for name in refresh.INPUTS}
+    refresh.refresh_warehouse(spark, inputs, args.database, args.calculation_date)
+    refresh.table_summary(spark, args.database).show(truncate=False)
 
 
 def _dimensions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the typed retail dimensions."""
-    dimensions.publish_dimensions(RetailTables.read(spark, args.tables), TableStore(spark, args.store))
+    dimensions.publish_dimensions(RetailTables.from_reader(_raw_reader(spark, args)), TableStore(spark, args.store))
 
 
 def _lab_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report the patients with several abnormal results, and print the folder of the exported workbooks."""
-    people, tests = read_raw(spark, args.tables, "people"), read_raw(spark, args.tables, "lab_tests")
-    store = lab_jobs.run_report(args.workbooks, args.output, people, tests)
+    read = _raw_reader(spark, args)
+    store = lab_jobs.run_report(args.workbooks, args.output, read("people"), read("lab_tests"))
+    if args.database:
+        catalog.ensure_database(spark, args.database)
+        lab_jobs.expose_reports(store.current(), args.database)
     print(*store.current().folders(lab_jobs.WORKBOOKS))
 
 
 def _people_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Deliver the nine standard people reports, and show their row counts."""
-    exports.deliver_reports(args.input, args.output, lookups.country_regions(spark)).show(truncate=False)
+    regions = lookups.country_regions(spark)
+    counts = exports.deliver_reports(args.input, args.output, regions, sep=args.sep, multiline=args.multiline)
+    counts.show(truncate=False)
 
 
 def _country_extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export one country's salaried people as semicolon-separated files."""
-    exports.export_country(spark, args.input, args.output, args.country)
+    exports.export_country(spark, args.input, args.output, args.country, args.sep, args.multiline)
 
 
 def _salary_ranges(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export all people with their region, in a folder per salary range."""
-    exports.export_salary_ranges(args.input, args.output, lookups.country_regions(spark))
+    exports.export_salary_ranges(args.input, args.output, lookups.country_regions(spark), args.sep, args.multiline)
+
+
+def _csv_load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace a catalog table with CSV deliveries, and show the column types inferred from them."""
+    deliveries = {name: (folder, _separator(sep)) for name, folder, sep in args.delivery}
+    loads.load_csv_deliveries(spark, args.table, deliveries, args.multiline).printSchema()
 
 
 def _facilities(spark: SparkSession, args: argparse.Namespace) -> None:

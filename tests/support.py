@@ -26,6 +26,8 @@ from martwright.sources.raw import SCHEMAS
 
 def sample_tables(scale: str) -> str:
     """The folder of the sample raw tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -9,7 +9,7 @@ from martwright import cli
 from martwright.operators.scd2 import OPEN_END
 from martwright.plans.history import control
 from martwright.sources.csv_files import write_csv
-from martwright.sources.raw import read_raw
+from martwright.sources.raw import read_raw, register_raw
 from martwright.sources.workbooks import write_workbooks
 from martwright.streaming import topic_jobs
 from tests.support import rows_of
@@ -55,19 +55,36 @@ def test_promo_mart_and_dimensions(spark, run, awkward_dir, namespace, store):
     assert not store.read("stores").isEmpty()
 
 
-def test_lab_report(spark, run, awkward_dir, tmp_path):
+def test_history_load_from_and_to_the_catalog(spark, run, table, store, namespace):
+    live = f"{namespace}.live"
+    for day, value in ((2, "a"), (3, "b")):
+        rows = table([(1, value, datetime(2024, 1, day))], "id int, val string, update_dt timestamp_ntz")
+        rows.write.saveAsTable(live, mode="overwrite")
+        run("history-load", snapshot_table=live, store=store.root, run_ts=f"2024-01-0{day}", database=namespace)
+    assert rows_of(spark.sql(f"SELECT val FROM {namespace}.source_history")) == [("a",), ("b",)]
+    assert rows_of(spark.sql(f"SELECT mark FROM {namespace}.load_control")) == [(datetime(2024, 1, 3),)]
+
+
+def test_lab_report(spark, run, awkward_dir, namespace, tmp_path):
     columns = {name: name for name in ("med_id", "an_id", "an_value")}
     write_workbooks(read_raw(spark, awkward_dir, "lab_results"), str(tmp_path / "in"), columns)
     printed = run("lab-report", workbooks=tmp_path / "in", tables=awkward_dir, output=tmp_path / "out")
     assert Path(printed.strip(), "A.xlsx").exists()
 
+    register_raw(spark, awkward_dir, namespace, ["people", "lab_tests"])
+    run("lab-report", workbooks=tmp_path / "in", raw_database=namespace, output=tmp_path / "out", database=namespace)
+    assert 0 < spark.table(f"{namespace}.final_report").count() < spark.table(f"{namespace}.full_report").count()
+
 
-def test_people_exports(spark, run, awkward_dir, tmp_path):
-    write_csv(read_raw(spark, awkward_dir, "people"), str(tmp_path / "in"))
-    assert "high_earners" in run("people-reports", input=tmp_path / "in", output=tmp_path / "reports")
-    run("country-extract", input=tmp_path / "in", output=tmp_path / "extract", country="Bhutan")
-    run("salary-ranges", input=tmp_path / "in", output=tmp_path / "ranges")
+def test_people_exports(spark, run, awkward_dir, namespace, tmp_path):
+    people, folder = read_raw(spark, awkward_dir, "people"), str(tmp_path / "in")
+    write_csv(people, folder, sep="\t")
+    assert "high_earners" in run("people-reports", "--multiline", input=folder, sep="tab", output=tmp_path / "reports")
+    run("country-extract", "--multiline", input=folder, sep="tab", output=tmp_path / "extract", country="Bhutan")
+    run("salary-ranges", "--multiline", input=folder, sep="tab", output=tmp_path / "ranges")
     assert list(tmp_path.glob("extract/*.csv")) and list(tmp_path.glob("ranges/salary_range=low/*.csv"))
+    printed = run("csv-load", "--multiline", "--delivery", "a", folder, "tab", table=f"{namespace}.rows")
+    assert "person_id: long" in printed and spark.table(f"{namespace}.rows").count() == people.count()
 
 
 def test_facilities_and_database_snapshot(spark, run, database, namespace, tmp_path):
