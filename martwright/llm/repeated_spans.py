@@ -5,7 +5,7 @@ No index could hold a whole corpus, so the corpus is divided such that equal win
 1. Each window of ``length`` bytes takes as its anchor the least hash of the shorter strings inside it.
    Equal windows have equal anchors, and neighbouring windows mostly share one.
 2. Windows whose anchor occurs once cannot repeat. The others go to a bucket that depends only on the
-   anchor: that of the first text which has it, so near copies stay in one piece, or one of its own if it
+   anchor: that of one of the texts which have it, so near copies stay in one piece, or one of its own if it
    is popular.
 3. Each bucket is a small and very repetitive collection of passages. It is indexed, and the windows whose
    matching statistic reaches ``length`` are marked.
@@ -22,46 +22,44 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import flat_bytes, offsets_of, ranges, span_hashes, text_chunks
-from martwright.llm.corpus import KEY, document_key, packed, unpacked, whole_text
+from martwright.llm.arrays import CHUNK_BYTES, flat_bytes, offsets_of, ranges, span_hashes, text_chunks
+from martwright.llm.corpus import packed, unpacked
 from martwright.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex
 from martwright.operators.joins import lookup_join
-from martwright.scratch import materialize
+from martwright.operators.layout import with_serial
+from martwright.scratch import materialize, materialize_in_buckets
 from martwright.session import shuffle_partitions
 
 _WINDOWS_PER_PIECE = 1 << 15
 _POPULAR_USES = 32
 # Small buckets share an index of about this size, which fits the processor's cache.
 _SHARED_INDEX_BYTES = 1 << 16
+_LARGEST_INDEX_BYTES = MAX_SYMBOLS - _SHARED_INDEX_BYTES
 _STRETCHES = "array<struct<anchor: bigint, start: int, end: int, uses: int>>"
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, index_bytes: int = 1_500_000) -> DataFrame:
-    """The ``document_key`` and ``spans`` of each document that has bytes in a repeated string of ``length`` bytes.
+def remove_repeats(docs: DataFrame, length: int = 400, index_bytes: int = 1_500_000) -> DataFrame:
+    """Add to every row the ``removed_spans`` of its text, and the ``kept_bytes`` between them.
+
+    A byte of the text in UTF-8 is removed if it is in a string of ``length`` bytes that also starts anywhere
+    else, be it in the same text and overlapping. So all occurrences go, the first included. Spans are the
+    maximal runs of such bytes, in order, as ``start`` and exclusive ``end``; they may end inside a character.
+    ``index_bytes`` bounds the memory of a task, and does not affect the result.
 
-    Spans are the maximal runs of such bytes in UTF-8, in order, as ``start`` and exclusive ``end``. A string
-    repeats if it also starts anywhere else, be it in the same text and overlapping. ``index_bytes`` bounds
-    the memory of a task, and does not affect the result.
+    Null texts count as empty, and like all that are shorter than ``length`` lose nothing. Long texts are
+    searched whole. Ids are not used, and repeated rows repeat each other. Columns named like the results are
+    replaced, and no rows give no rows.
     """
-    if not 0 < 2 * length < index_bytes <= MAX_SYMBOLS - _SHARED_INDEX_BYTES:
+    if not 0 < 2 * length < index_bytes <= _LARGEST_INDEX_BYTES:
         raise ValueError("An index must hold two windows, and no more than about two million bytes")
-    texts = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("text"))
-    windows = _repeated_windows(texts, length, length * 2 // 3, index_bytes).distinct()
+    # The texts meet two small tables: first the passages to cut out, then the spans. They move only once for both.
+    stored = materialize_in_buckets(with_serial(packed(docs), "key"), "texts", "key")
+    text = F.coalesce(F.col("document.text").cast("string"), F.lit("")).cast("binary")
+    windows = _repeated_windows(stored.select("key", text.alias("text")), length, length * 2 // 3, index_bytes)
     spans = _merged(windows.withColumn("end", F.col("end") + length - 1), ["key"])
     listed = spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    return materialize(listed.withColumnRenamed("key", KEY), "repeated-spans")
-
 
-def remove_repeats(docs: DataFrame, length: int = 400, index_bytes: int = 1_500_000) -> DataFrame:
-    """Add to every row its ``removed_spans``, as in ``repeated_spans``, and the ``kept_bytes`` between them.
-
-    All occurrences go, the first included. The rest is returned as bytes because a span may end inside a
-    character. Null texts count as empty, and like all that are shorter than ``length`` lose nothing. Long
-    texts are searched whole. Ids may be null or repeated, and repeated rows repeat each other. Columns named
-    like the results are replaced, and no rows give no rows.
-    """
-    marked = lookup_join(packed(docs, document_key()), repeated_spans(docs, length, index_bytes), [KEY], "left")
-    text = F.coalesce(F.col("document.text").cast("string"), F.lit("")).cast("binary")
+    marked = stored.join(listed.hint("shuffle_hash"), "key", "left")
     starts = F.concat(F.array(F.lit(0)), F.col("spans.end"))
     ends = F.concat(F.col("spans.start"), F.array(F.length(text)))
     gaps = F.zip_with(starts, ends, lambda start, end: _bytes_between(text, start, end).cast("string"))
@@ -107,21 +105,20 @@ def _bucketed_passages(texts: DataFrame, length: int, leeway: int) -> DataFrame:
     def stretches_of(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([_stretches(chunk, length, leeway) for chunk in text_chunks(batch)])
 
-    details = {"stretches": F.arrow_udf(stretches_of, _STRETCHES)(text), "piece": F.monotonically_increasing_id()}
-    anchored = materialize(pieces.withColumns(details).drop("text"), "anchors")
-    stretches = anchored.select("piece", F.inline("stretches"))
+    anchored = pieces.select("key", offset, F.arrow_udf(stretches_of, _STRETCHES)(text).alias("stretches"))
+    stretches = materialize(anchored, "anchors").select("key", offset, F.inline("stretches"))
 
     has_own_bucket = (F.sum("uses") > _POPULAR_USES) | F.lit(leeway == 0)
-    bucket = F.when(has_own_bucket, F.col("anchor")).otherwise(F.min("piece"))
+    bucket = F.when(has_own_bucket, F.col("anchor")).otherwise(F.min(F.xxhash64("key", offset)))
     buckets = stretches.groupBy("anchor").agg(bucket.alias("bucket"), F.sum("uses").alias("uses"))
     routed = lookup_join(stretches, materialize(buckets.where("uses > 1").drop("uses"), "buckets"), ["anchor"])
-    wanted = _merged(routed, ["piece", "bucket"]).join(anchored.drop("stretches"), "piece").drop("piece").distinct()
+    wanted = _merged(routed, ["key", "offset", "bucket"])
 
-    cut = lookup_join(pieces, materialize(wanted, "wanted"), ["key", "offset"], profile=anchored).select(
+    cut = texts.join(wanted.hint("shuffle_hash"), "key").select(
         "key",
         (offset + start).alias("offset"),
         "bucket",
-        _bytes_between(text, start, F.col("end") + length - 1).alias("text"),
+        _bytes_between(text, offset + start, offset + F.col("end") + length - 1).alias("text"),
     )
     return materialize(cut.withColumns({"size": F.length(text), "digest": F.unhex(F.sha2(text, 256))}), "passages")
 
@@ -144,7 +141,7 @@ def _stretches(pieces: pa.Array, length: int, leeway: int) -> pa.Array:
     data, offsets = flat_bytes(pieces)
     hashes = span_hashes(data, slice(0, len(data) - length + leeway + 1), slice(length - leeway, None))
     # With its place in the low bits, the least hash of a window also tells where it is. Ties go to the left.
-    place_mask = np.uint64((1 << (length + _WINDOWS_PER_PIECE).bit_length() + 4) - 1)
+    place_mask = np.uint64((1 << max(CHUNK_BYTES, _WINDOWS_PER_PIECE + length).bit_length()) - 1)
     least = hashes & ~place_mask
     least |= np.arange(len(least), dtype=np.uint64)
     covered = 1
@@ -174,15 +171,18 @@ def _indexed_matches(entries: DataFrame, length: int) -> DataFrame:
 
 
 def _mark_buckets(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Only the bucket of a single window can still overflow. Any one of its passages then stands in for the rest."""
     digests, passages, size, current = [], [], 0, None
     for batch in batches:
         for bucket, digest, text in zip(batch["bucket"].to_pylist(), batch["digest"].to_pylist(), batch["text"]):
-            if bucket != current and size >= _SHARED_INDEX_BYTES:
+            passage = text.as_py()
+            if size + len(passage) >= MAX_SYMBOLS or (bucket != current and size >= _SHARED_INDEX_BYTES):
                 yield _long_matches(digests, passages, length)
-                digests, passages, size = [], [], 0
+                digests, passages = (digests[-1:], passages[-1:]) if bucket == current else ([], [])
+                size = sum(len(carried) + 1 for carried in passages)
             digests.append(digest)
-            passages.append(text.as_py())
-            size, current = size + len(passages[-1]) + 1, bucket
+            passages.append(passage)
+            size, current = size + len(passage) + 1, bucket
     if passages:
         yield _long_matches(digests, passages, length)
 

@@ -65,7 +65,7 @@ def test_the_query_matches_brute_force(spark):
 def test_removal_is_exact_however_small_the_indexes(spark, numbered, length, index_bytes):
     chance, shared, long = random.Random(4), prose(1, 30), prose(2, 12_000)
     edited = [shared[:at] + chance.choice("éèx") + shared[at:] for at in chance.choices(range(len(shared)), k=40)]
-    texts = [*edited, long, long[30_000:34_000:1][::-1], long[30_000:32_500], "ab" * 21, "c" * 40, "d" * 41, "é" * 99]
+    texts = [*edited, long, long[::-1][:4000], long[30_000:32_500], "ab" * 21, "c" * 40, "d" * 41, "é" * 99]
     texts += ["1" * 20 + "2" * 19 + end for end in "éè"] + ["3" * 20 + "4" * 19 + end for end in "56"]
     with without_broadcast(spark):
         found = remove_repeats(fails_once(numbered(texts)), length, index_bytes)
@@ -73,6 +73,11 @@ def test_removal_is_exact_however_small_the_indexes(spark, numbered, length, ind
     assert [row[1:] for row in found] == list(plain_removal(texts, length))
 
 
+def test_runs_of_one_byte_may_together_exceed_any_index(numbered):
+    docs = numbered(f"{chr(0x100 + extra)}{'-' * (400 + extra)}" for extra in range(0, 6000, 4))
+    assert remove_repeats(docs).where(F.length("kept_bytes") > 2).isEmpty()
+
+
 def test_awkward_rows(awkward_docs, no_docs):
     found = rows_of(remove_repeats(awkward_docs).drop("removed_spans"))
     assert len(found) == 10
