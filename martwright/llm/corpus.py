@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.constraints import repeated_keys
 from martwright.operators.joins import lookup_join
 from martwright.scratch import materialize
 
-KEY = "document_key"
+KEY, ID_KEY = "document_key", "id_key"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,6 +28,11 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash")).alias(KEY)
 
 
+def id_key(column: str = "doc_id") -> Column:
+    """The id alone, in a form that joins even if it is null. A sorted list of these is far smaller."""
+    return F.struct(F.col(column).alias("doc_id")).alias(ID_KEY)
+
+
 def seniority() -> Column:
     """Orders keyed documents by who stays: the smallest id, with null ids last."""
     return F.struct(F.col(f"{KEY}.doc_id").isNull().alias("is_unnamed"), F.col(KEY))
@@ -45,11 +51,16 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay. ``members`` has each row's key, ``group_size`` and whether it is ``kept``.
+    """The rows of ``docs`` that stay. ``members`` has each row's id and key, and whether it is ``kept``.
 
-    Of rows that share the key of a kept one, a single one stays.
+    Unique ids are enough to name the rows. Otherwise keys do, and of the rows that share a kept key one stays.
     """
-    per_key = members.where("group_size > 1").groupBy(KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    members = materialize(members.select("doc_id", KEY, "kept"), "decisions")
+    if repeated_keys(members, ["doc_id"]).isEmpty():
+        dropped = materialize(members.where("NOT kept").select(id_key()).orderBy(ID_KEY), "dropped-ids")
+        return unpacked(packed(docs, id_key()).join(dropped, ID_KEY, "left_anti"))
+
+    per_key = members.groupBy(KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     touched = materialize(per_key.where("NOT kept OR rows > 1"), "duplicate-keys")
     keyed = packed(docs, document_key())
     staying = lookup_join(keyed, touched.select(KEY), [KEY], "left_anti")
