@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.corpus import KEY, document_key, keep_one_per_group, seniority, whole_text
+from martwright.llm.corpus import ID_KEY, KEY, document_key, id_key, keep_one_per_group, seniority, whole_text
 from martwright.operators.constraints import repeated_keys
 from martwright.operators.joins import lookup_join
 from martwright.scratch import materialize
@@ -48,11 +48,13 @@ def exact_duplicates(docs: DataFrame, fan_in: int = 8, digest: Callable[[Column]
 
     digests = _as_runs(texts.select(KEY, digest(normalised).alias("digest")))
     shared = _merged_runs(digests, ["digest"], fan_in).where("group_size > 1")
-    contested = materialize(_handed_down(shared, digests, ["digest"]).select(KEY).distinct(), "contested")
-    cleared = lookup_join(digests, contested, [KEY], "left_anti")
+    own_id = id_key(f"{KEY}.doc_id")
+    contested = _handed_down(shared, digests, ["digest"]).select(own_id).distinct()
+    contested = materialize(contested.sortWithinPartitions(ID_KEY), "contested-ids")
+    cleared = lookup_join(digests.select("*", own_id), contested, [ID_KEY], "left_anti")
 
-    suspects = lookup_join(texts, contested, [KEY], "left_semi", profile=digests).withColumn("text", normalised)
-    suspects = _as_runs(suspects.withColumn("digest", digest(F.col("text"))))
+    suspects = lookup_join(texts.select("*", own_id), contested, [ID_KEY], "left_semi", profile=digests.select(own_id))
+    suspects = _as_runs(suspects.select(KEY, normalised.alias("text")).withColumn("digest", digest(F.col("text"))))
     groups = materialize(_merged_runs(suspects, ["digest", "text"], fan_in), "verified-groups")
     # Unless different texts turned out to share a digest, it names a group, and no text has to travel back.
     names = ["digest"] if repeated_keys(groups, ["digest"]).isEmpty() else ["digest", "text"]
