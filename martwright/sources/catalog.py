@@ -82,20 +82,24 @@ def append_values(spark: SparkSession, name: str, values: Iterable[Sequence]) ->
 def replace_table(rows: DataFrame, name: str) -> None:
     """Make ``rows`` the contents and schema of a managed table.
 
-    The rows are written to ``<name>__next``, and the old table is dropped only when that is complete. If a
-    run stops right then, the next one first gives the complete table its name.
+    The rows are written to ``<name>__draft``, which becomes ``<name>__next`` once it is complete. Only then is
+    the old table dropped. After a stop, the next run discards a draft and gives a complete table its name.
     """
-    spark = rows.sparkSession
-    table, successor = sql_name(name), sql_name(f"{name}__next")
-    rename = f"ALTER TABLE {successor} RENAME TO {table}"
-    if not spark.catalog.tableExists(table):
-        if files.exists(spark, folder := table_location(spark, name)):
-            raise FileExistsError(f"{folder} holds a table that this catalog has forgotten; use a metastore")
-        if spark.catalog.tableExists(successor):
-            spark.sql(rename)
-    rows.write.saveAsTable(successor, format="parquet", mode="overwrite")
-    drop_table(spark, name)
-    spark.sql(rename)
+    spark, draft, successor = rows.sparkSession, f"{name}__draft", f"{name}__next"
+
+    def rename(old: str, new: str) -> None:
+        drop_table(spark, new)
+        spark.sql(f"ALTER TABLE {sql_name(old)} RENAME TO {sql_name(new)}")
+
+    if not spark.catalog.tableExists(sql_name(name)) and files.exists(spark, folder := table_location(spark, name)):
+        raise FileExistsError(f"{folder} holds a table that this catalog has forgotten; use a metastore")
+    if spark.catalog.tableExists(sql_name(successor)):
+        rename(successor, name)
+    drop_table(spark, draft)
+    create_table(spark, draft, rows.schema.toNullable())
+    rows.write.insertInto(sql_name(draft))
+    rename(draft, successor)
+    rename(successor, name)
 
 
 def table_location(spark: SparkSession, name: str) -> str:

@@ -106,9 +106,10 @@ def test_a_failed_replacement_leaves_the_old_table(spark, namespace):
 def test_a_stop_between_dropping_and_renaming_is_recovered(spark, namespace):
     name, drop = f"{namespace}.rows", catalog.drop_table
 
-    def drop_and_stop(*arguments):
-        drop(*arguments)
-        raise OSError("stopped")
+    def drop_and_stop(session, dropped):
+        drop(session, dropped)
+        if dropped == name:
+            raise OSError("stopped")
 
     catalog.replace_table(spark.range(2), name)
     with mock.patch.object(catalog, "drop_table", drop_and_stop), pytest.raises(OSError, match="stopped"):
