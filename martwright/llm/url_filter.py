@@ -1,9 +1,9 @@
 """Judge URLs by rules and, where no rule fits, by two character language models.
 
-The URLs that the rules allow train one Markov model and those that they block another. Both predict a
-character from up to ``order`` before it, mix the orders by Witten-Bell smoothing, and leave out rare
-contexts, so the order in use varies. A URL's ``ratio`` is the mean log-likelihood per character under
-the blocked model minus that under the allowed one. A fifth of the ruled URLs are withheld from the
+The URLs that rules or examples allow train one Markov model and those that they block another. Both
+predict a character from up to ``order`` before it, mix the orders by Witten-Bell smoothing, and leave out
+rare contexts, so the order in use varies. A URL's ``ratio`` is the mean log-likelihood per character under
+the blocked model minus that under the allowed one. A fifth of the labelled URLs are withheld from the
 models, and calibrate the ratio to a probability. Everything runs as DataFrame operations.
 """
 
@@ -44,7 +44,12 @@ class Rule:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Iterable[Rule], order: int = 4, min_context_count: int = 3, block_above: float = 0.5
+    pages: DataFrame,
+    rules: Iterable[Rule],
+    order: int = 4,
+    min_context_count: int = 3,
+    block_above: float = 0.5,
+    examples: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``ratio`` and ``block_probability`` to rows with a ``url``.
 
@@ -52,18 +57,23 @@ def judge_urls(
     if its probability exceeds ``block_above``. If the withheld URLs lack one verdict or do not bear the
     models out, the probability is null and such URLs are allowed.
 
+    ``examples`` (``url``, ``verdict``), such as a block list of any size, teach the models what the rules do not
+    say, but decide no URL themselves. One listed both ways counts as blocked, and one with a null URL or any
+    other verdict is ignored.
+
     A null URL is an empty one; like any without ``://`` it has an empty host and path. URLs of any length
     are scored whole. A repeated URL trains the models once, and each of its rows is returned. Columns
     named like the results are replaced, and no rows give no rows.
     """
     rules = sorted(rules, key=lambda rule: (len(rule.name), rule.verdict, rule.name), reverse=True)
     rows = packed(pages, F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url"))
-    urls = rows.select("url").distinct().withColumns({"host": _lower(_url_part(1)), "path": _url_part(2)})
+    urls = _distinct_urls(rows, examples).withColumns({"host": _lower(_url_part(1)), "path": _url_part(2)})
     is_withheld = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
     details = {"rule": _first_fitting(rules), "is_withheld": is_withheld, "serial": F.monotonically_increasing_id()}
-    urls = materialize(urls.withColumns(details), "urls")
+    label = F.when(F.col("is_rejected"), "block").when(~F.col("is_rejected"), "allow").otherwise(F.col("rule.verdict"))
+    urls = materialize(urls.withColumns(details).withColumn("label", label).drop("is_rejected"), "urls")
 
-    teaches = F.when(~F.col("is_withheld"), F.col("rule.verdict")).alias("teaches")
+    teaches = F.when(~F.col("is_withheld"), F.col("label")).alias("teaches")
     grams = urls.select("serial", teaches, F.explode(_grams(order)).alias("gram"))
     weighed = lookup_join(grams.drop("teaches"), _gram_ratios(grams, order, min_context_count), ["gram"], "left")
     ratios = weighed.groupBy("serial").agg((F.sum("ratio") / F.count("*") / _UNITS).alias("ratio"))
@@ -82,6 +92,15 @@ def judge_urls(
     )
 
 
+def _distinct_urls(rows: DataFrame, examples: DataFrame | None) -> DataFrame:
+    """Each ``url`` of the rows and examples once. ``is_rejected`` is null unless it is an example."""
+    urls = rows.select("url", F.lit(None).cast("boolean").alias("is_rejected"))
+    if examples is not None:
+        usable = examples.where(F.col("url").isNotNull() & F.col("verdict").isin(*_VERDICTS))
+        urls = urls.union(usable.select(F.col("url").cast("string"), F.col("verdict") == "block"))
+    return urls.groupBy("url").agg(F.max("is_rejected").alias("is_rejected"))
+
+
 def _url_part(number: int) -> Column:
     return F.regexp_extract("url", r"://([^/?#]*)([^?#]*)", number)
 
@@ -145,8 +164,8 @@ def _smoothed(verdict: str) -> Column:
 
 def _calibrated(scored: DataFrame) -> Column:
     """The logistic curve that follows if the ratios of both verdicts are normal with a common variance."""
-    withheld = scored.where(F.col("is_withheld") & F.col("rule").isNotNull() & F.col("ratio").isNotNull())
-    moments = withheld.groupBy("rule.verdict").agg(
+    withheld = scored.where(F.col("is_withheld") & F.col("label").isNotNull() & F.col("ratio").isNotNull())
+    moments = withheld.groupBy("label").agg(
         F.count("*").alias("urls"), F.avg("ratio").alias("mean"), F.var_pop("ratio").alias("variance")
     )
     found = sorted(moments.collect())

@@ -50,6 +50,17 @@ def test_unruled_urls_are_judged_by_their_spelling(table):
     assert verdicts == [("x.example", "allow", 50), ("xx.example", "block", 50)]
 
 
+def test_examples_teach_what_no_rule_says_and_rules_still_come_first(table):
+    listed = [(url, "allow") for url in site_urls("a.example", ["docs/guide", "wiki/history"], 200)]
+    listed += [(url, "block") for url in site_urls("bb.example", ["casino-jackpot", "cheap-pills"], 200)]
+    listed += [(None, "block"), ("http://c.example/", None), ("http://d.example/", "unsure"), (listed[-1][0], "allow")]
+    unseen = site_urls("x.example", ["docs/guide"], 30) + site_urls("xx.example", ["casino-jackpot"], 30)
+    pages = table(zip([*unseen, "https://good.example/casino-jackpot/"]), "url string")
+    judged = judge_urls(pages, SITE_RULES, examples=table(listed, "url string, verdict string"))
+    verdicts = rows_of(judged.groupBy("host", "verdict").count())
+    assert verdicts == [("good.example", "allow", 1), ("x.example", "allow", 30), ("xx.example", "block", 30)]
+
+
 def test_ratios_equal_those_of_a_plain_witten_bell_model(spark, table):
     urls = site_urls("good.example", ["a"], 30) + site_urls("bad.example", ["b"], 20) + ["ftp://other/é𝔘"]
     pages = table(zip(urls), "url string")
