@@ -1,9 +1,9 @@
 """Find the documents that contain a benchmark item, verbatim or lightly edited.
 
-Texts are compared as words, without case and punctuation. Windows as long as an item are embedded by
-random walks and looked up among the embedded items by sampled bits; see ``edit_search``. Every collision
-is verified by its exact edit distance, so nothing is reported wrongly. Verbatim copies always collide,
-and the walks are repeated until edited ones do with the wanted recall.
+Texts are compared as words, without case and punctuation; in Chinese and Japanese each character is one.
+Windows as long as an item are embedded by random walks and looked up among the embedded items by sampled
+bits; see ``edit_search``. Every collision is verified by its exact edit distance, so nothing is reported
+wrongly. Verbatim copies always collide, and the walks are repeated until edited ones do with the wanted recall.
 
 The items travel to the documents, a block of bounded size at a time. No document is shuffled for the search.
 """
@@ -22,13 +22,15 @@ from pyspark.sql.types import IntegerType, StructType
 from martwright.llm.arrays import flat_bytes, runs_within, scrambled, span_hashes, text_chunks
 from martwright.llm.corpus import KEY, document_key, packed, unpacked, whole_text
 from martwright.llm.edit_search import ItemIndex, walks_needed
+from martwright.llm.prefix_sums import with_total_before
 from martwright.operators.frames import union_all
 from martwright.operators.joins import lookup_join
 from martwright.scratch import materialize
 
 _FOREIGN_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _SEARCH_BYTES = 1 << 20
-_LONGEST_PART = 200
+# In UTF-8, kana and the common Han characters (U+3000 to U+9FFF) take three bytes, the first being one of these.
+_UNSPACED_LEADS = range(0xE3, 0xEA)
 
 
 def find_leaks(
@@ -38,34 +40,36 @@ def find_leaks(
     target_recall: float = 0.99,
     min_words: int = 5,
     block_bytes: int = 16 << 20,
+    part_words: int = 200,
 ) -> DataFrame:
     """One row per ``document_key`` and ``item_id`` found in it, with the least ``edits`` that were needed.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Up to ``max_edit_share`` of an item's words may be
     inserted, deleted or replaced, and ``target_recall`` holds at that many. The corpus is read once per
-    ``block_bytes`` of items.
+    ``block_bytes`` of items. An item of more than ``part_words`` is cut into even parts, any of which counts.
+    Lower that to catch excerpts too: any of twice as many words holds a whole part.
 
     Items with fewer than ``min_words``, null and empty ones included, would match anything and are ignored.
-    One of over 200 words is cut into even parts, any of which counts. Null and empty documents contain
-    nothing, and long ones are searched whole. Ids may be null; repeated rows of either table count once.
-    Other columns are ignored, and an empty table gives no rows.
+    Null and empty documents contain nothing, and long ones are searched whole. Ids may be null; repeated
+    rows of either table count once. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 <= max_edit_share <= 0.3 or min_words < 2:
         raise ValueError("At most 30% of the words may be edited, and items need at least two words")
+    if part_words < 2 * min_words:
+        raise ValueError("Parts must be allowed twice the least number of words, or some would have too few")
     text = F.make_valid_utf8(whole_text()).alias("text")
     items, texts = benchmark.select("item_id", text).distinct(), docs.select(document_key(), text)
-    blocks = max(1, math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) / block_bytes))
     schema = StructType([texts.schema[KEY], items.schema["item_id"]]).add("edits", IntegerType()).toNullable()
 
     found, walks = [], {}
-    for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
-        ids, worded = _searchable_parts(block, min_words)
+    for block in _blocks(items, block_bytes):
+        ids, worded = _searchable_parts(block, min_words, part_words)
         for length in {len(item) for item in worded} - walks.keys():
             edits = int(length * max_edit_share + 1e-9)
             walks[length] = edits, walks_needed(length, edits, target_recall)
-        found.append(texts.mapInArrow(partial(_search, ids=ids, items=worded, plans=dict(walks)), schema))
-    return materialize(union_all(found).groupBy(KEY, "item_id").agg(F.min("edits").alias("edits")), "leaks")
+        # Each search is finished before the next block is fetched, so no plan holds more than one block.
+        found.append(materialize(texts.mapInArrow(partial(_search, ids, worded, walks), schema), "leaks"))
+    return union_all(found).groupBy(KEY, "item_id").agg(F.min("edits").alias("edits"))
 
 
 def leak_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -86,7 +90,20 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return unpacked(lookup_join(packed(docs, document_key()), leaks.select(KEY), [KEY], "left_anti"))
 
 
-def _searchable_parts(block: pa.Table, min_words: int) -> tuple[pa.Array, list[np.ndarray]]:
+def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+    """All items, in blocks that exceed ``block_bytes`` by less than one item."""
+    size = F.octet_length("text").cast("bigint") + 8
+    if (items.agg(F.sum(size)).first()[0] or 0) <= block_bytes:
+        yield items.toArrow()
+        return
+    in_line = with_total_before(items.withColumn("draw", F.xxhash64("item_id", "text")), size, ties=["item_id", "text"])
+    numbered = in_line.select("item_id", "text", F.floor(F.col("before") / block_bytes).alias("block"))
+    stored = materialize(numbered, "benchmark-blocks", partition_by=["block"])
+    for (number,) in sorted(stored.select("block").distinct().collect()):
+        yield stored.where(F.col("block") == number).drop("block").toArrow()
+
+
+def _searchable_parts(block: pa.Table, min_words: int, part_words: int) -> tuple[pa.Array, list[np.ndarray]]:
     """The word hashes of each item or part of a long one, and the id of its item."""
     chunks = map(_words_of, text_chunks(block["text"].combine_chunks()))
     items = (item for words, bounds in chunks for item in np.split(words, bounds[1:-1]))
@@ -94,22 +111,23 @@ def _searchable_parts(block: pa.Table, min_words: int) -> tuple[pa.Array, list[n
         (row, part)
         for row, item in enumerate(items)
         if len(item) >= min_words
-        for part in np.array_split(item, math.ceil(len(item) / _LONGEST_PART))
+        for part in np.array_split(item, math.ceil(len(item) / part_words))
     ]
     rows = pa.array([row for row, _ in parts], pa.int64())
     return block["item_id"].combine_chunks().take(rows), [part for _, part in parts]
 
 
 def _words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all runs of letters and digits, and the bounds between the texts among them."""
+    """The hashes of all words, and the bounds between the texts among them."""
     data, offsets = flat_bytes(pc.utf8_lower(pc.replace_substring_regex(texts, _FOREIGN_PUNCTUATION, " ")))
     is_letter = (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data > 127)
-    starts, ends = runs_within(is_letter, offsets)
+    unspaced = np.flatnonzero(data - np.uint8(_UNSPACED_LEADS.start) < len(_UNSPACED_LEADS))
+    starts, ends = runs_within(is_letter, np.concatenate([offsets, unspaced, unspaced + 3]))
     return scrambled(span_hashes(data, starts, ends)), np.searchsorted(starts, offsets)
 
 
 def _search(
-    batches: Iterable[pa.RecordBatch], ids: pa.Array, items: list[np.ndarray], plans: Mapping[int, tuple[int, int]]
+    ids: pa.Array, items: list[np.ndarray], plans: Mapping[int, tuple[int, int]], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     index = ItemIndex(items, plans)
     for batch in batches:

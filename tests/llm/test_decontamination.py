@@ -5,7 +5,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from martwright.llm import queries
+from martwright.llm import decontamination, queries
 from martwright.llm.corpus import KEY, read_table
 from martwright.llm.decontamination import drop_contaminated, find_leaks, leak_report
 from martwright.llm.edit_search import least_edits
@@ -58,6 +58,32 @@ def test_case_and_punctuation_hide_nothing_and_matches_do_not_cross_documents(ta
     assert rows_of(report) == [(0, False, [], None), (1, False, [], None), (2, True, [7], 0), (3, False, [], None)]
 
 
+def test_items_are_found_in_scripts_without_spaces(table, numbered):
+    chance = random.Random(6)
+    characters = [*map(chr, range(0x3041, 0x3090)), *map(chr, range(0x4E00, 0x9FA0, 7))]
+    item, before, after = ("".join(chance.choices(characters, k=40)) for _ in range(3))
+    texts = [before + item + after, f"{before}{item[:20]}、{item[21:]}abc", before + after, item[::-1]]
+    leaks = find_leaks(numbered(texts), table([(7, item)], BENCHMARK))
+    assert rows_of(leaks.select(f"{KEY}.doc_id", "edits")) == [(0, 0), (1, 1)]
+
+
+def test_short_parts_catch_every_excerpt_of_twice_their_length(table, numbered):
+    item = words(1, 90)
+    docs = numbered([*(f"{prose(2)} {' '.join(item[at : at + 30])} {prose(3)}" for at in range(61)), prose(2)])
+    benchmark = table([(7, " ".join(item))], BENCHMARK)
+    assert find_leaks(docs, benchmark).isEmpty()
+    assert rows_of(find_leaks(docs, benchmark, part_words=15).select(f"{KEY}.doc_id")) == list(zip(range(61)))
+
+
+def test_blocks_hold_every_item_once_and_stay_within_their_bound(table):
+    items = [(seed, prose(seed, 10 + seed % 50)) for seed in range(100)]
+    blocks = [rows_of(block) for block in decontamination._blocks(table(items, BENCHMARK), 3000)]
+    assert sorted(item for block in blocks for item in block) == items
+    for block in blocks:
+        sizes = [len(text.encode()) + 8 for _, text in block]
+        assert sum(sizes) - max(sizes) < 3000
+
+
 def test_the_query_finds_every_verbatim_copy(spark):
     folder = sample_tables("sf0.01")
     docs, items = (rows_of(read_table(spark, folder, name)) for name in ("documents", "benchmark"))
