@@ -20,10 +20,33 @@ _ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 _GENDERED_TITLES = {"female_name": "Mrs|Ms|Miss|Frau|Mme|Mlle|Sra", "male_name": "Mr|Herr|Sr"}
 _TITLES = "|".join([*_GENDERED_TITLES.values(), "Dr", "Prof"])
 
+# The countries whose international bank account numbers have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|KZ|LT|LU",
+    21: "CH|HR|LV",
+    22: "BG|DE|GB|IE|RS",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT",
+    28: "BY|CY|HU|PL",
+    29: "BR|UA",
+    33: "RU",
+}
+
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"(?::\p{XDigit}{1,4})"
+# A group of an IPv6 address from its first digit that is not zero, which no spelling may leave out.
+SIGNIFICANT_HEX = r"[1-9A-Fa-f]\p{XDigit}*"
 _NUMBERS = {
     "ip_address": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
+    "ipv6_address": rf"[23]\p{{XDigit}}{{3}}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})",
+    "iban": "|".join(rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items()),
     "card": r"\d{15,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "national_id": r"\d{3}-\d\d-\d{4}",
     "phone": (
@@ -33,7 +56,7 @@ _NUMBERS = {
     ),
 }
 _EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,8}"
-_NUMBER = rf"(?=[\d(+])(?:{'|'.join(_NUMBERS.values())})"
+_NUMBER = rf"(?=[\d(+]|[A-Z][A-Z]\d)(?:{'|'.join(_NUMBERS.values())})"
 _NAME_PART = rf"\p{{Lu}}(?:\p{{Ll}}*+['-]?\p{{Lu}})?\p{{Ll}}++{_END}"
 _FULL_NAME = (
     rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}"
@@ -72,7 +95,7 @@ def titled_names(text: Column) -> Column:
 
 
 def kind_of(mention: Column, titled: Column) -> Column:
-    """``email``, ``ip_address``, ``card``, ``national_id``, ``phone``, or one of the kinds of name.
+    """``email``, ``ip_address``, ``ipv6_address``, ``iban``, ``card``, ``national_id``, ``phone``, or a kind of name.
 
     A ``given_name`` is a listed one. Others among the ``titled_names`` of their text are a ``female_name`` or
     ``male_name``, and the rest count as a ``surname``.
@@ -86,12 +109,15 @@ def kind_of(mention: Column, titled: Column) -> Column:
 
 
 def entity_of(kind: Column, mention: Column) -> Column:
-    """What all spellings of an entity share: no case, separators, country code or feminine ending."""
+    """What all spellings of an entity share: no case, separators, padding, dialling code or feminine ending."""
     masculine = F.regexp_replace(F.regexp_replace(F.lower(mention), "(?<=[оеё]в|[иы]н)а$", ""), "(?<=[сц]к)ая$", "ий")
+    hextets = F.regexp_extract_all(F.lower(mention), F.lit(SIGNIFICANT_HEX), 0)
     return (
         F.when(kind == "email", F.lower(mention))
         .when(kind == "phone", F.right(digits_of(mention), F.lit(10)))
         .when(kind.isin("card", "national_id"), digits_of(mention))
+        .when(kind == "iban", F.translate(mention, " ", ""))
+        .when(kind == "ipv6_address", F.array_join(hextets, ":"))
         .when(kind == "surname", masculine)
         .otherwise(mention)
     )

@@ -34,8 +34,9 @@ _MOST_DRAWS = 64
 def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     """Every row with surrogates in its ``text``, and the kinds that were replaced, in order, as ``entity_kinds``.
 
-    Finds e-mail and IPv4 addresses, card, phone and national id numbers, and names; see ``entities``. A
-    listed given name becomes another of its list. Any other part of a name becomes an invented one.
+    Finds e-mail, IPv4 and public IPv6 addresses, bank account, card, phone and national id numbers, and
+    names; see ``entities``. A listed given name becomes another of its list. Any other part of a name becomes
+    an invented one.
 
     Texts without entities, null and empty ones included, come back unchanged and are never shuffled. Long
     texts are searched whole. Ids are not used, so they may be null, and repeated rows stay repeated. Other
@@ -116,6 +117,8 @@ def _drawn(draw: int) -> Column:
     return (
         F.when(kind == "email", _email(F.concat(F.lit("x" * extra), entity)))
         .when(kind == "ip_address", _ip_address(entity, any_width=extra > 0))
+        .when(kind == "ipv6_address", _ipv6_address(entity))
+        .when(kind == "iban", _iban(entity))
         .when(kind == "card", _card(entity))
         .when(kind.isin(_INVENTED_NAMES), _name(kind, entity, draw))
         .otherwise(_redrawn(F.concat(entity, F.lit("0" * extra))))
@@ -161,6 +164,28 @@ def _ip_address(address: Column, any_width: bool) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), swap).cast("array<string>"), ".")
 
 
+def _ipv6_address(hextets: Column) -> Column:
+    """Each group keeps its width, and the first digit, which marks a public address, stays."""
+
+    def swap(hextet: Column, place: Column) -> Column:
+        least = F.element_at(F.lit([0x1, 0x10, 0x100, 0x1000]), F.length(hextet))
+        return F.lower(F.hex(least + _number(place, 0xF000) % (15 * least)))
+
+    drawn = F.array_join(F.transform(F.split(hextets, ":"), swap), ":")
+    return F.concat(F.left(hextets, F.lit(1)), F.substr(drawn, F.lit(2)))
+
+
+def _iban(number: Column) -> Column:
+    """The country stays, and the two digits after it are a valid check modulo 97."""
+    country, account = F.left(number, F.lit(2)), F.upper(_redrawn(F.substr(number, F.lit(5))))
+
+    def carry(rest: Column, character: Column) -> Column:
+        return F.concat(rest.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), carry)
+    return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
+
+
 def _card(number: Column) -> Column:
     """The first digit, which names the network, stays, and the last is a valid Luhn check digit."""
     body = F.concat(F.left(number, F.lit(1)), _redrawn(F.substr(number, F.lit(3))))
@@ -191,11 +216,14 @@ def _spelled_like(mention: Column, kind: Column, surrogate: Column) -> Column:
     def in_same_case(old: Column, new: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
+    hextets = F.split(in_same_case(mention, surrogate), ":")
     ending = F.when((kind == "surname") & entities.is_feminine(mention), "а").otherwise("")
     return (
         F.when(kind.isin("given_name", "ip_address"), surrogate)
         .when(kind.isin(_INVENTED_NAMES), F.concat(F.initcap(surrogate), ending))
         .when(kind == "email", F.array_join(F.zip_with(F.split(mention, ""), F.split(surrogate, ""), in_same_case), ""))
+        .when(kind == "ipv6_address", _interleaved(F.split(mention, entities.SIGNIFICANT_HEX), hextets))
+        .when(kind == "iban", _interleaved(F.split(mention, r"\S"), F.split(surrogate, "")))
         .otherwise(_interleaved(F.split(mention, r"\d"), F.split(new_digits, "")))
     )
 

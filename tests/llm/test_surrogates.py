@@ -2,6 +2,7 @@
 
 import hmac
 import re
+from ipaddress import IPv6Address
 from itertools import product
 
 from pyspark.sql import functions as F
@@ -55,6 +56,26 @@ def test_spellings_of_one_entity_share_a_surrogate_that_depends_only_on_the_key(
     assert not set(rewritten(docs, b"another made-up key")) & set(texts)
 
 
+def test_bank_accounts_keep_country_and_layout_and_get_valid_check_digits(numbered):
+    accounts = ["DE00 1234 5678 9012 3456 78", "DE00123456789012345678", "GB00 TEST 1234 5678 9012 34"]
+    replaced = rows_of(replace_entities(numbered(f"IBAN {account} EUR" for account in accounts), KEY))
+    spaced, compact, british = numbers = [text[5:-4].replace(" ", "") for _, text, _ in replaced]
+    assert spaced == compact and compact[4:] != accounts[1][4:] and "TEST" not in british
+    for (_, text, kinds), number, account in zip(replaced, numbers, accounts, strict=True):
+        assert kinds == ["iban"] and shape(text) == shape(f"IBAN {account} EUR") and number[:2] == account[:2]
+        assert int("".join(str(int(character, 36)) for character in number[4:] + number[:4])) % 97 == 1
+
+
+def test_spellings_of_an_ipv6_address_stay_one_address(numbered):
+    addresses = ["2001:db8::a0:1", "2001:0DB8:0000:0000:0000:0000:00A0:0001", "2001:db8:a0::1", "2001:db8::a0:2"]
+    texts = rewritten(numbered(addresses))
+    short, full, *others = map(IPv6Address, texts)
+    assert short == full and len({short, *others} - set(map(IPv6Address, addresses))) == 3
+    assert [len(text) for text in texts] == [len(address) for address in addresses] and texts[1] == texts[1].upper()
+    lookalikes = ["Face::add at 2024:10:30:15, ::1", "DE12 is no account, nor XX00123456789012345678"]
+    assert rewritten(numbered(lookalikes)) == lookalikes
+
+
 def test_names_keep_gender_script_and_coreference(numbered):
     texts = ["Anna Quibble met Mr. O'Dabble; Quibble and Peter Quibble left", "Иван Тестов и Ольга Тестова"]
     latin, cyrillic = (re.findall(r"\w+", text) for text in rewritten(numbered(texts)))
