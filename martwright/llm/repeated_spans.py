@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import CHUNK_BYTES, flat_bytes, offsets_of, ranges, span_hashes, text_chunks
-from martwright.llm.corpus import packed, unpacked
+from martwright.llm.corpus import packed, unpacked, whole_text
 from martwright.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex
 from martwright.operators.joins import lookup_join
 from martwright.operators.layout import with_serial
@@ -70,6 +70,27 @@ def remove_repeats(docs: DataFrame, length: int = 400, index_bytes: int = 1_500_
     )
 
 
+def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+    """Every row without the spans of ``remove_repeats`` in its ``text``, ready to be trained on.
+
+    A character that a span cuts through goes whole, so the text stays valid. Null texts stay null, and one
+    that is repeated throughout becomes empty. All other columns pass through, and no rows give no rows.
+    """
+    marked = remove_repeats(packed(docs, "text"), length)
+    marked = marked.select("document", "removed_spans", whole_text().cast("binary").alias("bytes"))
+    data = F.col("bytes")
+
+    def character_edge(at: Column, step: int) -> Column:
+        places = [at + step * distance for distance in range(4)]
+        is_inside = [_bytes_between(data, place, place + 1).between(b"\x80", b"\xbf") for place in places]
+        return F.coalesce(*(F.when(~inside & (place >= 0), place) for place, inside in zip(places, is_inside)), at)
+
+    starts = F.array_prepend(F.transform("removed_spans.end", lambda at: character_edge(at, 1)), 0)
+    ends = F.array_append(F.transform("removed_spans.start", lambda at: character_edge(at, -1)), F.length(data))
+    gaps = F.zip_with(starts, ends, lambda start, end: _bytes_between(data, start, end).cast("string"))
+    return unpacked(marked, text=F.when(F.col("document.text").isNotNull(), F.array_join(gaps, "")))
+
+
 def _repeated_windows(texts: DataFrame, length: int, leeway: int, index_bytes: int) -> DataFrame:
     """Per ``key``, ranges from ``start`` to ``end`` of the positions at which a repeated window starts.
 

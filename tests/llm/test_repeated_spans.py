@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import queries
 from martwright.llm.corpus import read_table
-from martwright.llm.repeated_spans import remove_repeats
+from martwright.llm.repeated_spans import cut_repeats, remove_repeats
 from martwright.llm.run_length_index import RunLengthIndex
 from tests.llm.corpora import CLASHING_NAMES, prose
 from tests.support import fails_once, rows_of, sample_tables, without_broadcast
@@ -84,3 +84,16 @@ def test_awkward_rows(awkward_docs, no_docs):
     for doc_id, text, *others, kept in found:
         assert others[3:] == CLASHING_NAMES and kept == (b"" if doc_id == 5 else (text or "").encode())
     assert remove_repeats(no_docs).count() == 0
+
+
+def test_cut_texts_lose_whole_characters(numbered):
+    # The characters before the passage share their last bytes, and those after it their first ones.
+    shared = prose(1, 10)
+    docs = numbered([f"aé{shared}𝔘b", f"cũ{shared}𝔙d", shared, "é untouched"])
+    assert rows_of(cut_repeats(docs, 40)) == [(0, "ab"), (1, "cd"), (2, ""), (3, "é untouched")]
+
+
+def test_cutting_awkward_rows(awkward_docs, no_docs):
+    emptied = awkward_docs.withColumn("text", F.when(F.col("doc_id") == 5, "").otherwise(F.col("text")))
+    assert rows_of(cut_repeats(awkward_docs)) == rows_of(emptied)
+    assert cut_repeats(no_docs).count() == 0
