@@ -8,12 +8,16 @@ The budgets are computed from token counts alone. Every leaf gets a cut-off in i
 documents are selected as they are read.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from martwright.llm.arrays import text_chunks
 from martwright.llm.corpus import packed, unpacked, whole_text
 from martwright.llm.prefix_sums import with_total_before
 from martwright.operators.joins import lookup_join
@@ -42,6 +46,25 @@ def word_count() -> Column:
     return F.regexp_count(whole_text(), F.lit(r"\S++")).cast("bigint")
 
 
+def token_count(tokenizer_file: str) -> Column:
+    """The number of tokens in the whole ``text`` by a model's own ``tokenizer.json``, without special tokens.
+
+    The file is read here and travels with the job. Any padding or truncation that it asks for is turned off.
+    """
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        for texts in batches:
+            chunks = (chunk.to_pylist() for chunk in text_chunks(texts))
+            encoded = (tokenizer.encode_batch_fast(chunk, add_special_tokens=False) for chunk in chunks)
+            yield pa.array([len(tokens) for chunk in encoded for tokens in chunk], pa.int64())
+
+    return F.arrow_udf(count, "bigint")(F.make_valid_utf8(whole_text()))
+
+
 def mix(
     docs: DataFrame,
     levels: Sequence[Level],
@@ -56,8 +79,8 @@ def mix(
     """The selected rows, once for each epoch they are in. ``epoch_column``, unless none, counts those from 0.
 
     The mixture has ``total_tokens``, or else ``scale`` times those of the corpus, as far as ``max_epochs``
-    allows. ``tokens`` is ``word_count`` unless given. Documents are never cut, however long: a leaf takes
-    the prefix that comes closest to its budget.
+    allows. ``tokens`` is ``word_count`` unless another, such as ``token_count``, is given. Documents are never
+    cut, however long: a leaf takes the prefix that comes closest to its budget.
 
     Null is a value like any other at each level. Null and empty texts have no tokens, and a leaf without
     tokens gives no rows. Rows of a leaf that repeat both id and text tie, and are taken or left together.
