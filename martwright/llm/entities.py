@@ -95,7 +95,7 @@ def titled_names(text: Column) -> Column:
 
 
 def kind_of(mention: Column, titled: Column) -> Column:
-    """``email``, ``ip_address``, ``ipv6_address``, ``iban``, ``card``, ``national_id``, ``phone``, or a kind of name.
+    """``email``, ``ip_address``, ``ipv6_address``, ``iban``, ``card``, ``national_id``, ``phone`` or a kind of name.
 
     A ``given_name`` is a listed one. Others among the ``titled_names`` of their text are a ``female_name`` or
     ``male_name``, and the rest count as a ``surname``.
@@ -109,7 +109,7 @@ def kind_of(mention: Column, titled: Column) -> Column:
 
 
 def entity_of(kind: Column, mention: Column) -> Column:
-    """What all spellings of an entity share: no case, separators, padding, dialling code or feminine ending."""
+    """What all spellings of an entity share: no case, separators, zero padding, dialling code or feminine ending."""
     masculine = F.regexp_replace(F.regexp_replace(F.lower(mention), "(?<=[оеё]в|[иы]н)а$", ""), "(?<=[сц]к)ая$", "ий")
     hextets = F.regexp_extract_all(F.lower(mention), F.lit(SIGNIFICANT_HEX), 0)
     return (
