@@ -129,7 +129,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     snapshot = command("database-snapshot", _snapshot, url="JDBC URL", source_table="table to copy", table=_TARGET)
     snapshot.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the password")
-    snapshot.add_argument("--split-on", help="numeric or date column for reading in parallel")
+    snapshot.add_argument(
+        "--split-on", nargs="+", default=(), help="read in parallel by a numeric or date column, or by several integers"
+    )
     snapshot.add_argument("--connections", type=int, default=Database.connections, help="parallel reads (%(default)s)")
 
     revenue = command("product-revenue", _product_revenue, product="exact name of the product")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from martwright.plans.ingest import facilities, loads
 from martwright.sources import catalog, files
 from martwright.sources.text_tables import TextTable, text_table
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def test_a_managed_text_table_stores_plain_lines_and_takes_them_along_when_dropped(spark, namespace):
@@ -185,3 +185,12 @@ def test_a_load_that_the_database_rejects_leaves_the_old_table(table, database):
         database.replace_table(table([(100_000,)], "id int"), "ids", {"id": "SMALLINT"})
     assert rows_of(database.read_table("ids")) == [(1,)]
     assert rows_of(database.read_table("SYS.SYSTABLES").where("TABLETYPE = 'T'").select("TABLENAME")) == [("IDS",)]
+
+
+def test_a_hot_value_is_spread_over_the_connections_by_a_second_column(table, database):
+    rows = [(7, line) for line in range(-400, 400)] + [(None, None), (None, 3), (-(2**63), 5), (2**63 - 1, None)]
+    database.replace_table(table(rows, "client bigint, line int"), "sales", {"client": "BIGINT", "line": "INTEGER"})
+    read = database.read_table("sales", split_on=["client", "line"])
+    assert_same_rows(rows_of(read), rows)
+    sizes = [size for _, size in rows_of(read.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == database.connections and max(sizes) - min(sizes) <= 4
