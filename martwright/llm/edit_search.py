@@ -7,7 +7,8 @@ distance. Bits sampled from the walks are thus a locality-sensitive hash for edi
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -82,6 +83,37 @@ def least_edits(item: Sequence[int], text: Sequence[int]) -> int:
     return best
 
 
+class _Collision(NamedTuple):
+    """A text's number, a stretch of its words, and the rows of a table's items that may lie in it."""
+
+    text: int
+    stretch: np.ndarray
+    rows: np.ndarray
+
+
+class _SignatureTable:
+    """Items of one length, one in each row, and a bucket of rows for each signature that any walk gives them."""
+
+    def __init__(self, items: np.ndarray, walks: int) -> None:
+        self.items, self.walks = items, Walks(items.shape[1], walks)
+        signatures = self.walks.signatures(items).ravel()
+        order = np.argsort(signatures)
+        self.rows = order // walks
+        self.signatures, self.firsts, self.sizes = np.unique(signatures[order], return_index=True, return_counts=True)
+
+    def buckets_of(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of a window and of a bucket for each time that they meet, in the order of the windows."""
+        asked = self.walks.signatures(windows)
+        nearest = self.signatures.searchsorted(asked)
+        is_met = self.signatures.take(nearest, mode="clip") == asked
+        return np.nonzero(is_met)[0], nearest[is_met]
+
+    def rows_in(self, buckets: np.ndarray) -> np.ndarray:
+        """Each row that is in any of the buckets, once."""
+        buckets = np.unique(buckets)
+        return np.unique(self.rows[ranges(self.firsts[buckets], self.sizes[buckets])])
+
+
 class ItemIndex:
     """Hash tables of the embedded items, one for each item length. Items are arrays of word hashes.
 
@@ -113,17 +145,22 @@ class ItemIndex:
         lengths = lengths[known]
         for length in self.members:
             starts = self._possible_starts(known[(lengths & np.uint64(1 << length % 64)).astype(bool)], length)
-            stretches = defaultdict(list)
-            for start, item in self._collisions(words, starts, length):
-                text = int(bounds.searchsorted(start, "right")) - 1
-                low, high = max(bounds[text], start - length), min(bounds[text + 1], start + 2 * length)
-                if (found := stretches[text, item]) and low <= found[-1][1]:
-                    low = found.pop()[0]
-                found.append((low, high))
-            for (text, item), found in stretches.items():
-                edits = min(least_edits(self.items[item].tolist(), words[low:high].tolist()) for low, high in found)
-                if edits <= self.plans[length][0]:
-                    yield text, item, edits
+            if len(starts):
+                yield from self._verified(self._collisions(words, bounds, starts, length), length)
+
+    def _verified(self, collisions: Iterable[_Collision], length: int) -> Iterator[tuple[int, int, int]]:
+        """The least edits per text and item, where they are within the allowance.
+
+        Items made from one template all collide with a text that quotes any of them. But each word that the
+        text lacks costs an edit, which rules most of them out at once, before any is aligned.
+        """
+        allowed, stacked, best = self.plans[length][0], self._table(length).items, {}
+        for text, stretch, rows in collisions:
+            lacking = np.isin(stacked[rows], stretch, invert=True).sum(axis=1)
+            for row in rows[lacking <= allowed].tolist():
+                if so_far := best.get((text, row), length):
+                    best[text, row] = min(so_far, least_edits(stacked[row].tolist(), stretch.tolist()))
+        return ((text, self.members[length][row], edits) for (text, row), edits in best.items() if edits <= allowed)
 
     def _pair_slots(self, words: np.ndarray) -> np.ndarray:
         return ((words[:-1] * np.uint64(3) + words[1:]) >> np.uint64(64 - self.bits)).view(np.int64)
@@ -137,24 +174,26 @@ class ItemIndex:
         earliest = np.maximum(earliest, np.concatenate([[0], latest + 1])[:-1])
         return ranges(earliest, latest + 1 - earliest)
 
-    def _collisions(self, words: np.ndarray, starts: np.ndarray, length: int) -> Iterator[list[int]]:
-        """In order, the windows and items whose signatures agree in any walk."""
-        if not len(starts):
-            return
-        walks, signatures, owners = self._table(length)
-        windows, count = sliding_window_view(np.pad(words, (0, length)), length), self.plans[length][1]
-        for some in np.array_split(starts, len(starts) * count // _WALKS_AT_ONCE + 1):
-            asked = walks.signatures(windows[some]).ravel()
-            low = signatures.searchsorted(asked)
-            hits = signatures.searchsorted(asked, "right") - low
-            pairs = np.unique(np.repeat(np.repeat(some, count), hits) * len(self.items) + owners[ranges(low, hits)])
-            yield from np.column_stack(np.divmod(pairs, len(self.items))).tolist()
+    def _collisions(
+        self, words: np.ndarray, bounds: np.ndarray, starts: np.ndarray, length: int
+    ) -> Iterator[_Collision]:
+        """The items whose signature agrees with a window's in any walk.
 
-    def _table(self, length: int) -> tuple[Walks, np.ndarray, np.ndarray]:
+        Each text is divided into cells of an item's length. The windows that start in one cell are looked up
+        together, so a crowded bucket is read once for all of them.
+        """
+        table, count = self._table(length), self.plans[length][1]
+        windows = sliding_window_view(np.pad(words, (0, length)), length)
+        for some in np.array_split(starts, len(starts) * count // _WALKS_AT_ONCE + 1):
+            asking, buckets = table.buckets_of(windows[some])
+            texts = bounds.searchsorted(some[asking], "right") - 1
+            cells, firsts = np.unique(some[asking] - (some[asking] - bounds[texts]) % length, return_index=True)
+            for cell, text, met in zip(cells.tolist(), texts[firsts].tolist(), np.split(buckets, firsts[1:])):
+                stretch = words[max(bounds[text], cell - length) : min(bounds[text + 1], cell + 3 * length)]
+                yield _Collision(text, stretch, table.rows_in(met))
+
+    def _table(self, length: int) -> _SignatureTable:
         if length not in self.tables:
-            members, count = self.members[length], self.plans[length][1]
-            walks = Walks(length, count)
-            signatures = walks.signatures(np.stack([self.items[number] for number in members])).ravel()
-            order = np.argsort(signatures)
-            self.tables[length] = walks, signatures[order], np.repeat(members, count)[order]
+            stacked = np.stack([self.items[number] for number in self.members[length]])
+            self.tables[length] = _SignatureTable(stacked, self.plans[length][1])
         return self.tables[length]

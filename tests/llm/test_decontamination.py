@@ -1,14 +1,16 @@
 """The search for benchmark items against plain edit distances. The items and their corrupted copies are made up."""
 
 import random
+from unittest import mock
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from martwright.llm import decontamination, queries
+from martwright.llm import decontamination, edit_search, queries
 from martwright.llm.corpus import KEY, read_table
 from martwright.llm.decontamination import drop_contaminated, find_leaks, leak_report
-from martwright.llm.edit_search import least_edits
+from martwright.llm.edit_search import ItemIndex, least_edits, walks_needed
 from tests.llm.corpora import CLASHING_NAMES, prose, words
 from tests.support import rows_of, sample_tables
 
@@ -50,6 +52,19 @@ def test_edited_copies_are_found_with_the_target_recall_and_nothing_else(table,
     assert len(found) >= 0.98 * len(expected)
 
 
+def test_items_from_one_template_are_not_all_aligned_with_each_quotation():
+    chance = np.random.default_rng(0)
+    items = chance.integers(0, 2**64, (1000, 40), np.uint64)
+    items[:, :28] = items[0, :28]
+    quoted = items[:50].copy()
+    quoted[1::2, 35] = 1
+    index = ItemIndex(list(items), {40: (8, walks_needed(40, 8, 0.99))})
+    with mock.patch.object(edit_search, "least_edits", wraps=least_edits) as aligned:
+        found = sorted(index.matches(quoted.ravel(), np.array([0, 40, 40, quoted.size])))
+    assert found == [(2 if item else 0, item, item % 2) for item in range(50)]
+    assert aligned.call_count <= 4 * len(quoted)
+
+
 def test_case_and_punctuation_hide_nothing_and_matches_do_not_cross_documents(table, numbered):
     item = words(1, 20)
     texts = [" ".join(item[:10]), " ".join(item[10:]), "“" + "” —\n".join(item).upper(), " ".join(item[::-1])]
