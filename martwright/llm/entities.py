@@ -19,6 +19,8 @@ GIVEN_NAMES = {
 _ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 _GENDERED_TITLES = {"female_name": "Mrs|Ms|Miss|Frau|Mme|Mlle|Sra", "male_name": "Mr|Herr|Sr"}
 _TITLES = "|".join([*_GENDERED_TITLES.values(), "Dr", "Prof"])
+GENDERED_KINDS = list(_GENDERED_TITLES)
+_TITLES_BY_KIND = {**_GENDERED_TITLES, "first_name": _TITLES}
 
 # The countries whose international bank account numbers have each length.
 _IBAN_COUNTRIES = {
@@ -86,10 +88,11 @@ def mention_pattern(text: Column) -> Column:
 
 
 def titled_names(text: Column) -> Column:
-    """For each gender, the words that stand between a title of that gender and a further name."""
+    """The words that stand between titles and a further name: for each gender that a title shows, and for any title."""
+    rest = rf"(?:(?:{_TITLES})\.? ){{0,2}}+({_NAME_PART}) {_NAME_PART}"
     found = (
-        F.regexp_extract_all(text, F.lit(rf"{_START}(?:{titles})\.? ({_NAME_PART}) {_NAME_PART}"), 1).alias(kind)
-        for kind, titles in _GENDERED_TITLES.items()
+        F.regexp_extract_all(text, F.lit(rf"{_START}(?:{titles})\.? {rest}"), 1).alias(kind)
+        for kind, titles in _TITLES_BY_KIND.items()
     )
     return F.struct(*found)
 
@@ -98,12 +101,12 @@ def kind_of(mention: Column, titled: Column) -> Column:
     """``email``, ``ip_address``, ``ipv6_address``, ``iban``, ``card``, ``national_id``, ``phone`` or a kind of name.
 
     A ``given_name`` is a listed one. Others among the ``titled_names`` of their text are a ``female_name`` or
-    ``male_name``, and the rest count as a ``surname``.
+    ``male_name``, or a ``first_name`` if no title there shows a gender. The rest count as a ``surname``.
     """
     kind = F.when(mention.contains("@"), "email").when(mention.isin(_ALL_GIVEN_NAMES), "given_name")
     for name, pattern in _NUMBERS.items():
         kind = kind.when(mention.rlike(rf"\A(?:{pattern})\z"), name)
-    for name in _GENDERED_TITLES:
+    for name in _TITLES_BY_KIND:
         kind = kind.when(F.array_contains(titled[name], mention), name)
     return kind.otherwise("surname")
 
@@ -119,6 +122,7 @@ def entity_of(kind: Column, mention: Column) -> Column:
         .when(kind == "iban", F.translate(mention, " ", ""))
         .when(kind == "ipv6_address", F.array_join(hextets, ":"))
         .when(kind == "surname", masculine)
+        .when(kind.isin(GENDERED_KINDS), F.lower(mention))
         .otherwise(mention)
     )
 

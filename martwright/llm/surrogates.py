@@ -36,7 +36,7 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
 
     Finds e-mail, IPv4 and public IPv6 addresses, bank account, card, phone and national id numbers, and
     names; see ``entities``. A listed given name becomes another of its list. Any other part of a name becomes
-    an invented one.
+    an invented one, of the gender that a title gives it in its own text or, failing that, in the others.
 
     Texts without entities, null and empty ones included, come back unchanged and are never shuffled. Long
     texts are searched whole. Ids are not used, so they may be null, and repeated rows stay repeated. Other
@@ -61,7 +61,7 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     mention, kind = F.col("mention"), F.col("kind")
     mentions = affected.select("serial", "titled", F.posexplode("mentions").alias("position", "mention"))
     mentions = mentions.withColumn("kind", entities.kind_of(mention, F.col("titled"))).drop("titled")
-    mentions = materialize(mentions.withColumn("entity", entities.entity_of(kind, mention)), "mentions")
+    mentions = _with_genders(materialize(mentions, "mentions")).withColumn("entity", entities.entity_of(kind, mention))
     chosen = _distinct_surrogates(mentions.select("kind", "entity").distinct(), key)
 
     spelled = F.struct("position", "kind", _spelled_like(mention, kind, F.col("surrogate")).alias("text"))
@@ -71,6 +71,15 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     return untouched.union(rewritten)
 
 
+def _with_genders(mentions: DataFrame) -> DataFrame:
+    """A ``first_name`` takes the gender on which all other texts agree, and is otherwise treated as a surname."""
+    gendered = mentions.where(F.col("kind").isin(entities.GENDERED_KINDS))
+    genders = gendered.groupBy("mention").agg(F.min("kind").alias("gender"), F.max("kind").alias("other"))
+    agreed = materialize(genders.where("gender = other").drop("other"), "genders")
+    kind = F.when(F.col("kind") == "first_name", F.coalesce("gender", F.lit("surname"))).otherwise(F.col("kind"))
+    return lookup_join(mentions, agreed, ["mention"], "left").withColumn("kind", kind).drop("gender")
+
+
 def _distinct_surrogates(found: DataFrame, key: bytes) -> DataFrame:
     """``kind``, ``entity`` and ``surrogate``. Of entities that draw the same one, the smallest gets it."""
     is_given = F.col("kind") == "given_name"

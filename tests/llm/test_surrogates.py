@@ -95,6 +95,21 @@ def test_a_title_gives_the_gender_of_an_unlisted_name_and_colleagues_keep_a_comm
     assert len(set(addresses.split())) == 2 and len(set(re.findall(r"@\S+", addresses)) - {"@example.com"}) == 1
 
 
+def test_a_person_keeps_one_name_and_gender_under_any_titles(numbered):
+    titles = ["Mrs.", "Dr.", "Frau Prof. Dr."]
+    texts = [*(f"{title} Zelda Quibble" for title in titles), "Ms. Robin Dabble", "Herr Dr. Robin Dabble"]
+    *hers, woman, man = (text.split()[-2] for text in rewritten(numbered(texts)))
+    assert len(set(hers)) == 1 and hers[0].endswith("na")
+    assert woman.endswith("na") and man.endswith("ld")
+
+
+def test_an_invented_first_name_is_not_that_of_someone_in_the_corpus(numbered):
+    (first_choice,) = rewritten(numbered(["Mrs. Zelda Quibble"]))
+    namesake = first_choice.split()[1]
+    texts = rewritten(numbered(["Mrs. Zelda Quibble", f"Mrs. {namesake} Dabble"]))
+    assert len({text.split()[1] for text in texts} - {"Zelda", namesake}) == 2
+
+
 def test_surrogates_stay_distinct_in_a_crowded_format(numbered):
     addresses = [".".join(octets) for octets in product("123", *["123456789"] * 3)]
     (text,) = rewritten(numbered([" ".join(addresses)]))
