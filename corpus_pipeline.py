@@ -1,4 +1,4 @@
-"""From raw documents to training shards: ``python corpus_pipeline.py TABLES OUTPUT``.
+"""From raw documents to training shards: ``python corpus_pipeline.py TABLES OUTPUT [--store FOLDER]``.
 
 ``TABLES`` is a folder with ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``. Each stage
 takes all rows that the one before kept. All pass any extra columns on, and give no rows for no rows.
@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from martwright.llm import decontamination, mixing, quality, recipe, sharding, simhash
 from martwright.llm.corpus import read_table
+from martwright.operators.frames import union_all
 from martwright.scratch import materialize
 from martwright.session import build_session
+from martwright.sources import files
+from martwright.sources.releases import TableStore
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,13 +73,50 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, store: TableStore) -> DataFrame:
+    """Like ``run``, but publish each result in ``store``, and skip the stages whose results are there.
+
+    A job that has stopped thus loses only the stage it was in. A store serves one input folder and refuses
+    any other. Take a new one after changing that folder's files or the recipe, which it cannot notice.
+    """
+    folder = files.full_path(spark, sf_dir)
+    if (served := store.current().properties.get("input", folder)) != folder:
+        raise ValueError(f"The stages in {store.root} were computed from {served}, not from {folder}")
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if name not in store.current():
+            with store.draft() as draft:
+                draft.properties["input"] = folder
+                draft.replace(name, stage(spark, docs, sf_dir))
+        docs = store.read(name)
+    return docs
+
+
+def attrition(spark: SparkSession, sf_dir: str, store: TableStore) -> DataFrame:
+    """Per ``source``, null included, its ``documents`` and how many are left after each stage finished in ``store``."""
+    release = store.current()
+    steps = {"documents": read_table(spark, sf_dir, "documents")}
+    steps |= {name: release.read(name) for name, _ in STAGES if name in release}
+    rows = union_all([docs.select("source", F.lit(name).alias("step")) for name, docs in steps.items()])
+    return rows.groupBy("source").agg(*(F.count_if(F.col("step") == name).alias(name) for name in steps))
+
+
 def main() -> None:
     """Write a folder per shard into a new output folder. Its files hold ranges of slots, in order."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, mix and shard a corpus.")
     parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the shards")
+    parser.add_argument("--store", help="shared folder that keeps the finished stages, for a rerun to continue from")
     arguments = parser.parse_args()
-    sharded = run(build_session("corpus pipeline"), arguments.tables)
+    spark = build_session("corpus pipeline")
+    if files.exists(spark, arguments.output):
+        parser.error(f"{arguments.output} already exists")
+    if arguments.store:
+        store = TableStore(spark, arguments.store)
+        sharded = resume(spark, arguments.tables, store)
+        attrition(spark, arguments.tables, store).orderBy(F.desc("documents"), "source").show()
+    else:
+        sharded = run(spark, arguments.tables)
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(arguments.output)
 
 

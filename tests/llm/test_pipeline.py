@@ -1,5 +1,7 @@
 """The whole pipeline on planted cases, awkward rows and no rows."""
 
+from unittest import mock
+
 import pytest
 
 import corpus_pipeline
@@ -47,5 +49,24 @@ def test_awkward_rows_pass_through_all_stages(spark, corpus, awkward_docs):
     assert rows_of(sharded.select("doc_id")) == list(zip([None, 1, 4, 5, 6, 6]))
 
 
+def test_a_stopped_job_continues_after_its_last_finished_stage(spark, table, corpus, store, monkeypatch):
+    folder = corpus(table([(at, prose(at), "en", "src1" if at < 4 else None, 1) for at in range(6)], DOCUMENTS))
+    even = mock.Mock(side_effect=lambda spark, docs, folder: docs.where("doc_id % 2 = 0"))
+
+    def resume_with(condition):
+        stages = [("even", even), ("low", lambda spark, docs, folder: docs.where(condition))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.resume(spark, folder, store)
+
+    with pytest.raises(Exception, match="made-up stop"):
+        resume_with("assert_true(doc_id < 4, 'made-up stop') IS NULL")
+    assert set(rows_of(corpus_pipeline.attrition(spark, folder, store))) == {("src1", 4, 2), (None, 2, 1)}
+
+    assert rows_of(resume_with("doc_id < 4").select("doc_id")) == [(0,), (2,)] and even.call_count == 1
+    assert set(rows_of(corpus_pipeline.attrition(spark, folder, store))) == {("src1", 4, 2, 2), (None, 2, 1, 0)}
+    with pytest.raises(ValueError, match="were computed from"):
+        corpus_pipeline.resume(spark, f"{folder}/other", store)
+
+
 def test_no_documents_give_no_rows(spark, corpus, no_docs):
     assert corpus_pipeline.run(spark, corpus(no_docs)).count() == 0
