@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,7 @@ from martwright.plans.retail.tables import RetailTables
 from martwright.scratch import materialize
 from martwright.session import run_together
 from martwright.sources.dated_tables import DatedTable
+from martwright.sources.releases import TableStore
 
 logger = logging.getLogger(__name__)
 
@@ -74,6 +75,22 @@ def load_mart(tables: RetailTables, table: str, calculation_date: date, etl_vers
     return stored.select(*schema.names)
 
 
+def publish_breakdown(sales: DataFrame, by: str, store: TableStore) -> DataFrame:
+    """Store the ``breakdown`` of weighted sales as the table ``by_<column>``, and return it as stored.
+
+    Groups whose ratio is too large for its type stay in it with a null one. They are also listed, beside
+    their promotion's quantity, in ``by_<column>_overflowed_ratios``.
+    """
+    table, report = f"by_{by}", f"by_{by}_overflowed_ratios"
+    total = F.sum("group_sales_quantity").over(Window.partitionBy("promo_id"))
+    with store.draft() as draft:
+        groups = draft.replace(table, measures.breakdown(sales, by))
+        overflowed = draft.replace(report, measures.overflowed_ratios(groups.withColumn("total_sales_quantity", total)))
+    if not overflowed.isEmpty():
+        logger.warning("Some ratios do not fit their type; see %s in %s", report, store.root)
+    return groups
+
+
 def load_snapshot(
     rows: DataFrame, table: str, calculation_date: date, etl_version: int = 1, schema: StructType | None = None
 ) -> DataFrame:

@@ -139,10 +139,10 @@ def grid(cells: DataFrame, tables: RetailTables) -> DataFrame:
     return named.select("promo_id", *GRID_COLUMNS, *fallbacks)
 
 
-def overflowed_ratios(mart: DataFrame) -> DataFrame:
-    """The mart rows whose group ratio is null only because returns nearly cancel the promotion's quantity."""
+def overflowed_ratios(groups: DataFrame) -> DataFrame:
+    """The rows whose group ratio is null only because returns nearly cancel the promotion's quantity."""
     has_ratio = F.col("group_sales_quantity").isNotNull() & (F.col("total_sales_quantity") != 0)
-    return mart.where(has_ratio & F.col("group_sales_ratio").isNull())
+    return groups.where(has_ratio & F.col("group_sales_ratio").isNull())
 
 
 def _totals() -> list[Column]:

@@ -109,8 +109,9 @@ def promo_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promo_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each promotion's quantity, revenue and quantity share by product category."""
-    return measures.breakdown(_weighted_sales(spark, data_dir), "category_id")
+    """Each promotion's quantity, revenue and quantity share by product category. Overflowing shares are reported."""
+    store = TableStore(spark, scratch_folder(spark, "breakdown"))
+    return mart.publish_breakdown(_weighted_sales(spark, data_dir), "category_id", store)
 
 
 def promo_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,15 @@ def test_an_overflowing_ratio_is_reported_and_not_replaced_by_the_regions(spark,
     assert rows_of(reported) == [(-499, 1), (500, 1)]
 
 
+def test_a_breakdown_keeps_and_reports_the_groups_whose_ratio_overflows(table, example, store, caplog):
+    nearly_cancelled = table([(1, 1, 1, 1, NEW_YEAR, 100, 1), (2, 2, 1, 1, NEW_YEAR, -99, 1)], SCHEMAS["retail_sales"])
+    sales = weighted_sales(replace(example, retail_sales=nearly_cancelled))
+    figures = mart.publish_breakdown(sales, "category_id", store).select("group_sales_quantity", "group_sales_ratio")
+    assert rows_of(figures) == [(-99, Decimal(-99)), (100, None)]
+    reported = store.read("by_category_id_overflowed_ratios").select("group_sales_quantity", "total_sales_quantity")
+    assert rows_of(reported) == [(100, 1)] and "by_category_id_overflowed_ratios" in caplog.text
+
+
 def test_rollup_of_the_worked_example(example):
     assert as_text(rollup.hierarchy_rollup(example)) == [
         "brand None None None 1 3 None 3 None",
