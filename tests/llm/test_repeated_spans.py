@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from martwright.llm import queries
+from martwright.llm import queries, repeated_spans
 from martwright.llm.corpus import read_table
 from martwright.llm.repeated_spans import cut_repeats, remove_repeats
 from martwright.llm.run_length_index import RunLengthIndex
@@ -43,6 +43,15 @@ def test_matching_statistics_are_the_longest_matches_elsewhere(passages):
     assert RunLengthIndex.build(passages).matching_statistics().tolist() == expected
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(b"ab"), max_size=50).map(bytes), min_size=1, max_size=4), st.integers(1, 8))
+def test_one_occurrence_of_each_string_has_no_preceding_match(passages, length):
+    windows = [data[at : at + length] for data in passages for at in range(len(data) + 1)]
+    firsts = compress(windows, RunLengthIndex.build(passages).preceding_matches() < length)
+    whole = {window for window in windows if len(window) == length}
+    assert sorted(window for window in firsts if window in whole) == sorted(whole)
+
+
 def test_copies_lengthen_the_runs_instead_of_adding_any():
     passage = prose(1, 500).encode()
     once, often = RunLengthIndex.build([passage]), RunLengthIndex.build([passage] * 50)
@@ -78,6 +87,22 @@ def test_runs_of_one_byte_may_together_exceed_any_index(numbered):
     assert remove_repeats(docs).where(F.length("kept_bytes") > 2).isEmpty()
 
 
+def test_a_crowd_of_periodic_texts_is_not_cut_into_single_windows(numbered, monkeypatch):
+    # Made-up junk: one phrase over and over, in more lengths than one index holds.
+    texts = [("Do re mi. " * 400)[: 3000 + extra] + chr(0x100 + extra) for extra in range(600)]
+    cut, counts = repeated_spans._bucketed_passages, []
+
+    def counted(*arguments):
+        passages = cut(*arguments)
+        counts.append(passages.count())
+        return passages
+
+    monkeypatch.setattr(repeated_spans, "_bucketed_passages", counted)
+    found = rows_of(remove_repeats(numbered(texts)).select("doc_id", F.size("removed_spans"), "kept_bytes"))
+    assert [row[1:] for row in found] == list(plain_removal(texts, 400))
+    assert len(counts) > 1 and sum(counts) < 3 * len(texts)
+
+
 def test_awkward_rows(awkward_docs, no_docs):
     found = rows_of(remove_repeats(awkward_docs).drop("removed_spans"))
     assert len(found) == 10
